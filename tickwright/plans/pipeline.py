@@ -1,0 +1,83 @@
+"""The scheduled checks, and the runs that chain several jobs."""
+
+from collections.abc import Mapping
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickwright.operators import consumers, quality
+from tickwright.operators.ticks import stage
+from tickwright.operators.timeline import time_bounds
+from tickwright.operators.watchlists import watched_symbols
+from tickwright.plans.ingest import load_messages, message_quarantine
+from tickwright.plans.marts import Marts, build_marts, run_build
+from tickwright.plans.publish import publish_history
+from tickwright.plans.reporting import warn_about
+from tickwright.session import side_by_side
+from tickwright.sources.catalog import MART_NAMESPACE, STAGING_VIEW
+from tickwright.sources.inputs import literal_rows
+from tickwright.sources.raw import raw_table, read_raw
+from tickwright.sources.scratch import materialize
+from tickwright.sources.topic import Topic
+
+RUN_REPORT = "stage string, item string, amount bigint, status string"
+
+
+def check_ingest(health: DataFrame) -> int:
+    """Warn of the unhealthy consumers in `consumers.health`, with their codes, and return their number."""
+    label = F.format_string("%s: %s", "consumer_id", F.coalesce(F.col("http_code").cast("string"), F.lit("no answer")))
+    return warn_about(health.where(~F.col("healthy")), "unhealthy consumers", label)
+
+
+def check_ticks(tables: Mapping[str, DataFrame], watchlists: DataFrame) -> DataFrame:
+    """Run all seven checks on the staged ticks of each named table, log those that fail and return the report."""
+    checks = quality.tick_checks(watched_symbols(watchlists))
+    reports = [
+        quality.report(stage(raw), checks).select(F.lit(name).alias("source_table"), "*") for name, raw in tables.items()
+    ]
+    report = materialize(reduce(DataFrame.union, reports))
+    warn_about(report.where(~F.col("passed")), "failed checks", F.concat_ws(".", "source_table", "check_name"))
+    return report
+
+
+def full_refresh(
+    spark: SparkSession,
+    raw_path: str,
+    probes: DataFrame,
+    watchlists: DataFrame,
+    output: str,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Check ingest, build the marts and test the data, and report each item as `ok`, `warn` or `fail`.
+
+    Unhealthy consumers only warn. A failed build raises before any test runs. Failed tests leave the new marts.
+    """
+    unhealthy = check_ingest(consumers.health(probes))
+    results = [("ingest_check", "consumers", unhealthy, "warn" if unhealthy else "ok")]
+
+    marts = run_build(spark, raw_path, output, as_of)
+    built = {"staged_ticks": spark.table(STAGING_VIEW)} | {name: table.read() for name, table in marts.tables().items()}
+    counts = side_by_side(spark, *[rows.count for rows in built.values()])
+    results += [("build", name, count, "ok") for name, count in zip(built, counts)]
+
+    checks = check_ticks({"raw_ticks": read_raw(spark, raw_path)}, watchlists).collect()
+    results += [("test", check.check_name, check.failures, "ok" if check.passed else "fail") for check in checks]
+    failed = sum(not check.passed for check in checks)
+    return literal_rows(spark, [*results, ("run", "overall", failed, "fail" if failed else "ok")], RUN_REPORT)
+
+
+def quotes_to_marts(watchlists: DataFrame, fetches: DataFrame, topic: Topic, output: str) -> tuple[Marts, DataFrame]:
+    """Sample all landed bars, publish the snapshots, ingest them from the topic, build the marts and test the ticks.
+
+    The raw table, the quarantine and the marts lie under `output`. Ingest skips what it holds already, so the chain
+    can run again from the start after a stop at any stage.
+    """
+    spark = fetches.sparkSession
+    raw, marts = raw_table(spark, f"{output}/raw"), Marts(spark, f"{output}/marts")
+    publish_history(watchlists, fetches, topic)
+    load_messages(topic.read(), raw, message_quarantine(spark, f"{output}/quarantine"))
+    ticks = raw.read()
+    build_marts(ticks, marts, time_bounds(ticks, "event_timestamp")[1], MART_NAMESPACE)
+    return marts, check_ticks({"raw_ticks": ticks}, watchlists)
