@@ -16,6 +16,7 @@ DAY = timedelta(days=1)
 # Options under which Spark's JSON and CSV writers keep every microsecond and say that the time is UTC.
 ISO_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+_FIRST_MICROS, _LAST_MICROS = ((end - datetime(1970, 1, 1)) // MICROSECOND for end in (datetime.min, datetime.max))
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_FORM = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_HOUR_AND_MINUTE})?\z"
 
@@ -30,9 +31,19 @@ def as_utc(instant: datetime) -> datetime:
     return instant.astimezone(timezone.utc) if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 
+def epoch_micros(instant: datetime) -> int:
+    """The microseconds from the epoch to an instant."""
+    return micros(as_utc(instant) - EPOCH)
+
+
 def from_epoch_micros(value: int | None) -> datetime | None:
-    """The UTC instant that many microseconds after the epoch."""
-    return None if value is None else EPOCH + value * MICROSECOND
+    """The UTC instant that many microseconds after the epoch, or the nearer end of the calendar."""
+    return None if value is None else EPOCH + min(max(value, _FIRST_MICROS), _LAST_MICROS) * MICROSECOND
+
+
+def moved(instant: datetime, span: timedelta) -> datetime:
+    """The instant `span` later. A placeholder date such as 0001-01-01 cannot make this overflow."""
+    return from_epoch_micros(epoch_micros(instant) + micros(span))
 
 
 def now() -> datetime:
@@ -42,7 +53,7 @@ def now() -> datetime:
 
 def at(instant: datetime) -> Column:
     """An instant as a literal."""
-    return F.timestamp_micros(F.lit(micros(as_utc(instant) - EPOCH)))
+    return F.timestamp_micros(F.lit(epoch_micros(instant)))
 
 
 def shifted(time: Column | str, span: timedelta) -> Column:
@@ -94,15 +105,16 @@ def utc_month(time: Column | str) -> Column:
 def parse_iso(text: Column) -> Column:
     """Read a full ISO-8601 date and time, cut to microseconds; no zone means UTC and anything else gives null.
 
-    A plain cast would accept a bare year, apply the session's zone and refuse offsets beyond 18 hours.
+    The instant must lie in the years 1 to 9999. A plain cast would accept a bare year, apply the session's zone and
+    refuse offsets beyond 18 hours.
     """
     sign = F.substring(text, -6, 1)
     local = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
     minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
-    offset = F.when(sign == "-", -minutes).otherwise(minutes) * micros(MINUTE)
+    in_utc = F.unix_micros(local) - F.when(sign == "-", -minutes).otherwise(minutes) * micros(MINUTE)
     return (
         F.when(~text.rlike(_ISO_FORM), None)
         .when(text.endswith("Z"), text.try_cast("timestamp"))
-        .when(sign.isin("+", "-"), F.timestamp_micros(F.unix_micros(local) - offset))
+        .when(sign.isin("+", "-"), F.when(in_utc.between(_FIRST_MICROS, _LAST_MICROS), F.timestamp_micros(in_utc)))
         .otherwise(F.concat(text, F.lit("Z")).try_cast("timestamp"))
     )

@@ -56,7 +56,7 @@ def accepted_values(column: str, accepted: DataFrame) -> ValueCheck:
     return ValueCheck(
         f"accepted_values_{column}",
         column,
-        lambda values: values.groupBy(column).count().join(accepted.toDF(column), column, "left_anti"),
+        lambda values: values.distinct().join(accepted.toDF(column), column, "left_anti"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright import schemas
-from tickwright.functions.clock import EPOCH, HOUR, MICROSECOND, at, utc_month
+from tickwright.functions.clock import EPOCH, HOUR, at, from_epoch_micros, micros, utc_month
 from tickwright.functions.symbols import staged_symbol
 from tickwright.operators.timeline import time_bounds
 
@@ -49,7 +49,8 @@ def covering_ranges(hours: Collection[int]) -> list[tuple[datetime, datetime]]:
     spaces = sorted((pair for pair in pairwise(ordered) if pair[1] > pair[0] + 1), key=lambda pair: pair[0] - pair[1])
     edges = [*ordered[:1], *chain.from_iterable(sorted(spaces[: MAX_SCAN_RANGES - 1])), *ordered[-1:]]
     return [
-        (EPOCH + first * HOUR, EPOCH + ((last + 1) * HOUR - MICROSECOND)) for first, last in zip(edges[::2], edges[1::2])
+        (from_epoch_micros(first * micros(HOUR)), from_epoch_micros((last + 1) * micros(HOUR) - 1))
+        for first, last in zip(edges[::2], edges[1::2])
     ]
 
 

@@ -136,9 +136,8 @@ GROUP BY symbol, stretch"""
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume-spike alerts raised as each tick arrived, from what was known at that moment."""
-    store = scratch_folder(spark, "alerts")
-    _replay(spark, data_dir, ["raw_ticks"], tick_jobs.start_spike_alerts, store=store)
-    alerts = tick_jobs.alerts_table(spark, store)
+    alerts = tick_jobs.alerts_table(spark, scratch_folder(spark, "alerts"))
+    _replay(spark, data_dir, ["raw_ticks"], tick_jobs.start_spike_alerts, alerts=alerts)
     return alerts.read().drop(alerts.split.name)
 
 

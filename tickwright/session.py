@@ -18,7 +18,12 @@ _earlier_values: dict = {}
 
 def build_session(name: str = "tickwright", settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Master, memory and `spark.checkpoint.dir` come from the cluster."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every column expression makes building a plan several times slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 

@@ -26,7 +26,7 @@ def write_bars(bars: DataFrame, path: str, file_format: str) -> None:
         bars.write.format(file_format).options(**_OPTIONS[file_format], **ISO_TIMESTAMPS).save(path)
 
 
-def read_bars(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read landed bars under the declared schema. A line that does not fit it fails the job."""
-    reader = spark.read.format(file_format).schema(schemas.MINUTE_BARS)
+def read_bars(spark: SparkSession, path: str, file_format: str = "parquet", streaming: bool = False) -> DataFrame:
+    """Read landed bars under the declared schema, at once or as a stream. A line that does not fit fails the job."""
+    reader = (spark.readStream if streaming else spark.read).format(file_format).schema(schemas.MINUTE_BARS)
     return reader.options(**_OPTIONS[file_format], timeZone="UTC", mode="FAILFAST").load(path)

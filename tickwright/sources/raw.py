@@ -18,3 +18,9 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Raw ticks from a table that the ingest jobs keep, or from plain Parquet in the same layout."""
     table = raw_table(spark, path)
     return table.read() if table.exists() else read_parquet(spark, path, schemas.RAW_TICKS)
+
+
+def follow_raw(spark: SparkSession, path: str) -> DataFrame | Table:
+    """The same two kinds of location as the source of a streaming job."""
+    table = raw_table(spark, path)
+    return table if table.exists() else spark.readStream.schema(schemas.RAW_TICKS).parquet(path)

@@ -113,6 +113,14 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
         return reader.parquet(*[f"{self.root.path}/{name}" for name in folders]).drop("version")
 
+    def appends(self) -> DataFrame:
+        """A stream with a row per commit, for `read_appended`. Rewrites and failed writes do not show in it."""
+        return self.spark.readStream.schema("appended array<string>").json(f"{self.root.make(COMMITS)}/*.json")
+
+    def read_appended(self, commits: DataFrame) -> DataFrame:
+        """The rows that one micro-batch of `appends` brought into the table."""
+        return self.read_folders([folder for commit in commits.collect() for folder in commit.appended])
+
     def write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write rows to fresh folders and return those, still unseen by readers.
 
@@ -130,9 +138,8 @@ class Table:
         return self._folders_in(version)
 
     def _folders_in(self, version: str) -> list[str]:
-        if not self.split:
-            return [version]
-        return [f"{version}/{name}" for name in self.root.names(f"{version}/{self.split.name}=*")]
+        partitions = [f"{version}/{name}" for name in self.root.names(f"{version}/*=*")]
+        return partitions if partitions or self.split else [version]
 
     def commit(self, add: Sequence[str] = (), remove: Sequence[str] = (), progress: dict | None = None) -> None:
         """Bring some folders into the table and take others out, all at once."""
@@ -143,6 +150,7 @@ class Table:
             commit = {
                 "number": last["number"] + 1,
                 "folders": sorted(set(last["folders"]) - set(remove) | set(add)),
+                "appended": [] if remove else list(add),
                 "progress": last["progress"] | (progress or {}),
             }
             self.root.create_text(f"{COMMITS}/{commit['number']:08d}.json", json.dumps(commit))

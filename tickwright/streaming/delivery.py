@@ -1,5 +1,6 @@
 """Matching published messages with stored ticks, to see which were not stored in time."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,27 @@ from tickwright.schemas import MESSAGE_POSITION, TICK_KEY
 from tickwright.session import side_by_side
 from tickwright.sources.scratch import cached
 from tickwright.sources.table import Table
-from tickwright.streaming.runner import CYCLE, Batch, start
+from tickwright.streaming.runner import CYCLE, Batch, Source, follow, start
 
 DEADLINE = timedelta(minutes=2)
 
 _SHARED = "msg_partition bigint, msg_offset bigint, symbol string, event_timestamp timestamp, tick_id bigint"
 
 
+def _events(messages: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Valid messages and stored ticks in one layout, each with the time at which it was appended or loaded."""
+    sent = decode(messages).select(
+        *MESSAGE_POSITION, *TICK_KEY, F.unix_micros("appended_at").alias("seen_at"), F.lit(True).alias("is_message")
+    )
+    stored = ticks.select(
+        *TICK_KEY,
+        F.col("id").alias("tick_id"),
+        F.unix_micros("ingested_at").alias("seen_at"),
+        F.lit(False).alias("is_message"),
+    )
+    return sent.unionByName(stored, allowMissingColumns=True)
+
+
 class DeliveryMatch:
     """Writes one outcome per valid message: the tick stored for it within `deadline`, or nulls.
 
@@ -33,19 +48,17 @@ class DeliveryMatch:
         self.disorder = disorder
 
     def start(
-        self, messages: DataFrame, ticks: DataFrame, checkpoint: str, every: timedelta | None = CYCLE
+        self, messages: DataFrame, ticks: Source, checkpoint: str, every: timedelta | None = CYCLE
     ) -> StreamingQuery:
         """Follow both streams. Which of them runs ahead does not matter."""
-        sent = decode(messages).select(
-            *MESSAGE_POSITION, *TICK_KEY, F.unix_micros("appended_at").alias("seen_at"), F.lit(True).alias("is_message")
-        )
-        stored = ticks.select(
-            *TICK_KEY,
-            F.col("id").alias("tick_id"),
-            F.unix_micros("ingested_at").alias("seen_at"),
-            F.lit(False).alias("is_message"),
-        )
-        return start(sent.unionByName(stored, allowMissingColumns=True), self._advance, checkpoint, every)
+        tick_stream, ticks_of = follow(ticks)
+        sides = [rows.select(F.struct("*").alias(name)) for name, rows in [("sent", messages), ("kept", tick_stream)]]
+
+        def on_batch(batch: Batch) -> None:
+            sent, kept = (batch.rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in ("sent", "kept"))
+            self._advance(replace(batch, rows=_events(sent, ticks_of(kept))))
+
+        return start(sides[0].unionByName(sides[1], allowMissingColumns=True), on_batch, checkpoint, every)
 
     def close(self) -> None:
         """Settle the messages that are still waiting, once both streams have ended."""

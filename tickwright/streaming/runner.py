@@ -12,6 +12,9 @@ from tickwright.sources.table import Table
 
 CYCLE = timedelta(seconds=10)
 
+# A streaming DataFrame, or a table whose appended rows are followed.
+Source = DataFrame | Table
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -34,20 +37,29 @@ class Batch:
         return last < self.number
 
 
+def follow(source: Source) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A source's stream, and the function that turns one of its micro-batches into the source's rows."""
+    if isinstance(source, Table):
+        return source.appends(), source.read_appended
+    return source, lambda rows: rows
+
+
 def start(
-    stream: DataFrame, apply: Callable[[Batch], object], checkpoint: str, every: timedelta | None, mode: str = "append"
+    source: Source, apply: Callable[[Batch], object], checkpoint: str, every: timedelta | None, mode: str = "append"
 ) -> StreamingQuery:
     """Call `apply` on each micro-batch, once per `every`; with None, take what is waiting and then stop.
 
     Spark records a batch in the checkpoint only after `apply` returns, so a stop repeats the batch and never skips it.
     """
-    trigger = {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"} if every else {"availableNow": True}
+    stream, rows_of = follow(source)
 
-    def on_batch(rows: DataFrame, number: int) -> None:
-        apply(Batch(rows, checkpoint, number))
+    def on_batch(arrived: DataFrame, number: int) -> None:
+        apply(Batch(rows_of(arrived), checkpoint, number))
 
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).option("checkpointLocation", checkpoint)
+    if every is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
 
 
 def upsert(batch: Batch, table: Table, keys: Sequence[str]) -> None:

@@ -6,10 +6,11 @@ jobs keep their state in tables instead, and read only the days that a batch tou
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright import schemas
+from tickwright.functions.clock import moved
 from tickwright.operators import arrival_spikes, feed
 from tickwright.operators.movers import BUILD_INTERVAL
 from tickwright.operators.ticks import stage
@@ -19,21 +20,24 @@ from tickwright.plans.marts import Marts, apply_ticks
 from tickwright.session import side_by_side
 from tickwright.sources.raw import raw_table
 from tickwright.sources.table import Split, Table
-from tickwright.streaming.runner import CYCLE, Batch, start
+from tickwright.streaming.runner import CYCLE, Batch, Source, start
 
 
 def start_marts(
-    ticks: DataFrame,
+    ticks: Source,
     marts: Marts,
     checkpoint: str,
     every: timedelta | None = BUILD_INTERVAL,
     namespace: str | None = None,
 ) -> StreamingQuery:
-    """Keep the marts equal to a full build on all ticks so far. Those ticks are kept beside the marts."""
-    history = raw_table(marts.spark, f"{marts.path}/ticks")
+    """Keep the marts equal to a full build on all ticks so far.
+
+    Revising a frame takes earlier ticks. Unless the source is the raw table itself, they are kept beside the marts.
+    """
+    history = ticks if isinstance(ticks, Table) else raw_table(marts.spark, f"{marts.path}/ticks")
 
     def refresh(batch: Batch) -> None:
-        if batch.is_new_to(history):
+        if history is not ticks and batch.is_new_to(history):
             adopt_ticks(history, batch.rows, batch.progress)
         apply_ticks(history.read(), batch.rows, marts, namespace=namespace)
 
@@ -45,15 +49,16 @@ def candles_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, feed.CANDLE_PARTS, Split("event_date", "minute_start"))
 
 
-def start_candles(ticks: DataFrame, table: Table, checkpoint: str, every: timedelta | None = CYCLE) -> StreamingQuery:
+def start_candles(ticks: Source, table: Table, checkpoint: str, every: timedelta | None = CYCLE) -> StreamingQuery:
     """Merge each batch into the candles of its minutes, however old those are."""
 
     def merge(batch: Batch) -> None:
         if batch.is_new_to(table):
-            days = table.split.partitions_of(batch.rows)
-            table.replace(feed.merge_candles(batch.rows, table.read(days)), days, batch.progress)
+            parts = feed.candle_parts(stage(batch.rows))
+            days = table.split.partitions_of(parts)
+            table.replace(feed.merge_candles(parts, table.read(days)), days, batch.progress)
 
-    return start(feed.candle_parts(stage(ticks)), merge, checkpoint, every)
+    return start(ticks, merge, checkpoint, every)
 
 
 def sessions_table(spark: SparkSession, path: str) -> Table:
@@ -61,43 +66,42 @@ def sessions_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, feed.SESSIONS, Split("end_date", "session_end"))
 
 
-def start_sessions(ticks: DataFrame, table: Table, checkpoint: str, every: timedelta | None = CYCLE) -> StreamingQuery:
+def start_sessions(ticks: Source, table: Table, checkpoint: str, every: timedelta | None = CYCLE) -> StreamingQuery:
     """Keep each symbol's unbroken stretches of ticks. A late tick may extend a session or unite two."""
 
     def merge(batch: Batch) -> None:
         earliest, _ = time_bounds(batch.rows, "event_timestamp")
         if earliest and batch.is_new_to(table):
-            days = [day for day in table.partitions() if day >= str((earliest - feed.MAX_PAUSE).date())]
-            parts = feed.session_parts(batch.rows).unionByName(table.read(days).drop(table.split.name))
+            days = [day for day in table.partitions() if day >= str(moved(earliest, -feed.MAX_PAUSE).date())]
+            parts = feed.session_parts(stage(batch.rows)).unionByName(table.read(days).drop(table.split.name))
             table.replace(feed.merge_sessions(parts), days, batch.progress)
 
-    return start(stage(ticks).select("symbol", "event_timestamp"), merge, checkpoint, every)
+    return start(ticks, merge, checkpoint, every)
 
 
-def alerts_table(spark: SparkSession, store: str) -> Table:
+def alerts_table(spark: SparkSession, path: str) -> Table:
     """The spike alerts, split by UTC month."""
-    return Table(spark, f"{store}/alerts", arrival_spikes.ALERTS, Split("event_month", "event_timestamp", monthly=True))
+    return Table(spark, path, arrival_spikes.ALERTS, Split("event_month", "event_timestamp", monthly=True))
 
 
-def start_spike_alerts(ticks: DataFrame, store: str, checkpoint: str, every: timedelta | None = CYCLE) -> StreamingQuery:
-    """Judge each tick once, on arrival, and append its alert. Each symbol's recent ticks are kept under `store`."""
-    spark = ticks.sparkSession
-    alerts, recent = alerts_table(spark, store), Table(spark, f"{store}/recent", schemas.RAW_TICKS)
+def start_spike_alerts(ticks: Source, alerts: Table, checkpoint: str, every: timedelta | None = CYCLE) -> StreamingQuery:
+    """Judge each tick once, on arrival, and append its alert. The recent ticks are kept with the checkpoint."""
+    recent = Table(alerts.spark, f"{checkpoint}/recent_ticks", schemas.RAW_TICKS)
 
     def judge(batch: Batch) -> None:
         if not batch.is_new_to(recent):
             return
-        forgotten, earlier = recent.folders(), recent.read()
+        arrived, earlier, forgotten = stage(batch.rows), recent.read(), recent.folders()
 
         def raise_alerts() -> None:
             if batch.is_new_to(alerts):
-                alerts.append(arrival_spikes.judge_on_arrival(batch.rows, earlier), batch.progress)
+                alerts.append(arrival_spikes.judge_on_arrival(arrived, earlier), batch.progress)
 
         def remember() -> list[str]:
-            return recent.write(arrival_spikes.worth_remembering(batch.rows.unionByName(earlier)))
+            return recent.write(arrival_spikes.worth_remembering(arrived.unionByName(earlier)))
 
         # The memory moves on last: until then a repeated batch finds the same earlier ticks.
         _, remembered = side_by_side(spark, raise_alerts, remember)
         recent.commit(remembered, forgotten, batch.progress)
 
-    return start(stage(ticks), judge, checkpoint, every)
+    return start(ticks, judge, checkpoint, every)
