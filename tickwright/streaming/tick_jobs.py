@@ -101,7 +101,7 @@ def start_spike_alerts(ticks: Source, alerts: Table, checkpoint: str, every: tim
             return recent.write(arrival_spikes.worth_remembering(arrived.unionByName(earlier)))
 
         # The memory moves on last: until then a repeated batch finds the same earlier ticks.
-        _, remembered = side_by_side(spark, raise_alerts, remember)
+        _, remembered = side_by_side(alerts.spark, raise_alerts, remember)
         recent.commit(remembered, forgotten, batch.progress)
 
     return start(ticks, judge, checkpoint, every)
