@@ -11,7 +11,7 @@ _STRING_OR_BARE_NUMBER = rf'"((?:[^"\\]++|\\.)*+)"?|({NUMBER}|NaN|-?Infinity)(?!
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
 
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly expression once, however often `use` refers to it."""
     return F.transform(F.array(value), use)[0]
 
@@ -30,7 +30,7 @@ def parse_object(text: Column, fields: str) -> Column:
         complete = result["_corrupt"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["_end"] == "end")
         return F.when(complete, F.get(items, 0).dropFields("_end"))
 
-    return _using(parsed, only_object)
+    return using(parsed, only_object)
 
 
 def quote_numbers(text: Column) -> Column:

@@ -24,7 +24,7 @@ def unpivot(frames: DataFrame) -> DataFrame:
     sole_ticker = F.when(F.size("tickers") == 1, F.get("tickers", 0))
 
     def header(ticker: Column, field: Column) -> Column:
-        return F.struct(ticker.alias("ticker"), field.alias("field"))
+        return F.concat(ticker, F.lit(" "), field)
 
     def cell_positions(ticker: Column) -> Column:
         positions = [
@@ -41,7 +41,8 @@ def unpivot(frames: DataFrame) -> DataFrame:
     laid_out = backwards.select(
         "frame_id", "fetched_at", F.transform("tickers", cell_positions).alias("layout"), last_entries.alias("entries")
     )
-    cells = laid_out.select("*", F.inline("entries")).select("*", F.inline("layout"))
+    # For a generator that is not outer, Spark would compute each array again just to test that it is not empty.
+    cells = laid_out.select("*", F.inline_outer("entries")).select("*", F.inline_outer("layout"))
     values = [F.nanvl(F.get("cells", F.col(column)), F.lit(None)).alias(column) for column in BAR_VALUES]
     bars = cells.select("frame_id", "symbol", "bar_timestamp", *values, "fetched_at")
     return bars.dropna(how="all", subset=BAR_VALUES)

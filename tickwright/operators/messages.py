@@ -1,13 +1,14 @@
 """Ticks as keyed JSON messages, and the rules by which every job decodes and validates them."""
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import ISO_TIMESTAMPS, parse_iso
 from tickwright.functions.numbers import nearest_cents
-from tickwright.functions.strict_json import NUMBER, as_double, parse_object, quote_numbers, whole_part
+from tickwright.functions.strict_json import as_double, parse_object, quote_numbers, using, whole_part
 from tickwright.functions.symbols import MAX_SYMBOL_LENGTH, stored_symbol
 from tickwright.schemas import MESSAGE_POSITION, TICK_COLUMNS, TICK_KEY
 
@@ -16,9 +17,10 @@ PAYLOAD_FIELDS = ["symbol", "price", "volume", "timestamp"]
 ARRIVAL_ORDER = ["appended_at", *MESSAGE_POSITION]
 MAX_CENTS = 10**10 - 1
 
-_PLAIN_TEXT = r'"([^"\\\x00-\x1f]*+)"'
+# How pollers write nearly all messages: plain ASCII that needs no unescaping, rounding or change of zone.
 _USUAL_FORM = (
-    rf'\A\{{"symbol": ?{_PLAIN_TEXT}, ?"price": ?({NUMBER}), ?"volume": ?({NUMBER}), ?"timestamp": ?{_PLAIN_TEXT}\}}\z'
+    r'\A\{"symbol": ?"[ !#-\[\]-~]*+", ?"price": ?-?(?!0\d)\d{1,8}+(?:\.\d\d?)?, ?"volume": ?-?(?!0\d)\d{1,18}+, ?'
+    r'"timestamp": ?"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(?:\.\d++)?Z"\}\z'
 )
 
 
@@ -31,50 +33,69 @@ def encode(ticks: DataFrame, time: str = "event_timestamp") -> DataFrame:
     )
 
 
-def _field_texts(value: Column) -> Column:
-    """The `PAYLOAD_FIELDS` as an array of text, or null for a malformed message.
+def _tick(*values: Column, is_complete: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in zip(TICK_COLUMNS, values)], is_complete.alias("_complete"))
 
-    One pattern reads the form that pollers write; it leaves four blanks for any other, which the JSON parser gets.
-    """
-    text = value.cast("string")
-    usual = F.regexp_replace(text, rf"{_USUAL_FORM}|\A(?s:.*)", "$1\n$2\n$3\n$4")
-    parsed = parse_object(quote_numbers(text), ", ".join(f"{name} string" for name in PAYLOAD_FIELDS))
-    fields = F.transform(F.array_compact(F.array(parsed)), lambda found: F.array(*[found[n] for n in PAYLOAD_FIELDS]))
-    return F.when((usual != "\n\n\n") & F.is_valid_utf8(text), F.split(usual, "\n")).when(
-        F.is_valid_utf8(text), F.get(fields, 0)
+
+def _usual_tick(pieces: Column) -> Column:
+    """The tick in a message of the usual form that was split at its quotation marks."""
+    punctuation = F.lit(":, ")
+    return _tick(
+        stored_symbol(pieces[3]),
+        F.btrim(pieces[6], punctuation).cast("decimal(10,2)"),
+        F.btrim(pieces[8], punctuation).cast("bigint"),
+        pieces[11].try_cast("timestamp"),
+        is_complete=F.lit(True),
     )
 
 
-def _with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so that later filters use them rather than compute them again."""
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+def _parsed_tick(text: Column) -> Column:
+    """The tick in a message of any form, with null for each field that breaks its rule; null if it is malformed."""
 
+    def as_price(whole_cents: Column) -> Column:
+        price = (whole_cents.cast("bigint") * F.lit(Decimal("0.01"))).cast("decimal(10,2)")
+        return F.when(F.abs(whole_cents) <= MAX_CENTS, price)
 
-def classify(messages: DataFrame) -> DataFrame:
-    """Add each message's typed tick columns and its `reject_reason`, which is null for a valid one.
+    def typed(fields: Column) -> Column:
+        symbol, price, volume, time = (fields[name] for name in PAYLOAD_FIELDS)
+        tick = _tick(
+            stored_symbol(symbol),
+            using(using(as_double(price), nearest_cents), as_price),
+            whole_part(volume),
+            parse_iso(time),
+            is_complete=F.concat(symbol, price, volume, time).isNotNull(),
+        )
+        return F.when(fields.isNotNull(), tick)
 
-    Nothing a message holds can fail the job. Zero and negative numbers are valid; the data checks report those.
-    """
-    texts = _with_evaluated(messages, _fields=_field_texts(F.col("msg_value")))
-    fields = F.col("_fields")
-    priced = _with_evaluated(texts, _cents=nearest_cents(as_double(fields[1])))
-    price = F.col("_cents").cast("bigint") * F.lit(Decimal("0.01"))
-    typed = _with_evaluated(
-        priced,
-        symbol=stored_symbol(fields[0]),
-        price=F.when(F.abs("_cents") <= MAX_CENTS, price.cast("decimal(10,2)")),
-        volume=whole_part(fields[2]),
-        event_timestamp=parse_iso(fields[3]),
-    )
+    return using(parse_object(quote_numbers(text), ", ".join(f"{name} string" for name in PAYLOAD_FIELDS)), typed)
+
+
+@cache
+def _classification() -> tuple[Column, Column, Column]:
+    """The expressions of `classify`. They are large, and a stream would otherwise build them for every batch."""
+    text = F.col("msg_value").cast("string")
+    pieces = F.when(text.rlike(_USUAL_FORM), F.split(text, '"'))
+    tick = F.when(F.col("_pieces").isNotNull(), _usual_tick(F.col("_pieces")))
     reason = (
-        F.when(fields.isNull(), "malformed")
-        .when(fields[0].isNull() | fields[1].isNull() | fields[2].isNull() | fields[3].isNull(), "missing_field")
+        F.when(F.col("_complete").isNull(), "malformed")
+        .when(~F.col("_complete"), "missing_field")
         .when(F.length("symbol") > MAX_SYMBOL_LENGTH, "bad_symbol")
         .when(F.col("price").isNull(), "bad_price")
         .when(F.col("volume").isNull(), "bad_volume")
         .when(F.col("event_timestamp").isNull(), "bad_timestamp")
     )
-    return typed.withColumn("reject_reason", reason).drop("_fields", "_cents")
+    return pieces, tick.when(F.is_valid_utf8(text), _parsed_tick(text)), reason
+
+
+def classify(messages: DataFrame) -> DataFrame:
+    """Add each message's typed tick columns and its `reject_reason`, which is null for a valid one.
+
+    Nothing a message holds can fail the job. Zero and negative numbers are valid; the data checks report those.
+    """
+    pieces, tick, reason = _classification()
+    # No filter is pushed through a generator, so each message is decoded once whatever is asked of it later.
+    decoded = messages.withColumn("_pieces", pieces).select(*messages.columns, F.inline(F.array(tick)))
+    return decoded.withColumn("reject_reason", reason).drop("_complete")
 
 
 def is_valid() -> Column:

@@ -67,10 +67,10 @@ def commits_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.OFFSET_COMMITS)
 
 
-def adopt_ticks(raw: Table, ticks: DataFrame, progress: dict | None = None, rebalance: bool = True) -> None:
-    """Append ticks that already have ids and load times, unchanged. Later loads number their rows above them."""
+def adopt_ticks(raw: Table, ticks: DataFrame, progress: dict | None = None) -> None:
+    """Append ticks that already have ids and load times, without a shuffle. Later loads number their rows above them."""
     folders, greatest_id = side_by_side(
-        raw.spark, lambda: raw.write(ticks, rebalance), lambda: ticks.agg(F.max("id")).first()[0]
+        raw.spark, lambda: raw.write(ticks, rebalance=False), lambda: ticks.agg(F.max("id")).first()[0]
     )
     raw.commit(folders, progress={LAST_ID: max(greatest_id or 0, raw.progress(LAST_ID, 0))} | (progress or {}))
 

@@ -53,7 +53,8 @@ def _compact_partition(table: Table, partition: str, target_bytes: int) -> Compa
     # Merged files are smaller than their pieces, so a second pass may get by with fewer still.
     while (wanted := math.ceil(sum(map(table.root.size, folders)) / target_bytes)) < files:
         rows = table.read_folders(folders)
-        merged = table.write(rows.repartitionByRange(wanted, table.split.time, rows.columns[0]), rebalance=False)
+        ranges = rows.repartitionByRange(wanted, table.split.time, rows.columns[0])
+        merged = table.write(ranges.sortWithinPartitions(table.split.name, table.split.time), rebalance=False)
         if table.read_folders(merged).count() != rows.count():
             raise RuntimeError(f"compacting {partition} changed its row count; its old files stay in use")
         table.commit(merged, folders)

@@ -10,14 +10,14 @@ from tickwright.plans import ingest
 from tickwright.queries import common_sql as sql
 from tickwright.schemas import MESSAGE_POSITION, TICK_COLUMNS, TICK_KEY
 from tickwright.session import side_by_side
-from tickwright.sources.inputs import read_input
+from tickwright.sources.inputs import read_input, read_messages
 from tickwright.sources.raw import raw_table
 from tickwright.sources.scratch import scratch_folder
 from tickwright.sources.table import Table
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.decode(read_input(spark, data_dir, "tick_messages"))
+    return messages.decode(read_messages(spark, data_dir))
 
 
 def _raw_after(spark: SparkSession, data_dir: str, load: Callable[[Table, str], object]) -> DataFrame:
@@ -41,7 +41,7 @@ TICK_DECODE_SQL = f"WITH {sql.MESSAGES} SELECT * EXCLUDE (appended_at) FROM deco
 def tick_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every message that cannot be stored, and return its reason and its bytes in hexadecimal."""
     quarantine = ingest.message_quarantine(spark, scratch_folder(spark, "quarantine"))
-    quarantine.append(messages.rejects(messages.classify(read_input(spark, data_dir, "tick_messages"))))
+    quarantine.append(messages.rejects(messages.classify(read_messages(spark, data_dir))))
     return quarantine.read().select(*MESSAGE_POSITION, "reject_reason", F.hex("msg_value").alias("value_hex"))
 
 
@@ -66,7 +66,7 @@ FROM decoded ANTI JOIN raw_ticks USING (symbol, event_timestamp) QUALIFY {sql.IS
 
 def tick_ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the messages into the raw table, and return the whole table with the added rows marked."""
-    topic = read_input(spark, data_dir, "tick_messages")
+    topic = read_messages(spark, data_dir)
     return _raw_after(
         spark, data_dir, lambda raw, path: ingest.load_messages(topic, raw, ingest.message_quarantine(spark, path))
     )
@@ -90,7 +90,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: commits.append(read_input(spark, data_dir, "offset_commits")),
     )
     quarantine = ingest.message_quarantine(spark, f"{store}/quarantine")
-    return ingest.resume(read_input(spark, data_dir, "tick_messages"), commits, raw, quarantine)
+    return ingest.resume(read_messages(spark, data_dir), commits, raw, quarantine)
 
 
 INGEST_RESUME_SQL = f"""

@@ -8,7 +8,7 @@ from tickwright.operators.ticks import last_load_time, stage
 from tickwright.operators.watchlists import watched_symbols
 from tickwright.plans.pipeline import check_ingest
 from tickwright.queries import common_sql as sql
-from tickwright.sources.inputs import read_input
+from tickwright.sources.inputs import read_input, read_messages
 
 
 def ingest_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct ticks and symbols in the topic, per day, per month and overall, to size a load."""
-    return sketches.distinct_ticks(decode(read_input(spark, data_dir, "tick_messages")))
+    return sketches.distinct_ticks(decode(read_messages(spark, data_dir)))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tickwright.plans import publish
 from tickwright.queries import common_sql as sql
 from tickwright.session import side_by_side
 from tickwright.sources.bar_files import FILE_FORMATS, read_bars, write_bars
-from tickwright.sources.inputs import read_input
+from tickwright.sources.inputs import read_input, spread
 from tickwright.sources.scratch import scratch_folder
 from tickwright.sources.topic import FolderTopic
 
@@ -93,7 +93,7 @@ SELECT * FROM (
 def tick_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored history again, and return the messages with their fields."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
-    publish.republish(read_input(spark, data_dir, "raw_ticks"), topic)
+    publish.republish(spread(read_input(spark, data_dir, "raw_ticks")), topic)
     published = _payloads(topic, "symbol string, price decimal(10,2), volume bigint, timestamp string")
     return published.withColumnRenamed("timestamp", "timestamp_text")
 

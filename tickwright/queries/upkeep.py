@@ -20,9 +20,9 @@ from tickwright.sources.table import Table
 BAR_LOADS = 3
 
 
-def _stored(ticks: DataFrame, rebalance: bool = True) -> Table:
+def _stored(ticks: DataFrame) -> Table:
     table = raw_table(ticks.sparkSession, scratch_folder(ticks.sparkSession, "raw"))
-    adopt_ticks(table, ticks, rebalance=rebalance)
+    adopt_ticks(table, ticks)
     return table
 
 
@@ -62,7 +62,7 @@ GROUP BY month"""
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ticks in the many files of hourly appends, compact every month and return the table."""
-    table = _stored(_by_load_hour(read_input(spark, data_dir, "raw_ticks")), rebalance=False)
+    table = _stored(_by_load_hour(read_input(spark, data_dir, "raw_ticks")))
     maintenance.compact(table)
     return table.read()
 

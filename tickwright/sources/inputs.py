@@ -23,6 +23,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, input_path(data_dir, name), schemas.INPUTS[name])
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a file scan among all cores before costly work on each row. A scan with enough splits is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's messages, ready for decoding."""
+    return spread(read_input(spark, data_dir, "tick_messages"))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)

@@ -10,8 +10,8 @@ BY_EVENT_MONTH = Split("event_month", "event_timestamp", monthly=True)
 
 
 def raw_table(spark: SparkSession, path: str) -> Table:
-    """The raw table at a path. Its files are in time order, so a time range skips most row groups of a month."""
-    return Table(spark, path, schemas.RAW_TICKS, BY_EVENT_MONTH, sort_by=["event_timestamp"])
+    """The raw table at a path."""
+    return Table(spark, path, schemas.RAW_TICKS, BY_EVENT_MONTH)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

@@ -13,17 +13,19 @@ import json
 import threading
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import utc_date, utc_month
+from tickwright.functions.clock import slot_number, utc_date, utc_month
 from tickwright.sources.files import Folder
 from tickwright.sources.inputs import no_rows
 from tickwright.sources.scratch import write_parquet
 
 COMMITS = "_commits"
+FILE_STRETCH = timedelta(hours=2)
 
 
 class ConcurrentChange(RuntimeError):
@@ -64,14 +66,11 @@ class Table:
     job that runs again can tell exactly what it has done.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, split: Split | None = None, sort_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, split: Split | None = None):
         self.spark = spark
         self.root = Folder(spark, path)
         self.schema = f"{schema}, {split.field}" if split else schema
         self.split = split
-        self.sort_by = sort_by
         self._committing = threading.Lock()
 
     def _last_commit(self) -> dict:
@@ -124,19 +123,24 @@ class Table:
     def write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write rows to fresh folders and return those, still unseen by readers.
 
-        Rebalancing gives files of even size: it gathers small partitions and cuts up large ones.
+        Rebalancing gathers short stretches of time and cuts up busy ones. Files come out evenly sized and close
+        together in time, and many tasks share the writing of a single partition.
         """
         partition = [self.split.name] if self.split else []
-        if self.split:
-            rows = rows.withColumn(self.split.name, self.split.column())
         if rebalance:
-            rows = rows.hint("rebalance", *partition)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*partition, *self.sort_by)
+            rows = self._rebalanced(rows)
+        if self.split and self.split.name not in rows.columns:
+            rows = rows.withColumn(self.split.name, self.split.column())
         version = f"version=v{uuid4().hex}"
         write_parquet(rows, f"{self.root.path}/{version}", *partition)
         return self._folders_in(version)
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        if not self.split:
+            return rows.hint("rebalance")
+        stretched = rows.withColumn("_stretch", slot_number(self.split.time, FILE_STRETCH))
+        return stretched.hint("rebalance", "_stretch").drop("_stretch")
+
     def _folders_in(self, version: str) -> list[str]:
         partitions = [f"{version}/{name}" for name in self.root.names(f"{version}/*=*")]
         return partitions if partitions or self.split else [version]

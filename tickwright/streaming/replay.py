@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.session import side_by_side
 from tickwright.sources.files import Folder
+from tickwright.sources.inputs import spread
 from tickwright.sources.scratch import scratch_folder, write_parquet
 
 DELIVERIES = 3
@@ -25,7 +26,7 @@ class Feed:
         shares = [number / deliveries for number in range(1, deliveries + 1)]
         cuts = rows.agg(F.percentile_approx(instant, shares, _CUT_ACCURACY)).first()[0] or []
         delivery = sum(((instant > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-        write_parquet(rows.withColumn("delivery", delivery), f"{self._folder.path}/held", "delivery")
+        write_parquet(spread(rows).withColumn("delivery", delivery), f"{self._folder.path}/held", "delivery")
         self.stream = spark.readStream.schema(rows.schema).parquet(self._folder.make("inbox"), recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
