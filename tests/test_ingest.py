@@ -17,7 +17,8 @@ from tests.support import (
 from tickwright import schemas
 from tickwright.operators import joins
 from tickwright.plans import ingest
-from tickwright.plans.marts import Marts, refresh_marts
+from tickwright.plans.marts import Marts
+from tickwright.plans.refresh import refresh_marts
 from tickwright.queries import common_sql
 from tickwright.queries.ingest import NEW_TICKS_SQL, backfill_merge, tick_ingest_append
 from tickwright.queries.streams import stream_tick_ingest

@@ -78,16 +78,16 @@ def test_factors_reach_the_greatest_energy(spark, data_dir):
     assert_factors(learning.return_factors(spark, data_dir).toPandas(), return_matrix(data_dir))
 
 
-def test_factors_of_more_symbols_than_the_subspace_is_wide(spark):
+def test_factors_of_a_market_too_large_for_one_matrix(spark):
     returns, matrix = planted_market(spark, symbols=90, sectors=4, length=100)
-    assert_factors(factors.return_factors(returns, width=8, tile_symbols=32).toPandas(), matrix)
+    assert_factors(factors.return_factors(returns, direct_limit=50, tile_symbols=32).toPandas(), matrix)
 
 
 def test_factors_stay_orthonormal_when_only_one_symbol_moves(spark):
-    returns, matrix = planted_market(spark, symbols=6, sectors=1, length=40)
+    returns, matrix = planted_market(spark, symbols=20, sectors=1, length=40)
     matrix.iloc[:, 1:] = 0.0
     still = returns.withColumn("log_return", F.when(F.col("symbol") == "S000", F.col("log_return")).otherwise(0.0))
-    assert_factors(factors.return_factors(still, width=4).toPandas(), matrix)
+    assert_factors(factors.return_factors(still, direct_limit=10).toPandas(), matrix)
 
 
 def test_correlations_do_not_depend_on_the_tiles(spark, awkward_dir):

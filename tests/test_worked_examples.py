@@ -6,7 +6,7 @@ from tests.support import bar_rows, frame, minutes, money, rows_of, ticks_of, wa
 from tickwright import schemas
 from tickwright.operators import consumers, messages, movers, quality, rolling
 from tickwright.operators.watchlists import watched_symbols
-from tickwright.plans.pipeline import check_ingest
+from tickwright.plans.runs import check_ingest
 from tickwright.plans.publish import publish_snapshots
 from tickwright.sources.topic import FolderTopic
 

@@ -15,8 +15,9 @@ from tickwright import schemas
 from tickwright.functions.clock import now
 from tickwright.operators import consumers
 from tickwright.operators.movers import BUILD_INTERVAL
-from tickwright.plans import ingest, maintenance, pipeline, publish
-from tickwright.plans.marts import BuildFailed, Marts, refresh_marts, run_build
+from tickwright.plans import ingest, maintenance, publish, runs
+from tickwright.plans.marts import BuildFailed, Marts, run_build
+from tickwright.plans.refresh import refresh_marts
 from tickwright.plans.warehouse import MART_TABLE, RAW_TABLE, build_in_warehouse
 from tickwright.queries.index import all_queries
 from tickwright.session import build_session
@@ -143,14 +144,14 @@ def refresh(spark, raw, output, as_of=None):
 @job
 def check_ingest(spark, probes):
     """Warn of unhealthy consumers, without failing."""
-    pipeline.check_ingest(consumers.health(read_parquet(spark, probes, schemas.HEALTH_PROBES)))
+    runs.check_ingest(consumers.health(read_parquet(spark, probes, schemas.HEALTH_PROBES)))
 
 
 @job
 def check_data(spark, watchlists, raw, export=None):
     """Run the seven data checks, and fail if any does."""
     tables = {name: read_raw(spark, path) for name, path in [("raw_ticks", raw), ("tick_backfill", export)] if path}
-    report = pipeline.check_ticks(tables, read_parquet(spark, watchlists, schemas.WATCHLISTS))
+    report = runs.check_ticks(tables, read_parquet(spark, watchlists, schemas.WATCHLISTS))
     _conclude(report, ~F.col("passed"))
 
 
@@ -158,14 +159,14 @@ def check_data(spark, watchlists, raw, export=None):
 def full_refresh(spark, probes, watchlists, raw, output, as_of=None):
     """Check ingest, build the marts and test the data; fail if a test does."""
     inputs = read_parquet(spark, probes, schemas.HEALTH_PROBES), read_parquet(spark, watchlists, schemas.WATCHLISTS)
-    _conclude(pipeline.full_refresh(spark, raw, *inputs, output, as_of), F.col("status") == "fail")
+    _conclude(runs.full_refresh(spark, raw, *inputs, output, as_of), F.col("status") == "fail")
 
 
 @job
 def quotes_to_marts(spark, watchlists, bars, topic, output, bars_format="parquet"):
     """Run the whole chain from landed bars to tested marts; fail if a test does."""
     lists, fetches = read_parquet(spark, watchlists, schemas.WATCHLISTS), read_bars(spark, bars, bars_format)
-    _, report = pipeline.quotes_to_marts(lists, fetches, open_topic(spark, topic), output)
+    _, report = runs.quotes_to_marts(lists, fetches, open_topic(spark, topic), output)
     _conclude(report, ~F.col("passed"))
 
 

@@ -46,6 +46,11 @@ def moved(instant: datetime, span: timedelta) -> datetime:
     return from_epoch_micros(epoch_micros(instant) + micros(span))
 
 
+def hour_start(number: int) -> datetime:
+    """The first instant of an hour that is counted from the epoch."""
+    return from_epoch_micros(number * micros(HOUR))
+
+
 def now() -> datetime:
     """The present instant in UTC."""
     return datetime.now(timezone.utc)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import micros, utc_date
+from tickwright.operators.joins import join_per_key
 from tickwright.operators.market import MIN_RETURNS
 from tickwright.sources.scratch import materialize
 
@@ -80,7 +81,7 @@ def market_regimes(bars: DataFrame) -> DataFrame:
         "activity": F.col("size") - F.col("usual_size"),
     }
     minutes = (
-        sized.join(habits, "symbol")
+        join_per_key(sized, habits, "symbol")
         .groupBy("bar_timestamp")
         .agg(
             F.count("*").alias("symbol_count"),

@@ -1,32 +1,33 @@
-"""The leading common factors of all symbols' returns, by subspace iteration (Halko, Martinsson and Tropp, 2011).
+"""The leading common factors of all symbols' returns.
 
-The symbols' weights and the minutes' scores both stay distributed. Only square matrices as wide as the subspace are
-solved centrally, and the covariance of all symbols with each other is never formed.
+For a market of up to `DIRECT_LIMIT` symbols, one pass sums the products of their returns into a small square matrix.
+A larger one takes subspace iteration (Halko, Martinsson and Tropp, 2011), in which the symbols' weights and the
+minutes' scores stay distributed and only matrices as wide as the subspace are solved centrally.
 """
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.operators.joins import join_per_key
 from tickwright.operators.kernels import Columns, apply_by_group
 from tickwright.operators.market import MIN_RETURNS
 from tickwright.operators.vectors import arrays_of, daily_vectors, matrix_of, stacked, tile_of, vector_sizes
 from tickwright.session import side_by_side
-from tickwright.sources.inputs import no_rows
+from tickwright.sources.inputs import literal_rows, no_rows
 from tickwright.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 FACTORS = 3
-SUBSPACE_WIDTH = 128
+DIRECT_LIMIT = 1500
+SUBSPACE_WIDTH = 16
 TILE_SYMBOLS = 1024
-MAX_STEPS = 60
+MAX_STEPS = 300
 # The search stops when the energy still to be gained is estimated to be below this share.
 TOLERANCE = 0.002
 
@@ -80,7 +81,9 @@ def _turned(basis: DataFrame, turn: np.ndarray) -> DataFrame:
     return apply_by_group(basis, ["tile"], multiply, _BASIS)
 
 
-def _next_basis(vectors: DataFrame, basis: DataFrame, scores: DataFrame, turn: np.ndarray, energies: np.ndarray):
+def _next_basis(
+    vectors: DataFrame, basis: DataFrame, scores: DataFrame, turn: np.ndarray, energies: np.ndarray
+) -> DataFrame:
     """Multiply the scores back through the returns, and scale each direction so that it keeps its length."""
     shift = energies[0] * _SHIFT
     scaled = turn / (np.maximum(energies, 0) + shift)
@@ -105,41 +108,63 @@ def _best_directions(basis: DataFrame, scores: DataFrame, width: int) -> tuple[n
     return whitening @ directions[:, ::-1], energies[::-1]
 
 
+def _by_iteration(
+    vectors: DataFrame, symbols: DataFrame, count: int, factors: int, tile_symbols: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each symbol's `weights` on the factors, and the factors' energies, for any number of symbols."""
+    width, tile = min(max(SUBSPACE_WIDTH, 2 * factors), count), tile_of(count // tile_symbols + 1)
+    vectors = vectors.withColumn("tile", tile)
+    basis, reached = materialize(_random_basis(symbols.withColumn("tile", tile), width)), 0.0
+    for step in range(1, MAX_STEPS + 1):
+        scores = materialize(_scores(vectors, basis))
+        turn, energies = _best_directions(basis, scores, width)
+        gain, reached = energies[:factors].sum() - reached, energies[:factors].sum()
+        if gain * step <= reached * TOLERANCE:
+            return _turned(basis, turn[:, :factors]), energies[:factors]
+        basis = materialize(_next_basis(vectors, basis, scores, turn, energies))
+    raise RuntimeError(f"the factors were still gaining energy after {MAX_STEPS} steps")
+
+
+def _directly(vectors: DataFrame, symbols: DataFrame, factors: int) -> tuple[DataFrame, np.ndarray]:
+    """The same from the exact eigenvectors, for symbols that were counted and are few."""
+    names = symbols.select("symbol").toArrow()["symbol"].sort().combine_chunks()
+
+    def products_of_day(day: pa.Table) -> Columns:
+        returns, _ = stacked(day)
+        products = np.zeros((day.num_rows, len(names)))
+        products[:, pc.index_in(day["symbol"], names).to_numpy()] = returns @ returns.T
+        return {"symbol": day["symbol"], "weights": arrays_of(products)}
+
+    summed = apply_by_group(vectors, ["day"], products_of_day, _BASIS).groupBy("symbol").agg(_array_sum("weights"))
+    energies, directions = np.linalg.eigh(matrix_of(summed.toArrow().sort_by("symbol")["weights"]))
+    weights = list(zip(names.to_pylist(), directions[:, ::-1][:, :factors].tolist()))
+    return literal_rows(vectors.sparkSession, weights, _BASIS), energies[::-1][:factors]
+
+
 def return_factors(
-    returns: DataFrame, factors: int = FACTORS, width: int = SUBSPACE_WIDTH, tile_symbols: int = TILE_SYMBOLS
+    returns: DataFrame, factors: int = FACTORS, direct_limit: int = DIRECT_LIMIT, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
     """Each symbol's loading on the orthonormal factors that explain most of all squared returns.
 
-    Missing returns count as zero and nothing is centred. With at most `width` symbols the first step is exact.
+    Missing returns count as zero, and nothing is centred or scaled.
     """
-    spark = returns.sparkSession
     every_vector = materialize(daily_vectors(returns))
     symbols = vector_sizes(every_vector).where(F.col("return_count") >= MIN_RETURNS)
     count, total_energy = symbols.agg(F.count("*"), F.sum("energy")).first()
     if not count:
-        return no_rows(spark, LOADINGS)
-    factors, width = min(factors, count), min(max(width, factors), count)
-    symbols = symbols.select("symbol", "return_count", tile_of(count // tile_symbols + 1).alias("tile"))
-    vectors = every_vector.join(symbols.select("symbol", "tile"), "symbol")
-
-    basis, reached = materialize(_random_basis(symbols, width)), 0.0
-    for step in range(1, MAX_STEPS + 1):
-        scores = materialize(_scores(vectors, basis))
-        turn, energies = _best_directions(basis, scores, width)
-        gain, reached = energies[:factors].sum() - reached, energies[:factors].sum()
-        if width == count or gain * step <= reached * TOLERANCE:
-            break
-        if step == MAX_STEPS:
-            log.warning("the factors were still gaining energy after %d steps", step)
-        else:
-            basis = materialize(_next_basis(vectors, basis, scores, turn, energies))
-
-    shares = F.lit([max(float(energy), 0.0) for energy in energies[:factors]])
-    loadings = _turned(basis, turn[:, :factors]).select("symbol", F.posexplode("weights").alias("index", "loading"))
+        return no_rows(returns.sparkSession, LOADINGS)
+    vectors = join_per_key(every_vector, symbols.select("symbol"), "symbol")
+    if count <= direct_limit:
+        weights, energies = _directly(vectors, symbols, factors)
+    else:
+        weights, energies = _by_iteration(vectors, symbols, count, factors, tile_symbols)
+
+    energy = F.lit(np.maximum(energies, 0).tolist())[F.col("index")]
+    loadings = weights.select("symbol", F.posexplode("weights").alias("index", "loading"))
     return loadings.join(symbols, "symbol").select(
         "symbol",
         (F.col("index") + 1).alias("factor"),
         "return_count",
         "loading",
-        F.try_divide(shares[F.col("index")], F.lit(total_energy)).alias("explained_share"),
+        F.try_divide(energy, F.lit(total_energy)).alias("explained_share"),
     )

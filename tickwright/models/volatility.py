@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import slot_number
 from tickwright.operators.bars import BAR_BLOCK
+from tickwright.operators.joins import join_per_key
 from tickwright.operators.kernels import BlockScan, Columns, apply_by_group, smoothed
 from tickwright.operators.timeline import block_rows
 from tickwright.operators.vectors import matrix_of
@@ -162,7 +163,7 @@ def forecast_volatility(returns: DataFrame) -> DataFrame:
         .agg(F.sum("length").alias("return_count"), (F.sum("total") / F.sum("length")).alias("mean_square"))
         .where((F.col("return_count") >= MIN_RETURNS) & (F.col("mean_square") > 0))
     )
-    sized = blocks.select("symbol", "block", "squares").join(sizes, "symbol")
+    sized = join_per_key(blocks.select("symbol", "block", "squares"), sizes, "symbol")
     is_long = F.col("return_count") > block_rows(returns)
     short = sized.where(~is_long).repartition(task_count(returns.sparkSession), "symbol")
     fits = apply_by_group(short, ["symbol"], _fit_in_one_task, _FIT)

@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import micros, shifted
+from tickwright.functions.clock import DAY, micros, shifted
 from tickwright.functions.numbers import floor_div, rounded_quotient, widened
+from tickwright.operators.joins import join_per_key
 from tickwright.operators.kernels import Columns, apply_by_group
 from tickwright.operators.rolling import SPIKE_FACTOR, VOLUME_FRAME
 from tickwright.operators.timeline import TimeBlocks
@@ -21,7 +22,9 @@ ALERTS = (
 )
 
 
-def _sums_below(ranks: np.ndarray, weights: np.ndarray, low: np.ndarray, high: np.ndarray, bound: np.ndarray):
+def _sums_below(
+    ranks: np.ndarray, weights: np.ndarray, low: np.ndarray, high: np.ndarray, bound: np.ndarray
+) -> np.ndarray:
     """For each query, add the weights at positions `low` until before `high` whose rank is below `bound`.
 
     All queries descend a wavelet matrix together, one bit of the rank at a time.
@@ -70,7 +73,7 @@ def judge_on_arrival(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """
     columns = ["symbol", *ARRIVAL_ORDER, "event_timestamp", "volume"]
     ticks = arrived.select(*columns, F.lit(True).alias("is_new")).union(earlier.select(*columns, F.lit(False)))
-    width = F.greatest(TimeBlocks.measure(ticks).widths(), F.lit(micros(VOLUME_FRAME)))
+    width = F.greatest(TimeBlocks.measure(ticks, widest=DAY).widths(), F.lit(micros(VOLUME_FRAME)))
     instant = F.unix_micros("event_timestamp")
     reached = F.sequence(
         floor_div(instant - micros(MAX_LATENESS), width), floor_div(instant + micros(VOLUME_FRAME), width)
@@ -109,4 +112,5 @@ def worth_remembering(ticks: DataFrame) -> DataFrame:
     """The ticks that can still lie in the frame of a tick that arrives in time."""
     oldest = shifted(F.max("event_timestamp"), -(MAX_LATENESS + VOLUME_FRAME))
     horizons = ticks.groupBy("symbol").agg(oldest.alias("oldest"))
-    return ticks.join(horizons, "symbol").where(F.col("event_timestamp") >= F.col("oldest")).select(*ticks.columns)
+    recent = join_per_key(ticks, horizons, "symbol").where(F.col("event_timestamp") >= F.col("oldest"))
+    return recent.select(*ticks.columns)

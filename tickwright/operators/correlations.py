@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.operators.graph import connected_components
+from tickwright.operators.joins import join_per_key
 from tickwright.operators.kernels import Columns, apply_by_group
 from tickwright.operators.market import MIN_RETURNS
 from tickwright.operators.vectors import TILE_SYMBOLS, daily_vectors, stacked, tile_of
@@ -98,5 +99,5 @@ def comovement_groups(correlations: DataFrame, threshold: float = STRONG_CORRELA
     sizes = groups.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
     ends = links.select(F.explode(F.array("symbol_a", "symbol_b")).alias("symbol"))
     degrees = ends.groupBy("symbol").agg(F.count("*").alias("link_count"))
-    sized = groups.join(sizes, "group_symbol").join(degrees, "symbol")
+    sized = join_per_key(groups, sizes, "group_symbol").join(degrees, "symbol")
     return sized.select("symbol", "group_symbol", "group_size", "link_count")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.operators.joins import join_per_key
 from tickwright.sources.scratch import materialize
 
 
@@ -14,7 +15,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
     around = _both_ways(links)
     least = around.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
-    greater = around.where(F.col("other") > F.col("node")).join(least, "node")
+    greater = join_per_key(around.where(F.col("other") > F.col("node")), least, "node")
     return greater.select("other", "least").toDF("node", "other")
 
 
@@ -22,7 +23,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those."""
     least = links.groupBy("node").agg(F.min("other").alias("least"))
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return links.join(least, "node").select(moved, "least").toDF("node", "other").distinct()
+    return join_per_key(links, least, "node").select(moved, "least").toDF("node", "other").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

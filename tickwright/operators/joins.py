@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Joins that hold up when one side is huge or one key is hot."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 500_000
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold very many, with an aggregate that has one row per key.
+
+    Spark would join right on the aggregate's partitions, where it can neither see the aggregate's true size nor split
+    a hot key. After a rebalance it broadcasts the aggregate if that proves small, and splits hot keys otherwise.
+    """
+    return rows.join(per_key.hint("rebalance"), on, how)
+
+
 def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
     """Broadcast narrow rows that were counted and found to be few. Otherwise the join shuffles as usual."""
     return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys

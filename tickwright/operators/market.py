@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import DAY, slot_number, utc_date
 from tickwright.operators.bars import HISTORY_DAYS
+from tickwright.operators.joins import join_per_key
 from tickwright.operators.timeline import running
 from tickwright.sources.scratch import materialize
 
@@ -47,7 +48,7 @@ def beta(returns: DataFrame, min_pairs: int = MIN_RETURNS) -> DataFrame:
     """
     own, others = F.col("log_return"), F.col("others")
     minutes = returns.groupBy("bar_timestamp").agg(F.sum(own).alias("total"), F.count("*").alias("symbols"))
-    paired = returns.join(minutes.where(F.col("symbols") > 1), "bar_timestamp").withColumn(
+    paired = join_per_key(returns, minutes.where(F.col("symbols") > 1), "bar_timestamp").withColumn(
         "others", (F.col("total") - own) / (F.col("symbols") - 1)
     )
     fits = paired.groupBy("symbol").agg(

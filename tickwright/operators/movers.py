@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.clock import EPOCH, at, mark_number, shifted, slot_start
 from tickwright.functions.numbers import percent_change
 from tickwright.functions.ranges import cells_covering, cells_holding
+from tickwright.operators.joins import join_per_key
 from tickwright.operators.ticks import earliest_quote, quote, quotes
 from tickwright.operators.timeline import TimeBlocks, as_of_join, time_bounds
 from tickwright.sources.scratch import materialize
@@ -85,7 +86,7 @@ def top_movers(changes: DataFrame, length: int = LIST_LENGTH, within: tuple[str,
 
 def watchlist_movers(members: DataFrame, changes: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """The biggest gainers and losers among the members of each watchlist."""
-    ranked = top_movers(members.join(changes, "symbol"), length, ("watchlist_id",))
+    ranked = top_movers(join_per_key(members, changes, "symbol"), length, ("watchlist_id",))
     return ranked.select(
         "watchlist_id", "direction", "rank", "symbol", "latest_price", "baseline_price", "percent_change"
     )
@@ -123,11 +124,10 @@ def movers_history(ticks: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     marks = per_mark.select("mark").distinct()
 
     hour_ago = F.last("latest").over(in_order.rangeBetween(Window.unboundedPreceding, -steps))
-    moving = (
-        held.withColumn("mark", F.explode(F.sequence(mark, F.least("until", mark + steps) - 1)))
-        .select("mark", "symbol", "latest", F.coalesce(hour_ago, F.first("earliest").over(in_order)).alias("baseline"))
-        .join(marks, "mark", "left_semi")
-    )
+    baseline = F.coalesce(hour_ago, F.first("earliest").over(in_order)).alias("baseline")
+    first_hour = held.withColumn("mark", F.explode(F.sequence(mark, F.least("until", mark + steps) - 1)))
+    moving = join_per_key(first_hour.select("mark", "symbol", "latest", baseline), marks, "mark", "left_semi")
+
     stretches = held.where((F.col("until") > mark + steps) & (F.col("latest.price") != 0)).select(
         "symbol", "latest", F.explode(cells_covering(mark + steps, F.col("until"), longest)).alias("cell")
     )

@@ -17,10 +17,15 @@ ALERT_BASIS_POINTS = 100
 _WHOLE = 10_000
 
 
+def _differs_from_previous(column: pa.ChunkedArray) -> np.ndarray:
+    values = column.to_numpy()
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
+
+
 def _usable(block: pa.Table) -> pa.Table:
-    """The first tick of each instant, if its price is above zero."""
-    instants = block["event_timestamp"].to_numpy()
-    return block.filter(np.append(True, instants[1:] != instants[:-1]) & (block["cents"].to_numpy() > 0))
+    """The first tick of each instant, if its price is above zero and new. A repeated price can never alert."""
+    ticks = block.filter(_differs_from_previous(block["event_timestamp"]) & (block["cents"].to_numpy() > 0))
+    return ticks.filter(_differs_from_previous(ticks["cents"]))
 
 
 @dataclass(frozen=True)

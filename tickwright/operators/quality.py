@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.operators.joins import join_per_key
+
 
 @dataclass(frozen=True)
 class RowCheck:
@@ -28,6 +30,10 @@ class ValueCheck:
         """The offending values. Null never offends."""
         return self.offenders(rows.select(self.column).where(F.col(self.column).isNotNull())).select(self.column)
 
+    def failing_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows that hold an offending value."""
+        return join_per_key(rows, self.failing_values(rows), self.column, "left_semi")
+
 
 Check = RowCheck | ValueCheck
 
@@ -91,10 +97,7 @@ def report(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Each row once for every check that it breaks, after that check's name."""
     row_checks, value_checks = _by_kind(checks)
-    parts = [
-        rows.join(check.failing_values(rows), check.column, "left_semi").withColumn("check_name", F.lit(check.name))
-        for check in value_checks
-    ]
+    parts = [check.failing_rows(rows).withColumn("check_name", F.lit(check.name)) for check in value_checks]
     if row_checks:
         broken = F.array_compact(F.array(*[F.when(check.broken, check.name) for check in row_checks]))
         parts.append(rows.withColumn("check_name", F.explode(broken)))

@@ -7,6 +7,7 @@ from tickwright.functions.clock import MICROSECOND, shifted
 from tickwright.functions.numbers import cents, mean_price, widened
 from tickwright.functions.ranges import cells_covering, cells_holding
 from tickwright.functions.symbols import staged_symbol
+from tickwright.operators.joins import join_per_key
 from tickwright.operators.movers import change_between
 from tickwright.operators.panels import DEFAULT_RANGE
 from tickwright.operators.rolling import volume_spikes
@@ -89,7 +90,7 @@ def range_stats(requests: DataFrame, ticks: DataFrame) -> DataFrame:
         "cell", F.explode(cells_covering(F.col("at_start"), F.col("at_end"), longest))
     )
     totals = (
-        wanted.join(cells.groupBy("symbol", "cell").agg(*combined), ["symbol", "cell"])
+        join_per_key(wanted, cells.groupBy("symbol", "cell").agg(*combined), ["symbol", "cell"])
         .groupBy("request_id")
         .agg(*combined)
         .withColumn("mean_price", mean_price(F.col("total_cents"), F.col("tick_count")))

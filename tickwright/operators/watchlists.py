@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.symbols import watched_symbol
+from tickwright.operators.joins import join_per_key
 
 
 def members(watchlists: DataFrame) -> DataFrame:
@@ -19,4 +20,4 @@ def watched_symbols(watchlists: DataFrame) -> DataFrame:
 
 def only_watched(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows whose symbol is among `symbols`, none of them multiplied."""
-    return rows.join(symbols.select("symbol"), "symbol", "left_semi").select(*rows.columns)
+    return join_per_key(rows, symbols.select("symbol"), "symbol", "left_semi").select(*rows.columns)

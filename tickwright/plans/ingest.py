@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright import schemas
-from tickwright.functions.clock import HOUR, at, now, slot_number
+from tickwright.functions.clock import HOUR, at, hour_start, now, slot_number
 from tickwright.functions.symbols import MAX_SYMBOL_LENGTH, stored_symbol
 from tickwright.operators.consumers import positions
 from tickwright.operators.joins import broadcast_if_few, without_keys
@@ -95,7 +95,8 @@ def _insert_new(
 
     Only the stored keys of the candidates' `hours` are read, and for a small load they are not shuffled.
     """
-    stored = in_ranges(raw.read(), covering_ranges(hours)).select(*TICK_KEY)
+    months = {raw.split.label(hour_start(hour)) for hour in hours}
+    stored = in_ranges(raw.read(months), covering_ranges(hours)).select(*TICK_KEY)
     with cached(without_keys(candidates, at_most, stored)) as fresh:
         counts = dict(fresh.groupBy(tally).count().collect())
         if counts:

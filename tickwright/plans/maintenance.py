@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright import schemas
-from tickwright.functions.clock import as_utc
 from tickwright.operators.bars import current_bars, is_empty
 from tickwright.operators.feed import CANDLE_PARTS, candle_parts, merge_candles
 from tickwright.operators.ticks import stage
@@ -85,8 +84,7 @@ def retire_months(raw: Table, archive: Table, as_of: datetime) -> list[str]:
     The archive records which raw folders it has taken in. A stop between the two steps thus counts no tick twice,
     and ticks that reach a retired month later are merged into its summary by the next run.
     """
-    current_month = as_utc(as_of).date().isoformat()[:7].replace("-", "_")
-    expired = [folder for folder in raw.folders() if partition_of(folder) < current_month]
+    expired = [folder for folder in raw.folders() if partition_of(folder) < raw.split.label(as_of)]
     if waiting := sorted(set(expired) - set(archive.progress(SUMMARIZED, []))):
         months = set(map(partition_of, waiting))
         summary = merge_candles(candle_parts(stage(raw.read_folders(waiting))), archive.read(months))

@@ -8,17 +8,20 @@ from tickwright.operators import movers, quality, rolling
 from tickwright.operators.rolling import AVERAGE_COLUMNS, SPIKE_COLUMNS
 from tickwright.operators.ticks import last_load_time, stage
 from tickwright.operators.watchlists import watched_symbols
-from tickwright.plans import pipeline
-from tickwright.plans.marts import MOVING_AVERAGE, Marts, build_marts, refresh_marts, run_build
+from tickwright.plans import runs
+from tickwright.plans.marts import MOVING_AVERAGE, Marts, build_marts, run_build
+from tickwright.plans.refresh import refresh_marts
 from tickwright.plans.warehouse import MART_TABLE, RAW_TABLE, build_in_warehouse
 from tickwright.queries import common_sql as sql
 from tickwright.queries.polling import SNAPSHOT_HISTORY_SQL
 from tickwright.sources.catalog import STAGING_VIEW, expose_staging_view
-from tickwright.sources.inputs import input_path, literal_rows, read_input
+from tickwright.sources.inputs import input_path, read_input
 from tickwright.sources.scratch import scratch_folder
 from tickwright.sources.topic import FolderTopic
 from tickwright.sources.warehouse import Warehouse, embedded_warehouse
 
+WAREHOUSE_URL_SETTING = "spark.tickwright.warehouseUrl"
+
 _MART_VALUES = ", ".join([*AVERAGE_COLUMNS, *SPIKE_COLUMNS])
 
 
@@ -93,9 +96,13 @@ FROM averages JOIN spikes USING (id, symbol, event_timestamp) LEFT JOIN earlier
 WHERE earlier_values IS DISTINCT FROM ({_MART_VALUES})"""
 
 
-def warehouse_round_trip(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the ticks into a database, an embedded one by default, build their moving averages there and read those."""
-    warehouse = warehouse or embedded_warehouse(spark, scratch_folder(spark, "warehouse"))
+def warehouse_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ticks into a database, build their moving averages there and return those as read back.
+
+    The database is the one that the session names in `WAREHOUSE_URL_SETTING`, or else an embedded one.
+    """
+    url = spark.conf.get(WAREHOUSE_URL_SETTING, None)
+    warehouse = Warehouse(url) if url else embedded_warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.replace_table(read_input(spark, data_dir, "raw_ticks"), RAW_TABLE)
     build_in_warehouse(spark, warehouse, RAW_TABLE, MART_TABLE)
     return warehouse.read_table(spark, MART_TABLE, MOVING_AVERAGE)
@@ -107,7 +114,7 @@ WAREHOUSE_ROUND_TRIP_SQL = MOVING_AVERAGE_SQL
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven data checks on the stored ticks and on those that await import."""
     tables = {name: read_input(spark, data_dir, name) for name in ("raw_ticks", "tick_backfill")}
-    return pipeline.check_ticks(tables, read_input(spark, data_dir, "watchlists"))
+    return runs.check_ticks(tables, read_input(spark, data_dir, "watchlists"))
 
 
 def _failures_sql(table: str) -> str:
@@ -151,7 +158,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check ingest, build the marts and test the data, and report how each stage ended."""
     probes, watchlists = (read_input(spark, data_dir, name) for name in ("health_probes", "watchlists"))
     output = scratch_folder(spark, "marts")
-    return pipeline.full_refresh(spark, input_path(data_dir, "raw_ticks"), probes, watchlists, output)
+    return runs.full_refresh(spark, input_path(data_dir, "raw_ticks"), probes, watchlists, output)
 
 
 FULL_REFRESH_RUN_SQL = f"""
@@ -169,7 +176,7 @@ def quotes_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from landed bars into empty stores, and return every stored tick with its mart values."""
     watchlists, fetches = (read_input(spark, data_dir, name) for name in ("watchlists", "minute_bars"))
     output = scratch_folder(spark, "chain")
-    marts, _ = pipeline.quotes_to_marts(watchlists, fetches, FolderTopic(spark, f"{output}/topic"), output)
+    marts, _ = runs.quotes_to_marts(watchlists, fetches, FolderTopic(spark, f"{output}/topic"), output)
     return marts.per_tick().select("symbol", "event_timestamp", "price", "volume", *AVERAGE_COLUMNS, *SPIKE_COLUMNS)
 
 

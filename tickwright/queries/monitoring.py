@@ -6,7 +6,7 @@ from tickwright.operators import audits, consumers, feed, sketches
 from tickwright.operators.messages import decode
 from tickwright.operators.ticks import last_load_time, stage
 from tickwright.operators.watchlists import watched_symbols
-from tickwright.plans.pipeline import check_ingest
+from tickwright.plans.runs import check_ingest
 from tickwright.queries import common_sql as sql
 from tickwright.sources.inputs import read_input, read_messages
 

@@ -13,19 +13,21 @@ import json
 import threading
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import slot_number, utc_date, utc_month
+from tickwright.functions.clock import as_utc, slot_number, utc_date, utc_month
+from tickwright.session import setting
 from tickwright.sources.files import Folder
 from tickwright.sources.inputs import no_rows
 from tickwright.sources.scratch import write_parquet
 
 COMMITS = "_commits"
 FILE_STRETCH = timedelta(hours=2)
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class ConcurrentChange(RuntimeError):
@@ -49,6 +51,11 @@ class Split:
         """The partition that each row belongs to."""
         return utc_month(self.time) if self.monthly else utc_date(self.time)
 
+    def label(self, instant: datetime) -> str:
+        """The partition that an instant belongs to."""
+        day = as_utc(instant).date()
+        return f"{day.year:04d}_{day.month:02d}" if self.monthly else day.isoformat()
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows fall in; the calendar bounds their number."""
         return sorted(str(value) for value in rows.agg(F.collect_set(self.column())).first()[0])
@@ -59,6 +66,10 @@ def partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _commit_name(number: int) -> str:
+    return f"{COMMITS}/{number:08d}.json"
+
+
 class Table:
     """A stored table with a declared schema. One job loads it at a time; any number may read it.
 
@@ -71,13 +82,19 @@ class Table:
         self.root = Folder(spark, path)
         self.schema = f"{schema}, {split.field}" if split else schema
         self.split = split
+        self._known_commit = {"number": 0, "folders": [], "progress": {}}
         self._committing = threading.Lock()
 
     def _last_commit(self) -> dict:
-        number = self.root.count(f"{COMMITS}/*.json")
-        if not number:
-            return {"number": 0, "folders": [], "progress": {}}
-        return json.loads(self.root.read_text(f"{COMMITS}/{number:08d}.json"))
+        """Commits are numbered without gaps, so a few probes find the newest and the folder is never listed."""
+        commit = self._known_commit
+        number, stride = commit["number"], 1
+        while stride:
+            is_there = self.root.exists(_commit_name(number + stride))
+            number, stride = (number + stride, stride * 2) if is_there else (number, stride // 2)
+        if number > commit["number"]:
+            commit = self._known_commit = json.loads(self.root.read_text(_commit_name(number)))
+        return commit
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -90,7 +107,7 @@ class Table:
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table now, or only some of its partitions."""
         folders = self._last_commit()["folders"]
-        return folders if partitions is None else [name for name in folders if partition_of(name) in partitions]
+        return [name for name in folders if partitions is None or partition_of(name) in partitions]
 
     def partitions(self) -> list[str]:
         """The days or months that hold rows, in order."""
@@ -110,7 +127,9 @@ class Table:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
-        return reader.parquet(*[f"{self.root.path}/{name}" for name in folders]).drop("version")
+        # By default Spark lists each of many folders in a task of its own.
+        with setting(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
+            return reader.parquet(*[f"{self.root.path}/{name}" for name in folders]).drop("version")
 
     def appends(self) -> DataFrame:
         """A stream with a row per commit, for `read_appended`. Rewrites and failed writes do not show in it."""
@@ -157,7 +176,7 @@ class Table:
                 "appended": [] if remove else list(add),
                 "progress": last["progress"] | (progress or {}),
             }
-            self.root.create_text(f"{COMMITS}/{commit['number']:08d}.json", json.dumps(commit))
+            self.root.create_text(_commit_name(commit["number"]), json.dumps(commit))
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Add rows, creating partitions as they are needed."""

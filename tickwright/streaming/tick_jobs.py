@@ -16,7 +16,8 @@ from tickwright.operators.movers import BUILD_INTERVAL
 from tickwright.operators.ticks import stage
 from tickwright.operators.timeline import time_bounds
 from tickwright.plans.ingest import adopt_ticks
-from tickwright.plans.marts import Marts, apply_ticks
+from tickwright.plans.marts import Marts
+from tickwright.plans.refresh import apply_ticks
 from tickwright.session import side_by_side
 from tickwright.sources.raw import raw_table
 from tickwright.sources.table import Split, Table
@@ -39,7 +40,7 @@ def start_marts(
     def refresh(batch: Batch) -> None:
         if history is not ticks and batch.is_new_to(history):
             adopt_ticks(history, batch.rows, batch.progress)
-        apply_ticks(history.read(), batch.rows, marts, namespace=namespace)
+        apply_ticks(history.read, batch.rows, marts, namespace=namespace)
 
     return start(ticks, refresh, checkpoint, every)
 
@@ -72,7 +73,7 @@ def start_sessions(ticks: Source, table: Table, checkpoint: str, every: timedelt
     def merge(batch: Batch) -> None:
         earliest, _ = time_bounds(batch.rows, "event_timestamp")
         if earliest and batch.is_new_to(table):
-            days = [day for day in table.partitions() if day >= str(moved(earliest, -feed.MAX_PAUSE).date())]
+            days = [day for day in table.partitions() if day >= table.split.label(moved(earliest, -feed.MAX_PAUSE))]
             parts = feed.session_parts(stage(batch.rows)).unionByName(table.read(days).drop(table.split.name))
             table.replace(feed.merge_sessions(parts), days, batch.progress)
 
