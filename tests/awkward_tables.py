@@ -8,13 +8,27 @@ from datetime import timedelta
 
 from tests.support import minutes, money, payload, when, write_table
 from tickwright import schemas
+from tickwright.functions.clock import MICROSECOND
 from tickwright.sources.inputs import input_path
 
-START = when("2024-12-31 22:30")
+START, LAST_LOAD = when("2024-12-31 22:30"), when("2025-03-10 01:30")
+LARGEST, NAN, INFINITY = 2**63 - 1, float("nan"), float("inf")
 SYMBOLS = ["ZQVRA", "B", "C", "D", "E", "F", "G", "H", "ÉI"]
 SPELLINGS = [*["ZQVRA"] * 6, "zqvra", " ZQVRA", "ZQVRA ", "ZQVRA\t", "éi", "", "  ", *SYMBOLS]
-LARGEST = 2**63 - 1
-NAN, INFINITY = float("nan"), float("inf")
+WATCHLISTS = [None, "", " ,,", "zqvra,\N{NO-BREAK SPACE}b\n,B,flat,none", ",".join(SYMBOLS), "rising,overlong.sym,c"]
+
+# Values with their weights.
+PRICES = {100: 30, 100.01: 6, 101: 6, 99: 6, 102.01: 6, 0: 1, -5: 1, 0.01: 1, 99999999.99: 1, -99999999.99: 1}
+VOLUMES = {100: 60, 400: 8, 401: 8, 0: 4, -100: 4, LARGEST: 0.5, -LARGEST - 1: 0.5}
+DELAYS = {minutes(0): 9, minutes(2): 3, minutes(2) + MICROSECOND: 1, minutes(-9): 0.2, minutes(7): 1, timedelta(68): 1}
+
+
+def _weighted(chance, weights):
+    return chance.choices(list(weights), list(weights.values()))[0]
+
+
+def _spoiled(chance, value, *bad_values):
+    return value if chance.random() < 0.92 else chance.choice(bad_values)
 
 
 def _instant(chance):
@@ -25,105 +39,105 @@ def _instant(chance):
 def _ticks(chance):
     ticks = {}
     for _ in range(900):
-        price = chance.choices([100, 100.01, 101, 99, 102.01, 0, -5, 0.01, 99999999.99, -99999999.99], [30, *[6] * 4, *[1] * 5])
-        volume = chance.choices([100, 400, 401, 0, -100, LARGEST, -LARGEST - 1], [60, 8, 8, 4, 4, 0.5, 0.5])
-        ticks[chance.choice(SPELLINGS), _instant(chance)] = money(*price), *volume
+        ticks[chance.choice(SPELLINGS), _instant(chance)] = money(_weighted(chance, PRICES)), _weighted(chance, VOLUMES)
     for step in range(130):
         ticks["FROZEN", START + minutes(step + 5 * (step // 50))] = money(7 + step // 120), 7
     for step, volume in enumerate([LARGEST, -LARGEST + 1, LARGEST, -LARGEST]):
         ticks[" " * step + "HUGE", START] = money(1), volume
-    delays = [timedelta(0), minutes(2), minutes(2) + timedelta(microseconds=1), minutes(-9), minutes(7), timedelta(68)]
     ids = chance.sample(range(-2000, 2000), len(ticks))
     return [
-        (number, symbol, *values, time, min(time + chance.choices(delays, [9, 3, 1, 0.2, 1, 1])[0], when("2025-03-10 01:30")))
+        (number, symbol, *values, time, min(time + _weighted(chance, DELAYS), LAST_LOAD))
         for number, ((symbol, time), values) in zip(ids, ticks.items())
     ]
 
 
+def _export(chance, ticks):
+    for number, symbol, _, _, time, _ in chance.choices(ticks[:60], k=200):
+        row = number, chance.choice([symbol, "new", "X" * 11]), *chance.choice(ticks)[2:4], time, _instant(chance)
+        yield tuple(_spoiled(chance, value, None) for value in row)
+
+
 def _messages(chance, ticks):
     # Deliberately broken values, made up for the tests.
     broken = [None, b"", b"[]", b'{"symbol": "B"', b'{"symbol": "\xff"}', payload(price="n/a"), payload(volume=2**63)]
     broken += [payload(symbol="X" * 11), payload(timestamp="2025"), payload(volume=None), payload(price=NAN)]
-    rows = []
     for offset in range(400):
         _, symbol, price, volume, time, _ = chance.choice(ticks)
-        time += timedelta(microseconds=chance.choice([0, 0, 0, 5]))
-        value = payload(symbol, chance.choice([float(price), float(price), "2.675"]), volume, time.isoformat())
-        appended = time + minutes(chance.choice([0, 0, 1, 5, 6]))
-        key = chance.choice([symbol.encode()] * 9 + [None])
+        time += chance.choice([0, 0, 0, 5]) * MICROSECOND
+        written_time = time.isoformat().replace("+00:00", chance.choice(["Z", "Z", "+00:00", ""]))
+        value = payload(symbol, chance.choice([float(price), float(price), "2.675"]), volume, written_time)
+        appended, key = time + minutes(chance.choice([0, 0, 1, 5, 6])), _spoiled(chance, symbol.encode(), None)
         for copy in range(chance.choice([1, 1, 2])):
-            value = value if chance.random() < 0.9 else chance.choice(broken)
-            rows += [(chance.randrange(4), offset * 100_000 + copy, appended, key, value)] * chance.choice([1, 1, 3])
-    return rows
+            row = chance.randrange(4), offset * 100_000 + copy, appended, key, _spoiled(chance, value, *broken)
+            yield from [row] * chance.choice([1, 1, 3])
+
+
+def _bar_values(chance, price):
+    if chance.random() < 0.03:
+        return NAN, None, None, -INFINITY, None
+    volume = _weighted(chance, {chance.randrange(1, 999): 60, 0.5: 1, 1e19: 1})
+    values = price, round(price * 2, 5), round(price, 5), round(price, 3), volume
+    return [_spoiled(chance, value, None, NAN, INFINITY, 0.0, -2.675) for value in values]
 
 
 def _bars(chance):
-    rows = []
     market = [chance.gauss(0, 0.01) for _ in range(400)]
     starts = [START + minutes(40), when("2025-01-02 14:00"), when("2025-03-07 20:30"), when("2025-03-10 13:00")]
     for rank, symbol in enumerate([*SYMBOLS, "FLAT", "RISING", "b", 'A,"\\\n ', "", "OVERLONG.SYM"]):
         price = 50.0 + rank
         for step, move in enumerate(market[: 400 - 20 * (rank % 7)]):
             time = starts[step // 100] + minutes(step % 100)
-            price *= {"FLAT": 1, "RISING": 1 + abs(move)}.get(symbol, 1 + move * (rank % 3 - 1) + chance.gauss(0, 0.005))
-            for version in range(chance.choices([0, 1, 2], [1, 20, 3])[0]):
-                values = [price, round(price * 2, 5), round(price, 5), round(price, 3), chance.randrange(1, 999)]
-                values = [value if chance.random() < 0.93 else chance.choice([None, NAN, INFINITY, 0.0, -2.675]) for value in values]
-                values[4] = chance.choices([values[4], 0.5, 1e19], [60, 1, 1])[0]
-                values = [NAN, None, None, -INFINITY, None] if chance.random() < 0.03 else values
-                rows += [(symbol, time, *values, time + minutes(1) + timedelta(version * 3))] * chance.choice([1, 1, 2])
-    return rows
+            price *= 1 + {"FLAT": 0, "RISING": abs(move)}.get(symbol, move * (rank % 3 - 1) + chance.gauss(0, 0.005))
+            for version in range(_weighted(chance, {0: 1, 1: 20, 2: 3})):
+                row = symbol, time, *_bar_values(chance, price), time + minutes(1) + timedelta(version * 3)
+                yield from [row] * chance.choice([1, 1, 2])
 
 
 def _frames(chance):
-    rows = []
+    tickers, fields = ["B", "C", "b", None], ["Open", "Close", "Volume", "Adj Close", None]
+    times, cells = [START, START + minutes(1), START + minutes(2), None], [1.5, 2.5, 3.5, INFINITY, NAN, None]
     for number in range(40):
-        headers = [
-            {"ticker": chance.choice(["B", "C", "b", None]), "field": chance.choice(["Open", "Close", "Volume", "Adj Close", None])}
-            for _ in range(chance.randrange(9))
-        ]
-        entries = [
-            {
-                "bar_timestamp": chance.choice([START, START + minutes(1), START + minutes(2), None]),
-                "cells": chance.choices([1.5, 2.5, 3.5, INFINITY, NAN, None], k=chance.randrange(11)) or None,
-            }
-            for _ in range(chance.randrange(6))
-        ]
+        headers = [None, *[(chance.choice(tickers), chance.choice(fields)) for _ in range(chance.randrange(9))]]
+        entries = [(chance.choice(times), chance.choices(cells, k=chance.randrange(11)) or None) for _ in range(5)]
         requested = chance.choice(["B", " B  B ", "B C", "C D", ""])
-        rows.append((number, requested, START, [None, *headers] if number % 9 else None, [*entries, None] if number % 7 else None))
-    return rows
+        yield number, requested, START, *[_spoiled(chance, items, None, []) for items in (headers, [*entries, None])]
+
+
+def _probes(chance):
+    body = '{"status": "ok", "db_connected": true, "last_message_at": "2025-01-01T00:00:00.000001+05:30"}'
+    for number in range(400):
+        consumer, code = chance.choice([1, 1, 1, *range(9)]), chance.choice([200, 200, 503, None])
+        yield number, consumer, _instant(chance), code, chance.choice([body, body, body[:-1], body + "x", "[]", None])
+
+
+def _commits(chance):
+    for _ in range(30):
+        group, partition = chance.choice(["tick_writer", "Tick_Writer", "other"]), chance.choice([0, 1, 2, 9])
+        yield group, partition, chance.randrange(450) * 100_000, START + minutes(chance.randrange(3))
+
+
+def _requests(chance):
+    for number in range(200):
+        start, end = (chance.choice([None, _instant(chance)]) for _ in range(2))
+        row = number, _instant(chance), chance.choice([*SPELLINGS, None, "NONE"]), start, end
+        yield from [row] * chance.choice([1, 1, 1, 2])
 
 
 def write_awkward_tables(folder, seed=0):
     chance = random.Random(seed)
     ticks = _ticks(chance)
-    healthy = '{"status": "ok", "db_connected": true, "last_message_at": "2025-01-01T00:00:00.000001+05:30"}'
-    requests = [
-        (number, _instant(chance), chance.choice([*SPELLINGS, None, "NONE"]), *[chance.choice([None, _instant(chance)]) for _ in "ab"])
-        for number in range(200)
-    ]
     tables = {
         "raw_ticks": ticks,
-        "tick_backfill": [
-            tuple(value if chance.random() < 0.9 else None for value in (number, symbol, *chance.choice(ticks)[2:4], time, _instant(chance)))
-            for number, stored, _, _, time, _ in chance.choices(ticks[:60], k=200)
-            for symbol in [chance.choice([stored, "new", "X" * 11])]
-        ],
+        "tick_backfill": _export(chance, ticks),
         "tick_messages": _messages(chance, ticks),
         "minute_bars": _bars(chance),
         "vendor_frames": _frames(chance),
-        "watchlists": list(
-            enumerate([None, "", " ,,", "zqvra,\N{NO-BREAK SPACE}b\n,B,flat,none", ",".join(SYMBOLS), "rising,overlong.sym,c,frozen"])
-        ),
-        "health_probes": [
-            (number, chance.choice([1, 1, 1, *range(9)]), _instant(chance), chance.choice([200, 200, 503, None]), body)
-            for number, body in enumerate(chance.choices([healthy, healthy, healthy[:-1], healthy + "x", "[]", None], k=400))
-        ],
-        "offset_commits": [
-            (chance.choice(["tick_writer", "Tick_Writer", "other"]), chance.choice([0, 1, 2, 9]), chance.randrange(450) * 100_000, START + minutes(chance.randrange(3)))
-            for _ in range(30)
-        ],
-        "panel_requests": requests + requests[:20],
+        "watchlists": enumerate(WATCHLISTS),
+        "health_probes": _probes(chance),
+        "offset_commits": _commits(chance),
+        "panel_requests": _requests(chance),
     }
-    for name, rows in tables.items():
-        write_table(input_path(folder, name), chance.sample(rows, len(rows)), schemas.INPUTS[name])
+    for name, made in tables.items():
+        rows = list(made)
+        chance.shuffle(rows)
+        write_table(input_path(folder, name), rows, schemas.INPUTS[name])

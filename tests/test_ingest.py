@@ -117,11 +117,14 @@ WHERE length(symbol) <= 10 AND price IS NOT NULL AND volume IS NOT NULL AND even
 QUALIFY row_number() OVER (PARTITION BY symbol, event_timestamp ORDER BY ingested_at NULLS LAST, price, volume) = 1"""
 
 
-@pytest.mark.parametrize("query, added", [(tick_ingest_append, NEW_TICKS_SQL), (backfill_merge, EXPORT_GAPS)], ids=["messages", "export"])
+@pytest.mark.parametrize(
+    "query, added", [(tick_ingest_append, NEW_TICKS_SQL), (backfill_merge, EXPORT_GAPS)], ids=["messages", "export"]
+)
 def test_a_load_adds_the_missing_ticks_and_keeps_the_stored(spark, data_dir, query, added):
     table = query(spark, data_dir)
     assert table.select("id").dropna().distinct().count() == table.count()
-    assert_same_rows(table.where("NOT is_new").select(*schemas.RAW_COLUMNS).toArrow(), run_sql(data_dir, "FROM raw_ticks"))
+    kept = table.where("NOT is_new").select(*schemas.RAW_COLUMNS)
+    assert_same_rows(kept.toArrow(), run_sql(data_dir, "FROM raw_ticks"))
     assert_added(table.where("is_new").toArrow(), data_dir, added)
 
 

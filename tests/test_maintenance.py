@@ -67,7 +67,8 @@ def test_ticks_that_reach_a_retired_month_join_its_summary(spark, raw, tmp_path)
 
 def test_an_older_fetch_never_overwrites_a_newer_one(spark, tmp_path):
     table = maintenance.bars_table(spark, str(tmp_path / "bars"))
-    newer = bar_rows("A", [(None, float("nan"), None)], fetched="17:00") + bar_rows("A", [(5, 5, 5)], "2025-01-02 10:00")
+    newer = bar_rows("A", [(None, float("nan"), None)], fetched="17:00")
+    newer += bar_rows("A", [(5, 5, 5)], "2025-01-02 10:00")
     maintenance.upsert_bars(table, frame(spark, newer, schemas.MINUTE_BARS))
     other_day = table.folders(["2025-01-02"])
     maintenance.upsert_bars(table, frame(spark, bar_rows("A", [(1, 1, 1), (2, 2, 2)]) * 2, schemas.MINUTE_BARS))

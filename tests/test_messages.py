@@ -6,7 +6,7 @@ import re
 from datetime import datetime, timezone
 from decimal import Decimal
 
-from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from tests.support import messages_of, money, payload, rows_of, run_sql, when
@@ -17,8 +17,8 @@ from tickwright.schemas import TICK_COLUMNS
 NUMBER = re.compile(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?", re.ASCII)
 TIME = re.compile(r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?", re.ASCII)
 
-SYMBOL_TEXTS = ['"aapl"', '" a "', '""', r'"\u00e9\n\""', '"ßßßßßß"', '"😀😀😀😀😀😀"', '"ABCDEFGHIJK"', "12.50", "true", "null"]
-SYMBOL_TEXTS += ['"a\tb"', r'"a\qb"', "'a'", '"$1"']
+SYMBOL_TEXTS = ['"aapl"', '" a "', '""', r'"\u00e9\n\""', '"ßßßßßß"', '"😀😀😀😀😀😀"', '"ABCDEFGHIJK"']
+SYMBOL_TEXTS += ['"a\tb"', r'"a\qb"', "'a'", '"$1"', "12.50", "true", "null"]
 NUMBER_TEXTS = ["2.675", '"2.675"', "-0.004", "18567e-2", "99999999.994", "99999999.996", "1e999", "0e99999", "12.9"]
 NUMBER_TEXTS += ["9223372036854775807.9", "9.223372036854775807E+18", "9223372036854775808", "-9223372036854775808"]
 NUMBER_TEXTS += ["0.99999999999999999999999999999999999999999", "-7e-99999", "0.0000000000000000000000012e25", "-0"]
@@ -27,8 +27,8 @@ NUMBER_TEXTS += ['" 1"', r'"1\n"', '"01"', '"1d"', '"١"', '""', "true", "[1]",
 TIME_TEXTS = [
     f'"{text}"'
     for text in [
-        *[f"2025-03-09T02:30:00{end}" for end in ["Z", "", ".9999999999999Z", ".5-05:00", "+23:59", "-00:30", "+24:00"]],
-        *[f"2025-03-09T02:30:00{end}" for end in ["z", ".Z", "+0530", "+05:60", " ", r"\n"]],
+        *[f"2025-03-09T02:30:00{end}" for end in ["Z", "", ".9999999999999Z", ".5-05:00", "+23:59", "-00:30"]],
+        *[f"2025-03-09T02:30:00{end}" for end in ["+24:00", "z", ".Z", "+0530", "+05:60", " ", r"\n"]],
         *["2024-02-29 00:00:00", "2025-02-29T00:00:00Z", "2025-01-01T24:00:00Z", "2025-01-01T23:59:60Z"],
         *["1500-03-01T00:00:00.25Z", "0000-01-01T00:00:00Z", "2025-01-01", "2025-01-01T10:00", "2024"],
     ]
@@ -83,12 +83,13 @@ def test_only_one_complete_strict_object_is_a_message(spark):
     values += [good + tail for tail in (b"x", b",", b"]", b"]}", b"}", good, b"," + good, b"\0", b"\x0b", b'"')]
     values += [good[:cut] for cut in range(len(good))] + [b"\xef\xbb\xbf" + good, good.replace(b"A", b"\xff")]
     values += [good.replace(b'"', b"'"), good.replace(b"price", b"Price"), good.replace(b"price", rb"pr\u0069ce")]
-    endings = [",", ', "price": 2', ', "price": null', ", 5: 1", ', "x": 01', ', "x": tru', ' /* */', ', "x": {"price": 9}']
+    endings = [",", ', "price": 2', ', "price": null', ", 5: 1", ', "x": 01', ', "x": tru', " /* */"]
+    endings += [', "x": {"price": 9}']
     endings += [', "_end": "end"', ', "x": "' + r"\"1 " * 20_000 + '"', ', "x": [' + "1," * 20_000 + "NaN]"]
     assert_decoded_like_python(spark, values + [good[:-1] + ending.encode() + b"}" for ending in endings])
 
 
-@settings(max_examples=4, deadline=None, database=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(max_examples=4, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(st.randoms(use_true_random=True))
 def test_damaged_messages_are_judged_like_python_judges_them(spark, chance):
     values = []

@@ -31,7 +31,8 @@ def return_matrix(data_dir, least=30):
 def planted_market(spark, symbols, sectors, length):
     """Returns in which each symbol follows one sector, as a table and as a matrix."""
     chance = np.random.default_rng(6)
-    moves = chance.normal(size=(length, sectors))[:, np.arange(symbols) % sectors] + chance.normal(size=(length, symbols))
+    moves = chance.normal(size=(length, sectors))[:, np.arange(symbols) % sectors]
+    moves += chance.normal(size=(length, symbols))
     matrix = pd.DataFrame(moves / 100, columns=[f"S{number:03d}" for number in range(symbols)])
     rows = [(name, when("23:00") + minutes(step), value) for name in matrix for step, value in enumerate(matrix[name])]
     return frame(spark, rows, "symbol string, bar_timestamp timestamp, log_return double"), matrix
@@ -44,7 +45,8 @@ def assert_neighbors(found, matrix, recall):
     assert sorted(set(found.symbol)) == sorted(vectors)
     for symbol, rows in found.sort_values("rank").groupby("symbol"):
         others = cosines[symbol].drop(symbol)
-        assert list(rows["rank"]) == [1, 2, 3, 4, 5] and rows.neighbor.is_unique and rows.similarity.is_monotonic_decreasing
+        assert list(rows["rank"]) == [1, 2, 3, 4, 5]
+        assert rows.neighbor.is_unique and rows.similarity.is_monotonic_decreasing
         np.testing.assert_allclose(rows.similarity, others[rows.neighbor], atol=1e-12)
         hits += (rows.similarity >= others.nlargest(5).min() - 1e-12).sum()
     assert hits >= recall * len(found)
@@ -91,7 +93,8 @@ def test_factors_stay_orthonormal_when_only_one_symbol_moves(spark):
 
 
 def test_correlations_do_not_depend_on_the_tiles(spark, awkward_dir):
-    watched, fetches = members(read_input(spark, awkward_dir, "watchlists")), read_input(spark, awkward_dir, "minute_bars")
+    watched = members(read_input(spark, awkward_dir, "watchlists"))
+    fetches = read_input(spark, awkward_dir, "minute_bars")
     found = correlations.watchlist_correlations(watched, bars.returns(fetches), tile_symbols=3)
     assert_same_rows(found.toArrow(), run_sql(awkward_dir, market.WATCHLIST_CORRELATIONS_SQL))
 
@@ -155,7 +158,8 @@ def test_planted_anomalies_get_the_highest_scores(spark):
         price = 100 + chance.normal(0, 0.05) + 20 * (number >= 100)
         volume = int(chance.lognormal(7, 0.4)) * (10_000 if number == 200 else 1)
         delay = timedelta(seconds=chance.uniform(1, 2) + 86_400 * (number == 400))
-        rows += [(number, "A", money(price), volume, time, time + delay), (-1 - number, "STILL", money(0), 0, time, time)]
+        rows.append((number, "A", money(price), volume, time, time + delay))
+        rows.append((-1 - number, "STILL", money(0), 0, time, time))
     scored = anomalies.anomaly_scores(frame(spark, rows, schemas.RAW_TICKS))
     assert scored.where(F.col("anomaly_score").between(0, 1e9)).count() == len(rows)
     causes = dict(rows_of(scored.where("is_anomaly"), "id", "main_cause"))
@@ -188,7 +192,8 @@ def test_the_spike_forecast_beats_the_base_rate_on_the_last_day(spark, data_dir)
 def test_the_volume_forecast_beats_the_previous_volume_on_the_last_day(spark, data_dir):
     statement = f"""
     WITH {common_sql.BARS}
-    SELECT symbol, bar_timestamp, volume, lag(volume) OVER (PARTITION BY symbol ORDER BY bar_timestamp) AS previous_volume
+    SELECT symbol, bar_timestamp, volume,
+        lag(volume) OVER (PARTITION BY symbol ORDER BY bar_timestamp) AS previous_volume
     FROM bars WHERE volume > 0 QUALIFY previous_volume IS NOT NULL AND bar_date = (SELECT max(bar_date) FROM bars)"""
     found = learning.volume_forecast(spark, data_dir).toArrow()
     assert_same_rows(found.drop_columns("predicted_volume"), run_sql(data_dir, statement))
@@ -197,24 +202,25 @@ def test_the_volume_forecast_beats_the_previous_volume_on_the_last_day(spark, da
 
 
 def test_the_spike_forecast_does_not_look_ahead(spark, sample_dir, tmp_path):
-    ticks, noon = stage(read_input(spark, sample_dir, "raw_ticks")), at(when("2025-02-04 15:30"))
-    altered = ticks.withColumn("volume", F.when(F.col("event_timestamp") < noon, F.col("volume")).otherwise(F.col("id") % 7))
+    ticks, cutoff = stage(read_input(spark, sample_dir, "raw_ticks")), at(when("2025-02-04 15:30"))
+    is_earlier = F.col("event_timestamp") < cutoff
+    altered = ticks.withColumn("volume", F.when(is_earlier, F.col("volume")).otherwise(F.col("id") % 7))
     predicted = [
         forecasts.forecast_spikes(volume_spikes(rows), LAST_SAMPLE_DAY, str(tmp_path / name)).predictions
         for name, rows in {"real": ticks, "altered": altered}.items()
     ]
-    assert_same_rows(*[rows.where(F.col("minute_start") <= noon).drop("has_spike").toArrow() for rows in predicted])
+    assert_same_rows(*[rows.where(F.col("minute_start") <= cutoff).drop("has_spike").toArrow() for rows in predicted])
     assert (tmp_path / "real" / "metadata").exists()
 
 
 def test_the_volume_forecast_does_not_look_ahead(spark, sample_dir, tmp_path):
-    traded, noon = bars.traded(read_input(spark, sample_dir, "minute_bars")), at(when("2025-02-04 15:30"))
-    altered = traded.withColumn("volume", F.when(F.col("bar_timestamp") < noon, F.col("volume")).otherwise(1.0))
+    traded, cutoff = bars.traded(read_input(spark, sample_dir, "minute_bars")), at(when("2025-02-04 15:30"))
+    altered = traded.withColumn("volume", F.when(F.col("bar_timestamp") < cutoff, F.col("volume")).otherwise(1.0))
     predicted = [
         forecasts.forecast_volume(rows, LAST_SAMPLE_DAY, str(tmp_path / name)).predictions
         for name, rows in {"real": traded, "altered": altered}.items()
     ]
-    assert_same_rows(*[rows.where(F.col("bar_timestamp") <= noon).drop("volume").toArrow() for rows in predicted])
+    assert_same_rows(*[rows.where(F.col("bar_timestamp") <= cutoff).drop("volume").toArrow() for rows in predicted])
 
 
 def test_forecasts_without_training_days_fall_back(spark, awkward_dir, tmp_path):

@@ -44,7 +44,8 @@ def test_relative_strength(spark, data_dir):
             gain, loss = gain * kept + max(move, 0) / 14, loss * kept + max(-move, 0) / 14
             rsi = 100 * gain / (gain + loss) if gain + loss else 50
             expected[bar["symbol"], bar["bar_timestamp"]] = rsi if index >= 14 else NO_INDEX
-    found = {row[:2]: NO_INDEX if row[3] is None else row[3] for row in rows_of(market.relative_strength(spark, data_dir))}
+    rows = rows_of(market.relative_strength(spark, data_dir))
+    found = {(symbol, time): NO_INDEX if rsi is None else rsi for symbol, time, _, rsi in rows}
     assert found == pytest.approx(expected, rel=1e-11)
 
 

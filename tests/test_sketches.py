@@ -52,7 +52,8 @@ def test_distinct_ticks(spark, data_dir):
 
 
 def test_hot_keys(spark, data_dir):
-    statement = f"SELECT {common_sql.utc_date('appended_at')}, hex(msg_key) FROM tick_messages WHERE msg_key IS NOT NULL"
+    append_date = common_sql.utc_date("appended_at")
+    statement = f"SELECT {append_date}, hex(msg_key) FROM tick_messages WHERE msg_key IS NOT NULL"
     deliveries = [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
     per_key, per_day = Counter(deliveries), Counter(day for day, _ in deliveries)
     found = rows_of(monitoring.approx_hot_keys(spark, data_dir))

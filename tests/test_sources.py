@@ -57,7 +57,8 @@ def test_the_staging_view_follows_a_table_through_loads_and_compaction(spark, ra
     raw.write(ticks_of(spark, [FEBRUARY], first_id=9))
     raw.append(ticks_of(spark, [FEBRUARY, ("c", "2025-03-01 00:00", 3, 3)], first_id=3))
     compact(raw)
-    assert sorted(rows_of(spark.table(catalog.STAGING_VIEW), "id", "symbol")) == [(1, "A"), (2, "B"), (3, "B"), (4, "C")]
+    staged = rows_of(spark.table(catalog.STAGING_VIEW), "id", "symbol")
+    assert sorted(staged) == [(1, "A"), (2, "B"), (3, "B"), (4, "C")]
 
 
 def test_the_staging_view_follows_a_plain_folder(spark, tmp_path):

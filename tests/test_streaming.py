@@ -7,7 +7,21 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Stopped, assert_same_rows, bar_rows, frame, messages_of, money, payload, rows_of, run_sql, stopping_before_commit, ticks_of, watchlists_of, when
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    bar_rows,
+    frame,
+    messages_of,
+    money,
+    payload,
+    rows_of,
+    run_sql,
+    stopping_before_commit,
+    ticks_of,
+    watchlists_of,
+    when,
+)
 from tickwright import schemas
 from tickwright.operators.messages import decode
 from tickwright.plans.maintenance import compact
@@ -107,7 +121,8 @@ def test_following_a_table_sees_each_load_once_and_no_rewrite(spark, tmp_path):
 def test_either_stream_may_run_ahead(spark, tmp_path, first):
     values = [payload("A", timestamp="2025-02-03T10:00:00Z"), payload("B", timestamp="2025-02-03T10:00:00Z")]
     messages, raw = Feed(messages_of(spark, values), "appended_at", 1), raw_table(spark, str(tmp_path / "raw"))
-    ticks = ticks_of(spark, [("A", "10:00", 1, 1)], loaded="12:02").union(ticks_of(spark, [("B", "10:00", 1, 1)], first_id=2, loaded="15:00"))
+    in_time = ticks_of(spark, [("A", "10:00", 1, 1)], loaded="12:02")
+    ticks = in_time.union(ticks_of(spark, [("B", "10:00", 1, 1)], first_id=2, loaded="15:00"))
     arrivals = {"messages": partial(messages.deliver, 0), "ticks": partial(raw.append, ticks)}
     match = DeliveryMatch(spark, str(tmp_path / "store"))
     for arrive in [arrivals.pop(first), *arrivals.values()]:

@@ -24,7 +24,7 @@ def series():
     chance = random.Random(3)
     offsets = [timedelta(minutes=chance.randrange(600), microseconds=chance.choice([0, 0, 1])) for _ in range(400)]
     start = when("1969-12-31 20:00")
-    return [(number, chance.choice("AAAB"), start + offset, chance.randint(-3, 9)) for number, offset in enumerate(offsets)]
+    return [(n, chance.choice("AAAB"), start + offset, chance.randint(-3, 9)) for n, offset in enumerate(offsets)]
 
 
 @pytest.fixture(params=LAYOUTS)
@@ -59,9 +59,11 @@ def test_as_of_join(spark, series, blocks):
     found = timeline.as_of_join(frame(spark, series, SCHEMA), F.col("event_timestamp"), facts, blocks)
 
     def last_fact(symbol, time):
-        return max([(fact[2], fact[0]) for fact in series[:25] if fact[1] == symbol and fact[2] <= time], default=[None])[-1]
+        known = [(since, number) for number, other, since, _ in series[:25] if other == symbol and since <= time]
+        return max(known)[1] if known else None
 
-    assert sorted(rows_of(found, "id", F.col("match.id").alias("fact"))) == [(row[0], last_fact(*row[1:3])) for row in series]
+    expected = [(number, last_fact(symbol, time)) for number, symbol, time, _ in series]
+    assert sorted(rows_of(found, "id", F.col("match.id").alias("fact"))) == expected
 
 
 def test_value_changes(spark, series, blocks):
@@ -86,7 +88,8 @@ def test_a_burst_narrows_only_its_own_symbols_blocks(spark, tiny_blocks):
 
 def test_too_many_crowded_symbols_narrow_the_common_width(spark, tiny_blocks):
     count = timeline.MAX_CROWDED_KEYS + 20
-    ticks = [(0, f"S{key}", when("08:00") + timedelta(seconds=step * (key + 1)), 0) for key in range(count) for step in range(60)]
+    spacings = {f"S{key}": timedelta(seconds=key + 1) for key in range(count)}
+    ticks = [(0, symbol, when("08:00") + step * gap, 0) for symbol, gap in spacings.items() for step in range(60)]
     rows = frame(spark, ticks, SCHEMA)
     blocks = TimeBlocks.measure(rows)
     assert len(blocks.crowded) <= timeline.MAX_CROWDED_KEYS

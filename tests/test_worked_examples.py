@@ -6,8 +6,8 @@ from tests.support import bar_rows, frame, minutes, money, rows_of, ticks_of, wa
 from tickwright import schemas
 from tickwright.operators import consumers, messages, movers, quality, rolling
 from tickwright.operators.watchlists import watched_symbols
-from tickwright.plans.runs import check_ingest
 from tickwright.plans.publish import publish_snapshots
+from tickwright.plans.runs import check_ingest
 from tickwright.sources.topic import FolderTopic
 
 
@@ -49,12 +49,13 @@ def test_spikes_compare_with_the_unrounded_mean(spark):
 
 
 def test_the_spike_factor_can_be_a_fraction(spark):
-    ticks = ticks_of(spark, [("A", "10:00", 1, 90), ("A", "10:01", 1, 110), ("B", "10:00", 1, 90), ("B", "10:01", 1, 111)])
+    volumes = [("A", "10:00", 90), ("A", "10:01", 110), ("B", "10:00", 90), ("B", "10:01", 111)]
+    ticks = ticks_of(spark, [(symbol, time, 1, volume) for symbol, time, volume in volumes])
     assert rows_of(rolling.volume_spikes(ticks, factor=1.1).where("is_volume_spike"), "symbol") == [("B",)]
 
 
 def test_a_price_on_the_edge_of_the_band_is_inside(spark):
-    ticks = [(symbol, when("10:00") + minutes(step), 10, 1) for symbol, count in [("A", 4), ("B", 5)] for step in range(count)]
+    ticks = [(symbol, when("10:00") + minutes(step), 10, 1) for step, symbol in enumerate("AAAABBBBB")]
     bands = rolling.price_bands(ticks_of(spark, [*ticks, ("A", "10:10", 10.1, 1), ("B", "10:10", 10.1, 1)]))
     assert set(rows_of(bands.where("std_price > 0"), "symbol", "band")) == {("A", "inside"), ("B", "above")}
 
@@ -144,7 +145,8 @@ def test_health_reads_each_field_by_its_type_and_only_warns(spark, caplog):
         '{"status": 5, "db_connected": true, "Kafka_connected": true, "last_message_at": "2025"}',
         '{"status": "ok", "db_connected": true',
     ]
-    probes = [(number, number, when("12:00"), code, body) for number, (code, body) in enumerate(zip([200, 503, None], bodies))]
+    codes = [200, 503, None]
+    probes = [(number, number, when("12:00"), codes[number], body) for number, body in enumerate(bodies)]
     health = consumers.health(frame(spark, probes, schemas.HEALTH_PROBES)).orderBy("consumer_id")
     assert rows_of(health, *health.columns[3:]) == [
         (True, "ok", None, False, when("10:00")),

@@ -64,7 +64,7 @@ def score_ticks(measured: DataFrame, profiles: DataFrame, threshold: float = ANO
         for name in LEAST_SPREAD
     }
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in distances))
-    strongest = F.greatest(*[F.struct(F.abs(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in LEAST_SPREAD])
+    causes = [F.struct(F.abs(f"{name}_z").alias("z"), F.lit(name).alias("name")) for name in LEAST_SPREAD]
     scored = measured.join(profiles, "symbol", "left").withColumns(distances)
     return scored.select(
         "id",
@@ -73,7 +73,7 @@ def score_ticks(measured: DataFrame, profiles: DataFrame, threshold: float = ANO
         *distances,
         score.alias("anomaly_score"),
         (score > threshold).alias("is_anomaly"),
-        strongest["name"].alias("main_cause"),
+        F.greatest(*causes)["name"].alias("main_cause"),
     )
 
 

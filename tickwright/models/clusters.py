@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import micros, utc_date
@@ -34,7 +34,9 @@ def with_clusters(rows: DataFrame, features: Sequence[str], count: int, weights:
     size, *moments = rows.agg(F.count("*"), *[F.struct(F.avg(name), F.stddev_pop(name)) for name in features]).first()
     if not size:
         return rows.withColumn("cluster", F.lit(0))
-    scales = [weight / spread if spread > abs(mean) * _NOISE else 0.0 for weight, (mean, spread) in zip(weights, moments)]
+    scales = [
+        weight / spread if spread > abs(mean) * _NOISE else 0.0 for weight, (mean, spread) in zip(weights, moments)
+    ]
     scaled = [(F.col(name) - mean) * scale for name, (mean, _), scale in zip(features, moments, scales)]
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
     variance = sum(size * (spread * scale) ** 2 for (_, spread), scale in zip(moments, scales))
@@ -63,6 +65,12 @@ def symbol_clusters(bars: DataFrame, count: int = SYMBOL_CLASSES) -> DataFrame:
     return with_clusters(materialize(eligible), ["log_volatility", "log_volume"], count)
 
 
+def _recent_mean(totals: Column) -> Column:
+    in_day = Window.partitionBy(utc_date("bar_timestamp")).orderBy(F.unix_micros("bar_timestamp"))
+    recent = in_day.rangeBetween(-micros(REGIME_SMOOTHING) + 1, 0)
+    return F.try_divide(F.sum(totals["sum"]).over(recent), F.sum(totals["count"]).over(recent))
+
+
 def market_regimes(bars: DataFrame) -> DataFrame:
     """Label every minute of `bars.with_returns` as calm, normal or turbulent.
 
@@ -80,17 +88,10 @@ def market_regimes(bars: DataFrame) -> DataFrame:
         "turbulence": F.when(relative_move > MAX_RELATIVE_MOVE, MAX_RELATIVE_MOVE).otherwise(relative_move),
         "activity": F.col("size") - F.col("usual_size"),
     }
-    minutes = (
-        join_per_key(sized, habits, "symbol")
-        .groupBy("bar_timestamp")
-        .agg(
-            F.count("*").alias("symbol_count"),
-            *[F.struct(F.sum(value).alias("sum"), F.count(value).alias("count")).alias(name) for name, value in measures.items()],
-        )
-    )
-    in_day = Window.partitionBy(utc_date("bar_timestamp")).orderBy(F.unix_micros("bar_timestamp"))
-    recent = in_day.rangeBetween(-micros(REGIME_SMOOTHING) + 1, 0)
-    means = {name: F.try_divide(F.sum(f"{name}.sum").over(recent), F.sum(f"{name}.count").over(recent)) for name in measures}
+    totals = [F.struct(F.sum(value), F.count(value)).alias(name) for name, value in measures.items()]
+    per_minute = join_per_key(sized, habits, "symbol").groupBy("bar_timestamp")
+    minutes = per_minute.agg(F.count("*").alias("symbol_count"), *totals)
+    means = {name: _recent_mean(F.col(name).cast("struct<sum double, count bigint>")) for name in measures}
     smoothed = materialize(minutes.withColumns(means).fillna({"turbulence": 1.0, "activity": 0.0}))
     evened = smoothed.withColumn("root_turbulence", F.sqrt("turbulence"))
     labelled = with_clusters(evened, ["root_turbulence", "activity"], len(REGIMES), [1.0, ACTIVITY_WEIGHT])

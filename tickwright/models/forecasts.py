@@ -96,7 +96,7 @@ def forecast_spikes(flagged: DataFrame, first_held_out: date, model_path: str) -
 
 
 def volume_examples(traded: DataFrame) -> DataFrame:
-    """Each traded bar but a symbol's first. Its `label` and `features` are log volumes less that of the previous bar."""
+    """Each traded bar but a symbol's first, with log volumes less the previous one as `label` and `features`."""
     log_volume, previous = F.log("volume"), F.log("previous_volume")
     block = slot_number("bar_timestamp", BAR_BLOCK)
     earlier = {

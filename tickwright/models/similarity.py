@@ -29,7 +29,8 @@ def _products_of_day(meeting: pa.Table) -> Columns:
     """One day's share of the cosines between a tile of askers and a tile of members, as a single row."""
     units = stacked(meeting)[0] / meeting["norm"].to_numpy()[:, None]
     asks, symbols = meeting["asks"].to_numpy(), meeting["symbol"].to_numpy()
-    return {"askers": [symbols[asks]], "members": [symbols[~asks]], "products": [(units[asks] @ units[~asks].T).ravel()]}
+    products = units[asks] @ units[~asks].T
+    return {"askers": [symbols[asks]], "members": [symbols[~asks]], "products": [products.ravel()]}
 
 
 def _best_of_meeting(days: pa.Table, count: int, allow_self: bool) -> Columns:
@@ -38,7 +39,8 @@ def _best_of_meeting(days: pa.Table, count: int, allow_self: bool) -> Columns:
     cosines = np.zeros((len(askers), len(members)))
     for day_askers, day_members, products in zip(days["askers"], days["members"], days["products"]):
         rows, columns = pc.index_in(day_askers.values, askers), pc.index_in(day_members.values, members)
-        cosines[np.ix_(rows.to_numpy(), columns.to_numpy())] += products.values.to_numpy().reshape(len(rows), len(columns))
+        share = products.values.to_numpy().reshape(len(rows), len(columns))
+        cosines[np.ix_(rows.to_numpy(), columns.to_numpy())] += share
     if not allow_self:
         own_column = pc.index_in(askers, members).fill_null(-1).to_numpy()
         cosines[own_column >= 0, own_column[own_column >= 0]] = -np.inf
@@ -90,7 +92,8 @@ class _Search:
 
     def among(self, askers: DataFrame, members: DataFrame, count: int, allow_self: bool = False) -> DataFrame:
         """For each asker, the `count` most similar of all members."""
-        return self.in_cells(askers.withColumn("cell", F.lit(0)), members.withColumn("cell", F.lit(0)), count, allow_self)
+        one_cell = {"cell": F.lit(0)}
+        return self.in_cells(askers.withColumns(one_cell), members.withColumns(one_cell), count, allow_self)
 
 
 def _through_index(search: _Search, symbols: DataFrame, total: int, count: int) -> DataFrame:

@@ -30,6 +30,7 @@ REFINEMENTS = 6
 # The search moves in ln(1 - beta) and in the log odds of alpha / (1 - beta), where the likelihood's peaks are broad.
 _AXES = (np.linspace(np.log(1 - MAX_PERSISTENCE), 0.0, 18), np.linspace(-14.0, 7.0, 18))
 _NEIGHBOURS = np.array([(row, column) for row in range(-2, 3) for column in range(-2, 3)])
+_POINTS = "points array<double>"
 _FIT = "alpha double, beta double, log_likelihood double, next_volatility double"
 
 
@@ -138,10 +139,10 @@ def _fit_across_tasks(blocks: DataFrame) -> DataFrame:
 
     tasks = task_count(blocks.sparkSession)
     symbols = blocks.select("symbol").distinct()
-    searches = apply_by_group(symbols, ["symbol"], lambda _: {"points": [_first_points().ravel()]}, "points array<double>")
+    searches = apply_by_group(symbols, ["symbol"], lambda _: {"points": [_first_points().ravel()]}, _POINTS)
     for refinement in range(REFINEMENTS):
         step = partial(refine, refinement=refinement)
-        searches = materialize(apply_by_group(scored(searches), ["symbol"], step, "points array<double>"))
+        searches = materialize(apply_by_group(scored(searches), ["symbol"], step, _POINTS))
     return apply_by_group(scored(searches), ["symbol"], lambda parts: _best_fit(*totals(parts)), _FIT)
 
 

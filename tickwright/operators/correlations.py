@@ -56,7 +56,7 @@ def _moments_of_day(meeting: pa.Table) -> Columns:
     matrix, _ = stacked(meeting, missing=np.nan)
     present, values = (~np.isnan(matrix)).astype(float), np.nan_to_num(matrix)
     sums, squares = values @ present.T, values**2 @ present.T
-    moments = [(present @ present.T)[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], (values @ values.T)[a, b]]
+    moments = [pairs[a, b] for pairs in (present @ present.T, sums, sums.T, squares, squares.T, values @ values.T)]
     return {"symbol_a": symbols.take(a), "symbol_b": symbols.take(b)} | dict(zip(_MOMENTS, moments))
 
 
@@ -93,7 +93,7 @@ def watchlist_correlations(
 
 
 def comovement_groups(correlations: DataFrame, threshold: float = STRONG_CORRELATION) -> DataFrame:
-    """Group the symbols that chains of correlations of at least `threshold` connect, under each group's first symbol."""
+    """Group the symbols that chains of correlations of at least `threshold` connect, under the first of them."""
     links = materialize(correlations.where(F.col("correlation") >= threshold).select("symbol_a", "symbol_b"))
     groups = connected_components(links).toDF("symbol", "group_symbol")
     sizes = groups.groupBy("group_symbol").agg(F.count("*").alias("group_size"))

@@ -37,7 +37,8 @@ class _Macd(BlockScan):
 
     def summarize(self, block: pa.Table) -> dict:
         closes = block["close_price"].to_numpy()
-        return {"first_close": closes[0], "length": len(closes), "from_zero": self._averages(closes, np.zeros(3))[:, -1]}
+        from_zero = self._averages(closes, np.zeros(3))[:, -1]
+        return {"first_close": closes[0], "length": len(closes), "from_zero": from_zero}
 
     def advance(self, state: dict | None, summary: dict) -> dict:
         fast, slow, signal = self.weights
@@ -106,7 +107,9 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
         F.min(trough).alias("trough"),
         F.min(F.when(close >= F.col("last_high.close_price"), minute)).alias("recovered_at"),
     )
-    deepest = falls.groupBy("symbol").agg(F.min("trough").alias("trough"), F.min_by("recovered_at", "trough").alias("end"))
+    deepest = falls.groupBy("symbol").agg(
+        F.min("trough").alias("trough"), F.min_by("recovered_at", "trough").alias("end")
+    )
     return deepest.select(
         "symbol",
         F.abs("trough.change").alias("drawdown"),

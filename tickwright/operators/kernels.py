@@ -22,7 +22,8 @@ def apply_by_group(
 
     With `beside`, the kernel also gets that table's rows for the same keys.
     """
-    layout = StructType([StructField(key, rows.schema[key].dataType) for key in keys] + StructType.fromDDL(schema).fields)
+    key_fields = [StructField(key, rows.schema[key].dataType) for key in keys]
+    layout = StructType(key_fields + StructType.fromDDL(schema).fields)
     arrow_layout = to_arrow_schema(layout)
 
     def run(group: pa.Table, *others: pa.Table) -> pa.Table:
@@ -36,7 +37,8 @@ def apply_by_group(
         return rows.groupBy(*keys).applyInArrow(lambda group: run(group), layout)
     # Both sides may stem from one table; new aliases tell their columns apart.
     other = beside.select(*[F.col(name).alias(name) for name in beside.columns])
-    return rows.groupBy(*keys).cogroup(other.groupBy(*keys)).applyInArrow(lambda group, extra: run(group, extra), layout)
+    paired = rows.groupBy(*keys).cogroup(other.groupBy(*keys))
+    return paired.applyInArrow(lambda group, extra: run(group, extra), layout)
 
 
 def smoothed(values: np.ndarray, weight: float, start: float) -> np.ndarray:

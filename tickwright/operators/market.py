@@ -25,7 +25,7 @@ def realized_volatility(returns: DataFrame, history_days: int = HISTORY_DAYS) ->
 
 
 def index(returns: DataFrame) -> DataFrame:
-    """An equal-weighted index by the minute, with the numbers of rising and falling symbols and their running balance."""
+    """An equal-weighted index by the minute, with the rising and falling symbols and their running balance."""
     close, previous = F.col("close_price"), F.col("previous_close")
     minutes = returns.groupBy("bar_timestamp").agg(
         F.count_if(close > previous).alias("advancers"),

@@ -37,7 +37,7 @@ def moving_average_series(raw: DataFrame, symbol: str, start: datetime, end: dat
 
 
 def spike_counts(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The spikes of each symbol with ticks in the range, most first. Only the range and one frame before it are read."""
+    """Each symbol's spikes in the range, most first. Only the range and one frame before it are read."""
     flagged = in_range(volume_spikes(stage(in_range(raw, start - VOLUME_FRAME, end))), start, end)
     counts = flagged.groupBy("symbol").agg(F.count_if("is_volume_spike").cast("double").alias("spike_count"))
     return counts.orderBy(F.desc("spike_count"), "symbol")

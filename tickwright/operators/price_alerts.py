@@ -50,7 +50,10 @@ class _AnchorWalk(BlockScan):
         return int(np.append(np.abs(prices - anchor) >= self._least_move(anchor), True).argmax())
 
     def _next_alerts(self, prices: np.ndarray) -> np.ndarray:
-        """For each tick as the anchor, the index of the next alert, or the length. It skips quiet spans of 2**k ticks."""
+        """For each tick as the anchor, the index of the next alert, or the length if none follows.
+
+        All ticks search at once, by skipping quiet spans of ever shorter powers of two.
+        """
         count, position = len(prices), np.arange(len(prices))
         extremes = [(prices, prices)]
         for level in range(count.bit_length() - 1):
@@ -70,12 +73,14 @@ class _AnchorWalk(BlockScan):
         too_wide = high[records] * (_WHOLE - self.basis_points) >= low[records] * (_WHOLE + self.basis_points)
         records = records[: np.count_nonzero(~too_wide) + 1]
 
+        # Follow every tick's chain of alerts to its end, doubling the stride each time.
         following = self._next_alerts(prices)
         further = (following < len(prices)).astype(np.int64)
         last = np.where(further, following, np.arange(len(prices)))
         while further[last].any():
             further, last = further + further[last], last[last]
-        return {"records": prices[records], "final_anchors": prices[last[records]], "alert_counts": further[records] + 1}
+        ends = {"final_anchors": prices[last[records]], "alert_counts": further[records] + 1}
+        return {"records": prices[records]} | ends
 
     def advance(self, state: dict | None, summary: dict) -> dict | None:
         records = summary["records"]
@@ -114,9 +119,5 @@ def price_move_alerts(ticks: DataFrame, basis_points: int = ALERT_BASIS_POINTS)
     block = TimeBlocks.measure(ticks, widest=DAY).number("event_timestamp").alias("block")
     blocked = ticks.select("symbol", block, "event_timestamp", "id", cents(F.col("price")).alias("cents"))
     price, anchor = ((F.col(name) * F.lit(Decimal("0.01"))).cast("decimal(10,2)") for name in ("cents", "anchor"))
-    return (
-        _AnchorWalk(basis_points)
-        .run(blocked)
-        .withColumns({"price": price, "anchor_price": anchor, "direction": F.when(price > anchor, "up").otherwise("down")})
-        .drop("cents", "anchor")
-    )
+    shown = {"price": price, "anchor_price": anchor, "direction": F.when(price > anchor, "up").otherwise("down")}
+    return _AnchorWalk(basis_points).run(blocked).withColumns(shown).drop("cents", "anchor")

@@ -17,7 +17,7 @@ from tickwright.sources.scratch import materialize
 
 
 def _range_ends(requests: DataFrame) -> DataFrame:
-    """Two rows (`is_end`, `instant`) for each distinct request that names a symbol and does not end before it starts."""
+    """Two rows (`is_end`, `instant`) for each request that names a symbol and does not end before it starts."""
     end = F.coalesce("range_end", "requested_at")
     start = F.coalesce("range_start", shifted(end, -DEFAULT_RANGE))
     answerable = requests.where(F.col("symbol").isNotNull() & (start <= end))
@@ -27,12 +27,9 @@ def _range_ends(requests: DataFrame) -> DataFrame:
 
 def _per_request(ends: DataFrame, found: DataFrame, column: str) -> DataFrame:
     """Bring what was `found` for each (`symbol`, `instant`) back to the requests, as `at_start` and `at_end`."""
-    is_end = F.col("is_end")
-    return (
-        ends.join(found, ["symbol", "instant"])
-        .groupBy("request_id", "symbol")
-        .agg(F.max(F.when(~is_end, F.col(column))).alias("at_start"), F.max(F.when(is_end, F.col(column))).alias("at_end"))
-    )
+    is_end, value = F.col("is_end"), F.col(column)
+    at_start, at_end = F.max(F.when(~is_end, value)).alias("at_start"), F.max(F.when(is_end, value)).alias("at_end")
+    return ends.join(found, ["symbol", "instant"]).groupBy("request_id", "symbol").agg(at_start, at_end)
 
 
 def _shared_blocks(ticks: DataFrame, instants: DataFrame) -> TimeBlocks:

@@ -34,7 +34,8 @@ def spike_thresholds(flagged: DataFrame) -> DataFrame:
     if summary.where(blurred).isEmpty():
         return summary
     # The sketch holds doubles, so a huge estimate has lost digits and is moved to the nearest real ratio.
-    nearest = [F.min_by("spike_ratio", F.abs(F.col("spike_ratio") - F.col(name))).alias(name) for name in RATIO_QUANTILES]
+    ratio = F.col("spike_ratio")
+    nearest = [F.min_by(ratio, F.abs(ratio - F.col(name))).alias(name) for name in RATIO_QUANTILES]
     mended = ratios.join(summary.where(blurred), "symbol").groupBy("symbol", "ratio_count", "max_ratio").agg(*nearest)
     return summary.where(~blurred).unionByName(mended)
 
@@ -61,7 +62,9 @@ def ingest_delay(raw: DataFrame) -> DataFrame:
         F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"),
         F.max("max_micros").alias("max_micros"),
     )
-    quantiles = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name) for name, q in DELAY_QUANTILES.items()]
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).alias(name) for name, share in DELAY_QUANTILES.items()
+    ]
     return periods.select("period", "tick_count", *quantiles, "max_micros")
 
 

@@ -62,7 +62,11 @@ class TimeBlocks:
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, time: str = "event_timestamp", key: str | None = "symbol", widest: timedelta = WIDEST_BLOCK
+        cls,
+        rows: DataFrame,
+        time: str = "event_timestamp",
+        key: str | None = "symbol",
+        widest: timedelta = WIDEST_BLOCK,
     ) -> "TimeBlocks":
         """Count rows per block and narrow the blocks of crowded keys until each holds at most `block_rows`.
 

@@ -1,11 +1,13 @@
 """Loading ticks into the raw table, once each, from messages and from exports."""
 
 import logging
+from collections import Counter
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright import schemas
@@ -68,7 +70,7 @@ def commits_table(spark: SparkSession, path: str) -> Table:
 
 
 def adopt_ticks(raw: Table, ticks: DataFrame, progress: dict | None = None) -> None:
-    """Append ticks that already have ids and load times, without a shuffle. Later loads number their rows above them."""
+    """Append ticks that already have ids and load times, without a shuffle. Later loads take higher ids."""
     folders, greatest_id = side_by_side(
         raw.spark, lambda: raw.write(ticks, rebalance=False), lambda: ticks.agg(F.max("id")).first()[0]
     )
@@ -90,7 +92,7 @@ def _numbered(ticks: DataFrame, count: int, last_id: int) -> tuple[DataFrame, in
 
 def _insert_new(
     candidates: DataFrame, at_most: int, hours: Collection[int], raw: Table, loaded_at: datetime | None, tally: Column
-) -> dict:
+) -> Counter:
     """Append those of `at_most` distinct ticks whose keys the table lacks, and count them by `tally`.
 
     Only the stored keys of the candidates' `hours` are read, and for a small load they are not shuffled.
@@ -98,14 +100,25 @@ def _insert_new(
     months = {raw.split.label(hour_start(hour)) for hour in hours}
     stored = in_ranges(raw.read(months), covering_ranges(hours)).select(*TICK_KEY)
     with cached(without_keys(candidates, at_most, stored)) as fresh:
-        counts = dict(fresh.groupBy(tally).count().collect())
+        counts = Counter(dict(fresh.groupBy(tally).count().collect()))
         if counts:
-            numbered, last_id = _numbered(fresh, sum(counts.values()), raw.progress(LAST_ID, 0))
+            numbered, last_id = _numbered(fresh, counts.total(), raw.progress(LAST_ID, 0))
             stamped = numbered.withColumn("ingested_at", at(loaded_at or now()))
             raw.append(stamped.select(*schemas.RAW_COLUMNS), {LAST_ID: last_id})
     return counts
 
 
+def _store_valid(judged: DataFrame, seen: list[Row], raw: Table, loaded_at: datetime | None) -> Counter:
+    hours, valid = {hour for part in seen for hour in part.hours}, sum(part.valid for part in seen)
+    return _insert_new(first_arrivals(valid_ticks(judged)), valid, hours, raw, loaded_at, F.col("msg_partition"))
+
+
+def _quarantine_invalid(judged: DataFrame, seen: list[Row], quarantine: Table) -> None:
+    if months := {month for part in seen for month in part.reject_months}:
+        known = quarantine.read(months).select(*MESSAGE_POSITION)
+        quarantine.append(without_keys(rejects(judged), sum(part.rejected for part in seen), known))
+
+
 def load_messages(
     messages: DataFrame, raw: Table, quarantine: Table, loaded_at: datetime | None = None
 ) -> list[PartitionLoad]:
@@ -123,24 +136,15 @@ def load_messages(
             F.collect_set(F.when(~is_valid(), quarantine.split.column())).alias("reject_months"),
         )
         seen = sorted(per_partition.collect())
-
-        def store() -> dict:
-            hours = {hour for partition in seen for hour in partition.hours}
-            valid = sum(partition.valid for partition in seen)
-            return _insert_new(first_arrivals(valid_ticks(judged)), valid, hours, raw, loaded_at, F.col("msg_partition"))
-
-        def set_aside() -> None:
-            if months := {month for partition in seen for month in partition.reject_months}:
-                known = quarantine.read(months).select(*MESSAGE_POSITION)
-                quarantine.append(without_keys(rejects(judged), sum(partition.rejected for partition in seen), known))
-
-        stored, _ = side_by_side(raw.spark, store, set_aside)
-    loads = []
-    for partition in seen:
-        added = stored.get(partition.msg_partition, 0)
-        loads.append(
-            PartitionLoad(partition.msg_partition, added, partition.valid - added, partition.rejected, partition.last_offset)
+        stored, _ = side_by_side(
+            raw.spark,
+            partial(_store_valid, judged, seen, raw, loaded_at),
+            partial(_quarantine_invalid, judged, seen, quarantine),
         )
+    loads = [
+        PartitionLoad(partition, stored[partition], valid - stored[partition], rejected, last_offset)
+        for partition, valid, rejected, last_offset, *_ in seen
+    ]
     log.info("messages stored: %d, skipped: %d, rejected: %d", *LoadTotals.of(loads))
     return loads
 
@@ -153,7 +157,8 @@ def resume(messages: DataFrame, commits: Table, raw: Table, quarantine: Table, g
     starts = positions(commits.read().where(F.col("group_name") == group)).select(
         "msg_partition", "committed_at", F.col("next_offset").alias("start_offset")
     )
-    already_read = (messages["msg_partition"] == starts["msg_partition"]) & (F.col("msg_offset") < F.col("start_offset"))
+    same_partition = messages["msg_partition"] == starts["msg_partition"]
+    already_read = same_partition & (F.col("msg_offset") < F.col("start_offset"))
     unread = messages.join(broadcast_if_few(starts, starts.count()), already_read, "left_anti")
     layout = ", ".join(f"{name} bigint" for name in PartitionLoad._fields)
     loads = literal_rows(raw.spark, load_messages(unread, raw, quarantine), layout)
@@ -165,7 +170,8 @@ def resume(messages: DataFrame, commits: Table, raw: Table, quarantine: Table, g
 
     partitions = messages.select("msg_partition").distinct()
     report = partitions.join(starts, "msg_partition", "left").join(loads, "msg_partition", "left")
-    return report.fillna(0, LoadTotals._fields).select("msg_partition", "start_offset", *LoadTotals._fields, next_offset)
+    counts = LoadTotals._fields
+    return report.fillna(0, counts).select("msg_partition", "start_offset", *counts, next_offset)
 
 
 def merge_export(export: DataFrame, raw: Table, quarantine: Table, loaded_at: datetime | None = None) -> LoadTotals:
@@ -194,7 +200,7 @@ def merge_export(export: DataFrame, raw: Table, quarantine: Table, loaded_at: da
         lambda: _insert_new(candidates, accepted, hours, raw, loaded_at, raw.split.column()),
         lambda: quarantine.append(judged.where(~is_valid()).exceptAll(quarantine.read())),
     )
-    stored = sum(counts.values())
+    stored = counts.total()
     totals = LoadTotals(stored, accepted - stored, rejected)
     log.info("exported rows stored: %d, skipped: %d, rejected: %d", *totals)
     return totals

@@ -21,7 +21,7 @@ def scan_day(fetches: DataFrame, symbols: DataFrame, day: date) -> DataFrame:
 
 
 def poll(watchlists: DataFrame, fetches: DataFrame, day: date | None = None) -> DataFrame:
-    """Every watched symbol with the summary of its bars on a UTC day, the latest by default, and any `reason` to skip it."""
+    """Every watched symbol with the summary of a UTC day's bars, the latest by default, and what that lacks."""
     bars = current_bars(on_day(fetches, day or last_bar_day(fetches)))
     polled = watched_symbols(watchlists).join(snapshots.summarize_days(bars), "symbol", "left")
     return polled.withColumn("reason", snapshots.missing_reason())
@@ -30,7 +30,7 @@ def poll(watchlists: DataFrame, fetches: DataFrame, day: date | None = None) ->
 def publish_snapshots(
     watchlists: DataFrame, fetches: DataFrame, sampled_at: datetime, topic: Topic, day: date | None = None
 ) -> int:
-    """Publish one snapshot per watched symbol, stamped `sampled_at`. Warn of skipped symbols and return their number."""
+    """Publish a snapshot per watched symbol, stamped `sampled_at`. Warn of skipped symbols and count them."""
     with cached(poll(watchlists, fetches, day)) as polled:
         valid = snapshots.valid_snapshots(polled)
         topic.publish(encode(valid.withColumn("sampled_at", at(sampled_at)), "sampled_at"))

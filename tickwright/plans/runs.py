@@ -34,10 +34,8 @@ def check_ingest(health: DataFrame) -> int:
 def check_ticks(tables: Mapping[str, DataFrame], watchlists: DataFrame) -> DataFrame:
     """Run all seven checks on the staged ticks of each named table, log those that fail and return the report."""
     checks = quality.tick_checks(watched_symbols(watchlists))
-    reports = [
-        quality.report(stage(raw), checks).select(F.lit(name).alias("source_table"), "*") for name, raw in tables.items()
-    ]
-    report = materialize(reduce(DataFrame.union, reports))
+    reports = [quality.report(stage(raw), checks).select(F.lit(name), "*") for name, raw in tables.items()]
+    report = materialize(reduce(DataFrame.union, reports).toDF("source_table", "check_name", "failures", "passed"))
     warn_about(report.where(~F.col("passed")), "failed checks", F.concat_ws(".", "source_table", "check_name"))
     return report
 

@@ -77,7 +77,8 @@ WHERE reason IS NOT NULL GROUP BY ALL"""
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks backfilled from landed bars: the snapshot that a poll at the end of every bar would give."""
-    return publish.watched_history(read_input(spark, data_dir, "watchlists"), read_input(spark, data_dir, "minute_bars"))
+    lists, fetches = read_input(spark, data_dir, "watchlists"), read_input(spark, data_dir, "minute_bars")
+    return publish.watched_history(lists, fetches)
 
 
 SNAPSHOT_HISTORY_SQL = f"""

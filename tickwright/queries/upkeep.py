@@ -27,7 +27,7 @@ def _stored(ticks: DataFrame) -> Table:
 
 
 def _by_load_hour(ticks: DataFrame) -> DataFrame:
-    """Give each hour of loading tasks of its own, so that it is written to separate files as hourly appends would be."""
+    """Give each hour of loading tasks of its own, and so files of its own, as hourly appends would leave them."""
     hourly = ticks.withColumn("hour", slot_number("ingested_at", HOUR))
     shares, tasks, limit = [], 0, block_rows(ticks)
     for hour, rows in sorted(hourly.groupBy("hour").count().collect()):

@@ -47,7 +47,8 @@ def start_poller(
         clock = {name: max(value, snapshots.progress(name, value)) for name, value in newest.items()}
         upsert_bars(bars, only_watched(batch.rows, watched), days)
         snapshots.replace(valid_snapshots(summarize_days(bars.read(days))), days, clock)
-        current = snapshots.read([clock["day"]]).withColumn("sampled_at", F.timestamp_micros(F.lit(clock["sampled_at"])))
+        sampled_at = F.timestamp_micros(F.lit(clock["sampled_at"]))
+        current = snapshots.read([clock["day"]]).withColumn("sampled_at", sampled_at)
         topic.publish(encode(current, "sampled_at"))
 
     return start(fetches, cycle, checkpoint, every)

@@ -85,7 +85,9 @@ def alerts_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, arrival_spikes.ALERTS, Split("event_month", "event_timestamp", monthly=True))
 
 
-def start_spike_alerts(ticks: Source, alerts: Table, checkpoint: str, every: timedelta | None = CYCLE) -> StreamingQuery:
+def start_spike_alerts(
+    ticks: Source, alerts: Table, checkpoint: str, every: timedelta | None = CYCLE
+) -> StreamingQuery:
     """Judge each tick once, on arrival, and append its alert. The recent ticks are kept with the checkpoint."""
     recent = Table(alerts.spark, f"{checkpoint}/recent_ticks", schemas.RAW_TICKS)
 
