@@ -47,6 +47,8 @@ def test_the_batch_jobs_in_turn(spark, run, tmp_path, capsys):
     ]:
         assert run(line) == 0
     assert spark.table("mart.moving_average").count() == 2
+    assert run("dashboard --raw @raw --marts @marts --symbol A --end 2025-02-03T10:30") == 0
+    assert "|Moving Average 15m|12.0 |" in capsys.readouterr().out
 
     assert run("check-data --watchlists @lists --raw @raw --export @export") == 1
     assert run("backfill --export @export --raw @raw --quarantine @set_aside") == 0

@@ -2,13 +2,14 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bar_rows, frame, minutes, money, rows_of, run_sql, when
+from tests.support import assert_same_rows, bar_rows, frame, minutes, money, rows_of, run_sql, watchlists_of, when
 from tickwright import schemas
 from tickwright.functions.clock import at
 from tickwright.models import anomalies, clusters, factors, forecasts, similarity
@@ -99,6 +100,16 @@ def test_correlations_do_not_depend_on_the_tiles(spark, awkward_dir):
     assert_same_rows(found.toArrow(), run_sql(awkward_dir, market.WATCHLIST_CORRELATIONS_SQL))
 
 
+def test_only_symbols_that_share_a_list_are_correlated(spark):
+    returns, matrix = planted_market(spark, symbols=300, sectors=3, length=90)
+    chance = np.random.default_rng(10)
+    lists = [sorted(chance.choice(matrix.columns, size, replace=False)) for size in (2, 5, 5, 30, 150)]
+    found = correlations.watchlist_correlations(members(watchlists_of(spark, *map(",".join, lists))), returns)
+    exact = matrix.corr()
+    expected = {pair: exact.at[pair] for symbols in lists for pair in combinations(symbols, 2)}
+    assert {row[:2]: row[3] for row in rows_of(found)} == pytest.approx(expected, abs=1e-12)
+
+
 def garch(returns, alpha, beta):
     mean_square = np.mean(returns**2)
     variance, likelihood = mean_square + 0 * alpha, 0

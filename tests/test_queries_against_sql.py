@@ -1,6 +1,7 @@
 """Every query that has a statement in SQL gives that statement's rows."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,9 +23,29 @@ DISPLAY_ORDER = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The result of a test's query. One small query leaves cores idle, so those on the same tables run together."""
+    started = {}
+
+    def result_of(test, folder):
+        def variant(item):
+            return item.originalname, item.callspec.params.get("data_dir")
+
+        if test not in started:
+            siblings = [item for item in request.session.items if item.path == test.path]
+            with ThreadPoolExecutor(4) as pool:
+                for item in (item for item in siblings if variant(item) == variant(test)):
+                    query = QUERIES[item.callspec.params["name"]]
+                    started[item] = pool.submit(lambda query=query: query(spark, folder).toArrow())
+        return started[test].result()
+
+    return result_of
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
+def test_query_matches_its_sql(results, request, data_dir, name):
+    actual, expected = results(request.node, data_dir), run_sql(data_dir, STATEMENTS[name])
     assert actual.num_rows > 0
     assert_same_rows(actual, expected)
     if order := DISPLAY_ORDER.get(name):
@@ -32,6 +53,6 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
+def test_query_copes_with_empty_tables(results, request, empty_dir, name):
     always_reported = {"quality_report": 14, "full_refresh_run": 13, "raw_count": 1}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == always_reported.get(name, 0)
+    assert results(request.node, empty_dir).num_rows == always_reported.get(name, 0)

@@ -6,8 +6,9 @@ from itertools import groupby
 
 import pytest
 
-from tests.support import frame, minutes, rows_of, run_sql, tick_rows, when
+from tests.support import frame, minutes, money, rows_of, run_sql, tick_rows, when
 from tickwright import schemas
+from tickwright.operators.arrival_spikes import judge_on_arrival
 from tickwright.operators.graph import connected_components
 from tickwright.operators.price_alerts import price_move_alerts
 from tickwright.queries import common_sql, market, prices
@@ -78,6 +79,24 @@ def test_price_alerts_on_walks_whose_anchors_outlive_many_blocks(spark, tiny_blo
     assert sorted(rows_of(price_move_alerts(frame(spark, rows, schemas.RAW_TICKS)))) == walk_anchors(rows)
 
 
+@pytest.mark.parametrize("spacing", [minutes(0.25), minutes(5)], ids=["crowded", "calm"])
+def test_spikes_on_arrival(spark, tiny_blocks, spacing):
+    chance, rows = random.Random(9), []
+    for step in range(900):
+        time = when("00:00") + step * spacing - minutes(chance.choices([0, 5, 6, 60, -90], [300, 30, 30, 30, 0.5])[0])
+        volume, loaded = chance.choice([1, 2, 9, -3]) * 2**59, when("00:00") + minutes(step // 300)
+        rows.append((step, "A", money(1), volume, time, loaded))
+    expected = []
+    for number, _, _, volume, time, _ in rows[100:]:
+        known = rows[: number + 1]
+        volumes = [row[3] for row in known if time - minutes(60) <= row[4] <= time]
+        if max(row[4] for row in known) - time <= minutes(5) and volume * len(volumes) > 2 * sum(volumes):
+            expected.append((number, len(volumes)))
+    arrived, earlier = (frame(spark, part[::-1], schemas.RAW_TICKS) for part in (rows[100:], rows[:100]))
+    assert len(expected) > 50
+    assert sorted(rows_of(judge_on_arrival(arrived, earlier), "id", "frame_ticks")) == expected
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(5).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(900, 950)], (500, 501), (501, 500), (700, 700)]

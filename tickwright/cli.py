@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwright import schemas
 from tickwright.functions.clock import now
-from tickwright.operators import consumers
+from tickwright.operators import consumers, panels
 from tickwright.operators.movers import BUILD_INTERVAL
 from tickwright.plans import ingest, maintenance, publish, runs
 from tickwright.plans.marts import BuildFailed, Marts, run_build
@@ -51,10 +51,12 @@ OPTIONS = {
     "commits": {"help": "path of the table of committed offsets"},
     "data": {"help": "folder that holds the input tables as NAME.parquet"},
     "day": {"help": "UTC day of the bars; by default the latest", "type": date.fromisoformat},
+    "end": {"help": "end of the time range; by default now", "type": datetime.fromisoformat},
     "every": {"help": "seconds between batches, or 'once' to take what is waiting and stop", "type": _interval},
     "export": {"help": "path of ticks exported by another store"},
     "group": {"help": "name of the consumer group"},
     "mart_name": {"help": "name of the mart's table in the database"},
+    "marts": {"help": "path of the marts"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "NAME"},
     "output": {"help": "path to write to"},
     "probes": {"help": "path of the health probes"},
@@ -62,6 +64,8 @@ OPTIONS = {
     "quarantine": {"help": "path of the table of rejected rows"},
     "raw": {"help": "path of the raw table"},
     "raw_name": {"help": "name of the raw table in the database"},
+    "start": {"help": "start of the time range; by default an hour before its end", "type": datetime.fromisoformat},
+    "symbol": {"help": "the symbol whose averages are shown"},
     "table": {"help": "path of the table"},
     "ticks": {"help": "path of Parquet files in the raw layout"},
     "topic": {"help": "a folder, or kafka://host:port/name"},
@@ -178,6 +182,21 @@ def warehouse_build(spark, url, properties=None, raw_name=RAW_TABLE, mart_name=M
     build_in_warehouse(spark, warehouse, raw_name, mart_name)
 
 
+@job
+def dashboard(spark, raw, marts, symbol, start=None, end=None):
+    """Show the top of every dashboard panel, served from the raw table and the stored marts."""
+    ticks, stored, end = read_raw(spark, raw), Marts(spark, marts), end or now()
+    start = start or end - panels.DEFAULT_RANGE
+    for panel in (
+        panels.symbol_list(ticks),
+        panels.price_series(ticks, start, end),
+        panels.movers_table(stored.top_gainers_losers.read()),
+        panels.spike_counts(stored.volume_spikes.read(), start, end),
+        panels.moving_average_series(stored.moving_average.read(), symbol, start, end),
+    ):
+        panel.show(truncate=False)
+
+
 @job
 def compact(spark, raw):
     """Merge the raw table's small files."""

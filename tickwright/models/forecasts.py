@@ -4,10 +4,8 @@ import logging
 from datetime import date, datetime, time
 from typing import NamedTuple
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from tickwright.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 RECENT_BARS = (2, 5, 20, 60)
+_RIDGE = 1e-4
 # Ratios beyond this say no more about the next minute, and exponents beyond this leave the range of a double.
 _MAX_RATIO = 4.0
 _MAX_EXPONENT = 700.0
@@ -42,10 +41,10 @@ def _split(examples: DataFrame, minute: str, first_held_out: date) -> tuple[Data
     return stored.where(is_earlier), stored.where(~is_earlier)
 
 
-def _score_with_saved(estimator: Estimator, training: DataFrame, held_out: DataFrame, model_path: str) -> DataFrame:
-    model = estimator.fit(training)
-    model.save(model_path)
-    return type(model).load(model_path).transform(held_out)
+def _score_with_saved(training: DataFrame, held_out: DataFrame, model_path: str) -> DataFrame:
+    """Fit least squares in one pass, save the model, and add the saved model's `prediction` to the held-out rows."""
+    LinearRegression(solver="normal", regParam=_RIDGE).fit(training).save(model_path)
+    return LinearRegressionModel.load(model_path).transform(held_out)
 
 
 def _assessed(name: str, predictions: DataFrame, model_miss: Column, baseline_miss: Column) -> Forecast:
@@ -55,44 +54,51 @@ def _assessed(name: str, predictions: DataFrame, model_miss: Column, baseline_mi
 
 
 def spike_examples(flagged: DataFrame) -> DataFrame:
-    """From rows of `volume_spikes`: each symbol's minutes that follow one with ticks, with that one's `features`."""
-    spike = F.col("is_volume_spike").cast("double")
-    ratio = _clamped(F.col("spike_ratio").cast("double"), 0.0, _MAX_RATIO)
-    instant = F.col("event_timestamp")
-    reading = F.struct(instant, "id", spike.alias("spike"), ratio.alias("ratio"), "volume")
-    first, last = F.min(reading), F.max(reading)
-    # A volume that appeared late in the minute is likely to be sampled again in the next.
-    is_new_volume = (first["volume"] != last["volume"]).cast("double")
+    """From rows of `volume_spikes`: each symbol's minutes that follow one with ticks, with that one's `features`.
+
+    A volume is sampled again and again until the next bar comes, so the minute's last tick says the most.
+    """
+    spike, instant = F.col("is_volume_spike").cast("double"), F.col("event_timestamp")
+    last = F.max(F.struct(instant, "id", spike.alias("spike"), "spike_ratio"))
     lateness = micros_between(floor_time(F.max(instant), MINUTE), F.max(instant)) / micros(MINUTE)
-    context = [is_new_volume, lateness, F.log(F.count("*")), first["spike"]]
-    features = [last["spike"], last["ratio"], first["ratio"], F.max(ratio), *context]
-    minutes = flagged.groupBy("symbol", floor_time(instant, MINUTE).alias("minute_start")).agg(
-        F.max(spike).alias("label"),
-        F.array(*features, *[last["spike"] * value for value in context]).alias("features"),
+    features = {
+        "last_spike": last["spike"],
+        "last_ratio": _clamped(last["spike_ratio"].cast("double"), 0.0, _MAX_RATIO),
+        "late_spike": last["spike"] * lateness,
+        "spike_share": F.avg(spike),
+    }
+    minutes = flagged.groupBy("symbol", floor_time(instant, MINUTE).alias("minute")).agg(
+        F.max(spike).alias("label"), *[value.alias(name) for name, value in features.items()]
+    )
+    # Each minute gives the label to its own example and the features to that of the next.
+    is_own = F.col("minute") == F.col("minute_start")
+    examples = (
+        minutes.withColumn("minute_start", F.explode(F.array("minute", shifted("minute", MINUTE))))
+        .groupBy("symbol", "minute_start")
+        .agg(
+            F.max(F.when(is_own, F.col("label"))).alias("label"),
+            F.array(*[F.max(F.when(~is_own, F.col(name))) for name in features]).alias("features"),
+            F.count("*").alias("minutes"),
+        )
     )
-    own = F.struct("minute_start", "label", F.lit(None).alias("features"))
-    following = F.struct(shifted("minute_start", MINUTE).alias("minute_start"), F.lit(None).alias("label"), "features")
-    paired = minutes.select("symbol", F.inline(F.array(own, following))).groupBy("symbol", "minute_start")
-    return paired.agg(F.max("label").alias("label"), F.max("features").alias("features")).dropna()
+    return examples.where(F.col("minutes") == 2).drop("minutes")
 
 
 def forecast_spikes(flagged: DataFrame, first_held_out: date, model_path: str) -> Forecast:
-    """Predict from a day on whether each symbol's minute holds a spike, by logistic regression on the minute before.
+    """Predict from a day on how likely each symbol's minute is to hold a spike, by regression on the minute before.
 
     The model is saved at `model_path`, which must be new. The baseline always predicts the training share of spikes.
     """
     training, held_out = _split(spike_examples(flagged), "minute_start", first_held_out)
-    share = training.agg(F.coalesce(F.avg("label"), F.lit(0.5)), F.min("label") < F.max("label")).first()
-    base_rate, has_both_labels = share
-    probability = F.lit(base_rate)
-    if has_both_labels:
-        held_out = _score_with_saved(LogisticRegression(maxIter=20, regParam=1e-3), training, held_out, model_path)
-        probability = vector_to_array("probability")[1]
+    base_rate, probability = training.agg(F.avg("label")).first()[0], F.lit(0.5)
+    if base_rate is not None:
+        held_out = _score_with_saved(training, held_out, model_path)
+        probability = _clamped(F.col("prediction"), 0.0, 1.0)
     predictions = held_out.select(
         "symbol", "minute_start", (F.col("label") > 0).alias("has_spike"), probability.alias("probability")
     )
     outcome = F.col("has_spike").cast("double")
-    return _assessed("spike forecast", predictions, F.col("probability") - outcome, base_rate - outcome)
+    return _assessed("spike forecast", predictions, F.col("probability") - outcome, F.lit(base_rate) - outcome)
 
 
 def volume_examples(traded: DataFrame) -> DataFrame:
@@ -128,7 +134,7 @@ def forecast_volume(traded: DataFrame, first_held_out: date, model_path: str) ->
     training, held_out = _split(volume_examples(traded), "bar_timestamp", first_held_out)
     predicted = F.col("previous_volume")
     if not training.isEmpty():
-        held_out = _score_with_saved(LinearRegression(solver="normal", regParam=1e-4), training, held_out, model_path)
+        held_out = _score_with_saved(training, held_out, model_path)
         predicted = F.exp(_clamped(F.log("previous_volume") + F.col("prediction"), -_MAX_EXPONENT, _MAX_EXPONENT))
     predictions = held_out.select(
         "symbol", "bar_timestamp", "volume", "previous_volume", predicted.alias("predicted_volume")

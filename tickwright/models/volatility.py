@@ -6,7 +6,7 @@ serves every alpha. The likelihood can have several peaks, so the search starts
 closes in on the best few.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,15 @@ from tickwright.sources.scratch import materialize
 MIN_RETURNS = 100
 MAX_PERSISTENCE = 0.999
 PEAKS_FOLLOWED = 3
-REFINEMENTS = 6
+MAX_REFINEMENTS = 16
+# The search ends when no peak varies enough across its grid to beat the best log-likelihood by this much.
+SETTLED_WITHIN = 0.25
 
 # The search moves in ln(1 - beta) and in the log odds of alpha / (1 - beta), where the likelihood's peaks are broad.
 _AXES = (np.linspace(np.log(1 - MAX_PERSISTENCE), 0.0, 18), np.linspace(-14.0, 7.0, 18))
 _NEIGHBOURS = np.array([(row, column) for row in range(-2, 3) for column in range(-2, 3)])
 _POINTS = "points array<double>"
-_FIT = "alpha double, beta double, log_likelihood double, next_volatility double"
+_FIT = f"alpha double, beta double, log_likelihood double, next_volatility double, {_POINTS}"
 
 
 def _first_points() -> np.ndarray:
@@ -79,10 +81,17 @@ def _evaluate(
     return scores, following
 
 
-def _best_fit(points: np.ndarray, scores: np.ndarray, following: np.ndarray) -> Columns:
+def _conclude(points: np.ndarray, scores: np.ndarray, following: np.ndarray, refinement: int) -> Columns:
+    """One row with the best fit among the points and the `points` to try next, which are null at the search's end."""
     best = [scores.argmax()]
     alpha, beta = _parameters(points[best])
-    return {"alpha": alpha, "beta": beta, "log_likelihood": scores[best], "next_volatility": np.sqrt(following[best])}
+    fit = {"alpha": alpha, "beta": beta, "log_likelihood": scores[best], "next_volatility": np.sqrt(following[best])}
+    if refinement:
+        grids = scores.reshape(-1, len(_NEIGHBOURS))
+        hoped_for = (grids.max(axis=1) + np.ptp(grids, axis=1)).max()
+        if hoped_for < scores.max() + SETTLED_WITHIN or refinement == MAX_REFINEMENTS:
+            return fit | {"points": [None]}
+    return fit | {"points": [_next_points(points, scores, refinement).ravel()]}
 
 
 def _first_array(rows: pa.Table, column: str) -> np.ndarray:
@@ -92,9 +101,12 @@ def _first_array(rows: pa.Table, column: str) -> np.ndarray:
 def _fit_in_one_task(blocks: pa.Table) -> Columns:
     squares = blocks.sort_by("block")["squares"].combine_chunks().flatten().to_numpy()
     mean_square, points = blocks["mean_square"][0].as_py(), _first_points()
-    for refinement in range(REFINEMENTS):
-        points = _next_points(points, _evaluate(squares, mean_square, points)[0], refinement)
-    return _best_fit(points, *_evaluate(squares, mean_square, points))
+    for refinement in range(MAX_REFINEMENTS + 1):
+        fit = _conclude(points, *_evaluate(squares, mean_square, points), refinement)
+        if fit["points"][0] is None:
+            break
+        points = fit["points"][0].reshape(-1, 2)
+    return fit
 
 
 class _BlockLikelihood(BlockScan):
@@ -122,28 +134,24 @@ class _BlockLikelihood(BlockScan):
         return {"position": block["block"], "points": [points], "scores": [scores], "following": [following]}
 
 
-def _fit_across_tasks(blocks: DataFrame) -> DataFrame:
-    """The same search for series too long for one task. Each refinement is one parallel pass over their blocks."""
-
-    def scored(searches: DataFrame) -> DataFrame:
-        return _BlockLikelihood().run(blocks.join(searches, "symbol").repartition(tasks, "symbol", "block"))
+def _conclude_from_blocks(parts: pa.Table, refinement: int) -> Columns:
+    points, scores = _first_array(parts, "points").reshape(-1, 2), matrix_of(parts["scores"]).sum(axis=0)
+    return _conclude(points, scores, _first_array(parts.sort_by([("position", "descending")]), "following"), refinement)
 
-    def totals(parts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        newest_first = parts.sort_by([("position", "descending")])
-        scores = matrix_of(parts["scores"]).sum(axis=0)
-        return _first_array(parts, "points").reshape(-1, 2), scores, _first_array(newest_first, "following")
 
-    def refine(parts: pa.Table, refinement: int) -> Columns:
-        points, scores, _ = totals(parts)
-        return {"points": [_next_points(points, scores, refinement).ravel()]}
-
-    tasks = task_count(blocks.sparkSession)
-    symbols = blocks.select("symbol").distinct()
+def _fit_across_tasks(blocks: DataFrame) -> DataFrame:
+    """The same search for series too long for one task. Each refinement is one parallel pass over their blocks."""
+    symbols, fits = blocks.select("symbol").distinct(), []
     searches = apply_by_group(symbols, ["symbol"], lambda _: {"points": [_first_points().ravel()]}, _POINTS)
-    for refinement in range(REFINEMENTS):
-        step = partial(refine, refinement=refinement)
-        searches = materialize(apply_by_group(scored(searches), ["symbol"], step, _POINTS))
-    return apply_by_group(scored(searches), ["symbol"], lambda parts: _best_fit(*totals(parts)), _FIT)
+    for refinement in range(MAX_REFINEMENTS + 1):
+        work = join_per_key(blocks, searches, "symbol").repartition(task_count(blocks.sparkSession), "symbol", "block")
+        conclude = partial(_conclude_from_blocks, refinement=refinement)
+        concluded = materialize(apply_by_group(_BlockLikelihood().run(work), ["symbol"], conclude, _FIT))
+        fits.append(concluded.where(F.col("points").isNull()))
+        searches = concluded.where(F.col("points").isNotNull()).select("symbol", "points")
+        if searches.isEmpty():
+            break
+    return reduce(DataFrame.union, fits)
 
 
 def forecast_volatility(returns: DataFrame) -> DataFrame:
@@ -170,4 +178,4 @@ def forecast_volatility(returns: DataFrame) -> DataFrame:
     fits = apply_by_group(short, ["symbol"], _fit_in_one_task, _FIT)
     if not sizes.where(is_long).isEmpty():
         fits = fits.union(_fit_across_tasks(sized.where(is_long)))
-    return sizes.join(fits, "symbol")
+    return sizes.join(fits.drop("points"), "symbol")

@@ -1,4 +1,7 @@
-"""Volume spikes as they look at the moment each tick arrives, before later arrivals fill in its frame."""
+"""Volume spikes as they look at the moment each tick arrives, before later arrivals fill in its frame.
+
+Such a frame is bounded in two orders at once, by event time and by arrival, which no window function can express.
+"""
 
 from datetime import timedelta
 
@@ -9,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import DAY, micros, shifted
 from tickwright.functions.numbers import floor_div, rounded_quotient, widened
+from tickwright.operators.dominance import dominated_sums, sums_below
 from tickwright.operators.joins import join_per_key
 from tickwright.operators.kernels import Columns, apply_by_group
 from tickwright.operators.rolling import SPIKE_FACTOR, VOLUME_FRAME
-from tickwright.operators.timeline import TimeBlocks
+from tickwright.operators.timeline import TimeBlocks, block_rows, running
+from tickwright.sources.scratch import materialize
 
 MAX_LATENESS = timedelta(minutes=5)
 ARRIVAL_ORDER = ["ingested_at", "id"]
@@ -21,66 +26,37 @@ ALERTS = (
     "average_volume decimal(21,2)"
 )
 
+# What a tick adds to a frame: one to its size, and its volume in two halves of 32 bits, whose sums cannot overflow.
+_WEIGHTS = ["frame_ticks", "upper", "lower"]
+_JUDGED = ["id", "instant", "volume"]
 
-def _sums_below(
-    ranks: np.ndarray, weights: np.ndarray, low: np.ndarray, high: np.ndarray, bound: np.ndarray
-) -> np.ndarray:
-    """For each query, add the weights at positions `low` until before `high` whose rank is below `bound`.
 
-    All queries descend a wavelet matrix together, one bit of the rank at a time.
-    """
-    totals = np.zeros((len(weights), len(bound)), np.int64)
-    for bit in reversed(range(len(ranks).bit_length())):
-        is_set, takes_unset = (ranks >> bit & 1).astype(bool), (bound >> bit & 1).astype(bool)
-        unset_before = np.append(0, np.cumsum(~is_set))
-        order = np.argsort(is_set, kind="stable")
-        ranks, weights = ranks[order], weights.take(order, axis=1)
-        sums = np.cumsum(np.insert(weights, 0, 0, axis=1), axis=1)
-        unset_low, unset_high = unset_before[low], unset_before[high]
-        totals += takes_unset * (sums.take(unset_high, axis=1) - sums.take(unset_low, axis=1))
-        low = np.where(takes_unset, unset_before[-1] + low - unset_low, unset_low)
-        high = np.where(takes_unset, unset_before[-1] + high - unset_high, unset_high)
-    return totals
-
-
-def _frames_on_arrival(block: pa.Table) -> Columns:
-    """The size and volume of the frame of each tick that is to be judged and came in time.
-
-    Volumes are summed in two halves of 32 bits, which cannot overflow.
-    """
+def _frames_in_block(block: pa.Table) -> Columns:
     block = block.sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
     instants, volumes = block["instant"].to_numpy(), block["volume"].to_numpy()
     in_time = np.maximum.accumulate(instants) - instants <= micros(MAX_LATENESS)
     judged = np.flatnonzero(in_time & block["is_judged"].to_numpy())
     by_time = np.argsort(instants, kind="stable")
-    ticks, upper, lower = _sums_below(
+    sums = sums_below(
         by_time,
         np.array([np.ones_like(volumes), volumes >> 32, volumes & 0xFFFFFFFF])[:, by_time],
         np.searchsorted(instants[by_time], instants[judged] - micros(VOLUME_FRAME), "left"),
         np.searchsorted(instants[by_time], instants[judged], "right"),
         judged + 1,
     )
-    frames = {"frame_ticks": ticks, "upper": upper, "lower": lower}
-    return {"id": block["id"].take(judged), "instant": instants[judged], "volume": volumes[judged]} | frames
+    return {name: block[name].take(judged) for name in _JUDGED} | dict(zip(_WEIGHTS, sums))
 
 
-def judge_on_arrival(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The staged ticks of `arrived` whose volume is a spike among the ticks that arrived up to them.
+def _frames_by_overlap(ticks: DataFrame, blocks: TimeBlocks) -> DataFrame:
+    """For blocks no shorter than a frame: each also gets the ticks just around it.
 
-    `earlier` holds what is remembered of previous arrivals. A tick more than `MAX_LATENESS` behind its symbol's newest
-    never alerts. Each block of event time also gets the ticks just around it, and of all ticks beyond those the one
-    that arrived first, since everything in the block that came after that one is too late.
+    Of all ticks beyond those it gets the one that arrived first, as whatever came after that one is too late.
     """
-    columns = ["symbol", *ARRIVAL_ORDER, "event_timestamp", "volume"]
-    ticks = arrived.select(*columns, F.lit(True).alias("is_new")).union(earlier.select(*columns, F.lit(False)))
-    width = F.greatest(TimeBlocks.measure(ticks, widest=DAY).widths(), F.lit(micros(VOLUME_FRAME)))
-    instant = F.unix_micros("event_timestamp")
-    reached = F.sequence(
-        floor_div(instant - micros(MAX_LATENESS), width), floor_div(instant + micros(VOLUME_FRAME), width)
-    )
-    placed = ticks.select("*", F.posexplode(reached).alias("copy", "block")).withColumns(
+    instant, width = F.col("instant"), blocks.widths()
+    first, last = (floor_div(instant + micros(reach), width) for reach in (-MAX_LATENESS, VOLUME_FRAME))
+    placed = ticks.select("*", F.posexplode(F.sequence(first, last)).alias("copy", "block")).withColumns(
         {
-            "tick": F.struct(*ARRIVAL_ORDER, instant.alias("instant"), "volume"),
+            "tick": F.struct(*ARRIVAL_ORDER, "instant", "volume"),
             "is_judged": F.col("is_new") & (floor_div(instant, width) == F.col("block")),
         }
     )
@@ -91,12 +67,47 @@ def judge_on_arrival(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         .select("symbol", "block", F.min("tick").over(later_blocks).alias("tick"), F.lit(False).alias("is_judged"))
         .where(F.col("tick").isNotNull())
     )
-    frames = apply_by_group(
-        placed.select(*overtakers.columns).union(overtakers).select("symbol", "block", "tick.*", "is_judged"),
-        ["symbol", "block"],
-        _frames_on_arrival,
-        "id bigint, instant bigint, volume bigint, frame_ticks bigint, upper bigint, lower bigint",
+    grouped = placed.select(*overtakers.columns).union(overtakers).select("symbol", "block", "tick.*", "is_judged")
+    schema = ", ".join(f"{name} bigint" for name in [*_JUDGED, *_WEIGHTS])
+    return apply_by_group(grouped, ["symbol", "block"], _frames_in_block, schema).drop("block")
+
+
+def _frames_by_expiry(ticks: DataFrame, blocks: TimeBlocks) -> DataFrame:
+    """For symbols so busy that one frame is too much for a task: a tick's weights are taken back an hour after it."""
+    order = ["symbol", *ARRIVAL_ORDER]
+    in_order = ticks.repartitionByRange(ticks.count() // block_rows(ticks) + 1, *order).sortWithinPartitions(*order)
+    numbered = materialize(
+        in_order.withColumns({"y_cell": F.spark_partition_id(), "y": F.monotonically_increasing_id()})
     )
+    instant, volume = F.col("instant"), F.col("volume")
+    timed = running(numbered, ["symbol"], F.col("y_cell"), ["y"], {"newest": (F.max, instant)})
+    judged = timed.where(F.col("is_new") & (F.col("newest") - instant <= micros(MAX_LATENESS)))
+
+    signs = F.create_map(F.lit(1), instant, F.lit(-1), instant + micros(VOLUME_FRAME) + 1)
+    weights = [F.lit(1), F.shiftright(volume, 32), volume.bitwiseAND(0xFFFFFFFF)]
+    points = numbered.select("*", F.explode(signs).alias("sign", "x")).withColumns(
+        {"x_cell": floor_div(F.col("x"), blocks.widths()), "asker": F.when(F.col("sign") == 1, F.col("id"))}
+        | {name: weight * F.col("sign") for name, weight in zip(_WEIGHTS, weights)}
+    )
+    sums = dominated_sums(points, "symbol", _WEIGHTS).withColumnRenamed("asker", "id")
+    return judged.select("symbol", *_JUDGED).join(sums, "id")
+
+
+def judge_on_arrival(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The staged ticks of `arrived` whose volume is a spike among the ticks that arrived up to them.
+
+    `earlier` holds what is remembered of previous arrivals. A tick more than `MAX_LATENESS` behind its symbol's newest
+    never alerts, but counts in later frames.
+    """
+    columns = ["symbol", *ARRIVAL_ORDER, "event_timestamp", "volume"]
+    known = arrived.select(*columns, F.lit(True).alias("is_new")).union(earlier.select(*columns, F.lit(False)))
+    blocks = TimeBlocks.measure(known, widest=DAY)
+    ticks = known.withColumn("instant", F.unix_micros("event_timestamp")).drop("event_timestamp")
+    roomy = blocks.widths() >= micros(VOLUME_FRAME)
+    frames = _frames_by_overlap(ticks.where(roomy), blocks)
+    if blocks.narrowest < micros(VOLUME_FRAME):
+        frames = frames.unionByName(_frames_by_expiry(ticks.where(~roomy), blocks))
+
     total, count = widened(F.col("upper")) * 2**32 + F.col("lower"), F.col("frame_ticks")
     return frames.where(widened(F.col("volume")) * count > total * SPIKE_FACTOR).select(
         "id",

@@ -1,63 +1,66 @@
 """Correlations between symbols that are watched together, and the groups that strong ones form."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwright.functions.numbers import whole_div
 from tickwright.operators.graph import connected_components
 from tickwright.operators.joins import join_per_key
 from tickwright.operators.kernels import Columns, apply_by_group
 from tickwright.operators.market import MIN_RETURNS
-from tickwright.operators.vectors import TILE_SYMBOLS, daily_vectors, stacked, tile_of
+from tickwright.operators.vectors import TILE_SYMBOLS, daily_vectors, matrix_of, stacked, tile_of, vector_sizes
 from tickwright.sources.scratch import materialize
 
 STRONG_CORRELATION = 0.5
 # A variance below this share of the mean square is rounding noise: the returns are all equal.
 _NOISE = 1e-13
 _MOMENTS = ["minutes", "sum_a", "sum_b", "squares_a", "squares_b", "products"]
+_WORD_BITS = 64
 _MEETING = ["low_tile", "high_tile"]
 
 
-def _meetings(members: DataFrame, tile_symbols: int) -> DataFrame:
-    """For each pair of tiles, the symbols needed there, each with its `partners` that sort after it.
+def _seats(symbols: DataFrame, tile_symbols: int) -> DataFrame:
+    """Give each symbol a `tile` and a `seat` in it below `tile_symbols`."""
+    buckets = symbols.count() // tile_symbols + 1
+    place = F.row_number().over(Window.partitionBy(tile_of(buckets)).orderBy("symbol")) - 1
+    tile = whole_div(F.col("place"), tile_symbols) * buckets + tile_of(buckets)
+    placed = symbols.withColumn("place", place)
+    return placed.select("symbol", tile.alias("tile"), (F.col("place") % tile_symbols).alias("seat"))
+
 
-    Lists are cut into one piece per tile before they are paired, so a very long list is spread over many tasks, and
-    lists that name the same symbols count once.
+def _meetings(members: DataFrame, seats: DataFrame, tile_symbols: int) -> DataFrame:
+    """For each symbol and `other_tile`, the seats there with which it shares a list, as the bits of `partners`.
+
+    A list becomes one bit mask per tile and a symbol takes the union over its lists, so no list's pairs become rows.
     """
-    tiles = members.select("symbol").distinct().count() // tile_symbols + 1
-    pieces = members.groupBy("watchlist_id", tile_of(tiles).alias("tile")).agg(
-        F.array_sort(F.collect_set("symbol")).alias("symbols")
-    )
-    other_pieces = pieces.toDF("watchlist_id", "other_tile", "others")
-    facing = pieces.join(other_pieces, "watchlist_id").drop("watchlist_id").distinct()
+    words = range(math.ceil(tile_symbols / _WORD_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("seat") % _WORD_BITS)
+    listed = [F.bit_or(F.when(whole_div(F.col("seat"), _WORD_BITS) == word, bit).otherwise(0)) for word in words]
+    entries = join_per_key(members, seats, "symbol")
+    masks = entries.groupBy("watchlist_id", F.col("tile").alias("other_tile")).agg(F.array(*listed).alias("mask"))
     return (
-        facing.select("tile", "other_tile", "others", F.explode("symbols").alias("symbol"))
-        .withColumn("partner", F.explode("others"))
-        .groupBy(
-            F.least("tile", "other_tile").alias("low_tile"),
-            F.greatest("tile", "other_tile").alias("high_tile"),
-            "symbol",
-            F.when(F.col("partner") > F.col("symbol"), F.col("partner")).alias("partner"),
-        )
-        .count()
-        .groupBy(*_MEETING, "symbol")
-        .agg(F.collect_list("partner").alias("partners"))
+        entries.join(masks, "watchlist_id")
+        .groupBy("symbol", "tile", "seat", "other_tile")
+        .agg(F.array(*[F.bit_or(F.col("mask")[word]) for word in words]).alias("partners"))
+        .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
     )
 
 
 def _moments_of_day(meeting: pa.Table) -> Columns:
     """The sums over common minutes for the wanted pairs among one day's vectors, by matrix products."""
-    symbols, partners = meeting["symbol"].combine_chunks(), meeting["partners"].combine_chunks()
-    a = pc.list_parent_indices(partners).to_numpy()
-    b = pc.index_in(partners.flatten(), symbols).fill_null(-1).to_numpy()
-    a, b = a[b >= 0], b[b >= 0]
+    meeting = meeting.sort_by("symbol")
+    bits = np.unpackbits(matrix_of(meeting["partners"]).astype("<i8").view(np.uint8), axis=1, bitorder="little")
+    faces = meeting["other_tile"].to_numpy()[:, None] == meeting["tile"].to_numpy()
+    a, b = np.nonzero(np.triu(bits[:, meeting["seat"].to_numpy()] & faces, 1))
     matrix, _ = stacked(meeting, missing=np.nan)
     present, values = (~np.isnan(matrix)).astype(float), np.nan_to_num(matrix)
     sums, squares = values @ present.T, values**2 @ present.T
     moments = [pairs[a, b] for pairs in (present @ present.T, sums, sums.T, squares, squares.T, values @ values.T)]
-    return {"symbol_a": symbols.take(a), "symbol_b": symbols.take(b)} | dict(zip(_MOMENTS, moments))
+    return {"symbol_a": meeting["symbol"].take(a), "symbol_b": meeting["symbol"].take(b)} | dict(zip(_MOMENTS, moments))
 
 
 def watchlist_correlations(
@@ -68,8 +71,10 @@ def watchlist_correlations(
     Returns are never joined pair by pair. Symbols are hashed into tiles, a day's vector goes once to each tile in
     which its symbol has a partner, and only six sums per wanted pair and day come back.
     """
+    vectors = materialize(daily_vectors(returns))
+    eligible = vector_sizes(vectors).where(F.col("return_count") >= min_minutes).select("symbol")
     days = apply_by_group(
-        daily_vectors(returns).join(_meetings(members, tile_symbols), "symbol"),
+        vectors.join(_meetings(members, _seats(eligible, tile_symbols), tile_symbols), "symbol"),
         [*_MEETING, "day"],
         _moments_of_day,
         "symbol_a string, symbol_b string, " + ", ".join(f"{name} double" for name in _MOMENTS),

@@ -41,6 +41,12 @@ def change_between(latest: Column, baseline: Column) -> list[Column]:
     return [value.alias(name) for name, value in zip(CHANGE_COLUMNS, values)]
 
 
+def latest_ticks(ticks: DataFrame) -> DataFrame:
+    """Each symbol's newest tick, and at one instant the lowest id."""
+    tick = F.struct(F.col("event_timestamp").alias("latest_timestamp"), "price", "volume")
+    return ticks.groupBy("symbol").agg(F.max_by(tick, quote()).alias("tick")).select("symbol", "tick.*")
+
+
 def price_changes(ticks: DataFrame, as_of: datetime, look_back: timedelta = LOOK_BACK) -> DataFrame:
     """Each symbol's latest price, even one dated after `as_of`, against its baseline.
 

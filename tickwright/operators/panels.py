@@ -28,19 +28,29 @@ def price_series(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
     return points.toDF("time", "metric", "value").orderBy("time", "metric")
 
 
-def moving_average_series(raw: DataFrame, symbol: str, start: datetime, end: datetime) -> DataFrame:
-    """One symbol's price and both averages as a long series. Only the range and one frame before it are read."""
-    ticks = stage(in_range(raw, start - LONG_FRAME, end)).where(F.col("symbol") == symbol)
+def moving_average_series(averages: DataFrame, symbol: str, start: datetime, end: datetime) -> DataFrame:
+    """One symbol's price and both averages in the range as a long series, from the moving-average mart."""
     lines = [F.col(column).cast("double").alias(label) for column, label in OVERLAY_LEGEND.items()]
-    wide = in_range(moving_averages(ticks), start, end).select(F.col("event_timestamp").alias("time"), *lines)
+    shown = in_range(averages, start, end).where(F.col("symbol") == symbol)
+    wide = shown.select(F.col("event_timestamp").alias("time"), *lines)
     return wide.unpivot("time", None, "metric", "value").orderBy("time", "metric")
 
 
-def spike_counts(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Each symbol's spikes in the range, most first. Only the range and one frame before it are read."""
-    flagged = in_range(volume_spikes(stage(in_range(raw, start - VOLUME_FRAME, end))), start, end)
-    counts = flagged.groupBy("symbol").agg(F.count_if("is_volume_spike").cast("double").alias("spike_count"))
-    return counts.orderBy(F.desc("spike_count"), "symbol")
+def live_moving_average_series(raw: DataFrame, symbol: str, start: datetime, end: datetime) -> DataFrame:
+    """The same without a mart, from the raw ticks of the range and of one frame before it."""
+    ticks = stage(in_range(raw, start - LONG_FRAME, end)).where(F.col("symbol") == symbol)
+    return moving_average_series(moving_averages(ticks), symbol, start, end)
+
+
+def spike_counts(spikes: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The spikes of each symbol with ticks in the range, most first, from the volume-spike mart."""
+    spike_count = F.count_if("is_volume_spike").cast("double").alias("spike_count")
+    return in_range(spikes, start, end).groupBy("symbol").agg(spike_count).orderBy(F.desc("spike_count"), "symbol")
+
+
+def live_spike_counts(raw: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The same without a mart, from the raw ticks of the range and of one frame before it."""
+    return spike_counts(volume_spikes(stage(in_range(raw, start - VOLUME_FRAME, end))), start, end)
 
 
 def movers_table(movers: DataFrame) -> DataFrame:

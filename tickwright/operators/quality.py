@@ -94,6 +94,16 @@ def report(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return failures.withColumn("passed", F.col("failures") == 0)
 
 
+def offending_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The values, as text, that the value checks among `checks` count as failures."""
+    _, value_checks = _by_kind(checks)
+    parts = [
+        check.failing_values(rows).select(F.lit(check.name), F.col(check.column).cast("string"))
+        for check in value_checks
+    ]
+    return reduce(DataFrame.union, parts).toDF("check_name", "value")
+
+
 def violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Each row once for every check that it breaks, after that check's name."""
     row_checks, value_checks = _by_kind(checks)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright import schemas
-from tickwright.functions.clock import EPOCH, HOUR, at, from_epoch_micros, micros, utc_month
+from tickwright.functions.clock import EPOCH, HOUR, at, from_epoch_micros, micros, utc_date, utc_month
 from tickwright.functions.symbols import staged_symbol
 from tickwright.operators.timeline import time_bounds
 
@@ -28,13 +28,15 @@ def last_load_time(ticks: DataFrame) -> datetime:
 
 
 def in_ranges(rows: DataFrame, ranges: Sequence[tuple[datetime, datetime]]) -> DataFrame:
-    """Rows whose `event_timestamp` lies in any range, both ends included. Other months of a raw table are not read."""
+    """Rows whose `event_timestamp` lies in any range, both ends included. A table's other partitions are not read."""
 
     def within(column: str, bound: Callable[[datetime], Column]) -> Column:
         return reduce(or_, [F.col(column).between(bound(start), bound(end)) for start, end in ranges], F.lit(False))
 
     if "event_month" in rows.columns:
         rows = rows.where(within("event_month", lambda instant: utc_month(at(instant))))
+    if "event_date" in rows.columns:
+        rows = rows.where(within("event_date", lambda instant: utc_date(at(instant))))
     return rows.where(within("event_timestamp", at))
 
 

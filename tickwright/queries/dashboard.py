@@ -58,7 +58,7 @@ FROM movers ORDER BY direction, rank"""
 def spike_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of volume spikes per symbol in the hour up to the last load."""
     raw = read_input(spark, data_dir, "raw_ticks")
-    return panels.spike_counts(raw, *_last_hour(raw))
+    return panels.live_spike_counts(raw, *_last_hour(raw))
 
 
 SPIKE_COUNTS_SQL = f"""
@@ -70,7 +70,7 @@ FROM spikes WHERE {_IN_LAST_HOUR} GROUP BY symbol ORDER BY spike_count DESC, sym
 def moving_average_series(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
     """One symbol's price and both moving averages in the hour up to the last load."""
     raw = read_input(spark, data_dir, "raw_ticks")
-    return panels.moving_average_series(raw, symbol, *_last_hour(raw))
+    return panels.live_moving_average_series(raw, symbol, *_last_hour(raw))
 
 
 MOVING_AVERAGE_SERIES_SQL = f"""

@@ -154,6 +154,17 @@ UNION ALL SELECT 'positive_value_volume', * FROM staged WHERE volume IS NULL OR
 UNION ALL SELECT 'not_null_event_timestamp', * FROM staged WHERE event_timestamp IS NULL"""
 
 
+def quality_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated ids and the unwatched symbols of the import, each once: what to renumber or to start watching."""
+    checks = quality.tick_checks(watched_symbols(read_input(spark, data_dir, "watchlists")))
+    return quality.offending_values(stage(read_input(spark, data_dir, "tick_backfill")), checks)
+
+
+QUALITY_OFFENDERS_SQL = f"""
+SELECT DISTINCT check_name, if(check_name = 'unique_id', id::VARCHAR, symbol) AS value
+FROM ({QUALITY_VIOLATIONS_SQL}) WHERE check_name IN ('unique_id', 'accepted_values_symbol')"""
+
+
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check ingest, build the marts and test the data, and report how each stage ended."""
     probes, watchlists = (read_input(spark, data_dir, name) for name in ("health_probes", "watchlists"))

@@ -13,6 +13,17 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(read_input(spark, data_dir, "raw_ticks"))
 
 
+def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's newest stored price and volume."""
+    return movers.latest_ticks(_ticks(spark, data_dir))
+
+
+LATEST_PRICES_SQL = f"""
+WITH {sql.TICKS}
+SELECT symbol, event_timestamp AS latest_timestamp, price, volume FROM ticks
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY instant DESC, id) = 1"""
+
+
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's latest price against its price an hour before the last load."""
     ticks = _ticks(spark, data_dir)

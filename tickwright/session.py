@@ -21,6 +21,8 @@ def build_session(name: str = "tickwright", settings: dict[str, str] | None = No
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # A streaming job cycles through more generated classes than Spark keeps by default.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column expression makes building a plan several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
