@@ -9,11 +9,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import from_epoch_micros, micros, micros_between
 from tickwright.functions.numbers import floor_div
+from tickwright.session import task_count
 
 BLOCK_ROWS_SETTING = "spark.tickwright.blockRows"
 DEFAULT_BLOCK_ROWS = 500_000
@@ -68,28 +69,35 @@ class TimeBlocks:
         key: str | None = "symbol",
         widest: timedelta = WIDEST_BLOCK,
     ) -> "TimeBlocks":
-        """Count rows per block and narrow the blocks of crowded keys until each holds at most `block_rows`.
+        """Count rows per block, and narrow the blocks of crowded keys until none is too much for a task.
 
-        This reads two columns and usually takes one pass. When more keys are crowded than can be listed, the common
-        width narrows instead.
+        A block may hold `block_rows`, or in a small table down to a tenth of that, so that all cores get a share.
+        This reads two columns and usually takes one pass.
         """
-        limit, floor = block_rows(rows), micros(NARROWEST_BLOCK)
-        blocks = cls(key, micros(widest))
-        while True:
-            sizes = rows.groupBy((F.col(key) if key else F.lit(None)).alias("key"), blocks.number(time)).agg(
-                F.count("*").alias("size"),
-                micros_between(F.min(time), F.max(time)).alias("span"),
-                F.min(blocks.widths()).alias("width"),
-            )
-            half_full = F.greatest((F.col("span") * (limit / 2 / F.col("size"))).cast("bigint"), F.lit(floor))
-            too_full = sizes.where((F.col("size") > limit) & (F.col("width") > floor))
-            wanted = too_full.groupBy("key").agg(F.min(half_full).alias("width"))
-            found = wanted.orderBy("width").limit(MAX_CROWDED_KEYS + 1).collect()
-            if not found:
-                return blocks
-            blocks = blocks._narrowed(dict(found))
+        blocks, most = cls(key, micros(widest)), block_rows(rows)
+        limit = most // 10
+        found = blocks._crowded_keys(rows, time, limit)
+        if found:
+            limit = min(most, max(limit, rows.count() // (2 * task_count(rows.sparkSession))))
+        while spacings := {row.key: row.spacing for row in found if row.size > limit}:
+            floor = micros(NARROWEST_BLOCK)
+            blocks = blocks._narrowed({key: max(floor, int(gap * limit / 2)) for key, gap in spacings.items()})
+            found = blocks._crowded_keys(rows, time, limit)
+        return blocks
+
+    def _crowded_keys(self, rows: DataFrame, time: str, limit: int) -> list[Row]:
+        """The keys with the fullest blocks above `limit`, each with the least mean `spacing` of rows in those."""
+        sizes = rows.groupBy((F.col(self.key) if self.key else F.lit(None)).alias("key"), self.number(time)).agg(
+            F.count("*").alias("size"),
+            (micros_between(F.min(time), F.max(time)) / F.count("*")).alias("spacing"),
+            F.min(self.widths()).alias("width"),
+        )
+        too_full = sizes.where((F.col("size") > limit) & (F.col("width") > micros(NARROWEST_BLOCK)))
+        keys = too_full.groupBy("key").agg(F.max("size").alias("size"), F.min("spacing").alias("spacing"))
+        return keys.orderBy(F.desc("size")).limit(MAX_CROWDED_KEYS + 1).collect()
 
     def _narrowed(self, wanted: dict) -> "TimeBlocks":
+        """These blocks with new widths for some keys. When too many keys have their own, the common width narrows."""
         widths = {**self.crowded, **wanted}
         common = min([widths.pop(None, self.width), *sorted(widths.values())[MAX_CROWDED_KEYS:]])
         return TimeBlocks(self.key, common, {key: width for key, width in widths.items() if width < common})

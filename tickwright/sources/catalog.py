@@ -42,7 +42,7 @@ def expose_staging_view(spark: SparkSession, raw_path: str, home: str, name: str
     table = raw_table(spark, raw_path)
     source = _files("parquet", table.root.path)
     if table.folders():
-        commits = _files("json", f"{table.root.path}/{COMMITS}/*.json")
+        commits = _files("json", f"{table.root.path}/{COMMITS}")
         folder = "concat('version=', version, '/event_month=', event_month)"
         source += f" WHERE array_contains((SELECT max_by(folders, number) FROM {commits}), {folder})"
     elif table.exists():

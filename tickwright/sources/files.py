@@ -46,12 +46,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new text file that appears whole or not at all."""
-        draft = f"{name}.{uuid4().hex}.draft"
+        draft = f"_draft-{uuid4().hex}"
         stream = self._system.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.make(name.rpartition("/")[0])
         self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:

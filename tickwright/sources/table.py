@@ -3,7 +3,7 @@
 Every write goes to a fresh folder, and a small numbered JSON file then lists the folders that make up the table:
 
     version=v3fa1.../event_month=2025_01/part-....parquet
-    _commits/00000007.json
+    _meta/commits/00000007.json
 
 A job that stops midway therefore leaves the table as it was, and a job can read a table while it replaces it.
 Nothing is ever deleted here; `unused_folders` says what the table's owner may clear away.
@@ -25,7 +25,7 @@ from tickwright.sources.files import Folder
 from tickwright.sources.inputs import no_rows
 from tickwright.sources.scratch import write_parquet
 
-COMMITS = "_commits"
+COMMITS = "_meta/commits"
 FILE_STRETCH = timedelta(hours=2)
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -133,7 +133,7 @@ class Table:
 
     def appends(self) -> DataFrame:
         """A stream with a row per commit, for `read_appended`. Rewrites and failed writes do not show in it."""
-        return self.spark.readStream.schema("appended array<string>").json(f"{self.root.make(COMMITS)}/*.json")
+        return self.spark.readStream.schema("appended array<string>").json(self.root.make(COMMITS))
 
     def read_appended(self, commits: DataFrame) -> DataFrame:
         """The rows that one micro-batch of `appends` brought into the table."""
