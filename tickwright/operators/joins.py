@@ -21,11 +21,11 @@ def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
 
 
 def without_keys(rows: DataFrame, at_most: int, keys: DataFrame) -> DataFrame:
-    """An anti join of `at_most` rows on all columns of `keys`.
+    """An anti join of `at_most` rows on all columns of `keys`, whose rows are distinct.
 
     An anti join cannot broadcast its left side. When that side is small, its keys first thin out the right side
     where it is read, so a small load never shuffles a large table.
     """
     if at_most <= MAX_BROADCAST_KEYS:
-        keys = keys.join(F.broadcast(rows.select(*keys.columns)), keys.columns, "left_semi")
+        keys = F.broadcast(keys.join(F.broadcast(rows.select(*keys.columns)), keys.columns, "left_semi"))
     return rows.join(keys, keys.columns, "left_anti")

@@ -21,7 +21,7 @@ from tickwright.operators.timeline import block_rows
 from tickwright.schemas import MESSAGE_POSITION, TICK_COLUMNS, TICK_KEY
 from tickwright.session import side_by_side, task_count
 from tickwright.sources.inputs import literal_rows
-from tickwright.sources.scratch import cached
+from tickwright.sources.scratch import cached, materialized
 from tickwright.sources.table import Split, Table
 
 log = logging.getLogger(__name__)
@@ -127,7 +127,7 @@ def load_messages(
     Stored rows never change, so loading the same messages again adds nothing to either table.
     """
     bytes_of_invalid = {name: F.when(~is_valid(), F.col(name)) for name in ("msg_key", "msg_value")}
-    with cached(classify(messages).withColumns(bytes_of_invalid).distinct()) as judged:
+    with materialized(classify(messages).withColumns(bytes_of_invalid).distinct()) as judged:
         per_partition = judged.groupBy("msg_partition").agg(
             F.count_if(is_valid()).alias("valid"),
             F.count_if(~is_valid()).alias("rejected"),

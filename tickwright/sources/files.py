@@ -67,9 +67,16 @@ class Folder:
         self._system.mkdirs(self._at(name))
         return f"{self.path}/{name}"
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a subfolder under a fresh name that lasts until the application ends, and return its path."""
-        name = f"{prefix}-{uuid4().hex}"
-        path = self.make(name)
-        self._system.deleteOnExit(self._at(name))
-        return path
+
+class TemporaryFolder(Folder):
+    """A folder that is made here under a fresh name, and lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self.make("")
+        self._system.deleteOnExit(self._at(""))
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._at(""), True)
+        self._system.cancelDeleteOnExit(self._at(""))

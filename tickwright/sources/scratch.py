@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.session import setting
-from tickwright.sources.files import Folder
+from tickwright.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -25,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside `spark.checkpoint.dir`, which lasts until the application ends."""
-    return Folder(spark, _shared_folder(spark)).make_temporary(purpose)
+    return TemporaryFolder(spark, _shared_folder(spark), purpose).path
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -34,11 +34,24 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
         rows.write.parquet(path, partitionBy=partition_by)
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    write_parquet(rows, f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table. This cuts their lineage and lets the optimizer see their true size."""
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same for the length of a `with` block, so that a job which runs for months leaves no scratch behind."""
+    folder = TemporaryFolder(rows.sparkSession, _shared_folder(rows.sparkSession), "step")
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.discard()
 
 
 @contextmanager
