@@ -60,11 +60,17 @@ def test_a_small_market_is_searched_exactly(spark, data_dir):
 def test_a_large_market_is_searched_through_a_few_cells(spark, caplog):
     returns, matrix = planted_market(spark, symbols=400, sectors=10, length=120)
     with caplog.at_level("INFO", "tickwright"):
-        assert_neighbors(similarity.similar_symbols(returns, tile_symbols=40).toPandas(), matrix, 0.9)
+        found = similarity.similar_symbols(returns, full_search_limit=100, tile_symbols=40)
+    assert_neighbors(found.toPandas(), matrix, 0.9)
     asked, cells = caplog.records[-1].args
     assert asked < cells / 2
 
 
+def test_a_large_market_without_structure_loses_no_recall(spark):
+    returns, matrix = planted_market(spark, symbols=150, sectors=150, length=300)
+    assert_neighbors(similarity.similar_symbols(returns, full_search_limit=100, tile_symbols=40).toPandas(), matrix, 1)
+
+
 def assert_factors(found, matrix):
     loadings = found.pivot(index="symbol", columns="factor", values="loading")
     assert sorted(loadings.index) == sorted(matrix)

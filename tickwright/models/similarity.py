@@ -18,9 +18,10 @@ from tickwright.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 NEIGHBORS = 5
-# A market of up to this many tiles is searched in full, which costs less than building an index of it.
-FULL_SEARCH_TILES = 8
+# A market of up to this many symbols is searched in full, which costs less than building an index of it.
+FULL_SEARCH_LIMIT = 8000
 TARGET_RECALL = 0.97
+CELLS_PER_TILE = 4
 
 _MEETING = ["cell", "asker_tile", "member_tile"]
 
@@ -100,9 +101,9 @@ def _through_index(search: _Search, symbols: DataFrame, total: int, count: int)
     """Put each symbol in the cell of its most similar leader, and let it ask only the cells of its nearest leaders.
 
     How many cells that takes is measured: one tile of symbols is searched in full, and the number is the least that
-    finds `TARGET_RECALL` of their true neighbours. A market without structure thus costs more, but loses no recall.
+    finds `TARGET_RECALL` of their true neighbours. A market without such structure is searched in full after all.
     """
-    leader_count = 4 * total // search.tile_symbols
+    leader_count = CELLS_PER_TILE * total // search.tile_symbols
     leaders = materialize(symbols.orderBy(F.xxhash64("symbol", F.lit("leader"))).limit(leader_count))
     audited = materialize(symbols.orderBy(F.xxhash64("symbol", F.lit("audit"))).limit(TILE_SYMBOLS))
 
@@ -115,7 +116,9 @@ def _through_index(search: _Search, symbols: DataFrame, total: int, count: int)
         nearest_cells(audited, leader_count), ["symbol", "cell"]
     )
     probes = math.ceil(reached.agg(F.percentile("rank", TARGET_RECALL)).first()[0])
-    log.info("each symbol asks %d of %d cells", probes, leader_count)
+    log.info("the target recall takes %d of %d cells", probes, leader_count)
+    if probes > leader_count / 2:
+        return search.among(symbols, symbols, count)
 
     found = materialize(search.in_cells(materialize(nearest_cells(symbols, probes)), homes, count))
     served = found.where(F.col("rank") == count).select("symbol")
@@ -123,7 +126,12 @@ def _through_index(search: _Search, symbols: DataFrame, total: int, count: int)
     return found.join(served, "symbol", "left_semi").union(search.among(short_of_neighbors, symbols, count))
 
 
-def similar_symbols(returns: DataFrame, count: int = NEIGHBORS, tile_symbols: int = TILE_SYMBOLS) -> DataFrame:
+def similar_symbols(
+    returns: DataFrame,
+    count: int = NEIGHBORS,
+    full_search_limit: int = FULL_SEARCH_LIMIT,
+    tile_symbols: int = TILE_SYMBOLS,
+) -> DataFrame:
     """Each symbol's `count` nearest others, with missing returns as zero.
 
     Similarities are always true cosines. In a large market the choice of neighbours is approximate.
@@ -132,6 +140,6 @@ def similar_symbols(returns: DataFrame, count: int = NEIGHBORS, tile_symbols: in
     eligible = vector_sizes(vectors).where((F.col("return_count") >= MIN_RETURNS) & (F.col("energy") > 0))
     norms = materialize(eligible.select("symbol", F.sqrt("energy").alias("norm")))
     search, symbols, total = _Search(vectors.join(norms, "symbol"), tile_symbols), norms.select("symbol"), norms.count()
-    if total <= FULL_SEARCH_TILES * tile_symbols:
+    if total <= max(full_search_limit, tile_symbols):
         return search.among(symbols, symbols, count)
     return _through_index(search, symbols, total, count)
