@@ -75,26 +75,30 @@ class TimeBlocks:
         This reads two columns and usually takes one pass.
         """
         blocks, most = cls(key, micros(widest)), block_rows(rows)
-        limit = most // 10
-        found = blocks._crowded_keys(rows, time, limit)
-        if found:
-            limit = min(most, max(limit, rows.count() // (2 * task_count(rows.sparkSession))))
-        while spacings := {row.key: row.spacing for row in found if row.size > limit}:
-            floor = micros(NARROWEST_BLOCK)
-            blocks = blocks._narrowed({key: max(floor, int(gap * limit / 2)) for key, gap in spacings.items()})
-            found = blocks._crowded_keys(rows, time, limit)
-        return blocks
-
-    def _crowded_keys(self, rows: DataFrame, time: str, limit: int) -> list[Row]:
-        """The keys with the fullest blocks above `limit`, each with the least mean `spacing` of rows in those."""
+        while True:
+            total, crowded = blocks._census(rows, time, most // 10)
+            limit = min(most, max(most // 10, total // (2 * task_count(rows.sparkSession))))
+            half_full = {row.key: int(row.spacing * limit / 2) for row in crowded if row.size > limit}
+            blocks = blocks._narrowed({name: max(width, micros(NARROWEST_BLOCK)) for name, width in half_full.items()})
+            if all(row.size <= most for row in crowded):
+                return blocks
+
+    def _census(self, rows: DataFrame, time: str, above: int) -> tuple[int, list[Row]]:
+        """The number of rows, and the keys with the fullest blocks `above` a size, with the rows' `spacing` there."""
         sizes = rows.groupBy((F.col(self.key) if self.key else F.lit(None)).alias("key"), self.number(time)).agg(
-            F.count("*").alias("size"),
+            F.count("*").alias("rows"),
             (micros_between(F.min(time), F.max(time)) / F.count("*")).alias("spacing"),
             F.min(self.widths()).alias("width"),
         )
-        too_full = sizes.where((F.col("size") > limit) & (F.col("width") > micros(NARROWEST_BLOCK)))
-        keys = too_full.groupBy("key").agg(F.max("size").alias("size"), F.min("spacing").alias("spacing"))
-        return keys.orderBy(F.desc("size")).limit(MAX_CROWDED_KEYS + 1).collect()
+        is_full = (F.col("rows") > above) & (F.col("width") > micros(NARROWEST_BLOCK))
+        per_key = sizes.rollup("key").agg(
+            F.grouping("key").alias("is_total"),
+            F.sum("rows").alias("rows"),
+            F.max(F.when(is_full, F.col("rows"))).alias("size"),
+            F.min(F.when(is_full, F.col("spacing"))).alias("spacing"),
+        )
+        found = per_key.orderBy(F.desc("is_total"), F.desc("size")).take(MAX_CROWDED_KEYS + 2)
+        return (found[0].rows if found else 0), [row for row in found[1:] if row.size]
 
     def _narrowed(self, wanted: dict) -> "TimeBlocks":
         """These blocks with new widths for some keys. When too many keys have their own, the common width narrows."""

@@ -1,9 +1,8 @@
 """Matching published messages with stored ticks, to see which were not stored in time."""
 
-from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,9 +19,9 @@ DEADLINE = timedelta(minutes=2)
 _SHARED = "msg_partition bigint, msg_offset bigint, symbol string, event_timestamp timestamp, tick_id bigint"
 
 
-def _events(messages: DataFrame, ticks: DataFrame) -> DataFrame:
+def _events(decoded: DataFrame, ticks: DataFrame) -> DataFrame:
     """Valid messages and stored ticks in one layout, each with the time at which it was appended or loaded."""
-    sent = decode(messages).select(
+    sent = decoded.select(
         *MESSAGE_POSITION, *TICK_KEY, F.unix_micros("appended_at").alias("seen_at"), F.lit(True).alias("is_message")
     )
     stored = ticks.select(
@@ -52,13 +51,15 @@ class DeliveryMatch:
     ) -> StreamingQuery:
         """Follow both streams. Which of them runs ahead does not matter."""
         tick_stream, ticks_of = follow(ticks)
-        sides = [rows.select(F.struct("*").alias(name)) for name, rows in [("sent", messages), ("kept", tick_stream)]]
 
         def on_batch(batch: Batch) -> None:
-            sent, kept = (batch.rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in ("sent", "kept"))
-            self._advance(replace(batch, rows=_events(sent, ticks_of(kept))))
+            if batch.is_new_to(self.waiting):
+                with cached(batch.rows) as both:
+                    is_sent = F.col("msg_offset").isNotNull()
+                    stored = ticks_of(both.where(~is_sent).select(*tick_stream.columns))
+                    self._advance(_events(both.where(is_sent), stored), batch)
 
-        return start(sides[0].unionByName(sides[1], allowMissingColumns=True), on_batch, checkpoint, every)
+        return start(decode(messages).unionByName(tick_stream, allowMissingColumns=True), on_batch, checkpoint, every)
 
     def close(self) -> None:
         """Settle the messages that are still waiting, once both streams have ended."""
@@ -80,26 +81,28 @@ class DeliveryMatch:
             F.when(in_time, delay).alias("delay_micros"),
         )
 
-    def _advance(self, batch: Batch) -> None:
-        if not batch.is_new_to(self.waiting):
-            return
-        with cached(batch.rows) as arrived:
-            sides = {"message_clock": F.col("is_message"), "tick_clock": ~F.col("is_message")}
-            latest = [
-                F.greatest(F.max(F.when(side, F.col("seen_at"))), F.lit(self.waiting.progress(name))).alias(name)
-                for name, side in sides.items()
-            ]
-            clocks = arrived.agg(*latest).first()
-            is_past = F.lit(False)
-            if None not in list(clocks):
-                horizon = min(clocks.message_clock, clocks.tick_clock - micros(self.deadline)) - micros(self.disorder)
-                is_past = F.col("seen_at") < horizon
-            held = self.waiting.folders()
-            known = arrived.unionByName(self.waiting.read_folders(held))
-
-            def settle() -> None:
-                if batch.is_new_to(self.outcomes):
-                    self.outcomes.append(self._match(known.where(is_past), known), batch.progress)
-
-            _, kept = side_by_side(self.waiting.spark, settle, lambda: self.waiting.write(known.where(~is_past)))
-            self.waiting.commit(kept, held, batch.progress | clocks.asDict())
+    def _clocks(self, arrived: DataFrame) -> dict[str, int | None]:
+        """How far each stream has come with these events."""
+        sides = {"message_clock": F.col("is_message"), "tick_clock": ~F.col("is_message")}
+        latest = [
+            F.greatest(F.max(F.when(side, F.col("seen_at"))), F.lit(self.waiting.progress(name))).alias(name)
+            for name, side in sides.items()
+        ]
+        return arrived.agg(*latest).first().asDict()
+
+    def _is_past(self, message_clock: int | None, tick_clock: int | None) -> Column:
+        """Whether a message can get no further tick or copy, and whether a tick can get no further message."""
+        if message_clock is None or tick_clock is None:
+            return F.lit(False)
+        return F.col("seen_at") < min(message_clock, tick_clock - micros(self.deadline)) - micros(self.disorder)
+
+    def _advance(self, arrived: DataFrame, batch: Batch) -> None:
+        clocks, held = self._clocks(arrived), self.waiting.folders()
+        known, is_past = arrived.unionByName(self.waiting.read_folders(held)), self._is_past(**clocks)
+
+        def settle() -> None:
+            if batch.is_new_to(self.outcomes):
+                self.outcomes.append(self._match(known.where(is_past), known), batch.progress)
+
+        _, kept = side_by_side(self.waiting.spark, settle, lambda: self.waiting.write(known.where(~is_past)))
+        self.waiting.commit(kept, held, batch.progress | clocks)
