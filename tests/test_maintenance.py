@@ -4,7 +4,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import bar_rows, frame, minutes, money, rows_of, stopping_before_commit, ticks_of, when
+from tests.support import Stopped, bar_rows, frame, minutes, money, rows_of, stopping_before_commit, ticks_of, when
 from tickwright import schemas
 from tickwright.operators.feed import finish_candles
 from tickwright.plans import maintenance
@@ -56,6 +56,22 @@ def test_retention_counts_each_tick_once_wherever_it_stops(spark, raw, tmp_path,
     assert raw.folders() == february
 
 
+def test_compacting_between_the_summary_and_the_drop_doubles_nothing(spark, raw, tmp_path):
+    archive, commit = maintenance.archive_table(spark, str(tmp_path / "archive")), raw.commit
+
+    def stop_at_the_drop(remove=(), progress=None):
+        if remove:
+            raise Stopped
+        commit(progress=progress)
+
+    with patch.object(raw, "commit", stop_at_the_drop), pytest.raises(Stopped):
+        maintenance.retire_months(raw, archive, when("10:00"))
+    assert (raw.read().count(), archive.read().count()) == (2000, 10)
+    maintenance.compact(raw)
+    maintenance.retire_months(raw, archive, when("10:00"))
+    assert (raw.read().count(), rows_of(archive.read(), "tick_count")) == (1000, [(100,)] * 10)
+
+
 def test_ticks_that_reach_a_retired_month_join_its_summary(spark, raw, tmp_path):
     archive = maintenance.archive_table(spark, str(tmp_path / "archive"))
     maintenance.retire_months(raw, archive, when("10:00"))

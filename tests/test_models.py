@@ -168,6 +168,13 @@ def test_regimes_follow_planted_stretches(spark):
     assert np.mean(np.array(clusters.REGIMES)[planted] == found) > 0.93
 
 
+def test_every_minute_gets_one_regime(spark, data_dir):
+    found = learning.market_regimes(spark, data_dir).toArrow()
+    every_minute = run_sql(data_dir, "SELECT DISTINCT bar_timestamp FROM minute_bars")
+    assert_same_rows(found.select(["bar_timestamp"]), every_minute)
+    assert tuple(found.to_pandas().groupby("regime").turbulence.mean().sort_values().index) == clusters.REGIMES
+
+
 def test_planted_anomalies_get_the_highest_scores(spark):
     chance, rows, time = np.random.default_rng(8), [], when("10:00")
     for number in range(1000):

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import ticks_of, when
 from tickwright.operators import panels
+from tickwright.operators.joins import join_per_key
 from tickwright.queries.index import all_queries
 from tickwright.sources.raw import raw_table
 
@@ -52,6 +53,17 @@ def test_the_top_five_are_cut_before_they_are_shuffled(plan):
     assert "volume" not in found
 
 
+def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark, explain):
+    cramped = spark.newSession()
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cramped.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    cramped.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = cramped.range(100_000).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
+    joined = join_per_key(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 100_000
+    assert "skew=true" in explain(joined)
+
+
 def test_a_time_range_reaches_the_scan_and_skips_other_months(spark, tmp_path, explain):
     raw = raw_table(spark, str(tmp_path))
     raw.append(ticks_of(spark, [("A", "2025-01-01 10:00", 1, 1), ("A", "10:00", 2, 1)]))

@@ -1,6 +1,7 @@
 """Tables, topics, the catalog, the warehouse and scratch space."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tickwright.plans.maintenance import compact
 from tickwright.session import setting, side_by_side
 from tickwright.sources import catalog, topic
 from tickwright.sources.raw import raw_table
-from tickwright.sources.scratch import CHECKPOINT_DIR, scratch_folder
+from tickwright.sources.scratch import CHECKPOINT_DIR, materialized, scratch_folder
 from tickwright.sources.table import ConcurrentChange
 from tickwright.sources.warehouse import embedded_warehouse
 
@@ -52,6 +53,19 @@ def test_folders_cannot_be_replaced_twice(raw):
         raw.commit(remove=folders)
 
 
+def test_a_commit_that_loses_a_race_is_made_on_top_of_the_winner(spark, raw):
+    rival, create_text = raw_table(spark, raw.root.path), raw.root.create_text
+
+    def let_the_rival_in_first(name, text):
+        if not rival.progress("rival"):
+            rival.append(ticks_of(spark, [JANUARY], first_id=8), {"rival": True})
+        create_text(name, text)
+
+    with patch.object(raw.root, "create_text", let_the_rival_in_first):
+        raw.append(ticks_of(spark, [JANUARY], first_id=9))
+    assert ids(raw.read()) == [1, 2, 8, 9]
+
+
 def test_the_staging_view_follows_a_table_through_loads_and_compaction(spark, raw, tmp_path):
     catalog.expose_staging_view(spark, raw.root.path, str(tmp_path))
     raw.write(ticks_of(spark, [FEBRUARY], first_id=9))
@@ -106,6 +120,13 @@ def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     assert first != second and first.parent == Path(shared.removeprefix("file:"))
 
 
+def test_a_briefly_stored_result_is_gone_afterwards(spark):
+    with materialized(spark.range(3)) as rows:
+        folder = Path(rows.inputFiles()[0].removeprefix("file:")).parent
+        assert rows.count() == 3
+    assert not folder.parent.exists() and folder.parent.parent.exists()
+
+
 def test_a_setting_held_by_several_threads_returns_to_its_value(spark):
     name = "spark.sql.parquet.outputTimestampType"
     before = spark.conf.get(name)

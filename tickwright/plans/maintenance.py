@@ -19,6 +19,7 @@ from tickwright.sources.table import Split, Table, partition_of
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 64 * 2**20
+RETIRING = "retiring_folders"
 SUMMARIZED = "summarized_folders"
 
 
@@ -47,7 +48,7 @@ def _file_count(table: Table, folders: list[str]) -> int:
 
 
 def _compact_partition(table: Table, partition: str, target_bytes: int) -> Compaction:
-    folders = table.folders([partition])
+    folders = sorted(set(table.folders([partition])) - set(table.progress(RETIRING, [])))
     before = files = _file_count(table, folders)
     # Merged files are smaller than their pieces, so a second pass may get by with fewer still.
     while (wanted := math.ceil(sum(map(table.root.size, folders)) / target_bytes)) < files:
@@ -81,16 +82,17 @@ def archive_table(spark: SparkSession, path: str) -> Table:
 def retire_months(raw: Table, archive: Table, as_of: datetime) -> list[str]:
     """Summarise the months before that of `as_of` by the minute, then drop them from the raw table. Return them.
 
-    The archive records which raw folders it has taken in. A stop between the two steps thus counts no tick twice,
-    and ticks that reach a retired month later are merged into its summary by the next run.
+    The archive records which raw folders it has taken in, and compaction leaves those alone, so a stop between the
+    two steps counts no tick twice. Ticks that reach a retired month later join its summary in the next run.
     """
     expired = [folder for folder in raw.folders() if partition_of(folder) < raw.split.label(as_of)]
     if waiting := sorted(set(expired) - set(archive.progress(SUMMARIZED, []))):
+        raw.commit(progress={RETIRING: expired})
         months = set(map(partition_of, waiting))
         summary = merge_candles(candle_parts(stage(raw.read_folders(waiting))), archive.read(months))
         archive.replace(summary, months, {SUMMARIZED: expired})
     if expired:
-        raw.commit(remove=expired)
+        raw.commit(remove=expired, progress={RETIRING: []})
     retired = sorted(set(map(partition_of, expired)))
     log.info("retired months: %s", ", ".join(retired) or "none")
     return retired

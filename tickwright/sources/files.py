@@ -57,10 +57,9 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry, never over an existing one."""
-        if self.exists(new_name):
-            raise FileExistsError(f"{self.path}/{new_name}")
-        if not self._system.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+        if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
+            error = FileExistsError if self.exists(new_name) else OSError
+            raise error(f"could not rename {name} to {new_name} in {self.path}")
 
     def make(self, name: str) -> str:
         """Make a subfolder if it is not there, and return its path."""

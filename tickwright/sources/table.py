@@ -165,18 +165,29 @@ class Table:
         return partitions if partitions or self.split else [version]
 
     def commit(self, add: Sequence[str] = (), remove: Sequence[str] = (), progress: dict | None = None) -> None:
-        """Bring some folders into the table and take others out, all at once."""
+        """Bring some folders into the table and take others out, all at once.
+
+        If another job takes the next commit number first, the change is made on top of that job's.
+        """
         with self._committing:
-            last = self._last_commit()
-            if not set(remove) <= set(last["folders"]):
-                raise ConcurrentChange(f"{self.root.path} changed while this job was running")
-            commit = {
-                "number": last["number"] + 1,
-                "folders": sorted(set(last["folders"]) - set(remove) | set(add)),
-                "appended": [] if remove else list(add),
-                "progress": last["progress"] | (progress or {}),
-            }
+            while not self._try_commit(set(add), set(remove), progress or {}):
+                continue
+
+    def _try_commit(self, add: set[str], remove: set[str], progress: dict) -> bool:
+        last = self._last_commit()
+        if not remove <= set(last["folders"]):
+            raise ConcurrentChange(f"{self.root.path} changed while this job was running")
+        commit = {
+            "number": last["number"] + 1,
+            "folders": sorted(set(last["folders"]) - remove | add),
+            "appended": [] if remove else sorted(add),
+            "progress": last["progress"] | progress,
+        }
+        try:
             self.root.create_text(_commit_name(commit["number"]), json.dumps(commit))
+        except FileExistsError:
+            return False
+        return True
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Add rows, creating partitions as they are needed."""
