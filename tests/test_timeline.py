@@ -16,6 +16,7 @@ LAYOUTS = {
     "wide": TimeBlocks(),
     "as long as the frame": TimeBlocks(width=micros(minutes(15))),
     "narrow and uneven": TimeBlocks(width=micros(minutes(20)), crowded={"A": 77_000_001}),
+    "very many": TimeBlocks(width=micros(timeline.NARROWEST_BLOCK)),
 }
 
 
@@ -46,7 +47,7 @@ def test_trailing_totals(spark, series, blocks):
 def test_running_aggregates(spark, series, blocks, include_self):
     totals = {"total": (F.sum, F.col("value")), "least": (F.min, F.col("id"))}
     rows, order = frame(spark, series, SCHEMA), ["event_timestamp", "id"]
-    found = timeline.running(rows, blocks.keys, blocks.number("event_timestamp"), order, totals, include_self)
+    found = timeline.running_in_time(rows, blocks, order, totals, include_self)
     expected = []
     for number, symbol, time, _ in series:
         seen = [row for row in series if row[1] == symbol and (row[2], row[0]) < (time, number + include_self)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import micros_between
 from tickwright.operators.feed import MAX_PAUSE
-from tickwright.operators.timeline import TimeBlocks, running
+from tickwright.operators.timeline import TimeBlocks, running_in_time
 from tickwright.sources.scratch import materialize
 
 # What is measured, each with the least spread that a symbol is credited with. Without one, any change at all would
@@ -27,7 +27,7 @@ def measure_ticks(ticks: DataFrame) -> DataFrame:
     """Each staged tick's relative price move and, on log scales, its volume, spacing and load delay in seconds."""
     blocks, time = TimeBlocks.measure(ticks), "event_timestamp"
     previous = {"previous": (F.max, F.struct(time, "id", "price"))}
-    paired = running(ticks, blocks.keys, blocks.number(time), [time, "id"], previous, include_self=False)
+    paired = running_in_time(ticks, blocks, [time, "id"], previous, include_self=False)
     price, last_price = F.col("price").cast("double"), F.col("previous.price").cast("double")
     move = F.when(price == last_price, 0.0).otherwise(2 * (price - last_price) / (F.abs(price) + F.abs(last_price)))
     seconds = micros_between(f"previous.{time}", time) / 1e6

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import micros_between, parse_iso
 from tickwright.functions.strict_json import parse_object
-from tickwright.operators.timeline import TimeBlocks, running
+from tickwright.operators.timeline import TimeBlocks, running, running_in_time
 
 HEALTHY_CODE = 200
 # A partition's distinct offsets are counted in blocks of two to this power.
@@ -43,12 +43,10 @@ def outages(probes: DataFrame) -> DataFrame:
 
     A run and the healthy probe that ends it are the probes that have the same number of healthy ones before them.
     """
-    blocks = TimeBlocks.measure(probes, "probed_at", "consumer_id")
     failed = ~_is_healthy()
-    numbered = running(
+    numbered = running_in_time(
         probes.drop("body"),
-        blocks.keys,
-        blocks.number("probed_at"),
+        TimeBlocks.measure(probes, "probed_at", "consumer_id"),
         ["probed_at", "probe_id"],
         {"healthy_before": (F.sum, _is_healthy().cast("int"))},
         include_self=False,

@@ -20,7 +20,7 @@ from tickwright.functions.clock import (
 )
 from tickwright.functions.numbers import cents
 from tickwright.operators.ticks import quote
-from tickwright.operators.timeline import TimeBlocks, number_chains, running
+from tickwright.operators.timeline import TimeBlocks, number_chains, running_in_time
 from tickwright.sources.scratch import materialize
 
 MAX_PAUSE = timedelta(minutes=5)
@@ -71,10 +71,9 @@ def gaps(ticks: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
     )
     ends = F.create_map(F.lit(-1), F.col("gap_start"), F.lit(1), shifted("gap_end", -MICROSECOND))
     instants = ticks.groupBy(F.col("event_timestamp").alias("instant")).agg(F.count("*").alias("ticks"))
-    counted = running(
+    counted = running_in_time(
         holes.select("*", F.explode(ends).alias("sign", "instant")).unionByName(instants, allowMissingColumns=True),
-        [],
-        TimeBlocks.measure(ticks, key=None).number("instant"),
+        TimeBlocks.measure(ticks, key=None),
         ["instant"],
         {"ticks": (F.sum, F.col("ticks"))},
     )

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import from_epoch_micros, micros, micros_between
+from tickwright.functions.clock import MICROSECOND, MINUTE, from_epoch_micros, micros, micros_between, shifted
 from tickwright.functions.numbers import floor_div
 from tickwright.session import task_count
 
@@ -21,6 +21,7 @@ DEFAULT_BLOCK_ROWS = 500_000
 WIDEST_BLOCK = timedelta(hours=4)
 NARROWEST_BLOCK = timedelta(milliseconds=100)
 MAX_CROWDED_KEYS = 100
+_SUMMARY_BITS = 14
 _BEFORE_ALL_TIME = -(2**62)
 
 Combine = Callable[[Column], Column]
@@ -120,12 +121,14 @@ def running(
     order: Sequence[Column | str],
     totals: Mapping[str, tuple[Combine, Column]],
     include_self: bool = True,
+    many_blocks: bool = False,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in `order`, along which `block` must never decrease.
 
     `totals` maps new column names to (`F.sum`, `F.min` or `F.max`, value). Each covers the row, its peers and all
     earlier rows, or without `include_self` the earlier rows alone. Blocks are summarised with map-side aggregation,
-    and each then starts from one extra row that stands for all blocks before it.
+    and each then starts from one extra row that stands for all blocks before it. With `many_blocks`, even a key's
+    summaries are too many for one task, and are cut into blocks in their turn.
     """
     valued = rows.withColumns({"_block": block} | {name: value for name, (_, value) in totals.items()})
 
@@ -135,8 +138,14 @@ def running(
     summaries = valued.groupBy(*keys, "_block").agg(
         *[combine(F.col(name)).alias(name) for name, (combine, _) in totals.items()]
     )
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    openings = summaries.withColumns(combined(earlier_blocks) | {"_is_row": F.lit(False)})
+    if many_blocks:
+        again = {name: (combine, F.col(name)) for name, (combine, _) in totals.items()}
+        numbered, coarse = summaries.withColumnRenamed("_block", "_number"), F.shiftright("_number", _SUMMARY_BITS)
+        before = running(numbered, keys, coarse, ["_number"], again, False).withColumnRenamed("_number", "_block")
+    else:
+        earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        before = summaries.withColumns(combined(earlier_blocks))
+    openings = before.withColumn("_is_row", F.lit(False))
 
     in_block = Window.partitionBy(*keys, "_block").orderBy("_is_row", *order)
     if not include_self:
@@ -145,6 +154,18 @@ def running(
     return together.withColumns(combined(in_block)).where("_is_row").drop("_block", "_is_row")
 
 
+def running_in_time(
+    rows: DataFrame,
+    blocks: TimeBlocks,
+    order: Sequence[str],
+    totals: Mapping[str, tuple[Combine, Column]],
+    include_self: bool = True,
+) -> DataFrame:
+    """`running` over blocks of time. `order` names the timestamp column and then any that break its ties."""
+    many_blocks = blocks.narrowest < micros(MINUTE)
+    return running(rows, blocks.keys, blocks.number(order[0]), order, totals, include_self, many_blocks)
+
+
 def as_of_join(
     probes: DataFrame, probe_time: Column, facts: DataFrame, blocks: TimeBlocks, fallback: DataFrame | None = None
 ) -> DataFrame:
@@ -163,7 +184,7 @@ def as_of_join(
         known = known.union(valid_from(fallback, F.timestamp_micros(F.lit(_BEFORE_ALL_TIME))))
     asked = probes.withColumns({"_time": probe_time, "_is_probe": F.lit(True)})
     together = asked.unionByName(known, allowMissingColumns=True)
-    matched = running(together, blocks.keys, blocks.number("_time"), ["_time"], {"match": (F.max, F.col("match"))})
+    matched = running_in_time(together, blocks, ["_time"], {"match": (F.max, F.col("match"))})
     return matched.where("_is_probe").drop("_time", "_is_probe")
 
 
@@ -207,21 +228,16 @@ def _totals_by_overlap(rows: DataFrame, frames: Frames, blocks: TimeBlocks, time
 def _totals_by_expiry(rows: DataFrame, frames: Frames, blocks: TimeBlocks, time: str) -> DataFrame:
     """For shorter blocks: a row adds its value to a running sum and takes it back when it leaves the frame."""
 
-    def entry(delay: int, amounts: Mapping[str, Column]) -> Column:
+    def entry(delay: timedelta, amounts: Mapping[str, Column]) -> Column:
         columns = [amount.alias(name) for name, amount in amounts.items()]
-        return F.struct((F.unix_micros(time) + delay).alias("_instant"), F.lit(delay == 0).alias("_is_own"), *columns)
+        return F.struct(shifted(time, delay).alias("_time"), F.lit(not delay).alias("_is_own"), *columns)
 
-    entries = [entry(0, {name: value for name, (value, _) in frames.items()})]
+    entries = [entry(timedelta(0), {name: value for name, (value, _) in frames.items()})]
     for length in sorted({span for _, span in frames.values()}):
         taken_back = {name: -value if span == length else F.lit(0) for name, (value, span) in frames.items()}
-        entries.append(entry(micros(length) + 1, taken_back))
-    summed = running(
-        rows.select("*", F.inline(F.array(*entries))),
-        blocks.keys,
-        floor_div(F.col("_instant"), blocks.widths()),
-        ["_instant"],
-        {name: (F.sum, F.col(name)) for name in frames},
-    )
+        entries.append(entry(length + MICROSECOND, taken_back))
+    ledger = rows.select("*", F.inline(F.array(*entries)))
+    summed = running_in_time(ledger, blocks, ["_time"], {name: (F.sum, F.col(name)) for name in frames})
     return summed.where("_is_own").select(*rows.columns, *frames)
 
 

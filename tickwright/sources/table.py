@@ -14,6 +14,7 @@ import threading
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,7 +101,7 @@ class Table:
         """Whether anything was ever committed."""
         return self._last_commit()["number"] > 0
 
-    def progress(self, name: str, default=None):
+    def progress(self, name: str, default: Any = None) -> Any:
         """The latest value committed under that name."""
         return self._last_commit()["progress"].get(name, default)
 
