@@ -29,6 +29,11 @@ def build_session(name: str = "tickwright", settings: dict[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Hold a session setting for a while. The caller's own value returns when the last thread lets go."""

@@ -53,12 +53,12 @@ def start_latest_prices(
 
 
 def topic_metrics_table(spark: SparkSession, path: str) -> Table:
-    """One row per topic partition and span, split by UTC month."""
+    """One row per topic partition and span, split by UTC day."""
     schema = (
         "msg_partition bigint, span_start timestamp, messages bigint, rejected bigint, late bigint, "
         "value_bytes bigint, newest_event timestamp"
     )
-    return Table(spark, path, schema, Split("span_month", "span_start", monthly=True))
+    return Table(spark, path, schema, Split("span_date", "span_start"))
 
 
 def start_topic_metrics(
