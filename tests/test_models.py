@@ -247,6 +247,16 @@ def test_the_volume_forecast_does_not_look_ahead(spark, sample_dir, tmp_path):
     assert_same_rows(*[rows.where(F.col("bar_timestamp") <= cutoff).drop("volume").toArrow() for rows in predicted])
 
 
+def test_a_volume_model_from_few_examples_is_no_worse_than_the_baseline(spark, tmp_path):
+    chance, rows = np.random.default_rng(11), []
+    for start, length in [("2025-02-02 10:00", 25), ("2025-02-03 10:00", 600)]:
+        volumes = np.exp(7 + np.cumsum(chance.normal(0, 0.15, length)) + chance.normal(0, 0.4, length))
+        rows += bar_rows("A", [(1, 1, volume) for volume in volumes], start)
+    traded = bars.traded(frame(spark, rows, schemas.MINUTE_BARS))
+    forecast = forecasts.forecast_volume(traded, date(2025, 2, 3), str(tmp_path / "model"))
+    assert forecast.model_error < forecast.baseline_error
+
+
 def test_forecasts_without_training_days_fall_back(spark, awkward_dir, tmp_path):
     ticks, fetches = stage(read_input(spark, awkward_dir, "raw_ticks")), read_input(spark, awkward_dir, "minute_bars")
     spikes = forecasts.forecast_spikes(volume_spikes(ticks), date(2000, 1, 1), str(tmp_path / "spikes"))

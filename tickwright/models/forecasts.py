@@ -17,7 +17,8 @@ from tickwright.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 RECENT_BARS = (2, 5, 20, 60)
-_RIDGE = 1e-4
+# Coefficients are pulled toward zero as if by this many examples, which steadies a fit on few and vanishes on many.
+_PRIOR_EXAMPLES = 20
 # Ratios beyond this say no more about the next minute, and exponents beyond this leave the range of a double.
 _MAX_RATIO = 4.0
 _MAX_EXPONENT = 700.0
@@ -41,9 +42,9 @@ def _split(examples: DataFrame, minute: str, first_held_out: date) -> tuple[Data
     return stored.where(is_earlier), stored.where(~is_earlier)
 
 
-def _score_with_saved(training: DataFrame, held_out: DataFrame, model_path: str) -> DataFrame:
+def _score_with_saved(training: DataFrame, size: int, held_out: DataFrame, model_path: str) -> DataFrame:
     """Fit least squares in one pass, save the model, and add the saved model's `prediction` to the held-out rows."""
-    LinearRegression(solver="normal", regParam=_RIDGE).fit(training).save(model_path)
+    LinearRegression(solver="normal", regParam=_PRIOR_EXAMPLES / size).fit(training).save(model_path)
     return LinearRegressionModel.load(model_path).transform(held_out)
 
 
@@ -90,9 +91,10 @@ def forecast_spikes(flagged: DataFrame, first_held_out: date, model_path: str) -
     The model is saved at `model_path`, which must be new. The baseline always predicts the training share of spikes.
     """
     training, held_out = _split(spike_examples(flagged), "minute_start", first_held_out)
-    base_rate, probability = training.agg(F.avg("label")).first()[0], F.lit(0.5)
-    if base_rate is not None:
-        held_out = _score_with_saved(training, held_out, model_path)
+    size, base_rate = training.agg(F.count("*"), F.avg("label")).first()
+    probability = F.lit(0.5)
+    if size:
+        held_out = _score_with_saved(training, size, held_out, model_path)
         probability = _clamped(F.col("prediction"), 0.0, 1.0)
     predictions = held_out.select(
         "symbol", "minute_start", (F.col("label") > 0).alias("has_spike"), probability.alias("probability")
@@ -133,8 +135,8 @@ def forecast_volume(traded: DataFrame, first_held_out: date, model_path: str) ->
     """
     training, held_out = _split(volume_examples(traded), "bar_timestamp", first_held_out)
     predicted = F.col("previous_volume")
-    if not training.isEmpty():
-        held_out = _score_with_saved(training, held_out, model_path)
+    if size := training.count():
+        held_out = _score_with_saved(training, size, held_out, model_path)
         predicted = F.exp(_clamped(F.log("previous_volume") + F.col("prediction"), -_MAX_EXPONENT, _MAX_EXPONENT))
     predictions = held_out.select(
         "symbol", "bar_timestamp", "volume", "previous_volume", predicted.alias("predicted_volume")
