@@ -88,15 +88,11 @@ def _opens_run(window: Window, start: str, end: str, max_pause: timedelta) -> Co
     return F.when(same_quote & in_time, 0).otherwise(1)
 
 
-def frozen_runs(ticks: DataFrame, min_length: timedelta = MIN_FROZEN, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
-    """The stretches of at least `min_length` in which a symbol's ticks kept coming with one price and volume.
-
-    Runs are found block by block. Only the long ones and those at a block's edges go on to be joined across blocks.
-    """
+def _runs_within_blocks(ticks: DataFrame, max_pause: timedelta) -> DataFrame:
+    """Each block's runs of one quote, numbered from 1. Of several ticks at one instant only the lowest id counts."""
     time = "event_timestamp"
-    long_enough = micros_between("run_start", "run_end") >= micros(min_length)
     in_block = Window.partitionBy("symbol", "block").orderBy(time, "id")
-    pieces = (
+    return (
         ticks.withColumn("block", TimeBlocks.measure(ticks).number(time))
         .withColumn("is_repeat", F.lag(time).over(in_block).eqNullSafe(F.col(time)))
         .where(~F.col("is_repeat"))
@@ -109,8 +105,16 @@ def frozen_runs(ticks: DataFrame, min_length: timedelta = MIN_FROZEN, max_pause:
             F.count("*").alias("tick_count"),
             F.bool_or(F.col("next").isNull()).alias("ends_block"),
         )
-        .where((F.col("run") == 1) | F.col("ends_block") | long_enough)
     )
+
+
+def frozen_runs(ticks: DataFrame, min_length: timedelta = MIN_FROZEN, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """The stretches of at least `min_length` in which a symbol's ticks kept coming with one price and volume.
+
+    Runs are found block by block. Only the long ones and those at a block's edges go on to be joined across blocks.
+    """
+    long_enough = micros_between("run_start", "run_end") >= micros(min_length)
+    pieces = _runs_within_blocks(ticks, max_pause).where((F.col("run") == 1) | F.col("ends_block") | long_enough)
     in_symbol = Window.partitionBy("symbol").orderBy("run_start")
     opens = F.when(F.col("run") == 1, _opens_run(in_symbol, "run_start", "run_end", max_pause)).otherwise(1)
     return (

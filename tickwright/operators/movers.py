@@ -17,6 +17,7 @@ from tickwright.sources.scratch import materialize
 LOOK_BACK = timedelta(hours=1)
 LIST_LENGTH = 5
 BUILD_INTERVAL = timedelta(minutes=5)
+_MARKS_BACK = LOOK_BACK // BUILD_INTERVAL
 
 CHANGE_COLUMNS = [
     "latest_timestamp",
@@ -109,42 +110,48 @@ def change_per_tick(ticks: DataFrame, look_back: timedelta = LOOK_BACK) -> DataF
     return matched.select(*probes.columns, *change).drop("latest_timestamp", "latest_price")
 
 
+def _while_moving(held: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each held quote at the marks of its first hour, with the baseline that the symbol has there."""
+    mark, in_order = F.col("mark"), Window.partitionBy("symbol").orderBy("mark")
+    first_hour = held.withColumn("mark", F.explode(F.sequence(mark, F.least("until", mark + _MARKS_BACK) - 1)))
+    hour_ago = F.last("latest").over(in_order.rangeBetween(Window.unboundedPreceding, -_MARKS_BACK))
+    baseline = F.coalesce(hour_ago, F.first("earliest").over(in_order)).alias("baseline")
+    return join_per_key(first_hour.select("mark", "symbol", "latest", baseline), marks, "mark", "left_semi")
+
+
+def _while_stale(held: DataFrame, marks: DataFrame, mark_count: int, length: int) -> DataFrame:
+    """Held quotes at the later marks, where each is its own baseline.
+
+    They all tie at 0.00 and rank by symbol, so of each cell of marks only the first `length` can be listed.
+    """
+    stale_from, until = F.col("mark") + _MARKS_BACK, F.col("until")
+    stretches = held.where((stale_from < until) & (F.col("latest.price") != 0))
+    cells = stretches.select("symbol", "latest", F.explode(cells_covering(stale_from, until, mark_count)).alias("cell"))
+    return (
+        cells.withColumn("place", F.row_number().over(Window.partitionBy("cell").orderBy("symbol")))
+        .where(F.col("place") <= length)
+        .join(marks.withColumn("cell", F.explode(cells_holding(F.col("mark"), mark_count))), "cell")
+        .select("mark", "symbol", "latest", F.col("latest").alias("baseline"))
+    )
+
+
 def movers_history(ticks: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """The gainers and losers that a build at each five-minute mark with fresh ticks would have listed.
 
-    Ticks shrink to one row per symbol and mark. Such a row can show a change for an hour; after that it is a 0.00
-    gainer until the symbol's next tick. Those stale stretches stay ranges, so no symbol is paired with every mark.
+    Ticks shrink to one quote per symbol and mark, which is held `until` the symbol's next. It can show a change for an
+    hour; after that it is a 0.00 gainer. Those stale stretches stay ranges, so no symbol is paired with every mark.
     """
-    steps = LOOK_BACK // BUILD_INTERVAL
-    mark = F.col("mark")
-    in_order = Window.partitionBy("symbol").orderBy("mark")
     per_mark = materialize(
         ticks.groupBy("symbol", mark_number("event_timestamp", BUILD_INTERVAL).alias("mark")).agg(
             F.max(quote()).alias("latest"), earliest_quote().alias("earliest")
         )
     )
-    first, last = time_bounds(per_mark, "latest.event_timestamp")
-    longest = (last - first) // BUILD_INTERVAL + 2 if last else 1
-    after_last_mark = mark_number(at(last or EPOCH), BUILD_INTERVAL) + 1
-    held = per_mark.withColumn("until", F.coalesce(F.lead("mark").over(in_order), after_last_mark))
-    marks = per_mark.select("mark").distinct()
-
-    hour_ago = F.last("latest").over(in_order.rangeBetween(Window.unboundedPreceding, -steps))
-    baseline = F.coalesce(hour_ago, F.first("earliest").over(in_order)).alias("baseline")
-    first_hour = held.withColumn("mark", F.explode(F.sequence(mark, F.least("until", mark + steps) - 1)))
-    moving = join_per_key(first_hour.select("mark", "symbol", "latest", baseline), marks, "mark", "left_semi")
-
-    stretches = held.where((F.col("until") > mark + steps) & (F.col("latest.price") != 0)).select(
-        "symbol", "latest", F.explode(cells_covering(mark + steps, F.col("until"), longest)).alias("cell")
-    )
-    place = F.row_number().over(Window.partitionBy("cell").orderBy("symbol"))
-    stale = (
-        stretches.withColumn("place", place)
-        .where(F.col("place") <= length)
-        .join(marks.withColumn("cell", F.explode(cells_holding(mark, longest))), "cell")
-        .select("mark", "symbol", "latest", F.col("latest").alias("baseline"))
-    )
-    changes = moving.unionByName(stale).select(
-        slot_start(mark, BUILD_INTERVAL).alias("as_of"), "symbol", *change_between(F.col("latest"), F.col("baseline"))
-    )
+    first, last = (bound or EPOCH for bound in time_bounds(per_mark, "latest.event_timestamp"))
+    next_mark = F.lead("mark").over(Window.partitionBy("symbol").orderBy("mark"))
+    held = per_mark.withColumn("until", F.coalesce(next_mark, mark_number(at(last), BUILD_INTERVAL) + 1))
+    marks, mark_count = per_mark.select("mark").distinct(), (last - first) // BUILD_INTERVAL + 2
+
+    quoted = _while_moving(held, marks).unionByName(_while_stale(held, marks, mark_count, length))
+    as_of = slot_start(F.col("mark"), BUILD_INTERVAL).alias("as_of")
+    changes = quoted.select(as_of, "symbol", *change_between(F.col("latest"), F.col("baseline")))
     return top_movers(changes, length, ("as_of",)).select("as_of", "direction", "rank", "symbol", *CHANGE_COLUMNS)

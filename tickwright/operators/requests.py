@@ -12,7 +12,7 @@ from tickwright.operators.movers import change_between
 from tickwright.operators.panels import DEFAULT_RANGE
 from tickwright.operators.rolling import volume_spikes
 from tickwright.operators.ticks import earliest_quote, quotes
-from tickwright.operators.timeline import TimeBlocks, as_of_join, running
+from tickwright.operators.timeline import TimeBlocks, as_of_join, running_in_time
 from tickwright.sources.scratch import materialize
 
 
@@ -32,6 +32,10 @@ def _per_request(ends: DataFrame, found: DataFrame, column: str) -> DataFrame:
     return ends.join(found, ["symbol", "instant"]).groupBy("request_id", "symbol").agg(at_start, at_end)
 
 
+def _for_every_request(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    return requests.select("request_id").distinct().join(answers, "request_id", "left")
+
+
 def _shared_blocks(ticks: DataFrame, instants: DataFrame) -> TimeBlocks:
     return TimeBlocks.measure(instants.union(ticks.select("symbol", "event_timestamp")), "instant")
 
@@ -48,7 +52,29 @@ def price_changes(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     found = found.withColumn("match", F.col("match").withField("is_known", F.expr("match.event_timestamp <= instant")))
     answers = _per_request(ends, found, "match").where("at_end.is_known")
     changes = answers.select("request_id", *change_between(F.col("at_end"), F.col("at_start")))
-    return requests.select("request_id").distinct().join(changes, "request_id", "left")
+    return _for_every_request(requests, changes)
+
+
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    combine = {"tick_count": F.sum, "spike_count": F.sum, "low_price": F.min, "high_price": F.max, "cents": F.sum}
+    return rows.groupBy(*keys).agg(*[how(name).alias(name) for name, how in combine.items()])
+
+
+def _piece_totals(ticks: DataFrame, cuts: DataFrame, blocks: TimeBlocks) -> DataFrame:
+    """The totals of the ticks from each of a symbol's cuts until its next."""
+    flagged = volume_spikes(ticks, blocks).select("symbol", "event_timestamp", "price", "is_volume_spike")
+    starts = cuts.select("symbol", F.struct("instant", "piece").alias("match"))
+    placed = as_of_join(flagged, F.col("event_timestamp"), starts, blocks).where(F.col("match").isNotNull())
+    singles = placed.select(
+        "symbol",
+        "match.piece",
+        F.lit(1).alias("tick_count"),
+        F.col("is_volume_spike").cast("int").alias("spike_count"),
+        F.col("price").alias("low_price"),
+        F.col("price").alias("high_price"),
+        widened(cents(F.col("price"))).alias("cents"),
+    )
+    return _totals(singles, "symbol", "piece")
 
 
 def range_stats(requests: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -61,37 +87,14 @@ def range_stats(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     ends = _range_ends(requests).withColumn("instant", stop)
     instants = ends.select("symbol", "instant").distinct()
     blocks = _shared_blocks(ticks, instants)
-    cuts = materialize(
-        running(instants, ["symbol"], blocks.number("instant"), ["instant"], {"piece": (F.sum, F.lit(1))})
-    )
-    longest = cuts.agg(F.max("piece")).first()[0] or 1
+    cuts = materialize(running_in_time(instants, blocks, ["instant"], {"piece": (F.sum, F.lit(1))}))
+    piece_count = cuts.agg(F.max("piece")).first()[0] or 1
 
-    flagged = volume_spikes(ticks, blocks).select("symbol", "event_timestamp", "price", "is_volume_spike")
-    starts = cuts.select("symbol", F.struct("instant", "piece").alias("match"))
-    pieces = (
-        as_of_join(flagged, F.col("event_timestamp"), starts, blocks)
-        .where(F.col("match").isNotNull())
-        .groupBy("symbol", F.col("match.piece"))
-        .agg(
-            F.count("*").alias("tick_count"),
-            F.count_if("is_volume_spike").alias("spike_count"),
-            F.min("price").alias("low_price"),
-            F.max("price").alias("high_price"),
-            F.sum(widened(cents(F.col("price")))).alias("total_cents"),
-        )
-    )
-    combine = {"tick_count": F.sum, "spike_count": F.sum, "low_price": F.min, "high_price": F.max, "total_cents": F.sum}
-    combined = [function(name).alias(name) for name, function in combine.items()]
-    cells = pieces.withColumn("cell", F.explode(cells_holding(F.col("piece"), longest)))
-    wanted = _per_request(ends, cuts, "piece").withColumn(
-        "cell", F.explode(cells_covering(F.col("at_start"), F.col("at_end"), longest))
-    )
-    totals = (
-        join_per_key(wanted, cells.groupBy("symbol", "cell").agg(*combined), ["symbol", "cell"])
-        .groupBy("request_id")
-        .agg(*combined)
-        .withColumn("mean_price", mean_price(F.col("total_cents"), F.col("tick_count")))
-        .drop("total_cents")
-    )
-    answered = requests.select("request_id").distinct().join(totals, "request_id", "left")
-    return answered.fillna(0, ["tick_count", "spike_count"])
+    holding = F.explode(cells_holding(F.col("piece"), piece_count))
+    cells = _totals(_piece_totals(ticks, cuts, blocks).withColumn("cell", holding), "symbol", "cell")
+    covering = F.explode(cells_covering(F.col("at_start"), F.col("at_end"), piece_count))
+    wanted = _per_request(ends, cuts, "piece").withColumn("cell", covering)
+    totals = _totals(join_per_key(wanted, cells, ["symbol", "cell"]), "request_id")
+
+    answers = totals.withColumn("mean_price", mean_price(F.col("cents"), F.col("tick_count"))).drop("cents")
+    return _for_every_request(requests, answers).fillna(0, ["tick_count", "spike_count"])
