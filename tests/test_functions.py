@@ -33,6 +33,15 @@ def test_quotients_are_rounded_once_at_any_size(spark):
     assert rows_of(rows, numbers.rounded_quotient(rows.a, rows.b, 38)) == [(exact_quotient(*pair),) for pair in pairs]
 
 
+def test_the_quick_quotients_agree_with_the_exact_one(spark):
+    chance = random.Random(12)
+    pairs = [(total, count) for total in range(-60, 60) for count in (1, 2, 3, 8, 20, 21, 200)]
+    pairs += [(chance.randint(-(10**15), 10**15), chance.randint(10**6, 10**12)) for _ in range(500)]
+    rows = frame(spark, pairs, "a bigint, b bigint")
+    found = rows_of(rows, numbers.small_quotient(rows.a, -rows.b, 38), numbers.mean_price(rows.a, rows.b))
+    assert found == [(exact_quotient(total, -count), exact_quotient(total, 100 * count)) for total, count in pairs]
+
+
 def test_prices_are_rounded_on_their_binary_value(spark):
     chance = random.Random(2)
     values = [2.675, 0.125, 0.375, -2.675, 1.005, 5e-324, 1e300, 2.0**46 - 0.125, 2.0**45 + 0.375]

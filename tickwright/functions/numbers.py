@@ -5,8 +5,11 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HALF_BASE = 2**32
+# Below this magnitude a bigint can be multiplied by a thousand.
+SMALL = 9e15
+
 _LARGEST_DOUBLE = 1.7976931348623157e308
-_FITS_BIGINT_IN_THOUSANDTHS = 9 * 10**15
 # From here on neighbouring doubles are more than a cent apart, so rounding to cents changes nothing.
 _COARSER_THAN_CENTS = float(2**46)
 # Splits a double into two halves whose products are exact (Dekker, Numerische Mathematik 18, 1971).
@@ -38,33 +41,38 @@ def widened(value: Column) -> Column:
     return value.cast("decimal(20,0)")
 
 
+def halves(value: Column) -> tuple[Column, Column]:
+    """A bigint as `upper * HALF_BASE + lower`. Sums of either half stay within a bigint, and are quick to take."""
+    return F.shiftright(value, 32), value.bitwiseAND(HALF_BASE - 1)
+
+
+def _from_thousandths(thousandths: Column, precision: int) -> Column:
+    return (thousandths * F.lit(Decimal("0.001"))).cast(f"decimal({precision},2)")
+
+
 def rounded_quotient(numerator: Column, denominator: Column, precision: int) -> Column:
     """Divide whole numbers and round once to two places, halves away from zero; null for a zero denominator.
 
-    Spark's own decimal division rounds at six places, so rounding its result would round twice. Cutting the quotient
-    off after three places keeps it on the same side of every half. Numbers of everyday size stay in 64 bits.
+    Spark's own decimal division keeps six places, so rounding its result would round twice. Cutting the quotient off
+    after three places keeps it on the same side of every half.
     """
-    everyday = (F.abs(numerator) < _FITS_BIGINT_IN_THOUSANDTHS) & (F.abs(denominator) < _FITS_BIGINT_IN_THOUSANDTHS)
-    narrow = whole_div(numerator.cast("bigint") * 1000, denominator.cast("bigint"))
     scaled = numerator.cast("decimal(32,0)") * 1000
-    wide = (scaled - scaled % denominator) / denominator
-    thousandth, result = F.lit(Decimal("0.001")), f"decimal({precision},2)"
-    return (
-        F.when(denominator == 0, None)
-        .when(everyday, (narrow * thousandth).cast(result))
-        .otherwise((wide * thousandth).cast(result))
-    )
+    return _from_thousandths(F.when(denominator != 0, (scaled - scaled % denominator) / denominator), precision)
+
+
+def small_quotient(numerator: Column, denominator: Column, precision: int) -> Column:
+    """The same in 64 bits, which is several times faster, for a numerator of magnitude below `SMALL`."""
+    return _from_thousandths(F.when(denominator != 0, whole_div(numerator * 1000, denominator)), precision)
 
 
 def mean_price(total_cents: Column, count: Column) -> Column:
     """The mean of `count` prices that add up to `total_cents`, rounded once."""
-    return rounded_quotient(total_cents, count * 100, 10)
+    return _from_thousandths(whole_div(total_cents, count) * 10 + whole_div(total_cents % count * 10, count), 10)
 
 
 def percent_change(price: Column, baseline: Column) -> Column:
     """The move from `baseline` to `price` in percent, rounded once; null for a zero baseline."""
-    thousandths = whole_div(cents(price - baseline) * 100_000, F.nullif(cents(baseline), F.lit(0)))
-    return (thousandths * F.lit(Decimal("0.001"))).cast("decimal(15,2)")
+    return small_quotient(cents(price - baseline) * 100, cents(baseline), 15)
 
 
 def nearest_cents(value: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import DAY, micros, shifted
-from tickwright.functions.numbers import floor_div, rounded_quotient, widened
+from tickwright.functions.numbers import HALF_BASE, floor_div, halves, rounded_quotient, widened
 from tickwright.operators.dominance import dominated_sums, sums_below
 from tickwright.operators.joins import join_per_key
 from tickwright.operators.kernels import Columns, apply_by_group
@@ -26,7 +26,7 @@ ALERTS = (
     "average_volume decimal(21,2)"
 )
 
-# What a tick adds to a frame: one to its size, and its volume in two halves of 32 bits, whose sums cannot overflow.
+# What a tick adds to a frame: one to its size, and the two halves of its volume.
 _WEIGHTS = ["frame_ticks", "upper", "lower"]
 _JUDGED = ["id", "instant", "volume"]
 
@@ -39,7 +39,7 @@ def _frames_in_block(block: pa.Table) -> Columns:
     by_time = np.argsort(instants, kind="stable")
     sums = sums_below(
         by_time,
-        np.array([np.ones_like(volumes), volumes >> 32, volumes & 0xFFFFFFFF])[:, by_time],
+        np.array([np.ones_like(volumes), *np.divmod(volumes, HALF_BASE)])[:, by_time],
         np.searchsorted(instants[by_time], instants[judged] - micros(VOLUME_FRAME), "left"),
         np.searchsorted(instants[by_time], instants[judged], "right"),
         judged + 1,
@@ -84,7 +84,7 @@ def _frames_by_expiry(ticks: DataFrame, blocks: TimeBlocks) -> DataFrame:
     judged = timed.where(F.col("is_new") & (F.col("newest") - instant <= micros(MAX_LATENESS)))
 
     signs = F.create_map(F.lit(1), instant, F.lit(-1), instant + micros(VOLUME_FRAME) + 1)
-    weights = [F.lit(1), F.shiftright(volume, 32), volume.bitwiseAND(0xFFFFFFFF)]
+    weights = [F.lit(1), *halves(volume)]
     points = numbered.select("*", F.explode(signs).alias("sign", "x")).withColumns(
         {"x_cell": floor_div(F.col("x"), blocks.widths()), "asker": F.when(F.col("sign") == 1, F.col("id"))}
         | {name: weight * F.col("sign") for name, weight in zip(_WEIGHTS, weights)}
@@ -108,7 +108,7 @@ def judge_on_arrival(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     if blocks.narrowest < micros(VOLUME_FRAME):
         frames = frames.unionByName(_frames_by_expiry(ticks.where(~roomy), blocks))
 
-    total, count = widened(F.col("upper")) * 2**32 + F.col("lower"), F.col("frame_ticks")
+    total, count = widened(F.col("upper")) * HALF_BASE + F.col("lower"), F.col("frame_ticks")
     return frames.where(widened(F.col("volume")) * count > total * SPIKE_FACTOR).select(
         "id",
         "symbol",

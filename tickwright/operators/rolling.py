@@ -1,12 +1,22 @@
 """Trailing statistics for every tick: moving averages, volume spikes and price bands."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.numbers import cents, mean_price, rounded_quotient, widened
+from tickwright.functions.numbers import (
+    HALF_BASE,
+    SMALL,
+    cents,
+    halves,
+    mean_price,
+    rounded_quotient,
+    small_quotient,
+    widened,
+)
 from tickwright.operators.timeline import TimeBlocks, trailing_totals, value_changes
 
 # Frame lengths and thresholds of the marts.
@@ -44,20 +54,25 @@ def volume_spikes(ticks: DataFrame, blocks: TimeBlocks | None = None, factor: fl
     The tick counts in its own mean. Ratio and flag use the unrounded mean, and a spike is strictly above `factor`
     times it.
     """
-    frames = {"frame_volume": (widened(F.col("volume")), VOLUME_FRAME), "frame_ticks": (F.lit(1), VOLUME_FRAME)}
-    total, count = F.col("frame_volume"), F.col("frame_ticks")
-    threshold = Fraction(str(factor))
-    scaled_volume = widened(F.col("volume")) * count
-    return trailing_totals(ticks, frames, blocks or TimeBlocks.measure(ticks)).select(
-        "id",
-        "symbol",
-        "event_timestamp",
-        "price",
-        "volume",
-        rounded_quotient(total, count, 21).alias("average_volume_last_hour"),
-        rounded_quotient(scaled_volume, total, 38).alias("spike_ratio"),
-        (scaled_volume * threshold.denominator > total * threshold.numerator).alias("is_volume_spike"),
-    )
+    upper, lower = halves(F.col("volume"))
+    frames = {"upper": (upper, VOLUME_FRAME), "lower": (lower, VOLUME_FRAME), "frame_ticks": (F.lit(1), VOLUME_FRAME)}
+    summed = trailing_totals(ticks, frames, blocks or TimeBlocks.measure(ticks))
+    return summed.select("id", "symbol", "event_timestamp", "price", "volume", *_spike_figures(Fraction(str(factor))))
+
+
+def _spike_figures(factor: Fraction) -> list[Column]:
+    """The `SPIKE_COLUMNS` from a frame's sums: in 64 bits for everyday volumes, and in decimals for huge ones."""
+    volume, upper, lower, count = map(F.col, ["volume", "upper", "lower", "frame_ticks"])
+
+    def figures(volume: Column, upper: Column, divide: Callable[[Column, Column, int], Column]) -> list[Column]:
+        total, scaled = upper * HALF_BASE + lower, volume * count
+        is_spike = scaled * factor.denominator > total * factor.numerator
+        return [divide(total, count, 21), divide(scaled, total, 38), is_spike]
+
+    size = F.abs(upper * float(HALF_BASE)) + lower + F.abs(volume.cast("double")) * count
+    is_small = size < SMALL / max(1, abs(factor.numerator), factor.denominator)
+    quick, wide = figures(volume, upper, small_quotient), figures(widened(volume), widened(upper), rounded_quotient)
+    return [F.when(is_small, one).otherwise(other).alias(name) for name, one, other in zip(SPIKE_COLUMNS, quick, wide)]
 
 
 def price_bands(ticks: DataFrame, span: timedelta = LONG_FRAME, deviations: int = BAND_DEVIATIONS) -> DataFrame:
