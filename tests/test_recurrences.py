@@ -2,13 +2,14 @@
 
 import random
 from collections import defaultdict
+from contextlib import ExitStack
 from itertools import groupby
 
 import pytest
 
 from tests.support import frame, minutes, money, rows_of, run_sql, tick_rows, when
 from tickwright import schemas
-from tickwright.operators.arrival_spikes import judge_on_arrival
+from tickwright.operators.arrival_spikes import spikes_on_arrival
 from tickwright.operators.graph import connected_components
 from tickwright.operators.price_alerts import price_move_alerts
 from tickwright.queries import common_sql, market, prices
@@ -94,7 +95,8 @@ def test_spikes_on_arrival(spark, tiny_blocks, spacing):
             expected.append((number, len(volumes)))
     arrived, earlier = (frame(spark, part[::-1], schemas.RAW_TICKS) for part in (rows[100:], rows[:100]))
     assert len(expected) > 50
-    assert sorted(rows_of(judge_on_arrival(arrived, earlier), "id", "frame_ticks")) == expected
+    with ExitStack() as scratch:
+        assert sorted(rows_of(spikes_on_arrival(arrived, earlier, scratch), "id", "frame_ticks")) == expected
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

@@ -3,6 +3,7 @@
 Such a frame is bounded in two orders at once, by event time and by arrival, which no window function can express.
 """
 
+from contextlib import ExitStack
 from datetime import timedelta
 
 import numpy as np
@@ -17,7 +18,7 @@ from tickwright.operators.joins import join_per_key
 from tickwright.operators.kernels import Columns, apply_by_group
 from tickwright.operators.rolling import SPIKE_FACTOR, VOLUME_FRAME
 from tickwright.operators.timeline import TimeBlocks, block_rows, running
-from tickwright.sources.scratch import materialize
+from tickwright.sources.scratch import materialized
 
 MAX_LATENESS = timedelta(minutes=5)
 ARRIVAL_ORDER = ["ingested_at", "id"]
@@ -72,13 +73,12 @@ def _frames_by_overlap(ticks: DataFrame, blocks: TimeBlocks) -> DataFrame:
     return apply_by_group(grouped, ["symbol", "block"], _frames_in_block, schema).drop("block")
 
 
-def _frames_by_expiry(ticks: DataFrame, blocks: TimeBlocks) -> DataFrame:
+def _frames_by_expiry(ticks: DataFrame, blocks: TimeBlocks, scratch: ExitStack) -> DataFrame:
     """For symbols so busy that one frame is too much for a task: a tick's weights are taken back an hour after it."""
     order = ["symbol", *ARRIVAL_ORDER]
     in_order = ticks.repartitionByRange(ticks.count() // block_rows(ticks) + 1, *order).sortWithinPartitions(*order)
-    numbered = materialize(
-        in_order.withColumns({"y_cell": F.spark_partition_id(), "y": F.monotonically_increasing_id()})
-    )
+    arrival_numbers = {"y_cell": F.spark_partition_id(), "y": F.monotonically_increasing_id()}
+    numbered = scratch.enter_context(materialized(in_order.withColumns(arrival_numbers)))
     instant, volume = F.col("instant"), F.col("volume")
     timed = running(numbered, ["symbol"], F.col("y_cell"), ["y"], {"newest": (F.max, instant)})
     judged = timed.where(F.col("is_new") & (F.col("newest") - instant <= micros(MAX_LATENESS)))
@@ -93,11 +93,11 @@ def _frames_by_expiry(ticks: DataFrame, blocks: TimeBlocks) -> DataFrame:
     return judged.select("symbol", *_JUDGED).join(sums, "id")
 
 
-def judge_on_arrival(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+def spikes_on_arrival(arrived: DataFrame, earlier: DataFrame, scratch: ExitStack) -> DataFrame:
     """The staged ticks of `arrived` whose volume is a spike among the ticks that arrived up to them.
 
     `earlier` holds what is remembered of previous arrivals. A tick more than `MAX_LATENESS` behind its symbol's newest
-    never alerts, but counts in later frames.
+    never alerts, but counts in later frames. The result can be read until `scratch` is closed.
     """
     columns = ["symbol", *ARRIVAL_ORDER, "event_timestamp", "volume"]
     known = arrived.select(*columns, F.lit(True).alias("is_new")).union(earlier.select(*columns, F.lit(False)))
@@ -106,7 +106,7 @@ def judge_on_arrival(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     roomy = blocks.widths() >= micros(VOLUME_FRAME)
     frames = _frames_by_overlap(ticks.where(roomy), blocks)
     if blocks.narrowest < micros(VOLUME_FRAME):
-        frames = frames.unionByName(_frames_by_expiry(ticks.where(~roomy), blocks))
+        frames = frames.unionByName(_frames_by_expiry(ticks.where(~roomy), blocks, scratch))
 
     total, count = widened(F.col("upper")) * HALF_BASE + F.col("lower"), F.col("frame_ticks")
     return frames.where(widened(F.col("volume")) * count > total * SPIKE_FACTOR).select(

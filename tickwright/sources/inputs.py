@@ -26,7 +26,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Share a file scan among all cores before costly work on each row. A scan with enough splits is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

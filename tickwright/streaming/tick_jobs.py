@@ -4,6 +4,7 @@ A tick may be weeks late and must still count, so no watermark could ever let Sp
 jobs keep their state in tables instead, and read only the days that a batch touches.
 """
 
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -91,14 +92,15 @@ def start_spike_alerts(
     """Judge each tick once, on arrival, and append its alert. The recent ticks are kept with the checkpoint."""
     recent = Table(alerts.spark, f"{checkpoint}/recent_ticks", schemas.RAW_TICKS)
 
-    def judge(batch: Batch) -> None:
+    def on_batch(batch: Batch) -> None:
         if not batch.is_new_to(recent):
             return
         arrived, earlier, forgotten = stage(batch.rows), recent.read(), recent.folders()
 
         def raise_alerts() -> None:
             if batch.is_new_to(alerts):
-                alerts.append(arrival_spikes.judge_on_arrival(arrived, earlier), batch.progress)
+                with ExitStack() as scratch:
+                    alerts.append(arrival_spikes.spikes_on_arrival(arrived, earlier, scratch), batch.progress)
 
         def remember() -> list[str]:
             return recent.write(arrival_spikes.worth_remembering(arrived.unionByName(earlier)))
@@ -107,4 +109,4 @@ def start_spike_alerts(
         _, remembered = side_by_side(alerts.spark, raise_alerts, remember)
         recent.commit(remembered, forgotten, batch.progress)
 
-    return start(ticks, judge, checkpoint, every)
+    return start(ticks, on_batch, checkpoint, every)
