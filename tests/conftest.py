@@ -16,9 +16,15 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
+        # On tiny tables the time goes into starting tasks, compiling plans and writing checksum files.
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("tickwright tests", settings)
     session.sparkContext.setLogLevel("ERROR")
