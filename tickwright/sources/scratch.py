@@ -57,7 +57,8 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory or on disk while a job uses them several times. Lost parts are computed again."""
-    rows.persist()
+    with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,12 +1,13 @@
 """Starting micro-batch jobs, and applying each batch to a table exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwright.session import setting
 from tickwright.sources.scratch import cached
 from tickwright.sources.table import Table
 
@@ -62,9 +63,24 @@ def start(
     return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
 
 
-def upsert(batch: Batch, table: Table, keys: Sequence[str]) -> None:
-    """Put the rows that a streaming aggregation has updated in place of the stored rows with the same keys."""
-    with cached(batch.rows) as updates:
-        partitions = table.split.partitions_of(updates) if table.split else None
-        kept = table.read(partitions).join(updates, list(keys), "left_anti")
-        table.replace(updates.unionByName(kept.select(*updates.columns)), partitions)
+def start_upserts(
+    aggregate: DataFrame, table: Table, keys: list[str], checkpoint: str, every: timedelta | None
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate, by putting its updated rows in place of those with the same keys.
+
+    Every state partition writes a file per batch, so there is one per core; `spark.default.parallelism` overrides that
+    at the first start. A batch without data would have nothing to write, so none is run.
+    """
+
+    def upsert(batch: Batch) -> None:
+        with cached(batch.rows) as updates:
+            partitions = table.split.partitions_of(updates) if table.split else None
+            kept = table.read(partitions).join(updates, keys, "left_anti")
+            table.replace(kept.select(*updates.columns).union(updates), partitions)
+
+    spark = aggregate.sparkSession
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)),
+        setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
+    ):
+        return start(aggregate, upsert, checkpoint, every, "update")

@@ -10,9 +10,8 @@ from tickwright.functions.clock import micros, micros_between
 from tickwright.operators.messages import classify, decode, is_valid
 from tickwright.plans.ingest import load_messages
 from tickwright.schemas import MESSAGE_POSITION
-from tickwright.session import setting
 from tickwright.sources.table import Split, Table
-from tickwright.streaming.runner import CYCLE, start, upsert
+from tickwright.streaming.runner import CYCLE, start, start_upserts
 
 LATE_AFTER = timedelta(minutes=5)
 SPAN_LENGTH, SPAN_STEP = "10 minutes", "2 minutes"
@@ -49,7 +48,7 @@ def start_latest_prices(
     rows = newest.select("symbol", "tick.*").select(
         "symbol", F.timestamp_micros(-F.col("age")).alias("latest_timestamp"), "price", "volume", *MESSAGE_POSITION
     )
-    return start(rows, lambda batch: upsert(batch, table, ["symbol"]), checkpoint, every, "update")
+    return start_upserts(rows, table, ["symbol"], checkpoint, every)
 
 
 def topic_metrics_table(spark: SparkSession, path: str) -> Table:
@@ -88,7 +87,4 @@ def start_topic_metrics(
         )
         .withColumn("span_start", F.col("span_start.start"))
     )
-    # In update mode a batch without data has nothing to write; the next real one clears old state just as well.
-    with setting(messages.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        keys = ["msg_partition", "span_start"]
-        return start(spans, lambda batch: upsert(batch, table, keys), checkpoint, every, "update")
+    return start_upserts(spans, table, ["msg_partition", "span_start"], checkpoint, every)
