@@ -57,6 +57,20 @@ def test_a_small_market_is_searched_exactly(spark, data_dir):
     assert_neighbors(learning.approx_similar_symbols(spark, data_dir).toPandas(), return_matrix(data_dir), 1)
 
 
+def test_similarity_does_not_depend_on_the_tiles(spark, awkward_dir):
+    found = similarity.similar_symbols(bars.returns(read_input(spark, awkward_dir, "minute_bars")), tile_symbols=1)
+    assert_neighbors(found.toPandas(), return_matrix(awkward_dir), 1)
+
+
+@pytest.mark.parametrize("symbols", [1, 2])
+def test_a_market_of_very_few_symbols_gets_fewer_neighbors_factors_and_classes(spark, symbols):
+    returns, _ = planted_market(spark, symbols, sectors=1, length=40)
+    assert similarity.similar_symbols(returns).count() == symbols * (symbols - 1)
+    assert factors.return_factors(returns).count() == symbols * symbols
+    classes = clusters.symbol_clusters(returns.withColumn("volume", F.lit(1.0)))
+    assert sorted(rows_of(classes, "cluster")) == [(number,) for number in range(symbols)]
+
+
 def test_a_large_market_is_searched_through_a_few_cells(spark, caplog):
     returns, matrix = planted_market(spark, symbols=400, sectors=10, length=120)
     with caplog.at_level("INFO", "tickwright"):

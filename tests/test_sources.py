@@ -12,9 +12,9 @@ from tickwright.operators.messages import encode
 from tickwright.plans.maintenance import compact
 from tickwright.session import setting, side_by_side
 from tickwright.sources import catalog, topic
-from tickwright.sources.raw import raw_table
+from tickwright.sources.raw import follow_raw, raw_table
 from tickwright.sources.scratch import CHECKPOINT_DIR, materialized, scratch_folder
-from tickwright.sources.table import ConcurrentChange
+from tickwright.sources.table import ConcurrentChange, Table
 from tickwright.sources.warehouse import embedded_warehouse
 
 JANUARY, FEBRUARY = ("a", "2025-01-31 23:59:59.999999", 1, 1), (" b", "2025-02-01 00:00", 2, 2)
@@ -84,6 +84,22 @@ def test_the_staging_view_follows_a_plain_folder(spark, tmp_path):
     assert ids(spark.table(catalog.STAGING_VIEW)) == [1, 2]
 
 
+def test_a_table_is_followed_through_its_commits_even_before_the_first(spark, tmp_path):
+    path = str(tmp_path / "raw")
+    assert isinstance(follow_raw(spark, path), Table)
+    raw_table(spark, path).write(ticks_of(spark, [JANUARY]))
+    assert isinstance(follow_raw(spark, path), Table)
+    ticks_of(spark, [JANUARY]).write.parquet(str(tmp_path / "plain"))
+    assert follow_raw(spark, str(tmp_path / "plain")).isStreaming
+
+
+def test_the_staging_view_of_an_emptied_table_has_its_types_and_no_rows(spark, raw, tmp_path):
+    raw.commit(remove=raw.folders())
+    catalog.expose_staging_view(spark, raw.root.path, str(tmp_path))
+    view = spark.table(catalog.STAGING_VIEW)
+    assert (view.dtypes, view.count()) == (ticks_of(spark, [JANUARY]).dtypes, 0)
+
+
 def test_a_folder_topic_gives_later_messages_higher_offsets(spark, tmp_path):
     folder = topic.open_topic(spark, str(tmp_path / "topic"))
     assert folder.read().count() == 0

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tickwright import schemas
-from tickwright.sources.raw import raw_table
+from tickwright.sources.files import Folder
+from tickwright.sources.raw import existing_raw_table
 from tickwright.sources.table import COMMITS, Table, partition_of
 
 STAGING_VIEW = "staging.staged_ticks"
@@ -39,13 +40,13 @@ def expose_staging_view(spark: SparkSession, raw_path: str, home: str, name: str
         for column in StructType.fromDDL(schemas.RAW_TICKS)
     }
     columns["symbol"] = "CAST(upper(collate(trim(symbol), 'UNICODE')) AS string)"
-    table = raw_table(spark, raw_path)
-    source = _files("parquet", table.root.path)
-    if table.folders():
+    table = existing_raw_table(spark, raw_path)
+    source = _files("parquet", Folder(spark, raw_path).path)
+    if table and table.folders():
         commits = _files("json", f"{table.root.path}/{COMMITS}")
         folder = "concat('version=', version, '/event_month=', event_month)"
         source += f" WHERE array_contains((SELECT max_by(folders, number) FROM {commits}), {folder})"
-    elif table.exists():
+    elif table:
         source = f"(SELECT {', '.join(f'NULL AS {column}' for column in columns)}) WHERE false"
     selected = ", ".join(f"{value} AS {column}" for column, value in columns.items())
     with _catalog_lock:

@@ -20,6 +20,10 @@ class Folder:
     def _matches(self, pattern: str):
         return self._system.globStatus(self._at(pattern)) or []
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all. Some file systems refuse to look below one."""
+        return self._system.isFile(self._at(""))
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._at(name))

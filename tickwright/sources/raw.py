@@ -14,13 +14,20 @@ def raw_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.RAW_TICKS, BY_EVENT_MONTH)
 
 
+def existing_raw_table(spark: SparkSession, path: str) -> Table | None:
+    """The table that the ingest jobs keep at a path, or None if the path holds plain Parquet."""
+    table = raw_table(spark, path)
+    return table if not table.root.is_file() and table.exists() else None
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Raw ticks from a table that the ingest jobs keep, or from plain Parquet in the same layout."""
-    table = raw_table(spark, path)
-    return table.read() if table.exists() else read_parquet(spark, path, schemas.RAW_TICKS)
+    table = existing_raw_table(spark, path)
+    return table.read() if table else read_parquet(spark, path, schemas.RAW_TICKS)
 
 
 def follow_raw(spark: SparkSession, path: str) -> DataFrame | Table:
-    """The same two kinds of location as the source of a streaming job."""
+    """Either kind of location as the source of a streaming job. A table may be followed before its first load."""
     table = raw_table(spark, path)
-    return table if table.exists() else spark.readStream.schema(schemas.RAW_TICKS).parquet(path)
+    is_plain = table.root.count("[^_.]*") > table.root.count("version=*")
+    return spark.readStream.schema(schemas.RAW_TICKS).parquet(path) if is_plain else table
