@@ -170,6 +170,12 @@ def test_there_are_no_more_classes_than_distinct_points(spark):
     assert sorted(rows_of(clusters.with_clusters(points, ["x", "y"], 4), "cluster")) == [(0,), (0,), (1,)]
 
 
+def test_four_distinct_points_fill_four_classes_however_lopsided(spark):
+    points = frame(spark, [(0.0, 0.0)] * 300 + [(1e-4, 0.0), (0.0, 1e-4), (50.0, 50.0)], "x double, y double")
+    sizes = Counter(rows_of(clusters.with_clusters(points, ["x", "y"], 4), "cluster"))
+    assert sorted(sizes.values()) == [1, 1, 1, 300]
+
+
 def test_regimes_follow_planted_stretches(spark):
     chance = np.random.default_rng(7)
     planted = np.repeat([1, 0, 2, 1], 150)

@@ -43,7 +43,8 @@ def with_clusters(rows: DataFrame, features: Sequence[str], count: int, weights:
 
     fits = []
     for seed in _SEEDS:
-        fits.append(KMeans(k=count, seed=seed, maxIter=100, tol=1e-3).fit(points))
+        # The block solver fails when there are fewer distinct points than classes.
+        fits.append(KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(points))
         summary = fits[-1].summary
         fills_all = sum(members > 0 for members in summary.clusterSizes) == count
         if summary.trainingCost <= variance * (0.5 if fills_all else _NOISE):
