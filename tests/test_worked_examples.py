@@ -1,10 +1,14 @@
 """The rules of the marts, snapshots and checks, on examples that were worked out by hand."""
 
 import logging
+import math
+
+import pytest
 
 from tests.support import bar_rows, frame, minutes, money, rows_of, ticks_of, watchlists_of, when
 from tickwright import schemas
 from tickwright.operators import consumers, messages, movers, quality, rolling
+from tickwright.operators.bars import returns
 from tickwright.operators.watchlists import watched_symbols
 from tickwright.plans.publish import publish_snapshots
 from tickwright.plans.runs import check_ingest
@@ -107,6 +111,12 @@ def test_a_poll_publishes_valid_snapshots_and_names_the_rest(spark, tmp_path, ca
     assert "B no_price, C no_volume, F volume_too_large, G empty, H absent" in caplog.text
 
 
+def test_returns_need_the_very_last_minute_and_stay_finite(spark):
+    closes = [(1, close, 1) for close in (1e-300, 1e300, None, 4, 8, 0, 8)]
+    found = returns(frame(spark, bar_rows("A", closes, "23:59"), schemas.MINUTE_BARS)).orderBy("bar_timestamp")
+    assert [value for (value,) in rows_of(found, "log_return")] == pytest.approx([600 * math.log(10), math.log(2)])
+
+
 def test_checks_count_rows_or_values(spark):
     rows = [
         (1, "AAPL", money(10), 1, when("10:00")),

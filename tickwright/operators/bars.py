@@ -74,7 +74,9 @@ def with_returns(fetches: DataFrame) -> DataFrame:
         )
     )
     close, previous = F.col("close_price"), F.col("previous_close")
-    log_return = F.when((close > 0) & (previous > 0), F.log(close / previous))
+    # The logarithm of the ratio is the more precise, but the ratio of two wild closes can overflow.
+    change = F.coalesce(finite(F.log(close / previous)), F.log(close) - F.log(previous))
+    log_return = F.when((close > 0) & (previous > 0), change)
     return paired.where(F.col("age") == 0).drop("age").withColumn("log_return", log_return)
 
 
