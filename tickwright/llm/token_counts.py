@@ -1,9 +1,9 @@
 """Token counts by batch encoding. Only lengths leave the Python workers."""
 
 import os
-import re
 from collections.abc import Callable
 from functools import cached_property
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -15,15 +15,34 @@ from tokenizers import Tokenizer
 from tickwright.llm.batches import ROW_BYTES, as_bytes, balanced_ranges, per_text
 from tickwright.llm.corpus import with_fields
 
-BATCH_BYTES = 1 << 16
+BATCH_BYTES = 1 << 13
 # How much text a task remembers the token counts of, before it starts afresh.
 REMEMBERED_BYTES = 1 << 24
-# A lone space between two visible characters. No token of the usual vocabularies reaches across it from the left.
-# SentencePiece takes U+2581 for a space.
-SAFE_BOUNDARY = re.compile(r" (?<=[^\s▁] )(?=[^\s▁])")
+# The first bytes in UTF-8 of all white space beyond ASCII, and of U+2581, which SentencePiece takes for a space.
+WIDE_BLANK_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 CUT_PROBE = "It's 12 o'clock, (naïve) Zoë said:\n\n  « x = y » 東京 <s> <|endoftext|> of the end. "
 
 
+def safe_boundaries(text: np.ndarray) -> np.ndarray:
+    """Where UTF-8 has a lone space between two visible characters. No token of the usual vocabularies spans one."""
+    blank, wide = text <= ord(" "), np.isin(text, WIDE_BLANK_LEADS)
+    for behind in range(3):
+        blank[behind:] |= wide[: max(len(text) - behind, 0)]
+    return np.flatnonzero((text[1:-1] == ord(" ")) & ~blank[:-2] & ~blank[2:]) + 1
+
+
+def cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces that begin at their safe boundaries, and where each text's pieces begin and the last end.
+
+    A text's first piece has a line feed put before it, which tells it from the others and keeps the texts apart.
+    """
+    joined = np.frombuffer(b"\n" + b"\n".join(texts), np.uint8)
+    origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    offsets = np.sort(np.concatenate([origins, safe_boundaries(joined)]), kind="stable")
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, joined))])
+    return pieces, offsets.searchsorted(origins)
+
+
 class TokenCounter:
     """Counts with one vocabulary file, whose content travels with the tasks so that executors need no copy."""
 
@@ -33,7 +52,7 @@ class TokenCounter:
             raise ValueError(f"{path} is neither a tokenizers file (.json) nor a SentencePiece model (.model)")
         self._vocabulary = Path(path).read_bytes()
         self._batch_bytes, self._remembered_bytes = batch_bytes, remembered_bytes
-        self._known: dict[str, int] = {}
+        self._known: dict[bytes, int] = {}
         self._known_bytes = 0
 
     @cached_property
@@ -48,40 +67,41 @@ class TokenCounter:
         tokenizer.no_padding()
         return lambda pieces: tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
 
-    def _lengths(self, pieces: list[str]) -> list[int]:
-        sizes = np.array([len(piece.encode()) + ROW_BYTES for piece in pieces])
-        return [len(ids) for batch in balanced_ranges(sizes, self._batch_bytes) for ids in self._encode_batch(pieces[batch])]
+    def _lengths(self, pieces: list[bytes], keep_space: bool) -> list[int]:
+        """Encode pieces in batches of about equal bytes."""
+        bare = [(piece if keep_space and piece[:1] == b" " else piece[1:]).decode(errors="replace") for piece in pieces]
+        batches = balanced_ranges(np.array([len(piece) + ROW_BYTES for piece in pieces]), self._batch_bytes)
+        return [len(ids) for batch in batches for ids in self._encode_batch(bare[batch])]
 
     @cached_property
-    def _lead(self) -> str | None:
-        """What must stand before a piece that was cut off, as some vocabularies add the space by themselves.
-
-        It is None for a vocabulary whose counts change with cutting.
-        """
-        first, *rest = SAFE_BOUNDARY.split(CUT_PROBE)
-        for lead in (" ", ""):
-            if sum(self._lengths([first, *(lead + piece for piece in rest)])) == sum(self._lengths([CUT_PROBE])):
-                return lead
-        return None
-
-    def _learn(self, pieces: set[str]) -> None:
+    def _keep_space(self) -> bool | None:
+        """Whether pieces need their space, which some vocabularies add by themselves; None if cutting changes counts."""
+        [whole], pieces = self._encode_batch([CUT_PROBE]), cut([CUT_PROBE.encode()])[0].to_pylist()
+        return next((keep for keep in (True, False) if sum(self._lengths(pieces, keep)) == len(whole)), None)
+
+    def _recalled(self, pieces: list[bytes]) -> np.ndarray:
+        """The tokens of distinct pieces, of which only those not met before are encoded."""
         if self._known_bytes > self._remembered_bytes:
             self._known, self._known_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._known]
-        self._known.update(zip(new, self._lengths([self._lead + piece for piece in new])))
+        lengths = np.fromiter(map(self._known.get, pieces, repeat(-1)), np.int64)
+        missing = np.flatnonzero(lengths < 0)
+        new = [pieces[number] for number in missing]
+        lengths[missing] = self._lengths(new, self._keep_space)
+        self._known.update(zip(new, lengths[missing].tolist()))
         self._known_bytes += sum(map(len, new)) + ROW_BYTES * len(new)
+        return lengths
 
-    def count(self, texts: pa.Array) -> list[tuple[int, int]]:
+    def count(self, column: pa.Array) -> list[tuple[int, int]]:
         """The bytes and the tokens of each text."""
-        encoded = as_bytes(texts)
-        strings = [text.decode(errors="replace") for text in encoded]
-        pieces = [[text] if self._lead is None else SAFE_BOUNDARY.split(text) for text in strings]
-        openings = self._lengths([own.pop(0) for own in pieces])
-        self._learn(set().union(*pieces))
-        return [
-            (len(text), opening + sum(map(self._known.__getitem__, rest)))
-            for text, opening, rest in zip(encoded, openings, pieces)
-        ]
+        texts = as_bytes(column)
+        if self._keep_space is None:
+            tokens = self._lengths([b"\n" + text for text in texts], False)
+        else:
+            pieces, bounds = cut(texts)
+            distinct = pieces.dictionary_encode()
+            lengths = self._recalled(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+            tokens = np.add.reduceat(lengths[distinct.indices.to_numpy()], bounds[:-1]).tolist()
+        return list(zip(map(len, texts), tokens))
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
