@@ -1,11 +1,12 @@
 """Toxic passages as maximum-scoring segments of word log-odds.
 
-Words score their log-odds between toxic and clean documents under a Dirichlet prior (Monroe, Colaresi and Quinn, 2008).
+Words score their log-odds between toxic and clean documents under Dirichlet priors (Monroe, Colaresi and Quinn, 2008).
 One linear scan finds all maximal segments (Ruzzo and Tompa, 1999). In clean text of n words, the best of them follows
 the extreme-value law P(best >= x) = 1 - exp(-K n exp(-lambda x)) (Karlin and Altschul, 1990), which gives each passage
 a p-value that allows for the length of its document.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -24,14 +25,17 @@ from tickwright.sources.scratch import materialize, materialized
 
 MAX_EXAMPLES = 200_000
 MAX_LEXICON = 200_000
-# The prior adds this many documents to each word, shared between the classes as all words are.
-PRIOR_DOCUMENTS = 4.0
-# The binomial deviance from which a word's lean towards toxic documents is believed.
-MIN_DEVIANCE = 8.0
+# Before any evidence, this share of all words is thought to be loaded. How a loaded word's documents divide into toxic
+# and clean ones has this Dirichlet prior, while any other word's divide as those of all words do.
+LOADED_WORDS = 0.001
+LOADED_PRIOR = (3.0, 0.5)
+MIN_LOG_ODDS = 0.3
 MIN_WORD_PENALTY = 0.005
 SIGNIFICANCE = 0.05
 SEGMENTS = "n_words long, segments array<struct<start long, end long, points double>>"
 
+Totals = tuple[int, int]
+
 
 class Segment(NamedTuple):
     """A run of scores from `first` through `last`, with the running total before and after it."""
@@ -75,13 +79,10 @@ class Lexicon:
     occupied_cells: np.ndarray
 
     @classmethod
-    def from_counts(cls, hashes: np.ndarray, toxic: np.ndarray, clean: np.ndarray, totals: tuple[int, int]) -> "Lexicon":
+    def from_counts(cls, hashes: np.ndarray, toxic: np.ndarray, clean: np.ndarray, totals: Totals) -> "Lexicon":
         """From the toxic and the clean documents that hold each word, and the sums of both over all words."""
-        share = _toxic_share(totals)
-        seen = np.maximum(toxic + clean, 1)
-        deviance = 2 * sum(n * np.log(np.maximum(n, 1) / (seen * p)) for n, p in ((toxic, share), (clean, 1 - share)))
-        log_odds = np.log((toxic / share + PRIOR_DOCUMENTS) / (clean / (1 - share) + PRIOR_DOCUMENTS))
-        kept = (log_odds >= 1) & (deviance >= MIN_DEVIANCE)
+        log_odds = _posterior_log_odds(toxic, clean, _toxic_share(totals))
+        kept = log_odds >= MIN_LOG_ODDS
         toxic_rest, clean_rest = (1 - n[kept].sum() / (total + 1) for n, total in zip((toxic, clean), totals))
         occupied = np.zeros(1 << CELL_BITS, bool)
         occupied[cell_of(hashes[kept])] = True
@@ -108,10 +109,28 @@ class Lexicon:
         return found
 
 
-def _toxic_share(totals: tuple[int, int]) -> float:
+def _toxic_share(totals: Totals) -> float:
     return (totals[0] + 1) / (sum(totals) + 2)
 
 
+def _log_beta(one: np.ndarray | float, other: np.ndarray | float) -> np.ndarray:
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    return log_gamma(one) + log_gamma(other) - log_gamma(one + other)
+
+
+def _posterior_log_odds(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """How much each word raises the odds of toxicity. Of many rare words some lean by chance, and those get little."""
+    lean = toxic + LOADED_PRIOR[0], clean + LOADED_PRIOR[1]
+    evidence = _log_beta(*lean) - _log_beta(*LOADED_PRIOR) - toxic * np.log(share) - clean * np.log(1 - share)
+    is_loaded = _logistic(evidence + np.log(LOADED_WORDS))
+    chance = is_loaded * lean[0] / sum(lean) + (1 - is_loaded) * share
+    return np.log(chance / (1 - chance) * (1 - share) / share)
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
+
+
 @dataclass(frozen=True)
 class ExtremeValues:
     """Clean text has `rate` * exp(-`decay` * x) segments of x points or more per word."""
@@ -194,10 +213,14 @@ def _lexicons(examples: DataFrame, max_lexicon: int) -> tuple[Lexicon, Lexicon,
 
 
 def _fit_extreme_values(clean: DataFrame) -> ExtremeValues:
-    """Segments arise at a steady rate with exponential points. One made-up segment of one point stands in for none."""
+    """Segments arise at a steady rate with exponential points. One made-up segment of one point stands in for none.
+
+    True log-odds have a decay of 1. A faster one would only reflect that the sample holds no strong segment.
+    """
     points = F.aggregate("segments", F.lit(0.0), lambda total, segment: total + segment["points"])
-    words, count, total = (x or 0 for x in clean.agg(F.sum("n_words"), F.sum(F.size("segments")), F.sum(points)).first())
-    return ExtremeValues(decay=(count + 1) / (total + 1), rate=(count + 1) / (words + 1))
+    sums = clean.agg(F.sum("n_words"), F.sum(F.size("segments")), F.sum(points)).first()
+    words, count, total = ((value or 0) + 1 for value in sums)
+    return ExtremeValues(decay=min(count / total, 1.0), rate=count / words)
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -206,7 +229,7 @@ def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float
     prior = np.array([1.0, -1.0])
     fitted = np.zeros(2)
     for _ in range(50):
-        chance = (1 + np.tanh(features @ fitted / 2)) / 2
+        chance = _logistic(features @ fitted)
         gradient = features.T @ (chance - toxic) + ridge * (fitted - prior)
         curvature = (features.T * (chance * (1 - chance))) @ features + ridge * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
