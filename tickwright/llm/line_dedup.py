@@ -134,9 +134,10 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
     with materialized(keyed.mapInArrow(ask, "key binary, number long, high long, low long, shard long")) as probes:
         loads = materialize(probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("copies")))
         salted = probes.join(loads, "shard").withColumn("copy", F.pmod(F.xxhash64("key", "number"), "copies"))
-        arrays = index.shards.join(loads, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), loads.copies - 1)))
-        found = salted.distinct().groupBy("shard", "copy").cogroup(arrays.groupBy("shard", "copy"))
-        found = found.applyInArrow(answer, "key binary, number long")
+        arrays = index.shards.join(loads.toDF("shard", "count"), "shard")
+        arrays = arrays.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        paired = salted.distinct().groupBy("shard", "copy").cogroup(arrays.groupBy("shard", "copy"))
+        found = paired.applyInArrow(answer, "key binary, number long")
         common = materialize(found.groupBy("key").agg(F.collect_list("number").alias("numbers")))
 
     def clean(texts: pa.Array, numbers: pa.Array) -> list[tuple]:
