@@ -212,15 +212,16 @@ def _lexicons(examples: DataFrame, max_lexicon: int) -> tuple[Lexicon, Lexicon,
     )
 
 
-def _fit_extreme_values(clean: DataFrame) -> ExtremeValues:
+def _fit_extreme_values(clean: DataFrame, penalty: float) -> ExtremeValues:
     """Segments arise at a steady rate with exponential points. One made-up segment of one point stands in for none.
 
-    True log-odds have a decay of 1. A faster one would only reflect that the sample holds no strong segment.
+    True log-odds have a decay of 1 and a rate of up to the `penalty` per word. A sample that suggests less chance than
+    that has merely not met it yet.
     """
     points = F.aggregate("segments", F.lit(0.0), lambda total, segment: total + segment["points"])
     sums = clean.agg(F.sum("n_words"), F.sum(F.size("segments")), F.sum(points)).first()
     words, count, total = ((value or 0) + 1 for value in sums)
-    return ExtremeValues(decay=min(count / total, 1.0), rate=count / words)
+    return ExtremeValues(decay=min(count / total, 1.0), rate=max(count / words, penalty))
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -255,7 +256,7 @@ def train_toxicity_model(
         return [found[is_toxic] for found, is_toxic in zip(both, toxic.to_pylist())]
 
     with materialized(with_fields(examples, per_text(left_out, SEGMENTS, "text", "toxic")).drop("text")) as scanned:
-        chance = _fit_extreme_values(scanned.where(~F.col("toxic")))
+        chance = _fit_extreme_values(scanned.where(~F.col("toxic")), lexicon.penalty)
         judged = scanned.select(chance.evidence(F.col("segments"), F.col("n_words")), "toxic").toArrow()
     return ToxicityModel(lexicon, chance, *_fit_logistic(*(column.to_numpy() for column in judged.columns)))
 
