@@ -51,6 +51,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     if not repeated.count():
         return named
     row = F.struct("*")
-    chosen = only_ids(named, repeated).select("doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("rank"))
+    rank = F.struct("text", F.to_json(row))
+    chosen = only_ids(named, repeated).select("doc_id", row.alias("row"), rank.alias("rank"))
     chosen = chosen.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row"))
     return without_ids(named, repeated).unionByName(chosen.select("row.*"))

@@ -107,7 +107,9 @@ class Anchors(NamedTuple):
         return 2 * np.count_nonzero(counted) / (len(self.keys) + len(other.keys))
 
 
-def fingerprint_texts(docs: DataFrame, compare_with: tuple[str, ...] = (), syncmers: Syncmers = Syncmers()) -> DataFrame:
+def fingerprint_texts(
+    docs: DataFrame, compare_with: tuple[str, ...] = (), syncmers: Syncmers = Syncmers()
+) -> DataFrame:
     """Add the `fingerprint` of each whole `text`. Nothing is shuffled.
 
     For each text column NAME in `compare_with`, also add `NAME_fingerprint` and `near_NAME`, its likeness to the text

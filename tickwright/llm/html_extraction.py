@@ -21,6 +21,7 @@ from tickwright.sources.scratch import materialize
 # The share of a container's score that the one around it inherits, and the worth of saying what it holds.
 INHERITED = 0.75
 TAG_BONUS = {"article": 1.5, "main": 1.2}
+LINK_DISCOUNT = 0.9
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.7
 MIN_VOTES = 2
 # A host thus has at most ten winning paths.
@@ -35,31 +36,34 @@ class Page:
         layout = Layout(html)
         self._blocks, self._body = layout.blocks, layout.elements[0]
         self._furniture, self._headings, self._container = set(), set(), {self._body: self._body}
+        self._classify(layout.elements[1:])
+        self.scores: dict[Element, float] = defaultdict(float)
+        for block in self._kept(self._body):
+            self.scores[self._container[block.element]] += len(block.text) - LINK_DISCOUNT * block.link_chars
+        for element in reversed(layout.elements[1:]):
+            if element in self.scores:
+                self.scores[self._container[element.parent]] += INHERITED * self.scores[element]
+                self.scores[element] *= TAG_BONUS.get(element.tag, 1)
+
+    def _classify(self, elements: list[Element]) -> None:
+        """Give each element its container, and find the furniture. Of an article's own header, the headline stays."""
         in_article, in_header = set(), set()
-        for element in layout.elements[1:]:
+        for element in elements:
             parent = element.parent
             self._container[element] = element if element.tag in CONTAINER_TAGS else self._container[parent]
             if parent in in_article or element.tag in TAG_BONUS:
                 in_article.add(element)
             if parent in self._headings or element.tag in HEADING_TAGS:
                 self._headings.add(element)
-            if parent not in self._furniture and element.tag == "header" and element in in_article:
-                in_header.add(element)
-            elif parent in self._furniture or self._is_furniture(element):
+            is_own_header = parent in in_article and element.is_furniture and "header" in element.step
+            if parent in self._furniture:
                 self._furniture.add(element)
-            elif parent in in_header:
+            elif parent in in_header or (is_own_header and (element.has_landmark or element.tag == "header")):
                 in_header.add(element)
-        # Of an article's own header, the headline is part of the text.
+            elif self._is_furniture(element):
+                self._furniture.add(element)
         self._furniture |= in_header - self._headings
 
-        self.scores: dict[Element, float] = defaultdict(float)
-        for block in self._kept(self._body):
-            self.scores[self._container[block.element]] += len(block.text) - 0.9 * block.link_chars
-        for element in reversed(layout.elements[1:]):
-            if element in self.scores:
-                self.scores[self._container[element.parent]] += INHERITED * self.scores[element]
-                self.scores[element] *= TAG_BONUS.get(element.tag, 1)
-
     def _is_furniture(self, element: Element) -> bool:
         if element.is_furniture:
             # A form or a class such as "content-and-sidebar" may wrap the whole page.
@@ -69,7 +73,8 @@ class Page:
         return is_list and element.link_chars > MENU_LINK_SHARE * element.chars
 
     def _kept(self, container: Element) -> list[Block]:
-        return [block for block in self._blocks[container.first : container.stop] if block.element not in self._furniture]
+        blocks = self._blocks[container.first : container.stop]
+        return [block for block in blocks if block.element not in self._furniture]
 
     def _with_headline(self, container: Element) -> Element:
         """The article that a container is the body of, or else the container around it if that adds only headings."""

@@ -12,11 +12,9 @@ RAW_TAGS = "script|style|title|textarea|noscript|iframe|noembed|noframes"
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINER_TAGS = set("article center div form main section td".split())
 HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
-BLOCK_TAGS = (
-    set("address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer header hgroup".split())
-    | set("li menu nav ol p pre summary table th tr ul".split())
-    | CONTAINER_TAGS
-    | HEADING_TAGS
+BLOCK_TAGS = (CONTAINER_TAGS | HEADING_TAGS).union(
+    """address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer header hgroup li menu
+    nav ol p pre summary table th tr ul""".split()
 )
 # Elements whose end tag may be left out: a start tag on the left ends the open elements on the right.
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -24,9 +22,10 @@ IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 # Tags, and words in a class, id or role, that mark the furniture around an article.
 FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
 FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
+    subscribe""".split()
 )
 
 MARKUP = re.compile(

@@ -45,7 +45,8 @@ TEMPLATES = (
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
@@ -124,7 +125,9 @@ def _similarity(words: Column) -> Column:
     return 1 - F.levenshtein(spelled(words), spelled(F.col("wording"))) / F.greatest(F.size(words), "length")
 
 
-def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = GRAM_WORDS) -> DataFrame:
+def license_spans(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = GRAM_WORDS
+) -> DataFrame:
     """Each verified span: `doc_id`, `first_word` and `last_word` (from 0), `label`, `is_base` and `similarity`.
 
     `doc_id` must be a key. Only votes are shuffled, and only the documents with a candidate are split again.
@@ -149,11 +152,14 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
         .join(F.broadcast(table), "template")
         .withColumn("similarity", _similarity(F.col("words")))
         .where(F.col("similarity") >= F.col("min_similarity"))
-        .select("doc_id", F.col("first_word").cast("long"), F.col("last_word").cast("long"), "label", "is_base", "similarity")
+        .withColumns({name: F.col(name).cast("long") for name in ("first_word", "last_word")})
+        .select("doc_id", "first_word", "last_word", "label", "is_base", "similarity")
     )
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = GRAM_WORDS) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = GRAM_WORDS
+) -> DataFrame:
     """Each `doc_id` with the `n_words` of its whole text and its `spans` in text order, as `license_spans` has them.
 
     Case of A to Z, punctuation and line breaks are ignored. Spans of different templates may overlap. A null or empty

@@ -144,7 +144,8 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
         return [_without_lines(text, own or []) for text, own in zip(as_bytes(texts), numbers.to_pylist())]
 
     joined = docs.join(common, _text_key(docs["text"]) == common["key"], "left")
-    return with_fields(joined, per_text(clean, CLEANED, "text", common["numbers"])).drop(common["key"], common["numbers"])
+    cleaned = with_fields(joined, per_text(clean, CLEANED, "text", common["numbers"]))
+    return cleaned.drop(common["key"], common["numbers"])
 
 
 def drop_common_lines(

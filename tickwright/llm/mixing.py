@@ -50,7 +50,8 @@ class Mix:
 def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """Each `source` with a `weight` from the cycle, dealt out in order of code points with null last."""
     rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.get(F.lit(list(map(float, cycle))), rank % len(cycle)))
+    weight = F.get(F.lit(list(map(float, cycle))), rank % len(cycle))
+    return docs.select("source").distinct().withColumn("weight", weight)
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
@@ -142,7 +143,8 @@ def _placements(documents: DataFrame, quotas: DataFrame, block_words: int, recip
         .withColumn("starts", F.col("starts") + F.col("epoch") * F.col("source_size"))
         .withColumn("ends", F.col("starts") + F.col("size"))
     )
-    wanted = quotas.withColumns({"opens": F.col("first_block") * block_words, "closes": F.col("end_block") * block_words})
+    opens, closes = (F.col(name) * block_words for name in ("first_block", "end_block"))
+    wanted = quotas.withColumns({"opens": opens, "closes": closes})
 
     def cell(word: Column) -> Column:
         return F.call_function("div", word, F.col("cell_words"))
@@ -155,7 +157,8 @@ def _placements(documents: DataFrame, quotas: DataFrame, block_words: int, recip
     return (
         join_per_key(in_cells(stream, "starts", "ends"), wanted, ["source_id", "cell"])
         .where((first < end) & (cell(first) == F.col("cell")))
-        .select("doc_id", "shard", "epoch", (first - F.col("starts")).alias("first_word"), (end - first).alias("n_words"))
+        .withColumns({"first_word": first - F.col("starts"), "n_words": end - first})
+        .select("doc_id", "shard", "epoch", "first_word", "n_words")
     )
 
 
@@ -173,8 +176,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     docs = one_row_per_id(docs.select("doc_id", "text", "source"))
     sizes = materialize(docs.select("doc_id", "source", size.alias("size")))
     sources = materialize(_targets(sizes, weights, recipe))
-    least_target = F.min(F.when(F.col("target") > 0, F.col("target")))
-    n_sources, total, least = sources.agg(F.count("*"), F.zeroifnull(F.sum("target")), F.zeroifnull(least_target)).first()
+    least_target = F.zeroifnull(F.min(F.when(F.col("target") > 0, F.col("target"))))
+    n_sources, total, least = sources.agg(F.count("*"), F.zeroifnull(F.sum("target")), least_target).first()
     block_words = max(1, min(recipe.block_words, int(least / MIN_BLOCKS)))
     blocks, shard_blocks = round(total / block_words), max(1, recipe.shard_words // block_words)
 
@@ -184,7 +187,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     quotas = materialize(_quotas(sources, blocks, shard_blocks).join(known, "source_id"))
     return Mix(
         documents.select("doc_id", "size", "source_size", "target"),
-        quotas.select(F.col("name").alias("source"), "shard", (F.col("end_block") - F.col("first_block")).alias("blocks")),
+        quotas.selectExpr("name AS source", "shard", "end_block - first_block AS blocks"),
         _placements(documents, quotas, block_words, recipe),
         block_words,
     )
@@ -198,8 +201,8 @@ def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     """
     docs = one_row_per_id(docs)
     mix = plan_mix(docs, weights, recipe)
-    is_whole = F.col("n_words") == F.col("size")
-    placements = mix.placements.join(mix.documents, "doc_id").select(*mix.placements.columns, is_whole.alias("is_whole"))
+    is_whole = (F.col("n_words") == F.col("size")).alias("is_whole")
+    placements = mix.placements.join(mix.documents, "doc_id").select(*mix.placements.columns, is_whole)
     words = F.regexp_extract_all("text", F.lit(WORD + SPACES), 0)
     part = F.array_join(F.slice(words, F.col("first_word").cast("int") + 1, F.col("n_words").cast("int")), "")
     placed = docs.drop(*placements.columns[1:]).join(placements, "doc_id")

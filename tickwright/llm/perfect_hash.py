@@ -4,7 +4,7 @@ Each level is a bit array. A key that has a slot of it to itself sets that bit,
 the next level. The number of set bits before a key's own is its place in the arrays of fingerprints and counts.
 """
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -51,7 +51,7 @@ class CountTable:
 
     def to_bytes(self) -> dict[str, bytes]:
         """The arrays by name."""
-        return {field.name: getattr(self, field.name).astype(ARRAY_TYPES[field.name]).tobytes() for field in fields(self)}
+        return {name: getattr(self, name).astype(kind).tobytes() for name, kind in ARRAY_TYPES.items()}
 
     @cached_property
     def _bits_before(self) -> np.ndarray:

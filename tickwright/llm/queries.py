@@ -27,7 +27,8 @@ def _fold(folds: int) -> Column:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without the menus, adverts and comments around it."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))
-    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path", "by_consensus")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return pages.select("page_id", "url", "text", n_chars, "path", "by_consensus")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ FROM sizes s
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix as large as the corpus takes from every document, with sources weighing 1, 2 and 3 in turn."""
+    """How many words a mix as large as the corpus takes from each document, if sources weigh 1, 2 and 3 in turn."""
     docs = read_table(spark, data_dir, "documents")
     mix = plan_mix(docs, cycling_weights(docs))
     taken = mix.placements.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))

@@ -86,7 +86,8 @@ class Tile:
         return np.bincount(self._holders[entries], minlength=len(self.sizes))
 
     def _linked(self, probe: int, candidates: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
-        return candidates[overlaps[candidates] >= needed_overlap(self.sizes[probe], self.sizes[candidates], self._percent)]
+        needed = needed_overlap(self.sizes[probe], self.sizes[candidates], self._percent)
+        return candidates[overlaps[candidates] >= needed]
 
     def answers(self, candidates: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         """Each set with those of its candidates that it links with.
@@ -107,4 +108,5 @@ class Tile:
                 waiting[probe] = False
                 gained = np.setdiff1d(self._sets[probe], self._sets[pivot], assume_unique=True)
                 lost = np.setdiff1d(self._sets[pivot], self._sets[probe], assume_unique=True)
-                yield probe, self._linked(probe, candidates[probe], known + self._overlaps(gained) - self._overlaps(lost))
+                derived = known + self._overlaps(gained) - self._overlaps(lost)
+                yield probe, self._linked(probe, candidates[probe], derived)

@@ -75,7 +75,7 @@ class TokenCounter:
 
     @cached_property
     def _keep_space(self) -> bool | None:
-        """Whether pieces need their space, which some vocabularies add by themselves; None if cutting changes counts."""
+        """Whether pieces need their space, which some vocabularies add themselves; None if cuts change counts."""
         [whole], pieces = self._encode_batch([CUT_PROBE]), cut([CUT_PROBE.encode()])[0].to_pylist()
         return next((keep for keep in (True, False) if sum(self._lengths(pieces, keep)) == len(whole)), None)
 

@@ -204,7 +204,8 @@ def _lexicons(examples: DataFrame, max_lexicon: int) -> tuple[Lexicon, Lexicon,
         leaning = counts.where((F.col("toxic") > 1) & (lean > 0)).orderBy(lean.desc(), "word")
         leaning = leaning.limit(max_lexicon).toArrow()
     hashes = leaning["word"].to_numpy().view(np.uint64)
-    hashes, toxic, clean = (np.asarray(column)[hashes.argsort()] for column in (hashes, leaning["toxic"], leaning["clean"]))
+    order = hashes.argsort()
+    hashes, toxic, clean = hashes[order], leaning["toxic"].to_numpy()[order], leaning["clean"].to_numpy()[order]
     return (
         Lexicon.from_counts(hashes, toxic, clean, totals),
         Lexicon.from_counts(hashes, toxic - 1, clean, totals),
@@ -273,6 +274,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     scan = per_text(lambda texts: model.lexicon.segments(model.splitter.split(texts)), SEGMENTS, "text")
     segments, n_words = F.col("passages.segments"), F.col("passages.n_words")
     logit = model.chance.evidence(segments, n_words) * model.slope + model.intercept
-    judged = F.transform(segments, lambda s: s.withField("p_value", F.exp(-model.chance.surprise(s["points"], n_words))))
+
+    def with_p_value(segment: Column) -> Column:
+        return segment.withField("p_value", F.exp(-model.chance.surprise(segment["points"], n_words)))
+
+    judged = F.transform(segments, with_p_value)
     scored = docs.withColumn("passages", scan).withColumn("score", 1 / (1 + F.exp(-logit)))
     return scored.withColumn("passages", F.filter(judged, lambda one: one["p_value"] <= significance))

@@ -50,7 +50,7 @@ def case_folding(keep_digits: bool) -> np.ndarray:
 
 
 def code_points(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as one array, mapped by `table` and with a space around each, and where each begins and the last ends."""
+    """The texts as one array, mapped by `table` and with a space around each, and the bounds of the texts in it."""
     strings = as_strings(texts)
     joined = " ".join(["", *strings, ""]).encode("utf-32-le")
     return table[np.frombuffer(joined, np.uint32)], np.cumsum([1, *(len(string) + 1 for string in strings)])
@@ -78,7 +78,7 @@ class Words(NamedTuple):
         return int(self.starts[first] - self.origins[text]), int(self.ends[last] - self.origins[text])
 
     def shingles(self, width: int) -> list[np.ndarray]:
-        """The hashes of each text's runs of `width` words. A shorter text is one run, and one without words has none."""
+        """The hashes of each text's runs of `width` words. A shorter text is one run, and a blank one has none."""
         runs = run_hashes(self.hashes, width)
         return [
             runs[start : stop - width + 1]
