@@ -32,8 +32,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten or more documents share. A document that loses all its lines stays, empty."""
+    """Take out the lines that ten or more documents share. A document of which that leaves nothing goes."""
     cleaned = drop_common_lines(_packed(docs))
+    # No filter is pushed through a generator, so each text is cleaned once and not again for the filter.
+    cleaned = cleaned.select("row", F.inline(F.array(F.struct("text", "n_dropped"))))
+    cleaned = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return _measured(cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*"))
 
 
