@@ -5,6 +5,7 @@ import math
 import re
 from datetime import datetime, timezone
 from decimal import Decimal
+from hashlib import md5
 
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
@@ -81,6 +82,7 @@ def test_only_one_complete_strict_object_is_a_message(spark):
     good = written()
     values = [None, b"", b" ", b"null", b"7", b'"text"', b"{}", b"[" + good + b"]", b"\r\n " + good + b"\t\n"]
     values += [good + tail for tail in (b"x", b",", b"]", b"]}", b"}", good, b"," + good, b"\0", b"\x0b", b'"')]
+    values += [good + b',{"_end":"end"}]} junk', good + b',{"_end":"%s"}]}' % md5(good).hexdigest().encode()]
     values += [good[:cut] for cut in range(len(good))] + [b"\xef\xbb\xbf" + good, good.replace(b"A", b"\xff")]
     values += [good.replace(b'"', b"'"), good.replace(b"price", b"Price"), good.replace(b"price", rb"pr\u0069ce")]
     endings = [",", ', "price": 2', ', "price": null', ", 5: 1", ', "x": 01', ', "x": tru', " /* */"]
@@ -101,6 +103,12 @@ def test_damaged_messages_are_judged_like_python_judges_them(spark, chance):
     assert_decoded_like_python(spark, [value for value in values if not re.search(rb"e[+-]?\d{9}", value)])
 
 
+def test_a_nested_symbol_keeps_its_text(spark):
+    texts = ["[1]", '["1",1.50]', '{"A":-2E3}']
+    decoded = messages.decode(messages_of(spark, [written(symbol=text) for text in texts]))
+    assert [symbol for (symbol,) in rows_of(decoded.orderBy("msg_offset"), "symbol")] == texts
+
+
 def test_the_first_arrival_of_a_tick_wins(spark):
     values = [payload("aapl", 10, 5, "2024-02-01T04:30:00Z"), payload("AAPL", 9, 6, "2024-01-31T23:30:00-05:00")]
     first = messages.first_arrivals(messages.decode(messages_of(spark, values)))

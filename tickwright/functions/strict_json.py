@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
-_STRING_OR_BARE_NUMBER = rf'"((?:[^"\\]++|\\.)*+)"?|({NUMBER}|NaN|-?Infinity)(?!\s*+:)'
+# The text from the previous bare number up to the next, which passes over whole strings, and that number.
+_UP_TO_A_NUMBER = rf'\G((?:[^"\dNI-]++|"(?:[^"\\]++|\\.)*+")*+)({NUMBER}|NaN|-?Infinity)(?!\s*+:)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
 
@@ -20,22 +21,40 @@ def parse_object(text: Column, fields: str) -> Column:
     """The named fields of exactly one complete JSON object, or null for any other text.
 
     `from_json` ignores whatever follows the first value, so the text is put in a list before an end marker, which
-    must come back as the second element.
+    must come back as the second element. The marker is the text's own digest, which no text can contain.
     """
-    wrapped = F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":"end"}]}'))
+    marker = F.md5(text)
+    wrapped = F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":"'), marker, F.lit('"}]}'))
     parsed = F.from_json(wrapped, f"_items array<struct<{fields}, _end string>>, _corrupt string", _STRICT)
 
     def only_object(result: Column) -> Column:
         items = result["_items"]
-        complete = result["_corrupt"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["_end"] == "end")
+        complete = result["_corrupt"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["_end"] == marker)
         return F.when(complete, F.get(items, 0).dropFields("_end"))
 
     return using(parsed, only_object)
 
 
-def quote_numbers(text: Column) -> Column:
-    """Put JSON's bare numbers, NaN and Infinity in quotes, so that parsing keeps each digit as it was written."""
-    return F.regexp_replace(text, _STRING_OR_BARE_NUMBER, '"$1$2"')
+def _untagged(value: Column, tag: Column) -> Column:
+    nested = F.regexp_replace(value, F.concat(F.lit('"'), tag, F.lit('([^"]*+)"')), F.lit("$1"))
+    return F.when(~value.contains(tag), value).when(value.startswith(tag), F.replace(value, tag)).otherwise(nested)
+
+
+def field_texts(text: Column, names: list[str]) -> Column:
+    """The named fields of a JSON object as text in which every number is as it was written; null as `parse_object`.
+
+    Bare numbers, NaN and Infinity pass through the parser as tagged strings, and lose tag and quotes afterwards.
+    """
+
+    def with_tag(tag: Column) -> Column:
+        def untagged(fields: Column) -> Column:
+            return F.when(fields.isNotNull(), F.struct(*[_untagged(fields[name], tag).alias(name) for name in names]))
+
+        quoted = F.regexp_replace(text, F.lit(_UP_TO_A_NUMBER), F.concat(F.lit('$1"'), tag, F.lit('$2"')))
+        schema = ", ".join(f"{name} string" for name in names)
+        return using(using(quoted, lambda json: parse_object(json, schema)), untagged)
+
+    return using(F.md5(text), with_tag)
 
 
 def as_double(number: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import ISO_TIMESTAMPS, parse_iso
 from tickwright.functions.numbers import nearest_cents
-from tickwright.functions.strict_json import as_double, parse_object, quote_numbers, using, whole_part
+from tickwright.functions.strict_json import as_double, field_texts, using, whole_part
 from tickwright.functions.symbols import MAX_SYMBOL_LENGTH, stored_symbol
 from tickwright.schemas import MESSAGE_POSITION, TICK_COLUMNS, TICK_KEY
 
@@ -67,7 +67,7 @@ def _parsed_tick(text: Column) -> Column:
         )
         return F.when(fields.isNotNull(), tick)
 
-    return using(parse_object(quote_numbers(text), ", ".join(f"{name} string" for name in PAYLOAD_FIELDS)), typed)
+    return using(field_texts(text, PAYLOAD_FIELDS), typed)
 
 
 @cache
