@@ -53,7 +53,7 @@ def assert_neighbors(found, matrix, recall):
     assert hits >= recall * len(found)
 
 
-def test_a_small_market_is_searched_exactly(spark, data_dir):
+def test_a_short_history_loses_no_neighbor(spark, data_dir):
     assert_neighbors(learning.approx_similar_symbols(spark, data_dir).toPandas(), return_matrix(data_dir), 1)
 
 
@@ -71,18 +71,14 @@ def test_a_market_of_very_few_symbols_gets_fewer_neighbors_factors_and_classes(s
     assert sorted(rows_of(classes, "cluster")) == [(number,) for number in range(symbols)]
 
 
-def test_a_large_market_is_searched_through_a_few_cells(spark, caplog):
-    returns, matrix = planted_market(spark, symbols=400, sectors=10, length=120)
-    with caplog.at_level("INFO", "tickwright"):
-        found = similarity.similar_symbols(returns, full_search_limit=100, tile_symbols=40)
-    assert_neighbors(found.toPandas(), matrix, 0.9)
-    asked, cells = caplog.records[-1].args
-    assert asked < cells / 2
+def test_sketches_much_narrower_than_the_history_find_the_neighbors(spark):
+    returns, matrix = planted_market(spark, symbols=160, sectors=10, length=600)
+    assert_neighbors(similarity.similar_symbols(returns, sketch_width=64, tile_symbols=40).toPandas(), matrix, 0.9)
 
 
-def test_a_large_market_without_structure_loses_no_recall(spark):
+def test_a_market_without_structure_loses_no_recall(spark):
     returns, matrix = planted_market(spark, symbols=150, sectors=150, length=300)
-    assert_neighbors(similarity.similar_symbols(returns, full_search_limit=100, tile_symbols=40).toPandas(), matrix, 1)
+    assert_neighbors(similarity.similar_symbols(returns, tile_symbols=40).toPandas(), matrix, 1)
 
 
 def assert_factors(found, matrix):
@@ -101,16 +97,16 @@ def test_factors_reach_the_greatest_energy(spark, data_dir):
     assert_factors(learning.return_factors(spark, data_dir).toPandas(), return_matrix(data_dir))
 
 
-def test_factors_of_a_market_too_large_for_one_matrix(spark):
+def test_factors_of_a_market_in_several_tiles(spark):
     returns, matrix = planted_market(spark, symbols=90, sectors=4, length=100)
-    assert_factors(factors.return_factors(returns, direct_limit=50, tile_symbols=32).toPandas(), matrix)
+    assert_factors(factors.return_factors(returns, tile_symbols=32).toPandas(), matrix)
 
 
 def test_factors_stay_orthonormal_when_only_one_symbol_moves(spark):
     returns, matrix = planted_market(spark, symbols=20, sectors=1, length=40)
     matrix.iloc[:, 1:] = 0.0
     still = returns.withColumn("log_return", F.when(F.col("symbol") == "S000", F.col("log_return")).otherwise(0.0))
-    assert_factors(factors.return_factors(still, direct_limit=10).toPandas(), matrix)
+    assert_factors(factors.return_factors(still).toPandas(), matrix)
 
 
 def test_correlations_do_not_depend_on_the_tiles(spark, awkward_dir):
@@ -267,6 +263,17 @@ def test_the_volume_forecast_does_not_look_ahead(spark, sample_dir, tmp_path):
     assert_same_rows(*[rows.where(F.col("bar_timestamp") <= cutoff).drop("volume").toArrow() for rows in predicted])
 
 
+def test_volume_features_do_not_depend_on_where_history_is_cut(spark, monkeypatch):
+    def features(start):
+        rows = bar_rows("A", [(1, 1, 1 + step * 37 % 101) for step in range(200)], start)
+        examples = forecasts.volume_examples(bars.traded(frame(spark, rows, schemas.MINUTE_BARS)))
+        return rows_of(examples.orderBy("bar_timestamp"), "features")
+
+    uncut = features("2025-01-29 22:30")
+    monkeypatch.setattr(forecasts, "RUN_BARS", 25)
+    np.testing.assert_allclose(features("2025-01-28 22:30"), uncut, atol=1e-12)
+
+
 def test_a_volume_model_from_few_examples_is_no_worse_than_the_baseline(spark, tmp_path):
     chance, rows = np.random.default_rng(11), []
     for start, length in [("2025-02-02 10:00", 25), ("2025-02-03 10:00", 600)]:

@@ -1,5 +1,6 @@
 """Classes of symbols and states of the market, learned by k-means."""
 
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -8,11 +9,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import micros, utc_date
+from tickwright.functions.clock import DAY, micros
 from tickwright.operators.joins import join_per_key
 from tickwright.operators.market import MIN_RETURNS
+from tickwright.operators.timeline import with_lead_in
 from tickwright.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 SYMBOL_CLASSES = 4
 REGIMES = ("calm", "normal", "turbulent")
 REGIME_SMOOTHING = timedelta(minutes=10)
@@ -22,6 +26,7 @@ MAX_RELATIVE_MOVE = 5.0
 ACTIVITY_WEIGHT = 0.5
 
 _SEEDS = range(5)
+_MAX_STEPS = 100
 _NOISE = 1e-12
 
 
@@ -44,12 +49,14 @@ def with_clusters(rows: DataFrame, features: Sequence[str], count: int, weights:
     fits = []
     for seed in _SEEDS:
         # The block solver fails when there are fewer distinct points than classes.
-        fits.append(KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(points))
+        fits.append(KMeans(k=count, seed=seed, maxIter=_MAX_STEPS, tol=1e-3, solver="row").fit(points))
         summary = fits[-1].summary
         fills_all = sum(members > 0 for members in summary.clusterSizes) == count
         if summary.trainingCost <= variance * (0.5 if fills_all else _NOISE):
             break
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if model.summary.numIter >= _MAX_STEPS:
+        log.warning("the classes of %s were still moving after %d steps", ", ".join(features), _MAX_STEPS)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*rows.columns, numbers[F.col("prediction")].alias("cluster"))
@@ -67,7 +74,7 @@ def symbol_clusters(bars: DataFrame, count: int = SYMBOL_CLASSES) -> DataFrame:
 
 
 def _recent_mean(totals: Column) -> Column:
-    in_day = Window.partitionBy(utc_date("bar_timestamp")).orderBy(F.unix_micros("bar_timestamp"))
+    in_day = Window.partitionBy("_block").orderBy(F.unix_micros("bar_timestamp"))
     recent = in_day.rangeBetween(-micros(REGIME_SMOOTHING) + 1, 0)
     return F.try_divide(F.sum(totals["sum"]).over(recent), F.sum(totals["count"]).over(recent))
 
@@ -77,7 +84,7 @@ def market_regimes(bars: DataFrame) -> DataFrame:
 
     Each symbol is measured against its own habits, so the mix of symbols in a minute does not sway the label.
     `turbulence` is the mean size of returns, where 1 is usual, and `activity` the mean log volume, where 0 is usual.
-    Both cover the last ten minutes of the day so far, since a regime lasts longer than a bar.
+    Both cover the last ten minutes, since a regime lasts longer than a bar.
     """
     sized = bars.select("symbol", "bar_timestamp", F.abs("log_return").alias("move"), F.log("volume").alias("size"))
     habits = sized.groupBy("symbol").agg(
@@ -93,7 +100,9 @@ def market_regimes(bars: DataFrame) -> DataFrame:
     per_minute = join_per_key(sized, habits, "symbol").groupBy("bar_timestamp")
     minutes = per_minute.agg(F.count("*").alias("symbol_count"), *totals)
     means = {name: _recent_mean(F.col(name).cast("struct<sum double, count bigint>")) for name in measures}
-    smoothed = materialize(minutes.withColumns(means).fillna({"turbulence": 1.0, "activity": 0.0}))
+    led_in = with_lead_in(minutes, "bar_timestamp", F.lit(micros(DAY)), micros(REGIME_SMOOTHING))
+    own = led_in.withColumns(means).where("_is_own").select(*minutes.columns)
+    smoothed = materialize(own.fillna({"turbulence": 1.0, "activity": 0.0}))
     evened = smoothed.withColumn("root_turbulence", F.sqrt("turbulence"))
     labelled = with_clusters(evened, ["root_turbulence", "activity"], len(REGIMES), [1.0, ACTIVITY_WEIGHT])
     return labelled.select(*smoothed.columns, F.lit(list(REGIMES))[F.col("cluster")].alias("regime"))

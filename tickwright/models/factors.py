@@ -1,15 +1,13 @@
 """The leading common factors of all symbols' returns.
 
-For a market of up to `DIRECT_LIMIT` symbols, one pass sums the products of their returns into a small square matrix.
-A larger one takes subspace iteration (Halko, Martinsson and Tropp, 2011), in which the symbols' weights and the
-minutes' scores stay distributed and only matrices as wide as the subspace are solved centrally.
+They are found by subspace iteration (Halko, Martinsson and Tropp, 2011), in which the symbols' weights and the minutes'
+scores stay distributed and only matrices as wide as the subspace are solved centrally.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -20,11 +18,10 @@ from tickwright.operators.kernels import Columns, apply_by_group
 from tickwright.operators.market import MIN_RETURNS
 from tickwright.operators.vectors import arrays_of, daily_vectors, matrix_of, stacked, tile_of, vector_sizes
 from tickwright.session import side_by_side
-from tickwright.sources.inputs import literal_rows, no_rows
-from tickwright.sources.scratch import materialize
+from tickwright.sources.inputs import no_rows
+from tickwright.sources.scratch import Steps, materialize
 
 FACTORS = 3
-DIRECT_LIMIT = 1500
 SUBSPACE_WIDTH = 16
 TILE_SYMBOLS = 1024
 MAX_STEPS = 300
@@ -111,39 +108,21 @@ def _best_directions(basis: DataFrame, scores: DataFrame, width: int) -> tuple[n
 def _by_iteration(
     vectors: DataFrame, symbols: DataFrame, count: int, factors: int, tile_symbols: int
 ) -> tuple[DataFrame, np.ndarray]:
-    """Each symbol's `weights` on the factors, and the factors' energies, for any number of symbols."""
+    """Each symbol's `weights` on the factors, and the factors' energies."""
     width, tile = min(max(SUBSPACE_WIDTH, 2 * factors), count), tile_of(count // tile_symbols + 1)
-    vectors = vectors.withColumn("tile", tile)
-    basis, reached = materialize(_random_basis(symbols.withColumn("tile", tile), width)), 0.0
+    vectors, bases, all_scores = materialize(vectors.withColumn("tile", tile)), Steps(), Steps()
+    basis, reached = bases.advance(_random_basis(symbols.withColumn("tile", tile), width)), 0.0
     for step in range(1, MAX_STEPS + 1):
-        scores = materialize(_scores(vectors, basis))
+        scores = all_scores.advance(_scores(vectors, basis))
         turn, energies = _best_directions(basis, scores, width)
         gain, reached = energies[:factors].sum() - reached, energies[:factors].sum()
         if gain * step <= reached * TOLERANCE:
             return _turned(basis, turn[:, :factors]), energies[:factors]
-        basis = materialize(_next_basis(vectors, basis, scores, turn, energies))
+        basis = bases.advance(_next_basis(vectors, basis, scores, turn, energies))
     raise RuntimeError(f"the factors were still gaining energy after {MAX_STEPS} steps")
 
 
-def _directly(vectors: DataFrame, symbols: DataFrame, factors: int) -> tuple[DataFrame, np.ndarray]:
-    """The same from the exact eigenvectors, for symbols that were counted and are few."""
-    names = symbols.select("symbol").toArrow()["symbol"].sort().combine_chunks()
-
-    def products_of_day(day: pa.Table) -> Columns:
-        returns, _ = stacked(day)
-        products = np.zeros((day.num_rows, len(names)))
-        products[:, pc.index_in(day["symbol"], names).to_numpy()] = returns @ returns.T
-        return {"symbol": day["symbol"], "weights": arrays_of(products)}
-
-    summed = apply_by_group(vectors, ["day"], products_of_day, _BASIS).groupBy("symbol").agg(_array_sum("weights"))
-    energies, directions = np.linalg.eigh(matrix_of(summed.toArrow().sort_by("symbol")["weights"]))
-    weights = list(zip(names.to_pylist(), directions[:, ::-1][:, :factors].tolist()))
-    return literal_rows(vectors.sparkSession, weights, _BASIS), energies[::-1][:factors]
-
-
-def return_factors(
-    returns: DataFrame, factors: int = FACTORS, direct_limit: int = DIRECT_LIMIT, tile_symbols: int = TILE_SYMBOLS
-) -> DataFrame:
+def return_factors(returns: DataFrame, factors: int = FACTORS, tile_symbols: int = TILE_SYMBOLS) -> DataFrame:
     """Each symbol's loading on the orthonormal factors that explain most of all squared returns.
 
     Missing returns count as zero, and nothing is centred or scaled.
@@ -154,10 +133,7 @@ def return_factors(
     if not count:
         return no_rows(returns.sparkSession, LOADINGS)
     vectors = join_per_key(every_vector, symbols.select("symbol"), "symbol")
-    if count <= direct_limit:
-        weights, energies = _directly(vectors, symbols, factors)
-    else:
-        weights, energies = _by_iteration(vectors, symbols, count, factors, tile_symbols)
+    weights, energies = _by_iteration(vectors, symbols, count, factors, tile_symbols)
 
     energy = F.lit(np.maximum(energies, 0).tolist())[F.col("index")]
     loadings = weights.select("symbol", F.posexplode("weights").alias("index", "loading"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import MINUTE, at, floor_time, micros, micros_between, shifted, slot_number
+from tickwright.functions.numbers import floor_div
 from tickwright.operators.bars import BAR_BLOCK
 from tickwright.operators.timeline import running
 from tickwright.sources.scratch import materialize
@@ -17,6 +18,7 @@ from tickwright.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 RECENT_BARS = (2, 5, 20, 60)
+RUN_BARS = 10_000
 # Coefficients are pulled toward zero as if by this many examples, which steadies a fit on few and vanishes on many.
 _PRIOR_EXAMPLES = 20
 # Ratios beyond this say no more about the next minute, and exponents beyond this leave the range of a double.
@@ -114,8 +116,12 @@ def volume_examples(traded: DataFrame) -> DataFrame:
     }
     bars = traded.select("symbol", "bar_timestamp", "volume")
     history = running(bars, ["symbol"], block, ["bar_timestamp"], earlier, include_self=False)
-    in_block = Window.partitionBy("symbol", block).orderBy("bar_timestamp")
-    levels = [F.coalesce(F.avg(log_volume).over(in_block.rowsBetween(-count, -1)), previous) for count in RECENT_BARS]
+    # Runs of consecutive bars, each led in by as many bars of the run before as the longest average takes.
+    place = F.coalesce("earlier_bars", F.lit(0))
+    runs = F.sequence(*[floor_div(place + reach, RUN_BARS) for reach in (0, max(RECENT_BARS))])
+    history = history.select("*", F.posexplode(runs).alias("copy", "run"))
+    in_run = Window.partitionBy("symbol", "run").orderBy("bar_timestamp")
+    levels = [F.coalesce(F.avg(log_volume).over(in_run.rowsBetween(-count, -1)), previous) for count in RECENT_BARS]
     levels.append(F.col("earlier_total") / F.col("earlier_bars"))
     # After a long pause the long-run level says more than the last few bars do.
     pause = F.least(micros_between("previous.bar_timestamp", "bar_timestamp") / micros(60 * MINUTE), F.lit(1.0))
@@ -123,7 +129,7 @@ def volume_examples(traded: DataFrame) -> DataFrame:
     return (
         history.withColumn("previous_volume", F.col("previous.volume"))
         .withColumns({"label": log_volume - previous, "features": F.array(*pulls, pause, pause * pulls[-1])})
-        .where(F.col("previous_volume").isNotNull())
+        .where((F.col("copy") == 0) & F.col("previous_volume").isNotNull())
         .select(*bars.columns, "previous_volume", "label", "features")
     )
 

@@ -1,145 +1,93 @@
-"""The symbols whose returns are most like each symbol's own, by cosine similarity."""
+"""The symbols whose returns are most like each symbol's own, by cosine similarity.
+
+Each symbol's whole history is folded into a sketch of fixed width, which keeps products on average (Charikar, Chen
+and Farach-Colton, 2002). Tiles of sketches yield a few candidates per symbol, and only those get their true cosine.
+"""
 
-import logging
-import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwright.operators.joins import join_per_key
 from tickwright.operators.kernels import Columns, apply_by_group
 from tickwright.operators.market import MIN_RETURNS
-from tickwright.operators.vectors import TILE_SYMBOLS, daily_vectors, stacked, tile_of, vector_sizes
+from tickwright.operators.timeline import running
+from tickwright.operators.vectors import daily_vectors, stacked, tile_of, vector_sizes
 from tickwright.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 NEIGHBORS = 5
-# A market of up to this many symbols is searched in full, which costs less than building an index of it.
-FULL_SEARCH_LIMIT = 8000
-TARGET_RECALL = 0.97
-CELLS_PER_TILE = 4
-
-_MEETING = ["cell", "asker_tile", "member_tile"]
-
-
-def _products_of_day(meeting: pa.Table) -> Columns:
-    """One day's share of the cosines between a tile of askers and a tile of members, as a single row."""
-    units = stacked(meeting)[0] / meeting["norm"].to_numpy()[:, None]
-    asks, symbols = meeting["asks"].to_numpy(), meeting["symbol"].to_numpy()
-    products = units[asks] @ units[~asks].T
-    return {"askers": [symbols[asks]], "members": [symbols[~asks]], "products": [products.ravel()]}
-
-
-def _best_of_meeting(days: pa.Table, count: int, allow_self: bool) -> Columns:
-    """Add up the days, and keep each asker's `count` most similar members."""
-    askers, members = (pc.unique(pc.list_flatten(days[side])).sort() for side in ("askers", "members"))
-    cosines = np.zeros((len(askers), len(members)))
-    for day_askers, day_members, products in zip(days["askers"], days["members"], days["products"]):
-        rows, columns = pc.index_in(day_askers.values, askers), pc.index_in(day_members.values, members)
-        share = products.values.to_numpy().reshape(len(rows), len(columns))
-        cosines[np.ix_(rows.to_numpy(), columns.to_numpy())] += share
-    if not allow_self:
-        own_column = pc.index_in(askers, members).fill_null(-1).to_numpy()
-        cosines[own_column >= 0, own_column[own_column >= 0]] = -np.inf
-    best = np.argsort(-cosines, axis=1, kind="stable")[:, :count]
-    rows, places = np.nonzero(np.isfinite(np.take_along_axis(cosines, best, axis=1)))
-    columns = best[rows, places]
-    return {"symbol": askers.take(rows), "neighbor": members.take(columns), "similarity": cosines[rows, columns]}
-
-
-class _Search:
-    """Exact nearest neighbours within cells. A cell of any size is cut into tiles, and each tile into days."""
-
-    def __init__(self, vectors: DataFrame, tile_symbols: int):
-        self.vectors = vectors
-        self.tile_symbols = tile_symbols
-
-    def in_cells(self, askers: DataFrame, members: DataFrame, count: int, allow_self: bool = False) -> DataFrame:
-        """For each asker, the `count` most similar members of the cells that it asks; both have `symbol` and `cell`."""
-        asks = F.col("asks")
-        sides = askers.select("symbol", "cell", F.lit(True).alias("asks")).union(
-            members.select("symbol", "cell", F.lit(False))
-        )
-        asker_tiles, member_tiles = (F.ceil(F.count_if(side) / self.tile_symbols) for side in (asks, ~asks))
-        shapes = sides.groupBy("cell").agg(asker_tiles.alias("askers"), member_tiles.alias("members"))
-        own_tile = tile_of(F.when(asks, F.col("askers")).otherwise(F.col("members")))
-        facing = F.when(asks, F.col("members")).otherwise(F.col("askers"))
-        seats = (
-            sides.join(shapes.where(F.least("askers", "members") > 0), "cell")
-            .withColumn("facing", F.explode(F.sequence(F.lit(0), facing - 1)))
-            .select(
-                "symbol",
-                "cell",
-                "asks",
-                F.when(asks, own_tile).otherwise(F.col("facing")).alias("asker_tile"),
-                F.when(asks, F.col("facing")).otherwise(own_tile).alias("member_tile"),
-            )
-        )
-        days = apply_by_group(
-            self.vectors.join(seats, "symbol"),
-            [*_MEETING, "day"],
-            _products_of_day,
-            "askers array<string>, members array<string>, products array<double>",
-        )
-        pick = partial(_best_of_meeting, count=count, allow_self=allow_self)
-        found = apply_by_group(days, _MEETING, pick, "symbol string, neighbor string, similarity double")
-        rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbor"))
-        best = found.withColumn("rank", rank).where(F.col("rank") <= count)
-        return best.select("symbol", F.col("rank").cast("bigint"), "neighbor", "similarity")
-
-    def among(self, askers: DataFrame, members: DataFrame, count: int, allow_self: bool = False) -> DataFrame:
-        """For each asker, the `count` most similar of all members."""
-        one_cell = {"cell": F.lit(0)}
-        return self.in_cells(askers.withColumns(one_cell), members.withColumns(one_cell), count, allow_self)
-
-
-def _through_index(search: _Search, symbols: DataFrame, total: int, count: int) -> DataFrame:
-    """Put each symbol in the cell of its most similar leader, and let it ask only the cells of its nearest leaders.
-
-    How many cells that takes is measured: one tile of symbols is searched in full, and the number is the least that
-    finds `TARGET_RECALL` of their true neighbours. A market without such structure is searched in full after all.
-    """
-    leader_count = CELLS_PER_TILE * total // search.tile_symbols
-    leaders = materialize(symbols.orderBy(F.xxhash64("symbol", F.lit("leader"))).limit(leader_count))
-    audited = materialize(symbols.orderBy(F.xxhash64("symbol", F.lit("audit"))).limit(TILE_SYMBOLS))
+CANDIDATES_PER_NEIGHBOR = 4
+SKETCH_WIDTH = 8192
+TILE_SYMBOLS = 512
+
+
+def _sketches(vectors: DataFrame, width: int) -> DataFrame:
+    """Each symbol's `returns`, summed into cells. The market's minutes take the cells in turn, with random signs."""
+    entries = vectors.select("symbol", "day", "norm", F.inline("returns"))
+    minutes = entries.select("day", "minute").distinct()
+    turns = running(minutes, [], F.col("day"), ["minute"], {"turn": (F.sum, F.lit(1))}).drop("day")
+    sign = F.pmod(F.xxhash64("minute"), 2) * 2 - 1
+    cells = (
+        join_per_key(entries, turns, "minute")
+        .groupBy("symbol", (F.col("turn") % width).alias("minute"))
+        .agg(F.sum(sign * F.col("value") / F.col("norm")).alias("value"))
+    )
+    return cells.groupBy("symbol").agg(F.collect_list(F.struct("minute", "value")).alias("returns"))
+
 
-    def nearest_cells(askers: DataFrame, cells: int) -> DataFrame:
-        return search.among(askers, leaders, cells, allow_self=True).withColumnRenamed("neighbor", "cell")
+def _best_of_meeting(meeting: pa.Table, count: int) -> Columns:
+    """For each asker, the `count` other members whose sketches have the greatest product with its own."""
+    meeting = meeting.sort_by("symbol")
+    sketches, asks, symbols = stacked(meeting)[0], meeting["asks"].to_numpy(), meeting["symbol"].to_numpy()
+    products = sketches[asks] @ sketches[~asks].T
+    best = np.argsort(-products, axis=1, kind="stable")[:, : count + 1]
+    askers, members = np.repeat(symbols[asks], best.shape[1]), symbols[~asks][best].ravel()
+    others, estimates = askers != members, np.take_along_axis(products, best, axis=1).ravel()
+    return {"symbol": askers[others], "neighbor": members[others], "similarity": estimates[others]}
 
-    homes = materialize(nearest_cells(symbols, 1).select("symbol", "cell"))
-    truth = search.among(audited, symbols, count).select("symbol", "neighbor")
-    reached = truth.join(homes.toDF("neighbor", "cell"), "neighbor").join(
-        nearest_cells(audited, leader_count), ["symbol", "cell"]
+
+def _first(pairs: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbor"))
+    best = pairs.withColumn("rank", rank).where(F.col("rank") <= count)
+    return best.select("symbol", F.col("rank").cast("bigint"), "neighbor", "similarity")
+
+
+def _candidates(sketches: DataFrame, tiles: int, count: int) -> DataFrame:
+    """Let every tile of askers meet every tile of members. A meeting gives out `count` rows per asker."""
+    own, facing, asks = tile_of(tiles), F.col("facing"), F.col("asks")
+    seats = (
+        sketches.withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        .withColumn("asks", F.explode(F.lit([True, False])))
+        .withColumns({"askers": F.when(asks, own).otherwise(facing), "members": F.when(asks, facing).otherwise(own)})
     )
-    probes = math.ceil(reached.agg(F.percentile("rank", TARGET_RECALL)).first()[0])
-    log.info("the target recall takes %d of %d cells", probes, leader_count)
-    if probes > leader_count / 2:
-        return search.among(symbols, symbols, count)
+    pick, schema = partial(_best_of_meeting, count=count), "symbol string, neighbor string, similarity double"
+    return _first(apply_by_group(seats, ["askers", "members"], pick, schema), count)
+
 
-    found = materialize(search.in_cells(materialize(nearest_cells(symbols, probes)), homes, count))
-    served = found.where(F.col("rank") == count).select("symbol")
-    short_of_neighbors = symbols.join(served, "symbol", "left_anti")
-    return found.join(served, "symbol", "left_semi").union(search.among(short_of_neighbors, symbols, count))
+def _true_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The `similarity` of each pair, added up over the days of the asking symbol."""
+    days = vectors.select("symbol", "day", F.map_from_entries("returns").alias("own"), "norm")
+    others = days.toDF("neighbor", "day", "other", "other_norm")
+    products = F.map_values(F.map_zip_with("own", "other", lambda _, own, other: F.zeroifnull(own * other)))
+    product = F.aggregate(products, F.lit(0.0), lambda total, one: total + one) / F.col("norm") / F.col("other_norm")
+    both = pairs.join(days, "symbol").join(others, ["neighbor", "day"], "left")
+    return both.groupBy("symbol", "neighbor").agg(F.zeroifnull(F.sum(product)).alias("similarity"))
 
 
 def similar_symbols(
-    returns: DataFrame,
-    count: int = NEIGHBORS,
-    full_search_limit: int = FULL_SEARCH_LIMIT,
-    tile_symbols: int = TILE_SYMBOLS,
+    returns: DataFrame, count: int = NEIGHBORS, sketch_width: int = SKETCH_WIDTH, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
     """Each symbol's `count` nearest others, with missing returns as zero.
 
-    Similarities are always true cosines. In a large market the choice of neighbours is approximate.
+    Similarities are true cosines. The choice of neighbours is approximate, since a sketch misjudges a cosine by up to
+    about 1 / sqrt(`sketch_width`), and by less the shorter the history.
     """
-    vectors = materialize(daily_vectors(returns))
-    eligible = vector_sizes(vectors).where((F.col("return_count") >= MIN_RETURNS) & (F.col("energy") > 0))
+    every_vector = materialize(daily_vectors(returns))
+    eligible = vector_sizes(every_vector).where((F.col("return_count") >= MIN_RETURNS) & (F.col("energy") > 0))
     norms = materialize(eligible.select("symbol", F.sqrt("energy").alias("norm")))
-    search, symbols, total = _Search(vectors.join(norms, "symbol"), tile_symbols), norms.select("symbol"), norms.count()
-    if total <= max(full_search_limit, tile_symbols):
-        return search.among(symbols, symbols, count)
-    return _through_index(search, symbols, total, count)
+    vectors, tiles = every_vector.join(norms, "symbol"), norms.count() // tile_symbols + 1
+    candidates = _candidates(_sketches(vectors, sketch_width), tiles, count * CANDIDATES_PER_NEIGHBOR)
+    return _first(_true_cosines(candidates.select("symbol", "neighbor"), vectors), count)

@@ -33,7 +33,7 @@ SETTLED_WITHIN = 0.25
 _AXES = (np.linspace(np.log(1 - MAX_PERSISTENCE), 0.0, 18), np.linspace(-14.0, 7.0, 18))
 _NEIGHBOURS = np.array([(row, column) for row in range(-2, 3) for column in range(-2, 3)])
 _POINTS = "points array<double>"
-_FIT = f"alpha double, beta double, log_likelihood double, next_volatility double, {_POINTS}"
+_FIT = f"alpha double, beta double, log_likelihood double, next_volatility double, is_settled boolean, {_POINTS}"
 
 
 def _first_points() -> np.ndarray:
@@ -89,9 +89,10 @@ def _conclude(points: np.ndarray, scores: np.ndarray, following: np.ndarray, ref
     if refinement:
         grids = scores.reshape(-1, len(_NEIGHBOURS))
         hoped_for = (grids.max(axis=1) + np.ptp(grids, axis=1)).max()
-        if hoped_for < scores.max() + SETTLED_WITHIN or refinement == MAX_REFINEMENTS:
-            return fit | {"points": [None]}
-    return fit | {"points": [_next_points(points, scores, refinement).ravel()]}
+        is_settled = hoped_for < scores.max() + SETTLED_WITHIN
+        if is_settled or refinement == MAX_REFINEMENTS:
+            return fit | {"is_settled": [is_settled], "points": [None]}
+    return fit | {"is_settled": [False], "points": [_next_points(points, scores, refinement).ravel()]}
 
 
 def _first_array(rows: pa.Table, column: str) -> np.ndarray:

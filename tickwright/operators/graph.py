@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.operators.joins import join_per_key
-from tickwright.sources.scratch import materialize
+from tickwright.sources.scratch import Steps
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -38,8 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Even a long chain takes only a logarithmic number of steps, and no step gathers a node's neighbours in one place.
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("other"))
-    links = links.where(F.col("node") != F.col("other"))
+    links, steps = links.where(F.col("node") != F.col("other")), Steps()
     while True:
-        links = materialize(_small_star(_large_star(links)))
+        links = steps.advance(_small_star(_large_star(links)))
         if _are_stars(links):
             return links.union(links.select("other", "other").distinct()).toDF("node", "component")

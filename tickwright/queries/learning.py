@@ -1,13 +1,15 @@
 """Queries that learn a model from the tables and apply it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwright.models import anomalies, clusters, factors, forecasts, similarity, volatility
 from tickwright.operators import bars
 from tickwright.operators.rolling import volume_spikes
 from tickwright.operators.ticks import last_load_time, stage
+from tickwright.plans.reporting import warn_about
 from tickwright.sources.inputs import read_input
-from tickwright.sources.scratch import scratch_folder
+from tickwright.sources.scratch import materialize, scratch_folder
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +29,10 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's fitted model of changing volatility, and its forecast for the next minute."""
-    return volatility.forecast_volatility(bars.returns(_fetches(spark, data_dir)))
+    """Each symbol's fitted model of changing volatility, and its forecast for the next minute. Unsettled fits warn."""
+    fits = materialize(volatility.forecast_volatility(bars.returns(_fetches(spark, data_dir))))
+    warn_about(fits.where(~F.col("is_settled")), "volatility fits that did not settle", F.col("symbol"))
+    return fits.drop("is_settled")
 
 
 def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,22 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class Steps:
+    """The states of an iteration. Each is materialised, and then takes the place of the one before."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The previous one can no longer be read."""
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = TemporaryFolder(spark, _shared_folder(spark), "step")
+        stored = _written(rows, self._folder.path)
+        if previous:
+            previous.discard()
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory or on disk while a job uses them several times. Lost parts are computed again."""
