@@ -4,6 +4,7 @@ import json
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -93,6 +94,11 @@ def rows_of(result, *columns):
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def rows_on_disk(folder):
+    """The rows in all Parquet files under a folder, live or replaced."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for name in schemas.INPUTS:

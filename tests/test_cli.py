@@ -5,8 +5,9 @@ import shlex
 
 import pytest
 
-from tests.support import bar_rows, tick_rows, when, write_table
+from tests.support import bar_rows, rows_of, tick_rows, when, write_table
 from tickwright import cli, schemas
+from tickwright.operators.traffic import sliding_spans
 from tickwright.plans.maintenance import archive_table, bars_table
 from tickwright.plans.marts import Marts
 from tickwright.sources.inputs import read_parquet
@@ -42,17 +43,21 @@ def test_the_batch_jobs_in_turn(spark, run, tmp_path, capsys):
         full_refresh,
         "resume --topic @topic --commits @commits --raw @raw --quarantine @rejects",
         "load --topic @topic --raw @raw --quarantine @rejects",
-        "refresh --raw @raw --output @marts",
+        "refresh --raw @raw --output @marts --watchlists @lists",
+        "lookup --raw @raw --symbol a --start 2025-02-01 --output @found",
         "check-data --watchlists @lists --raw @raw",
     ]:
         assert run(line) == 0
     assert spark.table("mart.moving_average").count() == 2
+    assert spark.table("mart.top_gainers_losers").first().percent_change == 0
+    assert read_raw(spark, f"{tmp_path}/found").count() == 1
     assert run("dashboard --raw @raw --marts @marts --symbol A --end 2025-02-03T10:30") == 0
     assert "|Moving Average 15m|12.0 |" in capsys.readouterr().out
 
     assert run("check-data --watchlists @lists --raw @raw --export @export") == 1
     assert run("backfill --export @export --raw @raw --quarantine @set_aside") == 0
-    assert run(full_refresh) == 1
+    assert run("schedule --raw @raw --output @marts --watchlists @lists --every once") == 1
+    assert run("refresh --raw @raw --output @marts --watchlists @lists") == run(full_refresh) == 1
     assert spark.table("mart.moving_average").count() == 3
 
     assert run("compact --raw @raw") == run("retire --raw @raw --archive @archive --as-of 2025-02-03") == 0
@@ -74,10 +79,11 @@ def test_the_chain_can_run_twice(spark, run, tmp_path):
 def test_the_streaming_jobs_feed_each_other(spark, run, tmp_path):
     lines = [
         "stream-poll --watchlists @lists --bars @bars --topic @topic --output @poller",
-        "stream-ingest --topic @topic --raw @raw --quarantine @rejects",
+        "stream-ingest --topic @topic --raw @raw --quarantine @rejects --commits @commits --batch-limit 5",
         "stream-latest-prices --topic @topic --table @prices",
         "stream-topic-metrics --topic @topic --table @metrics",
         "stream-delivery-match --topic @topic --raw @raw --output @match",
+        "stream-delivery-match --topic @topic --raw @ticks --output @unmatched --settle",
         "stream-marts --raw @raw --output @marts",
         "stream-candles --raw @raw --table @candles",
         "stream-sessions --raw @ticks --table @sessions",
@@ -88,12 +94,16 @@ def test_the_streaming_jobs_feed_each_other(spark, run, tmp_path):
     tables = [
         topic_jobs.latest_prices_table(spark, f"{tmp_path}/prices"),
         topic_jobs.topic_metrics_table(spark, f"{tmp_path}/metrics"),
-        DeliveryMatch(spark, f"{tmp_path}/match").waiting,
         Marts(spark, f"{tmp_path}/marts").moving_average,
         tick_jobs.candles_table(spark, f"{tmp_path}/candles"),
         tick_jobs.sessions_table(spark, f"{tmp_path}/sessions"),
     ]
-    assert [table.read().count() for table in tables] == [1, 5, 2, 1, 1, 1]
+    assert [table.read().count() for table in tables] == [1] * 5
+    assert sliding_spans(tables[1].read()).count() == 5
+    outcomes = [DeliveryMatch(spark, f"{tmp_path}/{name}").outcomes.read() for name in ("match", "unmatched")]
+    assert [rows_of(outcome, "tick_id") for outcome in outcomes] == [[(1,)], [(None,)]]
+    assert run("consumer-lag --topic @topic --commits @commits --output @lag") == 0
+    assert rows_of(read_parquet(spark, f"{tmp_path}/lag", "pending_messages bigint")) == [(0,)]
     assert read_raw(spark, f"{tmp_path}/raw").first().volume == 900
 
 

@@ -78,6 +78,12 @@ def test_a_stop_between_storing_and_committing_offsets_loses_and_doubles_nothing
     assert (raw.read().count(), quarantine.read().count()) == (3, 4)
 
 
+def test_a_load_in_many_lanes_uses_up_few_more_ids_than_it_has_ticks(spark, raw, quarantine, tiny_blocks):
+    ingest.load_messages(messages_of(spark, [payload(f"S{number}") for number in range(1000)]), raw, quarantine)
+    numbers = {number for (number,) in rows_of(raw.read(), "id")}
+    assert len(numbers) == 1000 and max(numbers) <= raw.progress(ingest.LAST_ID) < 2000
+
+
 def test_offsets_do_not_move_when_storing_fails(spark, raw, quarantine, tmp_path):
     commits = ingest.commits_table(spark, str(tmp_path / "commits"))
     with stopping_before_commit("raw"):

@@ -4,7 +4,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import Stopped, bar_rows, frame, minutes, money, rows_of, stopping_before_commit, ticks_of, when
+from tests.support import bar_rows, frame, minutes, money, rows_of, stopping_before_commit, ticks_of, when
 from tickwright import schemas
 from tickwright.operators.feed import finish_candles
 from tickwright.plans import maintenance
@@ -45,6 +45,19 @@ def test_compaction_keeps_the_old_files_when_rows_go_missing(raw):
     assert raw.folders() == folders
 
 
+def test_compaction_leaves_a_month_that_is_loaded_meanwhile(spark, raw):
+    consumer, commit = raw_table(spark, raw.root.path), raw.commit
+
+    def load_first(add, remove, **options):
+        if remove[0].endswith("2025_02"):
+            consumer.append(ticks_of(spark, [("B", "10:00", 1, 1)], first_id=5000))
+        commit(add, remove, **options)
+
+    with patch.object(raw, "commit", load_first), patch("tickwright.session.MAX_CONCURRENT_ACTIONS", 1):
+        assert [month.files_after for month in maintenance.compact(raw)] == [1, 4]
+    assert raw.read().count() == 2001
+
+
 @pytest.mark.parametrize("stopped_table", ["archive", "raw"])
 def test_retention_counts_each_tick_once_wherever_it_stops(spark, raw, tmp_path, stopped_table):
     archive, february = maintenance.archive_table(spark, str(tmp_path / "archive")), raw.folders(["2025_02"])
@@ -57,14 +70,8 @@ def test_retention_counts_each_tick_once_wherever_it_stops(spark, raw, tmp_path,
 
 
 def test_compacting_between_the_summary_and_the_drop_doubles_nothing(spark, raw, tmp_path):
-    archive, commit = maintenance.archive_table(spark, str(tmp_path / "archive")), raw.commit
-
-    def stop_at_the_drop(remove=(), progress=None):
-        if remove:
-            raise Stopped
-        commit(progress=progress)
-
-    with patch.object(raw, "commit", stop_at_the_drop), pytest.raises(Stopped):
+    archive = maintenance.archive_table(spark, str(tmp_path / "archive"))
+    with stopping_before_commit("raw"):
         maintenance.retire_months(raw, archive, when("10:00"))
     assert (raw.read().count(), archive.read().count()) == (2000, 10)
     maintenance.compact(raw)

@@ -53,6 +53,12 @@ def test_the_top_five_are_cut_before_they_are_shuffled(plan):
     assert "volume" not in found
 
 
+@pytest.mark.parametrize("name", ["top_gainers_losers", "latest_prices", "baseline_candidates"])
+def test_the_latest_ticks_are_found_without_sorting_all(plan, name):
+    found = plan(name)
+    assert (steps(found, "HashAggregate"), steps(found, "SortAggregate")) == (2, 0)
+
+
 def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark, explain):
     cramped = spark.newSession()
     cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -3,18 +3,19 @@
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, tick_rows, ticks_of, when
+from tests.support import Stopped, frame, minutes, rows_of, tick_rows, ticks_of, when
 from tickwright import schemas
 from tickwright.operators.messages import encode
 from tickwright.plans.maintenance import compact
 from tickwright.session import setting, side_by_side
 from tickwright.sources import catalog, topic
-from tickwright.sources.raw import follow_raw, raw_table
+from tickwright.sources.raw import follow_raw, look_up, raw_table
 from tickwright.sources.scratch import CHECKPOINT_DIR, materialized, scratch_folder
-from tickwright.sources.table import ConcurrentChange, Table
+from tickwright.sources.table import POINTERS, SORT_KEY, SWAPS, ConcurrentChange, Table
 from tickwright.sources.warehouse import embedded_warehouse
 
 JANUARY, FEBRUARY = ("a", "2025-01-31 23:59:59.999999", 1, 1), (" b", "2025-02-01 00:00", 2, 2)
@@ -53,19 +54,53 @@ def test_folders_cannot_be_replaced_twice(raw):
         raw.commit(remove=folders)
 
 
-def test_a_commit_that_loses_a_race_is_made_on_top_of_the_winner(spark, raw):
+def test_of_two_loads_at_once_the_second_fails_and_harms_nothing(spark, raw):
     rival, create_text = raw_table(spark, raw.root.path), raw.root.create_text
 
     def let_the_rival_in_first(name, text):
-        if not rival.progress("rival"):
-            rival.append(ticks_of(spark, [JANUARY], first_id=8), {"rival": True})
+        rival.append(ticks_of(spark, [JANUARY], first_id=8))
         create_text(name, text)
 
-    with patch.object(raw.root, "create_text", let_the_rival_in_first):
+    with patch.object(raw.root, "create_text", let_the_rival_in_first), pytest.raises(FileExistsError):
         raw.append(ticks_of(spark, [JANUARY], first_id=9))
+    assert ids(raw.read()) == [1, 2, 8]
+    raw.append(ticks_of(spark, [JANUARY], first_id=9))
     assert ids(raw.read()) == [1, 2, 8, 9]
 
 
+def test_a_load_that_stops_after_its_commit_is_completed_by_the_next_job(spark, raw):
+    with patch.object(raw.root, "move_files", side_effect=Stopped), pytest.raises(Stopped):
+        raw.append(ticks_of(spark, [JANUARY, FEBRUARY], first_id=3), {"load": 2})
+    reopened = raw_table(spark, raw.root.path)
+    assert (reopened.progress("load"), ids(reopened.read()), ids(reopened.loaded(1, 2))) == (2, [1, 2, 3, 4], [3, 4])
+
+
+def test_neither_a_pointer_nor_what_the_view_consults_grows_with_appends(spark, raw, tmp_path):
+    def metadata_after(appends):
+        for _ in range(appends):
+            raw.append(ticks_of(spark, [JANUARY, FEBRUARY]), rebalance=False)
+        root = tmp_path / "raw table"
+        return max((root / POINTERS).iterdir()).stat().st_size, set((root / SWAPS).iterdir()), set(root.glob("*/*"))
+
+    assert metadata_after(1) == metadata_after(6)
+
+
+def test_a_lookup_finds_all_spellings_and_skips_other_symbols(spark, tmp_path, capsys):
+    raw = raw_table(spark, str(tmp_path))
+    for load, spelling in enumerate(["S{:02d}", " s{:02d}"]):
+        ticks = [(spelling.format(step % 40), when("10:00") + minutes(step / 40), step, step) for step in range(4000)]
+        raw.append(ticks_of(spark, ticks, first_id=4000 * load).repartition(4), rebalance=False)
+    for _ in ("as loaded", "compacted"):
+        found = look_up(raw, "s07 ", when("10:00"), when("10:02"))
+        assert (ids(found), look_up(raw, "S07").count()) == ([7, 47, 4007, 4047], 200)
+        files = [pq.read_table(path.removeprefix("file://"))[SORT_KEY].to_pylist() for path in raw.read().inputFiles()]
+        assert all(keys == sorted(keys) for keys in files)
+        compact(raw, target_bytes=40_000)
+    assert len(files) >= 3 and sum(keys[0] <= "S07" <= keys[-1] for keys in files) <= 2
+    found.explain("formatted")
+    assert f"EqualTo({SORT_KEY},S07)" in capsys.readouterr().out
+
+
 def test_the_staging_view_follows_a_table_through_loads_and_compaction(spark, raw, tmp_path):
     catalog.expose_staging_view(spark, raw.root.path, str(tmp_path))
     raw.write(ticks_of(spark, [FEBRUARY], first_id=9))
@@ -93,11 +128,31 @@ def test_a_table_is_followed_through_its_commits_even_before_the_first(spark, tm
     assert follow_raw(spark, str(tmp_path / "plain")).isStreaming
 
 
-def test_the_staging_view_of_an_emptied_table_has_its_types_and_no_rows(spark, raw, tmp_path):
+@pytest.mark.parametrize("state", ["emptied", "new"])
+def test_the_staging_view_of_a_table_without_rows_has_its_types_and_shows_the_next_load(spark, raw, tmp_path, state):
     raw.commit(remove=raw.folders())
-    catalog.expose_staging_view(spark, raw.root.path, str(tmp_path))
+    table = raw if state == "emptied" else raw_table(spark, str(tmp_path / "new"))
+    catalog.expose_staging_view(spark, table.root.path, str(tmp_path))
     view = spark.table(catalog.STAGING_VIEW)
     assert (view.dtypes, view.count()) == (ticks_of(spark, [JANUARY]).dtypes, 0)
+    table.append(ticks_of(spark, [JANUARY], first_id=5))
+    assert ids(spark.table(catalog.STAGING_VIEW)) == [5]
+
+
+@pytest.mark.parametrize("statement, shown", [("ALTER TABLE", [1, 2]), ("ALTER VIEW", [1, 2]), ("DROP", [7])])
+def test_a_catalog_name_stays_readable_wherever_its_swap_stops(spark, raw, tmp_path, statement, shown):
+    catalog.expose_table(raw, "mart.ticks", str(tmp_path))
+    raw.replace(ticks_of(spark, [JANUARY], first_id=7))
+    run = spark.sql
+
+    def run_or_stop(text):
+        if text.startswith(statement):
+            raise Stopped
+        return run(text)
+
+    with patch.object(spark, "sql", run_or_stop), pytest.raises(Stopped):
+        catalog.expose_table(raw, "mart.ticks", str(tmp_path))
+    assert ids(spark.table("mart.ticks")) == shown
 
 
 def test_a_folder_topic_gives_later_messages_higher_offsets(spark, tmp_path):
@@ -130,6 +185,19 @@ def test_the_warehouse_returns_exactly_what_it_was_last_given(spark, tmp_path):
     assert sorted(rows_of(warehouse.read_table(spark, "ticks", schemas.RAW_TICKS))) == rows
 
 
+def test_the_warehouse_has_real_timestamps_and_keeps_its_rows_when_a_swap_fails(spark, tmp_path):
+    warehouse, layout = embedded_warehouse(spark, str(tmp_path)), "id bigint, seen timestamp"
+    warehouse.replace_table(ticks_of(spark, [JANUARY]), "ticks")
+    with warehouse.transaction(spark) as execute:
+        execute("CREATE TABLE theirs (id BIGINT, seen TIMESTAMP)")
+        execute("""INSERT INTO theirs SELECT "id", "event_timestamp" FROM ticks WHERE HOUR("ingested_at") = 23""")
+        execute("""ALTER TABLE ticks ADD CHECK ("volume" < 2)""")
+    assert rows_of(warehouse.read_table(spark, "theirs", layout)) == [(1, when(JANUARY[1]))]
+    with pytest.raises(Exception, match="constraint"):
+        warehouse.replace_table(ticks_of(spark, [FEBRUARY], first_id=2), "ticks")
+    assert ids(warehouse.read_table(spark, "ticks", schemas.RAW_TICKS)) == [1]
+
+
 def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     first, second = (Path(scratch_folder(spark, "test").removeprefix("file:")) for _ in range(2))
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

@@ -13,9 +13,11 @@ from tests.support import (
     bar_rows,
     frame,
     messages_of,
+    minutes,
     money,
     payload,
     rows_of,
+    rows_on_disk,
     run_sql,
     stopping_before_commit,
     ticks_of,
@@ -23,13 +25,17 @@ from tests.support import (
     when,
 )
 from tickwright import schemas
+from tickwright.operators import consumers, feed, traffic
 from tickwright.operators.messages import decode
+from tickwright.plans import ingest
 from tickwright.plans.maintenance import compact
+from tickwright.plans.marts import Marts
 from tickwright.queries import streams
+from tickwright.session import side_by_side
 from tickwright.sources.raw import raw_table
 from tickwright.sources.table import Table
 from tickwright.sources.topic import FolderTopic
-from tickwright.streaming import poller, tick_jobs
+from tickwright.streaming import poller, tick_jobs, topic_jobs
 from tickwright.streaming.delivery import DeliveryMatch
 from tickwright.streaming.replay import Feed, replay
 from tickwright.streaming.runner import Batch
@@ -86,12 +92,12 @@ def test_a_repeated_batch_stores_no_tick_twice(spark, awkward_dir):
 def test_each_cycle_publishes_the_day_so_far_at_the_sampling_time(spark, tmp_path):
     early = bar_rows("A", [(1, 1, 10), (2, 2, 0)], fetched="10:02") + bar_rows("B", [(5, 5, 5)], fetched="10:02")
     emptied = bar_rows("A", [(None, None, None)], start="10:01", fetched="10:03")
-    feed = Feed(frame(spark, early + emptied * 3, schemas.MINUTE_BARS), "fetched_at", 2)
+    fetches = Feed(frame(spark, early + emptied * 3, schemas.MINUTE_BARS), "fetched_at", 2)
     topic, paths = FolderTopic(spark, str(tmp_path / "topic")), [str(tmp_path / name) for name in ("store", "progress")]
-    query = poller.start_poller(feed.stream, watchlists_of(spark, "a,b"), topic, *paths, every=timedelta(seconds=0.1))
+    query = poller.start_poller(fetches.stream, watchlists_of(spark, "a,b"), topic, *paths, timedelta(seconds=0.1))
     try:
         for delivery in range(2):
-            feed.deliver(delivery)
+            fetches.deliver(delivery)
             query.processAllAvailable()
     finally:
         query.stop()
@@ -137,6 +143,83 @@ def test_either_stream_may_run_ahead(spark, tmp_path, first):
     ]
 
 
+def topic_with(spark, tmp_path, *messages):
+    """Add (partition, offset, broker time, symbol) to a test's topic, and return the topic."""
+    rows = [(partition, offset, when(time), None, payload(symbol)) for partition, offset, time, symbol in messages]
+    frame(spark, rows, schemas.TICK_MESSAGES).write.parquet(str(tmp_path / "topic"), "append")
+    return FolderTopic(spark, str(tmp_path / "topic"))
+
+
+def test_a_partition_that_lags_by_hours_is_counted_and_matched_like_any_other(spark, tmp_path):
+    raw, match = raw_table(spark, str(tmp_path / "raw")), DeliveryMatch(spark, str(tmp_path / "match"))
+    metrics = topic_jobs.topic_metrics_table(spark, str(tmp_path / "metrics"))
+    for number, (symbol, loaded) in enumerate([("LATE", "13:00:30"), ("A", "15:01"), ("B", "18:00")]):
+        raw.append(ticks_of(spark, [(symbol, "10:00", 1, 1)], first_id=number, loaded=loaded))
+    for messages in ([(0, 5, "15:00", "A")], [(1, 5, "13:00", "LATE"), (1, 6, "13:01", "LOST"), (0, 5, "15:00", "A")]):
+        topic = topic_with(spark, tmp_path, *messages)
+        counting = topic_jobs.start_topic_metrics(topic.stream(), metrics, str(tmp_path / "counted"), None)
+        match.start(topic.stream(), raw, str(tmp_path / "matched"), None).awaitTermination()
+        counting.awaitTermination()
+    spans = rows_of(traffic.sliding_spans(metrics.read()), "msg_partition", "messages")
+    assert sorted(spans) == [(0, 1)] * 5 + [(1, 2)] * 5
+    assert sorted(rows_of(match.outcomes.read(), "symbol", "tick_id")) == [("A", 1), ("LATE", 0), ("LOST", None)]
+
+
+def test_a_replacement_consumer_mends_a_stop_between_storing_and_committing(spark, tmp_path):
+    topic = topic_with(spark, tmp_path, (0, 3, "12:00", "A"), (1, 8, "12:00", "TOO LONG A NAME"))
+    raw, commits = raw_table(spark, str(tmp_path / "raw")), ingest.commits_table(spark, str(tmp_path / "commits"))
+    quarantine = ingest.message_quarantine(spark, str(tmp_path / "quarantine"))
+    consume = partial(topic_jobs.start_ingest, topic.stream(), raw, quarantine, every=None, commits=commits)
+    with stopping_before_commit("commits"):
+        consume(str(tmp_path / "first")).awaitTermination()
+    consume(str(tmp_path / "second")).awaitTermination()
+    lag = consumers.lag(commits.read(), topic.read())
+    assert sorted(rows_of(lag, "committed_offset", "pending_messages")) == [(4, 0), (9, 0)]
+    assert (raw.read().count(), quarantine.read().count()) == (1, 1)
+
+
+TICK_JOBS = {
+    "marts": (tick_jobs.start_marts, Marts),
+    "candles": (tick_jobs.start_candles, tick_jobs.candles_table),
+    "sessions": (tick_jobs.start_sessions, tick_jobs.sessions_table),
+    "alerts": (tick_jobs.start_spike_alerts, tick_jobs.alerts_table),
+}
+
+
+@pytest.mark.parametrize("name", TICK_JOBS)
+def test_a_fresh_and_a_late_tick_write_as_much_after_a_long_history_as_after_a_short_one(spark, tmp_path, name):
+    start_job, open_output = TICK_JOBS[name]
+
+    def rows_written(hours):
+        raw, folder = raw_table(spark, str(tmp_path / f"raw{hours}")), tmp_path / str(hours)
+        history = [(symbol, when("20:00") - minutes(10 * back), 1, 1) for symbol in "AB" for back in range(6 * hours)]
+        for load, ticks in enumerate([history, [("A", "20:01", 1, 1), ("A", "18:05", 1, 1)]]):
+            before = rows_on_disk(folder)
+            raw.append(ticks_of(spark, ticks, first_id=1000 * load, loaded=f"20:0{load}"))
+            start_job(raw, open_output(spark, f"{folder}/output"), f"{folder}/progress", None).awaitTermination()
+        return rows_on_disk(folder) - before
+
+    short, long = side_by_side(spark, partial(rows_written, 3), partial(rows_written, 24))
+    assert short == long > 0
+
+
+def test_a_fetched_bar_writes_two_rows_however_much_of_the_day_is_stored(spark, tmp_path):
+    store, hours = poller.PollerStore(spark, str(tmp_path)), range(482_928, 482_952)
+    store.take_in(frame(spark, bar_rows("A", [(1, 1, 1)] * 300), schemas.MINUTE_BARS), hours, {})
+    before = rows_on_disk(tmp_path)
+    store.take_in(frame(spark, bar_rows("A", [(2, 2, 0)], start="15:00"), schemas.MINUTE_BARS), hours, {})
+    assert rows_on_disk(tmp_path) - before == 2
+    assert rows_of(store.snapshots(), "price", "volume") == [(2, 1)]
+
+
+def test_parts_are_folded_now_and_then_without_changing_the_result(spark, tmp_path):
+    sessions = tick_jobs.sessions_table(spark, str(tmp_path))
+    with patch("tickwright.sources.table.FOLD_EVERY", 3):
+        for time in ["2025-02-03 23:56", "2025-02-04 00:04", "2025-02-04 00:00"]:
+            sessions.add(feed.session_parts(ticks_of(spark, [("A", time, 1, 1)])))
+    assert rows_of(sessions.parts(), "tick_count") == rows_of(sessions.read(), "tick_count") == [(3,)]
+
+
 def test_a_reset_checkpoint_is_refused_rather_than_skipped_over(spark, tmp_path):
     table = raw_table(spark, str(tmp_path))
     table.commit(progress=Batch(table.read(), "progress", 3).progress)

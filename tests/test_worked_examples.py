@@ -148,6 +148,15 @@ def test_checks_apply_to_any_table_and_column(spark):
     ]
 
 
+def test_every_finding_is_reported_in_the_log_or_in_a_table(spark, tmp_path, caplog):
+    # The bodies are made up to forge the end of a JSON text.
+    probes = [(number, number, when("10:00"), 503, '{"status":"ok"},{"_end":"end"}]} junk') for number in range(250)]
+    health = consumers.health(frame(spark, probes, schemas.HEALTH_PROBES))
+    assert check_ingest(health) == caplog.text.count(": 503") == 250
+    assert check_ingest(health, str(tmp_path)) == 250
+    assert rows_of(spark.read.parquet(caplog.records[-1].args[-1]), "http_code", "status") == [(503, None)] * 250
+
+
 def test_health_reads_each_field_by_its_type_and_only_warns(spark, caplog):
     # Made-up answers, some of them deliberately broken.
     bodies = [

@@ -17,14 +17,15 @@ from tickwright.operators import consumers, panels
 from tickwright.operators.movers import BUILD_INTERVAL
 from tickwright.plans import ingest, maintenance, publish, runs
 from tickwright.plans.marts import BuildFailed, Marts, run_build
-from tickwright.plans.refresh import refresh_marts
+from tickwright.plans.refresh import apply_new_loads
+from tickwright.plans.schedule import run_schedule
 from tickwright.plans.warehouse import MART_TABLE, RAW_TABLE, build_in_warehouse
 from tickwright.queries.index import all_queries
 from tickwright.session import build_session
 from tickwright.sources.bar_files import FILE_FORMATS, read_bars
 from tickwright.sources.catalog import MART_NAMESPACE
 from tickwright.sources.inputs import read_parquet
-from tickwright.sources.raw import follow_raw, raw_table, read_raw
+from tickwright.sources.raw import follow_raw, look_up, open_raw, raw_table, read_raw
 from tickwright.sources.scratch import write_parquet
 from tickwright.sources.table import Table
 from tickwright.sources.topic import open_topic
@@ -47,14 +48,16 @@ OPTIONS = {
     "as_of": {"help": "ISO-8601 time to take for now", "type": datetime.fromisoformat},
     "bars": {"help": "path of the landed minute bars"},
     "bars_format": {"help": "their file format", "choices": FILE_FORMATS},
+    "batch_limit": {"help": "most messages (Kafka) or files (a folder) in one batch", "type": int},
     "checkpoint": {"help": "folder for the stream's progress"},
     "commits": {"help": "path of the table of committed offsets"},
     "data": {"help": "folder that holds the input tables as NAME.parquet"},
     "day": {"help": "UTC day of the bars; by default the latest", "type": date.fromisoformat},
-    "end": {"help": "end of the time range; by default now", "type": datetime.fromisoformat},
+    "end": {"help": "end of the time range", "type": datetime.fromisoformat},
     "every": {"help": "seconds between batches, or 'once' to take what is waiting and stop", "type": _interval},
     "export": {"help": "path of ticks exported by another store"},
     "group": {"help": "name of the consumer group"},
+    "line_breaks": {"help": "allow quoted line breaks in CSV, and so read each file whole", "action": "store_true"},
     "mart_name": {"help": "name of the mart's table in the database"},
     "marts": {"help": "path of the marts"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "NAME"},
@@ -64,8 +67,10 @@ OPTIONS = {
     "quarantine": {"help": "path of the table of rejected rows"},
     "raw": {"help": "path of the raw table"},
     "raw_name": {"help": "name of the raw table in the database"},
-    "start": {"help": "start of the time range; by default an hour before its end", "type": datetime.fromisoformat},
-    "symbol": {"help": "the symbol whose averages are shown"},
+    "reports": {"help": "folder in which to list the findings as a table, instead of in the log"},
+    "settle": {"help": "when the job ends, count the messages still waiting as not stored", "action": "store_true"},
+    "start": {"help": "start of the time range", "type": datetime.fromisoformat},
+    "symbol": {"help": "the symbol to show"},
     "table": {"help": "path of the table"},
     "ticks": {"help": "path of Parquet files in the raw layout"},
     "topic": {"help": "a folder, or kafka://host:port/name"},
@@ -85,10 +90,12 @@ def job(function: Callable) -> Callable:
 
 
 @job
-def publish_snapshots(spark, watchlists, bars, topic, bars_format="parquet", day=None, as_of=None):
+def publish_snapshots(
+    spark, watchlists, bars, topic, bars_format="parquet", line_breaks=False, day=None, as_of=None, reports=None
+):
     """Poll once: publish a snapshot of every watched symbol."""
-    lists, fetches = read_parquet(spark, watchlists, schemas.WATCHLISTS), read_bars(spark, bars, bars_format)
-    publish.publish_snapshots(lists, fetches, as_of or now(), open_topic(spark, topic), day)
+    lists, fetches = _watchlists(spark, watchlists), read_bars(spark, bars, bars_format, line_breaks=line_breaks)
+    publish.publish_snapshots(lists, fetches, as_of or now(), open_topic(spark, topic), day, reports)
 
 
 @job
@@ -128,48 +135,69 @@ def backfill(spark, export, raw, quarantine):
 
 
 @job
-def upsert_bars(spark, bars, table, bars_format="parquet"):
+def upsert_bars(spark, bars, table, bars_format="parquet", line_breaks=False):
     """Merge fetches into the table of current bars."""
-    maintenance.upsert_bars(maintenance.bars_table(spark, table), read_bars(spark, bars, bars_format))
+    fetches = read_bars(spark, bars, bars_format, line_breaks=line_breaks)
+    maintenance.upsert_bars(maintenance.bars_table(spark, table), fetches)
 
 
 @job
-def build(spark, raw, output, as_of=None):
-    """Expose the staging view and replace the three marts."""
-    run_build(spark, raw, output, as_of)
+def build(spark, raw, output, as_of=None, watchlists=None):
+    """Expose the staging view and replace the three marts; with watchlists, then run the data checks."""
+    run_build(spark, raw, output, as_of or now())
+    if watchlists:
+        check_data(spark, watchlists, raw)
 
 
 @job
-def refresh(spark, raw, output, as_of=None):
-    """Apply the loads since the last build or refresh to the marts."""
-    refresh_marts(read_raw(spark, raw), Marts(spark, output), as_of, MART_NAMESPACE)
+def refresh(spark, raw, output, as_of=None, watchlists=None):
+    """Apply the loads since the last build or refresh to the marts; with watchlists, then run the data checks."""
+    apply_new_loads(open_raw(spark, raw), Marts(spark, output), as_of or now(), MART_NAMESPACE)
+    if watchlists:
+        check_data(spark, watchlists, raw)
 
 
 @job
-def check_ingest(spark, probes):
+def schedule(spark, raw, output, watchlists=None, every=BUILD_INTERVAL):
+    """Keep bringing the marts up to the clock, even on an idle feed; with watchlists, check the data each time."""
+    lists, clock = _watchlists(spark, watchlists), None if every else [now()]
+    for cycle in run_schedule(spark, raw, lists, output, every, clock, MART_NAMESPACE):
+        if cycle.failed and not every:
+            raise ChecksFailed(f"failed: {', '.join(cycle.failed)}")
+
+
+@job
+def check_ingest(spark, probes, reports=None):
     """Warn of unhealthy consumers, without failing."""
-    runs.check_ingest(consumers.health(read_parquet(spark, probes, schemas.HEALTH_PROBES)))
+    runs.check_ingest(consumers.health(read_parquet(spark, probes, schemas.HEALTH_PROBES)), reports)
+
+
+@job
+def consumer_lag(spark, topic, commits, output=None):
+    """Show the longest backlogs of the consumer groups, or write all of them as Parquet."""
+    lag = consumers.lag(ingest.commits_table(spark, commits).read(), open_topic(spark, topic).read())
+    _deliver(lag.orderBy(F.desc("pending_messages")), output)
 
 
 @job
 def check_data(spark, watchlists, raw, export=None):
     """Run the seven data checks, and fail if any does."""
     tables = {name: read_raw(spark, path) for name, path in [("raw_ticks", raw), ("tick_backfill", export)] if path}
-    report = runs.check_ticks(tables, read_parquet(spark, watchlists, schemas.WATCHLISTS))
+    report = runs.check_ticks(tables, _watchlists(spark, watchlists))
     _conclude(report, ~F.col("passed"))
 
 
 @job
 def full_refresh(spark, probes, watchlists, raw, output, as_of=None):
     """Check ingest, build the marts and test the data; fail if a test does."""
-    inputs = read_parquet(spark, probes, schemas.HEALTH_PROBES), read_parquet(spark, watchlists, schemas.WATCHLISTS)
-    _conclude(runs.full_refresh(spark, raw, *inputs, output, as_of), F.col("status") == "fail")
+    inputs = read_parquet(spark, probes, schemas.HEALTH_PROBES), _watchlists(spark, watchlists)
+    _conclude(runs.full_refresh(spark, raw, *inputs, output, as_of or now()), F.col("status") == "fail")
 
 
 @job
-def quotes_to_marts(spark, watchlists, bars, topic, output, bars_format="parquet"):
+def quotes_to_marts(spark, watchlists, bars, topic, output, bars_format="parquet", line_breaks=False):
     """Run the whole chain from landed bars to tested marts; fail if a test does."""
-    lists, fetches = read_parquet(spark, watchlists, schemas.WATCHLISTS), read_bars(spark, bars, bars_format)
+    lists, fetches = _watchlists(spark, watchlists), read_bars(spark, bars, bars_format, line_breaks=line_breaks)
     _, report = runs.quotes_to_marts(lists, fetches, open_topic(spark, topic), output)
     _conclude(report, ~F.col("passed"))
 
@@ -184,7 +212,7 @@ def warehouse_build(spark, url, properties=None, raw_name=RAW_TABLE, mart_name=M
 
 @job
 def dashboard(spark, raw, marts, symbol, start=None, end=None):
-    """Show the top of every dashboard panel, served from the raw table and the stored marts."""
+    """Show the top of every dashboard panel, by default for the last hour, from the raw table and the marts."""
     ticks, stored, end = read_raw(spark, raw), Marts(spark, marts), end or now()
     start = start or end - panels.DEFAULT_RANGE
     for panel in (
@@ -197,6 +225,12 @@ def dashboard(spark, raw, marts, symbol, start=None, end=None):
         panel.show(truncate=False)
 
 
+@job
+def lookup(spark, raw, symbol, start=None, end=None, output=None):
+    """Fetch one symbol's ticks, and show the first or write all of them as Parquet."""
+    _deliver(look_up(raw_table(spark, raw), symbol, start, end).orderBy("event_timestamp"), output)
+
+
 @job
 def compact(spark, raw):
     """Merge the raw table's small files."""
@@ -217,45 +251,53 @@ def unused_folders(spark, table):
 
 
 @job
-def stream_poll(spark, watchlists, bars, topic, output, checkpoint, bars_format="parquet", every=CYCLE):
+def stream_poll(
+    spark, watchlists, bars, topic, output, checkpoint, bars_format="parquet", line_breaks=False, every=CYCLE
+):
     """Keep publishing snapshots as bars land."""
-    lists = read_parquet(spark, watchlists, schemas.WATCHLISTS)
-    fetches = read_bars(spark, bars, bars_format, streaming=True)
+    lists = _watchlists(spark, watchlists)
+    fetches = read_bars(spark, bars, bars_format, streaming=True, line_breaks=line_breaks)
     return poller.start_poller(fetches, lists, open_topic(spark, topic), output, checkpoint, every)
 
 
 @job
-def stream_ingest(spark, topic, raw, quarantine, checkpoint, every=CYCLE):
-    """Keep storing the topic's ticks."""
+def stream_ingest(
+    spark, topic, raw, quarantine, checkpoint, commits=None, group=ingest.WRITER_GROUP, every=CYCLE, batch_limit=None
+):
+    """Keep storing the topic's ticks; with a table of commits, start from the group's offsets and move them on."""
     tables = raw_table(spark, raw), ingest.message_quarantine(spark, quarantine)
-    return topic_jobs.start_ingest(open_topic(spark, topic).stream(), *tables, checkpoint, every)
+    messages, positions = open_topic(spark, topic).stream(batch_limit), commits and ingest.commits_table(spark, commits)
+    return topic_jobs.start_ingest(messages, *tables, checkpoint, every, positions, group)
 
 
 @job
-def stream_latest_prices(spark, topic, table, checkpoint, every=CYCLE):
+def stream_latest_prices(spark, topic, table, checkpoint, every=CYCLE, batch_limit=None):
     """Keep every symbol's newest price."""
     prices = topic_jobs.latest_prices_table(spark, table)
-    return topic_jobs.start_latest_prices(open_topic(spark, topic).stream(), prices, checkpoint, every)
+    return topic_jobs.start_latest_prices(open_topic(spark, topic).stream(batch_limit), prices, checkpoint, every)
 
 
 @job
-def stream_topic_metrics(spark, topic, table, checkpoint, every=CYCLE):
+def stream_topic_metrics(spark, topic, table, checkpoint, every=CYCLE, batch_limit=None):
     """Keep the topic's traffic metrics."""
     metrics = topic_jobs.topic_metrics_table(spark, table)
-    return topic_jobs.start_topic_metrics(open_topic(spark, topic).stream(), metrics, checkpoint, every)
+    return topic_jobs.start_topic_metrics(open_topic(spark, topic).stream(batch_limit), metrics, checkpoint, every)
 
 
 @job
-def stream_delivery_match(spark, topic, raw, output, checkpoint, every=CYCLE):
+def stream_delivery_match(spark, topic, raw, output, checkpoint, every=CYCLE, batch_limit=None, settle=False):
     """Keep matching messages with the ticks stored for them."""
-    sources = open_topic(spark, topic).stream(), follow_raw(spark, raw)
-    return DeliveryMatch(spark, output).start(*sources, checkpoint, every)
+    match, messages = DeliveryMatch(spark, output), open_topic(spark, topic).stream(batch_limit)
+    match.start(messages, follow_raw(spark, raw), checkpoint, every).awaitTermination()
+    if settle:
+        match.close()
 
 
 @job
-def stream_marts(spark, raw, output, checkpoint, every=BUILD_INTERVAL):
-    """Keep the three marts current."""
-    return tick_jobs.start_marts(follow_raw(spark, raw), Marts(spark, output), checkpoint, every, MART_NAMESPACE)
+def stream_marts(spark, raw, output, checkpoint, every=BUILD_INTERVAL, watchlists=None):
+    """Keep the three marts current; with watchlists, run the data checks after each batch."""
+    marts, lists = Marts(spark, output), _watchlists(spark, watchlists)
+    return tick_jobs.start_marts(follow_raw(spark, raw), marts, checkpoint, every, MART_NAMESPACE, lists)
 
 
 @job
@@ -279,7 +321,14 @@ def stream_spike_alerts(spark, raw, table, checkpoint, every=CYCLE):
 @job
 def query(spark, name, data, output=None):
     """Run a ready-made query, and show its first rows or write all of them as Parquet."""
-    result = all_queries()[name](spark, data)
+    _deliver(all_queries()[name](spark, data), output)
+
+
+def _watchlists(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return read_parquet(spark, path, schemas.WATCHLISTS) if path else None
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         write_parquet(result, output)
     else:

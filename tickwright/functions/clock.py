@@ -97,6 +97,12 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
+def utc_hour(time: Column | str) -> Column:
+    """The UTC hour of an instant as YYYY-MM-DD_HH."""
+    hour = F.pmod(slot_number(time, HOUR), DAY // HOUR)
+    return F.concat(utc_date(time).cast("string"), F.lit("_"), F.lpad(hour, 2, "0"))
+
+
 def month_label(day: Column, separator: str) -> Column:
     """A date's year and month as text."""
     return F.concat(F.lpad(F.year(day), 4, "0"), F.lit(separator), F.lpad(F.month(day), 2, "0"))

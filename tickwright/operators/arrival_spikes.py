@@ -18,10 +18,10 @@ from tickwright.operators.joins import join_per_key
 from tickwright.operators.kernels import Columns, apply_by_group
 from tickwright.operators.rolling import SPIKE_FACTOR, VOLUME_FRAME
 from tickwright.operators.timeline import TimeBlocks, block_rows, running
-from tickwright.sources.scratch import materialized
+from tickwright.sources.scratch import cached, materialized
 
 MAX_LATENESS = timedelta(minutes=5)
-ARRIVAL_ORDER = ["ingested_at", "id"]
+ARRIVAL_ORDER = ["is_new", "ingested_at", "id"]
 ALERTS = (
     "id bigint, symbol string, event_timestamp timestamp, volume bigint, frame_ticks bigint, "
     "average_volume decimal(21,2)"
@@ -34,13 +34,13 @@ _JUDGED = ["id", "instant", "volume"]
 
 def _frames_in_block(block: pa.Table) -> Columns:
     block = block.sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
-    instants, volumes = block["instant"].to_numpy(), block["volume"].to_numpy()
+    instants = block["instant"].to_numpy()
     in_time = np.maximum.accumulate(instants) - instants <= micros(MAX_LATENESS)
     judged = np.flatnonzero(in_time & block["is_judged"].to_numpy())
     by_time = np.argsort(instants, kind="stable")
     sums = sums_below(
         by_time,
-        np.array([np.ones_like(volumes), *np.divmod(volumes, HALF_BASE)])[:, by_time],
+        np.array([block[name].to_numpy() for name in _WEIGHTS])[:, by_time],
         np.searchsorted(instants[by_time], instants[judged] - micros(VOLUME_FRAME), "left"),
         np.searchsorted(instants[by_time], instants[judged], "right"),
         judged + 1,
@@ -57,7 +57,7 @@ def _frames_by_overlap(ticks: DataFrame, blocks: TimeBlocks) -> DataFrame:
     first, last = (floor_div(instant + micros(reach), width) for reach in (-MAX_LATENESS, VOLUME_FRAME))
     placed = ticks.select("*", F.posexplode(F.sequence(first, last)).alias("copy", "block")).withColumns(
         {
-            "tick": F.struct(*ARRIVAL_ORDER, "instant", "volume"),
+            "tick": F.struct(*ARRIVAL_ORDER, "instant", "volume", *_WEIGHTS),
             "is_judged": F.col("is_new") & (floor_div(instant, width) == F.col("block")),
         }
     )
@@ -79,28 +79,52 @@ def _frames_by_expiry(ticks: DataFrame, blocks: TimeBlocks, scratch: ExitStack)
     in_order = ticks.repartitionByRange(ticks.count() // block_rows(ticks) + 1, *order).sortWithinPartitions(*order)
     arrival_numbers = {"y_cell": F.spark_partition_id(), "y": F.monotonically_increasing_id()}
     numbered = scratch.enter_context(materialized(in_order.withColumns(arrival_numbers)))
-    instant, volume = F.col("instant"), F.col("volume")
+    instant = F.col("instant")
     timed = running(numbered, ["symbol"], F.col("y_cell"), ["y"], {"newest": (F.max, instant)})
     judged = timed.where(F.col("is_new") & (F.col("newest") - instant <= micros(MAX_LATENESS)))
 
     signs = F.create_map(F.lit(1), instant, F.lit(-1), instant + micros(VOLUME_FRAME) + 1)
-    weights = [F.lit(1), *halves(volume)]
     points = numbered.select("*", F.explode(signs).alias("sign", "x")).withColumns(
         {"x_cell": floor_div(F.col("x"), blocks.widths()), "asker": F.when(F.col("sign") == 1, F.col("id"))}
-        | {name: weight * F.col("sign") for name, weight in zip(_WEIGHTS, weights)}
+        | {name: F.col(name) * F.col("sign") for name in _WEIGHTS}
     )
     sums = dominated_sums(points, "symbol", _WEIGHTS).withColumnRenamed("asker", "id")
     return judged.select("symbol", *_JUDGED).join(sums, "id")
 
 
+def _weighed(ticks: DataFrame, is_new: bool) -> DataFrame:
+    weights = {name: weight.cast("bigint") for name, weight in zip(_WEIGHTS, [F.lit(1), *halves(F.col("volume"))])}
+    weighed = ticks.withColumns(weights | {"is_new": F.lit(is_new)})
+    return weighed.select("symbol", *ARRIVAL_ORDER, "event_timestamp", "volume", *_WEIGHTS)
+
+
+def _condensed(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earlier ticks that matter to the arrived ones. Those in all of a symbol's new frames become one row.
+
+    So of a short batch's hour of memory, only the few seconds at either end are shuffled.
+    """
+    time = F.col("event_timestamp")
+    bounds = arrived.groupBy("symbol").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    place = F.when(time.between(shifted("last", -VOLUME_FRAME), F.col("first")), F.col("first")).otherwise(time)
+    return (
+        join_per_key(earlier, bounds, "symbol")
+        .where(time >= shifted("first", -VOLUME_FRAME))
+        .groupBy("symbol", place.alias("event_timestamp"))
+        .agg(
+            *[F.min(name).alias(name) for name in [*ARRIVAL_ORDER, "volume"]],
+            *[F.sum(name).alias(name) for name in _WEIGHTS],
+        )
+    )
+
+
 def spikes_on_arrival(arrived: DataFrame, earlier: DataFrame, scratch: ExitStack) -> DataFrame:
     """The staged ticks of `arrived` whose volume is a spike among the ticks that arrived up to them.
 
     `earlier` holds what is remembered of previous arrivals. A tick more than `MAX_LATENESS` behind its symbol's newest
     never alerts, but counts in later frames. The result can be read until `scratch` is closed.
     """
-    columns = ["symbol", *ARRIVAL_ORDER, "event_timestamp", "volume"]
-    known = arrived.select(*columns, F.lit(True).alias("is_new")).union(earlier.select(*columns, F.lit(False)))
+    known = _weighed(arrived, True).unionByName(_condensed(_weighed(earlier, False), arrived))
+    known = scratch.enter_context(cached(known))
     blocks = TimeBlocks.measure(known, widest=DAY)
     ticks = known.withColumn("instant", F.unix_micros("event_timestamp")).drop("event_timestamp")
     roomy = blocks.widths() >= micros(VOLUME_FRAME)

@@ -74,13 +74,13 @@ def positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy("group_name", "msg_partition").agg(latest).select("group_name", "msg_partition", "commit.*")
 
 
-def lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
+def lag(commits: DataFrame, messages: DataFrame, names: list[str] | None = None) -> DataFrame:
     """For each group and partition, the messages at or after its position and when the oldest of them came.
 
     Positions are sorted in among the offsets and read off a count from the partition's end, so the messages are
-    gone through once, however many groups there are.
+    gone through once, however many groups there are. The groups are those named, or else all with a commit.
     """
-    groups = commits.agg(F.collect_set("group_name")).scalar()
+    groups = F.lit(names) if names else commits.agg(F.collect_set("group_name")).scalar()
     readers = (
         messages.groupBy("msg_partition")
         .agg(F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("latest_offset"))

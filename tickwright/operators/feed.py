@@ -203,11 +203,10 @@ def candle_parts(ticks: DataFrame) -> DataFrame:
     )
 
 
-def merge_candles(parts: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Fold new candle parts into earlier ones, leaving one per symbol and minute."""
-    together = parts.unionByName(earlier.select(*parts.columns))
+def merge_candles(parts: DataFrame) -> DataFrame:
+    """Fold candle parts together, leaving one per symbol and minute."""
     combine = {"first": F.min, "last": F.max, "high_price": F.max, "low_price": F.min, "tick_count": F.sum}
-    return together.groupBy("symbol", "minute_start").agg(*[how(name).alias(name) for name, how in combine.items()])
+    return parts.groupBy("symbol", "minute_start").agg(*[how(name).alias(name) for name, how in combine.items()])
 
 
 def finish_candles(merged: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tickwright.functions.clock import EPOCH, at, mark_number, shifted, slot_sta
 from tickwright.functions.numbers import percent_change
 from tickwright.functions.ranges import cells_covering, cells_holding
 from tickwright.operators.joins import join_per_key
-from tickwright.operators.ticks import earliest_quote, quote, quotes
+from tickwright.operators.ticks import earliest_quote, earliest_tick, latest_tick, quote, quotes
 from tickwright.operators.timeline import TimeBlocks, as_of_join, time_bounds
 from tickwright.sources.scratch import materialize
 
@@ -44,8 +44,8 @@ def change_between(latest: Column, baseline: Column) -> list[Column]:
 
 def latest_ticks(ticks: DataFrame) -> DataFrame:
     """Each symbol's newest tick, and at one instant the lowest id."""
-    tick = F.struct(F.col("event_timestamp").alias("latest_timestamp"), "price", "volume")
-    return ticks.groupBy("symbol").agg(F.max_by(tick, quote()).alias("tick")).select("symbol", "tick.*")
+    newest = ticks.groupBy("symbol").agg(latest_tick("price", "volume").alias("tick"))
+    return newest.select("symbol", "tick.*").withColumnRenamed("event_timestamp", "latest_timestamp")
 
 
 def price_changes(ticks: DataFrame, as_of: datetime, look_back: timedelta = LOOK_BACK) -> DataFrame:
@@ -56,8 +56,8 @@ def price_changes(ticks: DataFrame, as_of: datetime, look_back: timedelta = LOOK
     """
     old_enough = F.col("event_timestamp") <= at(as_of - look_back)
     ends = ticks.groupBy("symbol").agg(
-        F.max(quote()).alias("latest"),
-        F.coalesce(F.max(F.when(old_enough, quote())), earliest_quote()).alias("baseline"),
+        latest_tick("price").alias("latest"),
+        F.coalesce(latest_tick("price", among=old_enough), earliest_tick("price")).alias("baseline"),
     )
     return ends.select("symbol", *change_between(F.col("latest"), F.col("baseline")))
 
@@ -69,9 +69,9 @@ def baseline_candidates(ticks: DataFrame, as_of: datetime, look_back: timedelta
     whole history, which a refresh then need not read.
     """
     old_enough = F.col("event_timestamp") <= at(as_of - look_back)
-    tick = F.struct("id", "event_timestamp", "price")
-    last_old = ticks.where(old_enough).groupBy("symbol").agg(F.max_by(tick, quote()).alias("tick"))
-    return last_old.union(ticks.where(~old_enough).select("symbol", tick)).select("symbol", "tick.*")
+    columns = ["symbol", "id", "event_timestamp", "price"]
+    last_old = ticks.where(old_enough).groupBy("symbol").agg(latest_tick("id", "price").alias("tick"))
+    return ticks.where(~old_enough).select(*columns).unionByName(last_old.select("symbol", "tick.*"))
 
 
 def top_movers(changes: DataFrame, length: int = LIST_LENGTH, within: tuple[str, ...] = ()) -> DataFrame:

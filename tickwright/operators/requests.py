@@ -55,6 +55,26 @@ def price_changes(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     return _for_every_request(requests, changes)
 
 
+def requested_ticks(requests: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The staged ticks that lie in some request's range, with the `request_count` of those that find each.
+
+    A request counts from its start and is taken back just after its end, so no tick is paired with its requests.
+    """
+    is_end, time = F.col("is_end"), F.col("event_timestamp")
+    changes = _range_ends(requests).select(
+        "symbol",
+        F.when(is_end, shifted("instant", MICROSECOND)).otherwise(F.col("instant")).alias("event_timestamp"),
+        F.when(is_end, -1).otherwise(1).alias("change"),
+    )
+    changes = materialize(changes.groupBy("symbol", time).agg(F.sum("change").alias("change")))
+    asked = changes.groupBy("symbol").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    nearby = join_per_key(ticks, asked, "symbol").where(time.between(F.col("first"), F.col("last")))
+    together = nearby.select(*ticks.columns).unionByName(changes, allowMissingColumns=True)
+    blocks = _shared_blocks(ticks, changes.select("symbol", time.alias("instant")))
+    counted = running_in_time(together, blocks, ["event_timestamp"], {"request_count": (F.sum, F.col("change"))})
+    return counted.where(F.col("change").isNull() & (F.col("request_count") > 0)).drop("change")
+
+
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:
     combine = {"tick_count": F.sum, "spike_count": F.sum, "low_price": F.min, "high_price": F.max, "cents": F.sum}
     return rows.groupBy(*keys).agg(*[how(name).alias(name) for name, how in combine.items()])

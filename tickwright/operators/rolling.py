@@ -101,9 +101,9 @@ def price_bands(ticks: DataFrame, span: timedelta = LONG_FRAME, deviations: int
     )
 
 
-def crossovers(ticks: DataFrame) -> DataFrame:
+def crossovers(ticks: DataFrame, blocks: TimeBlocks | None = None) -> DataFrame:
     """The instants at which a symbol's 5-minute average passes to the other side of its 15-minute average."""
-    blocks = TimeBlocks.measure(ticks)
+    blocks = blocks or TimeBlocks.measure(ticks)
     short, long = map(F.col, AVERAGE_COLUMNS)
     direction = F.when(short > long, "up").otherwise("down").alias("direction")
     sided = moving_averages(ticks, blocks).where(short != long)

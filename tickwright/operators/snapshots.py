@@ -7,21 +7,38 @@ from tickwright.functions.clock import MINUTE, shifted, utc_date
 from tickwright.functions.numbers import round_to_cents, truncated
 from tickwright.operators.bars import is_empty
 
+SUMMARY_VALUES = ["last_bar_timestamp", "close_price", "traded_volume"]
 
-def summarize_days(bars: DataFrame) -> DataFrame:
-    """Per symbol and UTC day of current bars: the last bar with any value, its close and the latest traded volume.
+
+def summarize(bars: DataFrame, period: Column) -> DataFrame:
+    """Per symbol and period of current bars: the last bar with any value, its close and the latest traded volume.
 
     The close is never taken from an earlier bar, while the volume may be.
     """
     minute = F.col("bar_timestamp")
     filled_minute = F.when(~is_empty(), minute)
-    return bars.groupBy("symbol", utc_date(minute).alias("bar_date")).agg(
+    return bars.groupBy("symbol", period).agg(
         F.max(filled_minute).alias("last_bar_timestamp"),
         F.max_by("close_price", filled_minute).alias("close_price"),
         F.max_by("volume", F.when(F.col("volume") > 0, minute)).alias("traded_volume"),
     )
 
 
+def summarize_days(bars: DataFrame) -> DataFrame:
+    """The summary of each symbol and UTC day, as `bar_date`."""
+    return summarize(bars, utc_date("bar_timestamp").alias("bar_date"))
+
+
+def days_from_hours(hours: DataFrame) -> DataFrame:
+    """The same from the summaries of hours, each named by its `hour_start`."""
+    traded_hour = F.when(F.col("traded_volume").isNotNull(), F.col("hour_start"))
+    return hours.groupBy("symbol", utc_date("hour_start").alias("bar_date")).agg(
+        F.max("last_bar_timestamp").alias("last_bar_timestamp"),
+        F.max_by("close_price", "last_bar_timestamp").alias("close_price"),
+        F.max_by("traded_volume", traded_hour).alias("traded_volume"),
+    )
+
+
 def has_snapshot() -> Column:
     """Whether a summary has a close and a traded volume that fits a bigint."""
     return F.col("close_price").isNotNull() & truncated(F.col("traded_volume")).isNotNull()

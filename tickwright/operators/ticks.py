@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
+from decimal import Decimal
 from functools import reduce
 from itertools import chain, pairwise
 from operator import or_
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright import schemas
-from tickwright.functions.clock import EPOCH, HOUR, at, from_epoch_micros, micros, utc_date, utc_month
+from tickwright.functions.clock import EPOCH, HOUR, at, from_epoch_micros, micros, utc_hour, utc_month
 from tickwright.functions.symbols import staged_symbol
 from tickwright.operators.timeline import time_bounds
 
@@ -27,17 +28,17 @@ def last_load_time(ticks: DataFrame) -> datetime:
     return time_bounds(ticks, "ingested_at")[1] or EPOCH
 
 
-def in_ranges(rows: DataFrame, ranges: Sequence[tuple[datetime, datetime]]) -> DataFrame:
-    """Rows whose `event_timestamp` lies in any range, both ends included. A table's other partitions are not read."""
+def in_ranges(rows: DataFrame, ranges: Sequence[tuple[datetime, datetime]], time: str = "event_timestamp") -> DataFrame:
+    """Rows whose `time` lies in any range, both ends included. A table's other partitions are not read."""
 
     def within(column: str, bound: Callable[[datetime], Column]) -> Column:
         return reduce(or_, [F.col(column).between(bound(start), bound(end)) for start, end in ranges], F.lit(False))
 
     if "event_month" in rows.columns:
         rows = rows.where(within("event_month", lambda instant: utc_month(at(instant))))
-    if "event_date" in rows.columns:
-        rows = rows.where(within("event_date", lambda instant: utc_date(at(instant))))
-    return rows.where(within("event_timestamp", at))
+    if "event_hour" in rows.columns:
+        rows = rows.where(within("event_hour", lambda instant: utc_hour(at(instant))))
+    return rows.where(within(time, at))
 
 
 def in_range(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -61,9 +62,33 @@ def quote() -> Column:
     return F.struct("event_timestamp", F.bitwise_not("id").alias("precedence"), "price")
 
 
+def _in_order(tie_break: Column) -> Column:
+    """A tick's time and a 64-bit tie-break as one decimal. Spark aggregates by hash on that, but sorts for a struct."""
+    return F.unix_micros("event_timestamp").cast("decimal(19,0)") * F.lit(Decimal(2**64)) + tie_break
+
+
+def latest_tick(*columns: str, among: Column | None = None) -> Column:
+    """The aggregate that gives the time and `columns` of the latest tick, and at one instant of the lowest id.
+
+    It is null if no tick meets the condition `among`.
+    """
+    among = F.lit(True) if among is None else among
+    time, order = F.max(F.when(among, F.col("event_timestamp"))), F.when(among, _in_order(F.bitwise_not("id")))
+    values = [F.max_by(name, order).alias(name) for name in columns]
+    return F.when(time.isNotNull(), F.struct(time.alias("event_timestamp"), *values))
+
+
+def earliest_tick(*columns: str) -> Column:
+    """The same for the earliest tick."""
+    values = [F.min_by(name, _in_order(F.col("id"))).alias(name) for name in columns]
+    return F.struct(F.min("event_timestamp").alias("event_timestamp"), *values)
+
+
 def earliest_quote() -> Column:
     """The aggregate that gives the `quote` of the earliest tick, and at one instant that of the lowest id."""
-    return F.min_by(quote(), F.struct("event_timestamp", "id"))
+    tick = earliest_tick("id", "price")
+    time, price = (tick[name].alias(name) for name in ("event_timestamp", "price"))
+    return F.struct(time, F.bitwise_not(tick["id"]).alias("precedence"), price)
 
 
 def quotes(ticks: DataFrame) -> DataFrame:

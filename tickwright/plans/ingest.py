@@ -4,25 +4,24 @@ import logging
 from collections import Counter
 from collections.abc import Collection
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright import schemas
-from tickwright.functions.clock import HOUR, at, hour_start, now, slot_number
+from tickwright.functions.clock import HOUR, at, now, slot_number
 from tickwright.functions.symbols import MAX_SYMBOL_LENGTH, stored_symbol
 from tickwright.operators.consumers import positions
 from tickwright.operators.joins import broadcast_if_few, without_keys
 from tickwright.operators.messages import classify, first_arrivals, is_valid, rejects, valid_ticks
-from tickwright.operators.ticks import covering_ranges, in_ranges
 from tickwright.operators.timeline import block_rows
 from tickwright.schemas import MESSAGE_POSITION, TICK_COLUMNS, TICK_KEY
-from tickwright.session import side_by_side, task_count
+from tickwright.session import side_by_side
 from tickwright.sources.inputs import literal_rows
+from tickwright.sources.raw import in_hours
 from tickwright.sources.scratch import cached, materialized
-from tickwright.sources.table import Split, Table
+from tickwright.sources.table import Split, SummaryTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +54,7 @@ class LoadTotals(NamedTuple):
 
 def message_quarantine(spark: SparkSession, path: str) -> Table:
     """The table of messages that could not be stored."""
-    split = Split("append_month", "appended_at", monthly=True)
+    split = Split("append_month", "appended_at", "month")
     return Table(spark, path, f"{schemas.TICK_MESSAGES}, reject_reason string", split)
 
 
@@ -64,30 +63,25 @@ def export_quarantine(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"{schemas.RAW_TICKS}, reject_reason string")
 
 
-def commits_table(spark: SparkSession, path: str) -> Table:
-    """The table of positions that consumer groups have committed."""
-    return Table(spark, path, schemas.OFFSET_COMMITS)
+def commits_table(spark: SparkSession, path: str) -> SummaryTable:
+    """The table of positions that consumer groups have committed. Reading it gives the latest of each."""
 
+    def latest(commits: DataFrame) -> DataFrame:
+        return positions(commits).select("group_name", "msg_partition", "next_offset", "committed_at")
 
-def adopt_ticks(raw: Table, ticks: DataFrame, progress: dict | None = None) -> None:
-    """Append ticks that already have ids and load times, without a shuffle. Later loads take higher ids."""
-    folders, greatest_id = side_by_side(
-        raw.spark, lambda: raw.write(ticks, rebalance=False), lambda: ticks.agg(F.max("id")).first()[0]
-    )
-    raw.commit(folders, progress={LAST_ID: max(greatest_id or 0, raw.progress(LAST_ID, 0))} | (progress or {}))
+    return SummaryTable(spark, path, schemas.OFFSET_COMMITS, latest, split=None)
 
 
-def _numbered(ticks: DataFrame, count: int, last_id: int) -> tuple[DataFrame, int]:
-    """Give ticks ids above `last_id`, and return them with the end of the range that they took the ids from.
+def adopt_ticks(raw: Table, ticks: DataFrame) -> None:
+    """Append ticks that already have ids and load times, without a shuffle. Later loads take higher ids."""
+    greatest_id = ticks.agg(F.max("id")).first()[0]
+    raw.append(ticks, {LAST_ID: max(greatest_id or 0, raw.progress(LAST_ID, 0))}, rebalance=False)
 
-    Ticks are numbered in many lanes at once. An id follows from the data alone, so a retried task hands out the same.
-    """
-    lanes = max(task_count(ticks.sparkSession), count // block_rows(ticks) + 1)
-    if last_id + count * lanes >= 2**63:
-        raise OverflowError("the raw table has run out of ids")
-    lane = F.pmod(F.xxhash64(*TICK_KEY), F.lit(lanes))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy("event_timestamp", "symbol")).cast("bigint")
-    return ticks.withColumn("id", place * lanes - lane + last_id), last_id + count * lanes
+
+def _stored_hours(raw: Table) -> Column:
+    """The aggregate of the valid rows' hours. Only those in a stored month count, however wild the rows' dates."""
+    may_be_stored = is_valid() & raw.split.column().isin(raw.partitions())
+    return F.collect_set(F.when(may_be_stored, slot_number("event_timestamp", HOUR)))
 
 
 def _insert_new(
@@ -95,30 +89,25 @@ def _insert_new(
 ) -> Counter:
     """Append those of `at_most` distinct ticks whose keys the table lacks, and count them by `tally`.
 
-    Only the stored keys of the candidates' `hours` are read, and for a small load they are not shuffled.
+    Only the stored keys of the candidates' `hours` are read, and for a small load they are not shuffled. One shuffle
+    into lanes serves both the numbering and the write. An id follows from the data alone, so a retried task hands out
+    the same, and the lanes take ids in turn, so hardly any are wasted.
     """
-    months = {raw.split.label(hour_start(hour)) for hour in hours}
-    stored = in_ranges(raw.read(months), covering_ranges(hours)).select(*TICK_KEY)
-    with cached(without_keys(candidates, at_most, stored)) as fresh:
-        counts = Counter(dict(fresh.groupBy(tally).count().collect()))
-        if counts:
-            numbered, last_id = _numbered(fresh, counts.total(), raw.progress(LAST_ID, 0))
-            stamped = numbered.withColumn("ingested_at", at(loaded_at or now()))
-            raw.append(stamped.select(*schemas.RAW_COLUMNS), {LAST_ID: last_id})
+    lanes, last_id = at_most // block_rows(candidates) + 1, raw.progress(LAST_ID, 0)
+    missing = without_keys(candidates, at_most, in_hours(raw, hours).select(*TICK_KEY))
+    with cached(missing.withColumns({"tally": tally, "lane": F.pmod(F.xxhash64(*TICK_KEY), lanes)})) as fresh:
+        sizes = fresh.groupingSets([["tally"], ["lane"]], "tally", "lane").count()
+        counts = Counter(dict(sizes.groupBy("tally").max("count").collect()))
+        if fullest_lane := counts.pop(None, 0):
+            if last_id + fullest_lane * lanes >= 2**63:
+                raise OverflowError("the raw table has run out of ids")
+            place = F.row_number().over(Window.partitionBy("lane").orderBy("event_timestamp", "symbol")).cast("bigint")
+            stamps = {"id": place * lanes - F.col("lane") + last_id, "ingested_at": at(loaded_at or now())}
+            stamped = fresh.withColumns(stamps).select(*schemas.RAW_COLUMNS)
+            raw.append(stamped, {LAST_ID: last_id + fullest_lane * lanes}, rebalance=False)
     return counts
 
 
-def _store_valid(judged: DataFrame, seen: list[Row], raw: Table, loaded_at: datetime | None) -> Counter:
-    hours, valid = {hour for part in seen for hour in part.hours}, sum(part.valid for part in seen)
-    return _insert_new(first_arrivals(valid_ticks(judged)), valid, hours, raw, loaded_at, F.col("msg_partition"))
-
-
-def _quarantine_invalid(judged: DataFrame, seen: list[Row], quarantine: Table) -> None:
-    if months := {month for part in seen for month in part.reject_months}:
-        known = quarantine.read(months).select(*MESSAGE_POSITION)
-        quarantine.append(without_keys(rejects(judged), sum(part.rejected for part in seen), known))
-
-
 def load_messages(
     messages: DataFrame, raw: Table, quarantine: Table, loaded_at: datetime | None = None
 ) -> list[PartitionLoad]:
@@ -128,46 +117,76 @@ def load_messages(
     """
     bytes_of_invalid = {name: F.when(~is_valid(), F.col(name)) for name in ("msg_key", "msg_value")}
     with materialized(classify(messages).withColumns(bytes_of_invalid).distinct()) as judged:
-        per_partition = judged.groupBy("msg_partition").agg(
+        is_total = F.grouping("msg_partition") == 1
+        counted = judged.rollup("msg_partition").agg(
             F.count_if(is_valid()).alias("valid"),
             F.count_if(~is_valid()).alias("rejected"),
             F.max("msg_offset").alias("last_offset"),
-            F.collect_set(F.when(is_valid(), slot_number("event_timestamp", HOUR))).alias("hours"),
-            F.collect_set(F.when(~is_valid(), quarantine.split.column())).alias("reject_months"),
-        )
-        seen = sorted(per_partition.collect())
-        stored, _ = side_by_side(
-            raw.spark,
-            partial(_store_valid, judged, seen, raw, loaded_at),
-            partial(_quarantine_invalid, judged, seen, quarantine),
+            F.when(is_total, _stored_hours(raw)).alias("hours"),
+            F.when(is_total, F.collect_set(F.when(~is_valid(), quarantine.split.column()))).alias("reject_months"),
         )
+        seen = {row.msg_partition: row for row in counted.collect()}
+        if not (total := seen.pop(None, None)):
+            return []
+
+        def store_valid() -> Counter:
+            ticks = first_arrivals(valid_ticks(judged))
+            return _insert_new(ticks, total.valid, total.hours, raw, loaded_at, F.col("msg_partition"))
+
+        def quarantine_invalid() -> None:
+            if total.rejected:
+                known = quarantine.read(total.reject_months).select(*MESSAGE_POSITION)
+                quarantine.append(without_keys(rejects(judged), total.rejected, known))
+
+        stored, _ = side_by_side(raw.spark, store_valid, quarantine_invalid)
     loads = [
-        PartitionLoad(partition, stored[partition], valid - stored[partition], rejected, last_offset)
-        for partition, valid, rejected, last_offset, *_ in seen
+        PartitionLoad(partition, stored[partition], row.valid - stored[partition], row.rejected, row.last_offset)
+        for partition, row in sorted(seen.items())
     ]
     log.info("messages stored: %d, skipped: %d, rejected: %d", *LoadTotals.of(loads))
     return loads
 
 
-def resume(messages: DataFrame, commits: Table, raw: Table, quarantine: Table, group: str = WRITER_GROUP) -> DataFrame:
+def start_offsets(commits: SummaryTable, group: str) -> DataFrame:
+    """Each `msg_partition` on which a group has committed, with its `start_offset` and when that was committed."""
+    own = commits.read().where(F.col("group_name") == group)
+    return own.select("msg_partition", "committed_at", F.col("next_offset").alias("start_offset"))
+
+
+def unread(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """The messages from their partition's `start_offset` on, and all of a partition that has none."""
+    same_partition = messages["msg_partition"] == starts["msg_partition"]
+    already_read = same_partition & (F.col("msg_offset") < F.col("start_offset"))
+    return messages.join(broadcast_if_few(starts, starts.count()), already_read, "left_anti")
+
+
+def load_report(spark: SparkSession, loads: list[PartitionLoad]) -> DataFrame:
+    """The outcomes of loads as a table."""
+    return literal_rows(spark, loads, ", ".join(f"{name} bigint" for name in PartitionLoad._fields))
+
+
+def commit_offsets(commits: SummaryTable, group: str, loads: list[PartitionLoad]) -> None:
+    """Move a group's positions past the messages of a load, and never back."""
+    if loads:
+        moved = load_report(commits.spark, loads).join(start_offsets(commits, group), "msg_partition", "left")
+        next_offset = F.greatest(F.col("last_offset") + 1, "start_offset").alias("next_offset")
+        committed_at = F.greatest("committed_at", at(now())).alias("committed_at")
+        commits.add(moved.select(F.lit(group).alias("group_name"), "msg_partition", next_offset, committed_at))
+
+
+def resume(
+    messages: DataFrame, commits: SummaryTable, raw: Table, quarantine: Table, group: str = WRITER_GROUP
+) -> DataFrame:
     """Load the messages from a group's committed positions on, commit the new positions and report each partition.
 
     Positions move only after the rows are stored. After a stop in between, the same messages are read and skipped.
     """
-    starts = positions(commits.read().where(F.col("group_name") == group)).select(
-        "msg_partition", "committed_at", F.col("next_offset").alias("start_offset")
-    )
-    same_partition = messages["msg_partition"] == starts["msg_partition"]
-    already_read = same_partition & (F.col("msg_offset") < F.col("start_offset"))
-    unread = messages.join(broadcast_if_few(starts, starts.count()), already_read, "left_anti")
-    layout = ", ".join(f"{name} bigint" for name in PartitionLoad._fields)
-    loads = literal_rows(raw.spark, load_messages(unread, raw, quarantine), layout)
+    starts = start_offsets(commits, group)
+    loaded = load_messages(unread(messages, starts), raw, quarantine)
+    commit_offsets(commits, group, loaded)
 
+    loads = load_report(raw.spark, loaded)
     next_offset = F.coalesce(F.col("last_offset") + 1, "start_offset").alias("next_offset")
-    committed_at = F.greatest("committed_at", at(now())).alias("committed_at")
-    moved = loads.join(starts, "msg_partition", "left")
-    commits.append(moved.select(F.lit(group).alias("group_name"), "msg_partition", next_offset, committed_at))
-
     partitions = messages.select("msg_partition").distinct()
     report = partitions.join(starts, "msg_partition", "left").join(loads, "msg_partition", "left")
     counts = LoadTotals._fields
@@ -184,11 +203,7 @@ def merge_export(export: DataFrame, raw: Table, quarantine: Table, loaded_at: da
         F.when(F.length(stored_symbol("symbol")) > MAX_SYMBOL_LENGTH, "bad_symbol"),
     )
     judged = export.withColumn("reject_reason", reason)
-    accepted, rejected, hours = judged.agg(
-        F.count_if(is_valid()),
-        F.count_if(~is_valid()),
-        F.collect_set(F.when(is_valid(), slot_number("event_timestamp", HOUR))),
-    ).first()
+    accepted, rejected, hours = judged.agg(F.count_if(is_valid()), F.count_if(~is_valid()), _stored_hours(raw)).first()
     preferred = F.min(F.struct(F.col("ingested_at").isNull(), "ingested_at", "price", "volume"))
     candidates = (
         judged.where(is_valid())

@@ -2,9 +2,8 @@
 
 import logging
 import math
-from collections.abc import Collection
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +13,12 @@ from tickwright.operators.bars import current_bars, is_empty
 from tickwright.operators.feed import CANDLE_PARTS, candle_parts, merge_candles
 from tickwright.operators.ticks import stage
 from tickwright.session import side_by_side
-from tickwright.sources.table import Split, Table, partition_of
+from tickwright.sources.table import ConcurrentChange, Split, Table
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 64 * 2**20
-RETIRING = "retiring_folders"
-SUMMARIZED = "summarized_folders"
+SUMMARIZED = "summarized_loads"
 
 
 class Compaction(NamedTuple):
@@ -36,9 +34,9 @@ def bars_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"{schemas.MINUTE_BARS}, is_empty boolean", Split("bar_date", "bar_timestamp"))
 
 
-def upsert_bars(table: Table, fetches: DataFrame, days: Collection[str] | None = None) -> None:
+def upsert_bars(table: Table, fetches: DataFrame) -> None:
     """Merge fetches into the days that they touch. The latest fetch of a bar wins, in whatever order loads come."""
-    days = table.split.partitions_of(fetches) if days is None else days
+    days = table.split.partitions_of(fetches)
     versions = fetches.unionByName(table.read(days).select(*fetches.columns))
     table.replace(current_bars(versions).withColumn("is_empty", is_empty()), days)
 
@@ -48,16 +46,19 @@ def _file_count(table: Table, folders: list[str]) -> int:
 
 
 def _compact_partition(table: Table, partition: str, target_bytes: int) -> Compaction:
-    folders = sorted(set(table.folders([partition])) - set(table.progress(RETIRING, [])))
+    loads, folders = table.loads(), table.folders([partition])
     before = files = _file_count(table, folders)
     # Merged files are smaller than their pieces, so a second pass may get by with fewer still.
     while (wanted := math.ceil(sum(map(table.root.size, folders)) / target_bytes)) < files:
-        rows = table.read_folders(folders)
-        ranges = rows.repartitionByRange(wanted, table.split.time, rows.columns[0])
-        merged = table.write(ranges.sortWithinPartitions(table.split.name, table.split.time), rebalance=False)
+        rows = table.stored(folders)
+        merged = table.write(rows.repartitionByRange(wanted, *table.file_order(), rows.columns[0]), rebalance=False)
         if table.read_folders(merged).count() != rows.count():
             raise RuntimeError(f"compacting {partition} changed its row count; its old files stay in use")
-        table.commit(merged, folders)
+        try:
+            table.commit(merged, folders, loads_seen=loads)
+        except ConcurrentChange:
+            log.warning("%s changed while it was being compacted, and stays as it is", partition)
+            break
         folders, files = merged, _file_count(table, merged)
         if files > wanted:
             break
@@ -66,9 +67,10 @@ def _compact_partition(table: Table, partition: str, target_bytes: int) -> Compa
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
-    """Rewrite each partition that has more files than its size needs into few files of consecutive times.
+    """Rewrite each partition that has more files than its size needs into few files, sorted across them.
 
-    A partition switches to its new files in one step, after their rows are counted. Loads may go on meanwhile.
+    A partition switches to its new files in one step, after their rows are counted, unless a load reached it
+    meanwhile.
     """
     jobs = [partial(_compact_partition, table, partition, target_bytes) for partition in table.partitions()]
     return side_by_side(table.spark, *jobs)
@@ -76,23 +78,21 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Compact
 
 def archive_table(spark: SparkSession, path: str) -> Table:
     """The minute summaries of retired ticks, split by UTC month. `feed.finish_candles` makes them readable."""
-    return Table(spark, path, CANDLE_PARTS, Split("event_month", "minute_start", monthly=True))
+    return Table(spark, path, CANDLE_PARTS, Split("event_month", "minute_start", "month"))
 
 
 def retire_months(raw: Table, archive: Table, as_of: datetime) -> list[str]:
     """Summarise the months before that of `as_of` by the minute, then drop them from the raw table. Return them.
 
-    The archive records which raw folders it has taken in, and compaction leaves those alone, so a stop between the
-    two steps counts no tick twice. Ticks that reach a retired month later join its summary in the next run.
+    The archive records up to which load it has taken in each month, so a stop between the two steps counts no tick
+    twice. Ticks that reach a retired month later join its summary in the next run.
     """
-    expired = [folder for folder in raw.folders() if partition_of(folder) < raw.split.label(as_of)]
-    if waiting := sorted(set(expired) - set(archive.progress(SUMMARIZED, []))):
-        raw.commit(progress={RETIRING: expired})
-        months = set(map(partition_of, waiting))
-        summary = merge_candles(candle_parts(stage(raw.read_folders(waiting))), archive.read(months))
-        archive.replace(summary, months, {SUMMARIZED: expired})
+    loads, summarized = raw.loads(), archive.progress(SUMMARIZED, {})
+    expired = [month for month in raw.partitions() if month < raw.split.label(as_of)]
     if expired:
-        raw.commit(remove=expired, progress={RETIRING: []})
-    retired = sorted(set(map(partition_of, expired)))
-    log.info("retired months: %s", ", ".join(retired) or "none")
-    return retired
+        ticks = reduce(DataFrame.union, [raw.loaded(summarized.get(month, -1), loads, [month]) for month in expired])
+        parts = candle_parts(stage(ticks)).unionByName(archive.read(expired).drop(archive.split.name))
+        archive.replace(merge_candles(parts), expired, {SUMMARIZED: summarized | dict.fromkeys(expired, loads)})
+        raw.commit(remove=raw.folders(expired), loads_seen=loads)
+    log.info("retired months: %s", ", ".join(expired) or "none")
+    return expired

@@ -28,14 +28,20 @@ def poll(watchlists: DataFrame, fetches: DataFrame, day: date | None = None) ->
 
 
 def publish_snapshots(
-    watchlists: DataFrame, fetches: DataFrame, sampled_at: datetime, topic: Topic, day: date | None = None
+    watchlists: DataFrame,
+    fetches: DataFrame,
+    sampled_at: datetime,
+    topic: Topic,
+    day: date | None = None,
+    reports: str | None = None,
 ) -> int:
-    """Publish a snapshot per watched symbol, stamped `sampled_at`. Warn of skipped symbols and count them."""
+    """Publish a snapshot per watched symbol, stamped `sampled_at`. Report all skipped symbols and count them."""
     with cached(poll(watchlists, fetches, day)) as polled:
         valid = snapshots.valid_snapshots(polled)
         topic.publish(encode(valid.withColumn("sampled_at", at(sampled_at)), "sampled_at"))
-        label = F.concat_ws(" ", "symbol", F.coalesce("reason", F.lit("volume_too_large")))
-        return warn_about(polled.where(~snapshots.has_snapshot()), "watched symbols without a snapshot", label)
+        reason = F.coalesce("reason", F.lit("volume_too_large")).alias("reason")
+        skipped = polled.where(~snapshots.has_snapshot()).select("symbol", reason)
+        return warn_about(skipped, "watched symbols without a snapshot", F.concat_ws(" ", "symbol", "reason"), reports)
 
 
 def watched_history(watchlists: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tickwright.operators.joins import broadcast_if_few
 from tickwright.operators.rolling import AVERAGE_COLUMNS, SPIKE_COLUMNS, moving_averages, volume_spikes
 from tickwright.operators.ticks import covering_ranges, in_ranges, stage
 from tickwright.operators.timeline import TimeBlocks
-from tickwright.plans.marts import BY_EVENT_DATE, Marts
+from tickwright.plans.marts import BY_EVENT_HOUR, LOADED_THROUGH, LOADS_APPLIED, ROWS_APPLIED, Marts
 from tickwright.sources.raw import BY_EVENT_MONTH
 from tickwright.sources.scratch import cached
 from tickwright.sources.table import Table, partition_of
@@ -32,14 +32,14 @@ def _hours_of(ticks: DataFrame) -> DataFrame:
 
 
 class Reach:
-    """The hours of each symbol whose mart rows some new ticks can change, and the `days` that those lie on."""
+    """The hours of each symbol whose mart rows some new ticks can change, and the `partitions` that hold them."""
 
     def __init__(self, arrival_hours: DataFrame):
         self._arrival_hours = arrival_hours
         summary = arrival_hours.agg(F.count("*"), F.collect_set("hour"), F.unix_micros(F.max("ingested_at")))
-        self._count, self._hours, last_load = summary.first()
-        self.last_load = from_epoch_micros(last_load)
-        self.days = {BY_EVENT_DATE.label(hour_start(hour + step)) for hour in self._hours for step in _REVISED_HOURS}
+        self._count, self._hours, self.last_load = summary.first()
+        revised = {hour + step for hour in self._hours for step in _REVISED_HOURS}
+        self.partitions = {BY_EVENT_HOUR.label(hour_start(hour)) for hour in revised}
 
     def _join(self, rows: DataFrame, steps: tuple[int, ...], how: str) -> DataFrame:
         hours = F.explode(F.array(*[F.col("hour") + step for step in steps])).alias("hour")
@@ -63,25 +63,33 @@ class Reach:
 
 
 def apply_ticks(
-    history: History, arrived: DataFrame, marts: Marts, as_of: datetime | None = None, namespace: str | None = None
+    history: History,
+    arrived: DataFrame,
+    marts: Marts,
+    as_of: datetime | None = None,
+    namespace: str | None = None,
+    marks: dict | None = None,
 ) -> Reach:
     """Bring the marts up to date with `arrived`, which `history` holds already. Applying ticks twice changes nothing.
 
-    Only the hours of the symbols that the ticks reach are computed again, and only their days are rewritten. The
+    Only the hours of the symbols that the ticks reach are computed again, and only those hours are rewritten. The
     gainers and losers come from their few candidates, so the cost does not grow with the length of history.
     """
     ticks = stage(arrived)
     with cached(_hours_of(ticks)) as arrival_hours:
         reach = Reach(arrival_hours)
-        loaded = max(filter(None, [reach.last_load, marts.loaded_through()]), default=None)
-        if not loaded:
+        loaded = max({reach.last_load, marts.reached(LOADED_THROUGH)} - {None}, default=None)
+        if loaded is None:
             return reach
-        context, ranked_at = reach.needed(history), as_utc(as_of or loaded)
-        blocks = TimeBlocks.measure(context)
+        context, ranked_at = reach.needed(history), as_utc(as_of or from_epoch_micros(loaded))
+        blocks = TimeBlocks.measure(context) if reach.partitions else None
 
         def revise(table: Table, model: Callable[[DataFrame, TimeBlocks], DataFrame], progress: dict) -> None:
-            kept = reach.unrevised(table.read(reach.days).drop(table.split.name))
-            table.replace(reach.revised(model(context, blocks)).unionByName(kept), reach.days, progress)
+            if not reach.partitions:
+                table.commit(progress=progress)
+                return
+            kept = reach.unrevised(table.read(reach.partitions).drop(table.split.name))
+            table.replace(reach.revised(model(context, blocks)).unionByName(kept), reach.partitions, progress)
 
         def rank(progress: dict) -> None:
             known = marts.candidates_at(ranked_at)
@@ -93,24 +101,50 @@ def apply_ticks(
             "volume_spikes": partial(revise, marts.volume_spikes, volume_spikes),
             "top_gainers_losers": rank,
         }
-        marts.update(models, loaded, namespace)
+        marts.update(models, {LOADED_THROUGH: loaded} | (marks or {}), namespace)
     return reach
 
 
+def _not_yet_applied(raw: DataFrame, marts: Marts) -> tuple[DataFrame, int]:
+    """The ticks that the marts lack, where appends are not numbered, and the number of all ticks.
+
+    Usually those are the ticks with a later load time, and counting proves it. If some came with an equal or an older
+    load time, the count is off, and they are found by their ids.
+    """
+    since = marts.loaded_through()
+    is_later = F.col("ingested_at") > at(since) if since else F.lit(True)
+    rows, later = raw.agg(F.count("*"), F.count_if(is_later)).first()
+    if rows - later in (0, marts.reached(ROWS_APPLIED)):
+        return raw.where(is_later), rows
+    marts.forget_candidates()
+    return raw.join(marts.per_tick().select("id"), "id", "left_anti"), rows
+
+
+def apply_new_loads(
+    raw: DataFrame | Table, marts: Marts, as_of: datetime | None = None, namespace: str | None = None
+) -> Reach:
+    """Apply the ticks stored since the last build or refresh, whatever their load times say."""
+    loads, history = (raw.loads(), raw.read) if isinstance(raw, Table) else (None, lambda months: raw)
+    if loads is not None and (applied := marts.reached(LOADS_APPLIED)) is not None:
+        arrived, rows = raw.loaded(applied, loads), None
+    else:
+        arrived, rows = _not_yet_applied(history(None), marts)
+    return apply_ticks(history, arrived, marts, as_of, namespace, {ROWS_APPLIED: rows, LOADS_APPLIED: loads})
+
+
 def refresh_marts(
-    raw: DataFrame, marts: Marts, as_of: datetime | None = None, namespace: str | None = None
+    raw: DataFrame | Table, marts: Marts, as_of: datetime | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Apply the ticks loaded since the last build or refresh, and return the rows that are `inserted` or `revised`."""
-    since, earlier_folders = marts.loaded_through(), {table: table.folders() for table in marts.tables().values()}
-    arrived = raw.where(F.col("ingested_at") > at(since)) if since else raw
-    reach = apply_ticks(lambda months: raw, arrived, marts, as_of, namespace)
+    """Run `apply_new_loads`, and return the mart rows that are `inserted` or `revised`."""
+    earlier_folders = {table: table.folders() for table in marts.tables().values()}
+    reach = apply_new_loads(raw, marts, as_of, namespace)
 
     def as_it_was(table: Table) -> DataFrame:
-        return table.read_folders([folder for folder in earlier_folders[table] if partition_of(folder) in reach.days])
+        return table.read_folders([name for name in earlier_folders[table] if partition_of(name) in reach.partitions])
 
     values = [*AVERAGE_COLUMNS, *SPIKE_COLUMNS]
     before = marts.per_tick(lambda table: reach.revised(as_it_was(table)))
-    after = marts.per_tick(lambda table: reach.revised(table.read(reach.days)))
+    after = marts.per_tick(lambda table: reach.revised(table.read(reach.partitions)))
     compared = after.join(before.select("id", F.struct(*values).alias("earlier")), "id", "left")
     change_type = F.when(F.col("earlier").isNull(), "inserted").otherwise("revised")
     changed = compared.where(~F.struct(*values).eqNullSafe(F.col("earlier")))

@@ -1,18 +1,32 @@
 """Telling the operator what a job found."""
 
 import logging
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 
-MAX_NAMED = 20
+from tickwright.functions.clock import now
+from tickwright.sources.scratch import write_parquet
+
+NAMES_PER_LINE = 100
 
 log = logging.getLogger(__name__)
 
 
-def warn_about(findings: DataFrame, what: str, label: Column) -> int:
-    """Log one warning that counts the findings and names the first few by `label`. Return their number."""
-    names = [row[0] for row in findings.select(label.alias("label")).orderBy("label").take(MAX_NAMED)]
-    count = findings.count() if len(names) == MAX_NAMED else len(names)
-    if count:
-        log.warning("%s: %d (%s%s)", what, count, ", ".join(names), ", ..." if count > len(names) else "")
+def warn_about(findings: DataFrame, what: str, label: Column, reports: str | None = None) -> int:
+    """Report every finding and return their number.
+
+    They are written as a table to a new folder in `reports`, which the warning names. Without such a place, the
+    warnings themselves name all findings by `label`.
+    """
+    if reports:
+        path = f"{reports}/{now():%Y%m%dT%H%M%S%f}"
+        write_parquet(findings, path)
+        if count := findings.sparkSession.read.schema(findings.schema).parquet(path).count():
+            log.warning("%s: %d, listed in %s", what, count, path)
+        return count
+    count = 0
+    for rows in batched(findings.select(label.alias("label")).orderBy("label").toLocalIterator(), NAMES_PER_LINE):
+        log.warning("%s%s: %d (%s)", "further " * bool(count), what, len(rows), ", ".join(row.label for row in rows))
+        count += len(rows)
     return count

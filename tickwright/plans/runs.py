@@ -1,10 +1,11 @@
 """The scheduled checks, and the runs that chain several jobs."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.operators import consumers, quality
@@ -19,25 +20,33 @@ from tickwright.session import side_by_side
 from tickwright.sources.catalog import MART_NAMESPACE, STAGING_VIEW
 from tickwright.sources.inputs import literal_rows
 from tickwright.sources.raw import raw_table, read_raw
-from tickwright.sources.scratch import materialize
 from tickwright.sources.topic import Topic
 
+log = logging.getLogger(__name__)
+
+CHECK_REPORT = "source_table string, check_name string, failures bigint, passed boolean"
 RUN_REPORT = "stage string, item string, amount bigint, status string"
 
 
-def check_ingest(health: DataFrame) -> int:
+def check_ingest(health: DataFrame, reports: str | None = None) -> int:
     """Warn of the unhealthy consumers in `consumers.health`, with their codes, and return their number."""
     label = F.format_string("%s: %s", "consumer_id", F.coalesce(F.col("http_code").cast("string"), F.lit("no answer")))
-    return warn_about(health.where(~F.col("healthy")), "unhealthy consumers", label)
+    return warn_about(health.where(~F.col("healthy")), "unhealthy consumers", label, reports)
 
 
-def check_ticks(tables: Mapping[str, DataFrame], watchlists: DataFrame) -> DataFrame:
-    """Run all seven checks on the staged ticks of each named table, log those that fail and return the report."""
+def run_checks(tables: Mapping[str, DataFrame], watchlists: DataFrame) -> list[Row]:
+    """Run all seven checks on the staged ticks of each named table, log those that fail and return a row for each."""
     checks = quality.tick_checks(watched_symbols(watchlists))
     reports = [quality.report(stage(raw), checks).select(F.lit(name), "*") for name, raw in tables.items()]
-    report = materialize(reduce(DataFrame.union, reports).toDF("source_table", "check_name", "failures", "passed"))
-    warn_about(report.where(~F.col("passed")), "failed checks", F.concat_ws(".", "source_table", "check_name"))
-    return report
+    results = reduce(DataFrame.union, reports).collect()
+    if failed := sorted(f"{table}.{check}" for table, check, _, passed in results if not passed):
+        log.warning("failed checks: %d (%s)", len(failed), ", ".join(failed))
+    return results
+
+
+def check_ticks(tables: Mapping[str, DataFrame], watchlists: DataFrame) -> DataFrame:
+    """The results of `run_checks` as a table."""
+    return literal_rows(watchlists.sparkSession, run_checks(tables, watchlists), CHECK_REPORT)
 
 
 def full_refresh(
@@ -60,7 +69,7 @@ def full_refresh(
     counts = side_by_side(spark, *[rows.count for rows in built.values()])
     results += [("build", name, count, "ok") for name, count in zip(built, counts)]
 
-    checks = check_ticks({"raw_ticks": read_raw(spark, raw_path)}, watchlists).collect()
+    checks = run_checks({"raw_ticks": read_raw(spark, raw_path)}, watchlists)
     results += [("test", check.check_name, check.failures, "ok" if check.passed else "fail") for check in checks]
     failed = sum(not check.passed for check in checks)
     return literal_rows(spark, [*results, ("run", "overall", failed, "fail" if failed else "ok")], RUN_REPORT)
@@ -77,5 +86,5 @@ def quotes_to_marts(watchlists: DataFrame, fetches: DataFrame, topic: Topic, out
     publish_history(watchlists, fetches, topic)
     load_messages(topic.read(), raw, message_quarantine(spark, f"{output}/quarantine"))
     ticks = raw.read()
-    build_marts(ticks, marts, time_bounds(ticks, "event_timestamp")[1], MART_NAMESPACE)
+    build_marts(raw, marts, time_bounds(ticks, "event_timestamp")[1], MART_NAMESPACE)
     return marts, check_ticks({"raw_ticks": ticks}, watchlists)

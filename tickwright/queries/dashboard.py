@@ -3,14 +3,18 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwright.operators import panels, requests
 from tickwright.operators.ticks import last_load_time, stage
+from tickwright.plans.ingest import adopt_ticks
 from tickwright.plans.marts import Marts
 from tickwright.queries import common_sql as sql
 from tickwright.queries.marts import top_gainers_losers
 from tickwright.sources.inputs import read_input
+from tickwright.sources.raw import raw_table
 from tickwright.sources.scratch import scratch_folder
+from tickwright.sources.table import SORT_KEY
 
 DEFAULT_SYMBOL = "ZQVRA"
 
@@ -137,3 +141,19 @@ SELECT request_id, count(id) AS tick_count, count(id) FILTER (is_volume_spike) A
     min(price) AS low_price, max(price) AS high_price,
     {sql.quotient("sum(cents)", "100 * count(id)", 10)} AS mean_price
 FROM requests LEFT JOIN spikes ON symbol = wanted AND instant BETWEEN start AND stop GROUP BY request_id"""
+
+
+def symbol_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ticks in order of symbol, and fetch those that viewers asked for, with how often each was asked for."""
+    raw = raw_table(spark, scratch_folder(spark, "raw"))
+    adopt_ticks(raw, read_input(spark, data_dir, "raw_ticks"))
+    symbols = F.col(SORT_KEY).alias("symbol"), F.col("symbol").alias("stored_symbol")
+    ticks = raw.stored(raw.folders()).select("id", *symbols, "price", "volume", "event_timestamp")
+    return requests.requested_ticks(read_input(spark, data_dir, "panel_requests"), ticks)
+
+
+SYMBOL_LOOKUP_SQL = f"""
+WITH {_REQUESTS}
+SELECT id, wanted AS symbol, symbol AS stored_symbol, price, volume, event_timestamp, count(*) AS request_count
+FROM raw_ticks JOIN requests ON upper(trim(symbol, ' ')) = wanted AND epoch_us(event_timestamp) BETWEEN start AND stop
+GROUP BY ALL"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.operators import bars, correlations, indicators, market
+from tickwright.operators import bars, correlations, indicators, market, strategies
 from tickwright.operators.watchlists import members
 from tickwright.queries import common_sql as sql
 from tickwright.sources.inputs import read_input
@@ -183,3 +183,26 @@ reached AS (
 )
 FROM (SELECT symbol, min(other) AS group_symbol, count(*) AS group_size FROM reached GROUP BY symbol)
     JOIN (SELECT symbol, count(*) AS link_count FROM links GROUP BY symbol) USING (symbol)"""
+
+
+def watchlist_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watchlist as an equal-weighted portfolio, with its one-minute 99% value at risk and expected shortfall."""
+    watched = members(read_input(spark, data_dir, "watchlists"))
+    return strategies.value_at_risk(watched, bars.returns(_fetches(spark, data_dir)))
+
+
+WATCHLIST_VALUE_AT_RISK_SQL = f"""
+WITH {sql.RETURNS}, {sql.MEMBERS},
+held AS (
+    SELECT *, count(*) OVER (PARTITION BY watchlist_id) AS holdings FROM members SEMI JOIN returns USING (symbol)
+),
+losses AS (
+    SELECT watchlist_id, holdings, sum(1 - exp(log_return)) / holdings AS loss,
+        count(*) OVER (PARTITION BY watchlist_id) AS minute_count
+    FROM held JOIN returns USING (symbol) GROUP BY watchlist_id, holdings, bar_timestamp
+)
+SELECT watchlist_id, holdings, minute_count, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall
+FROM (
+    FROM losses WHERE minute_count >= 100
+    QUALIFY row_number() OVER (PARTITION BY watchlist_id ORDER BY loss DESC) <= (minute_count + 99) // 100
+) GROUP BY ALL"""

@@ -7,20 +7,27 @@ from tickwright.functions.clock import at
 from tickwright.operators import movers, quality, rolling
 from tickwright.operators.rolling import AVERAGE_COLUMNS, SPIKE_COLUMNS
 from tickwright.operators.ticks import last_load_time, stage
+from tickwright.operators.timeline import time_bounds
 from tickwright.operators.watchlists import watched_symbols
 from tickwright.plans import runs
 from tickwright.plans.marts import MOVING_AVERAGE, Marts, build_marts, run_build
 from tickwright.plans.refresh import refresh_marts
+from tickwright.plans.schedule import run_schedule
 from tickwright.plans.warehouse import MART_TABLE, RAW_TABLE, build_in_warehouse
 from tickwright.queries import common_sql as sql
 from tickwright.queries.polling import SNAPSHOT_HISTORY_SQL
 from tickwright.sources.catalog import STAGING_VIEW, expose_staging_view
-from tickwright.sources.inputs import input_path, read_input
+from tickwright.sources.inputs import input_path, literal_rows, read_input
 from tickwright.sources.scratch import scratch_folder
 from tickwright.sources.topic import FolderTopic
 from tickwright.sources.warehouse import Warehouse, embedded_warehouse
 
 WAREHOUSE_URL_SETTING = "spark.tickwright.warehouseUrl"
+# The cycles of the schedule, counted from that at the last load.
+CYCLES = range(-2, 13)
+CYCLE_REPORT = (
+    "as_of timestamp, kind string, item string, amount bigint, percent_change decimal(15,2), cycle_passed boolean"
+)
 
 _MART_VALUES = ", ".join([*AVERAGE_COLUMNS, *SPIKE_COLUMNS])
 
@@ -183,6 +190,38 @@ UNION ALL SELECT 'test', check_name, failures, if(failures > 0, 'fail', 'ok') FR
 UNION ALL SELECT 'run', 'overall', count(*), if(count(*) > 0, 'fail', 'ok') FROM checks WHERE failures > 0"""
 
 
+def scheduled_mart_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the schedule from ten minutes before the last load to an hour after it, and return every cycle's report."""
+    _, last_load = time_bounds(read_input(spark, data_dir, "raw_ticks"), "ingested_at")
+    clock = [last_load + number * movers.BUILD_INTERVAL for number in CYCLES] if last_load else []
+    watchlists, output = read_input(spark, data_dir, "watchlists"), scratch_folder(spark, "marts")
+    cycles = run_schedule(spark, input_path(data_dir, "raw_ticks"), watchlists, output, clock=clock)
+    lines = [(cycle.as_of, *item, not cycle.failed) for cycle in cycles for item in cycle.items]
+    return literal_rows(spark, lines, CYCLE_REPORT)
+
+
+def _cycle_sql(number: int) -> str:
+    as_of = f"(SELECT last_load + {number * 5 * sql.MINUTE} FROM clock)"
+    return f"""(
+WITH raw_ticks AS (FROM every_tick WHERE epoch_us(ingested_at) <= {as_of}), {sql.QUOTES},
+changes AS (
+    SELECT symbol, {sql.CHANGE}
+    FROM (SELECT symbol, {sql.latest_and_baseline(f"{as_of} - {sql.HOUR}")} FROM quotes GROUP BY symbol)
+),
+movers AS ({sql.ranked("changes")}), checks AS ({_failures_sql("raw_ticks")})
+SELECT make_timestamptz({as_of}) AS as_of, *, (SELECT max(failures) = 0 FROM checks) AS cycle_passed FROM (
+    SELECT direction AS kind, symbol AS item, rank AS amount, percent_change FROM movers
+    UNION ALL SELECT 'mart', unnest(['moving_average', 'volume_spikes']), count(*), NULL FROM ticks
+    UNION ALL SELECT 'mart', 'top_gainers_losers', count(*), NULL FROM movers
+    UNION ALL SELECT 'check', check_name, failures, NULL FROM checks
+))"""
+
+
+SCHEDULED_MART_CYCLES_SQL = f"""
+WITH {sql.MEMBERS}, every_tick AS (FROM raw_ticks), clock AS (SELECT {sql.AS_OF} AS last_load)
+{" UNION ALL ".join(map(_cycle_sql, CYCLES))}"""
+
+
 def quotes_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from landed bars into empty stores, and return every stored tick with its mart values."""
     watchlists, fetches = (read_input(spark, data_dir, name) for name in ("watchlists", "minute_bars"))

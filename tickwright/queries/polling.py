@@ -103,14 +103,12 @@ def bars_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the bars in each file format, and read the watched symbols' latest day back from each."""
     fetches, landing = read_input(spark, data_dir, "minute_bars"), scratch_folder(spark, "landing")
     writes = [partial(write_bars, fetches, f"{landing}/{name}", name) for name in FILE_FORMATS]
-    day, *_ = side_by_side(spark, partial(last_bar_day, fetches), *writes)
-    watched = watched_symbols(spark, data_dir)
-    scans = [
-        publish.scan_day(read_bars(spark, f"{landing}/{name}", name), watched, day).select(
-            F.lit(name).alias("file_format"), "*"
-        )
-        for name in FILE_FORMATS
-    ]
+    broken_lines = fetches.where(F.col("symbol").rlike(r"[\r\n]"))
+    day, is_plain, *_ = side_by_side(spark, partial(last_bar_day, fetches), broken_lines.isEmpty, *writes)
+    watched, scans = watched_symbols(spark, data_dir), []
+    for name in FILE_FORMATS:
+        landed = read_bars(spark, f"{landing}/{name}", name, line_breaks=not is_plain)
+        scans.append(publish.scan_day(landed, watched, day).select(F.lit(name).alias("file_format"), "*"))
     return reduce(DataFrame.union, scans)
 
 

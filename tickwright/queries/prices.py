@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.operators import feed, movers, price_alerts, rolling, sketches, spikes
+from tickwright.operators import feed, movers, price_alerts, rolling, sketches, spikes, strategies
 from tickwright.operators.ticks import last_load_time, stage
 from tickwright.operators.watchlists import members
 from tickwright.queries import common_sql as sql
@@ -109,6 +109,35 @@ SELECT symbol, event_timestamp, direction, lag(event_timestamp) OVER own AS prev
 FROM sided WINDOW own AS (PARTITION BY symbol ORDER BY event_timestamp) QUALIFY direction <> lag(direction) OVER own"""
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade that following the moving-average crossings would have made, with its profit and a running total."""
+    return strategies.crossover_trades(_ticks(spark, data_dir))
+
+
+CROSSOVER_BACKTEST_SQL = f"""
+WITH {sql.TICKS},
+fills AS (
+    SELECT symbol, event_timestamp AS filled_at, price FROM ticks WHERE price > 0
+    QUALIFY row_number() OVER (PARTITION BY symbol, instant ORDER BY id) = 1
+),
+ends AS (SELECT symbol, max(filled_at) AS last_at, arg_max(price, filled_at) AS last_price FROM fills GROUP BY symbol),
+signals AS (
+    SELECT symbol, event_timestamp AS signal_timestamp,
+        coalesce(lead(event_timestamp) OVER (PARTITION BY symbol ORDER BY event_timestamp), '9999-01-01') AS sold_after
+    FROM ({MOVING_AVERAGE_CROSSOVERS_SQL}) QUALIFY direction = 'up'
+),
+trades AS (
+    SELECT signals.symbol, signal_timestamp, buy.filled_at AS entry_timestamp, buy.price AS entry_price,
+        coalesce(sell.filled_at, last_at) AS exit_timestamp, coalesce(sell.price, last_price) AS exit_price,
+        sell.price IS NULL AS is_open, exit_price - entry_price AS profit
+    FROM signals ASOF JOIN fills buy ON signals.symbol = buy.symbol AND signal_timestamp < buy.filled_at
+        ASOF LEFT JOIN fills sell ON signals.symbol = sell.symbol AND sold_after < sell.filled_at
+        JOIN ends ON signals.symbol = ends.symbol
+)
+SELECT *, (sum(profit) OVER (PARTITION BY symbol ORDER BY signal_timestamp))::DECIMAL(21, 2) AS total_profit
+FROM trades"""
+
+
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick with its 15-minute mean and standard deviation, and its place against the two-deviation band."""
     return rolling.price_bands(_ticks(spark, data_dir))

@@ -1,12 +1,17 @@
 """The streaming jobs, run over the stored history in order of arrival. Each query returns its job's final table."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickwright.functions.clock import shifted
+from tickwright.operators import consumers, traffic
 from tickwright.operators.feed import finish_candles
-from tickwright.plans.ingest import message_quarantine
+from tickwright.operators.joins import join_per_key
+from tickwright.plans.ingest import WRITER_GROUP, commits_table, load_report, message_quarantine
 from tickwright.plans.marts import Marts
 from tickwright.queries import common_sql as sql
 from tickwright.queries.marts import MART_BUILD_SQL
@@ -19,6 +24,7 @@ from tickwright.streaming import poller, tick_jobs, topic_jobs
 from tickwright.streaming.delivery import DeliveryMatch
 from tickwright.streaming.replay import replay
 
+HANDOVER_BEFORE_END = timedelta(minutes=20)
 ARRIVAL_TIMES = {"minute_bars": "fetched_at", "tick_messages": "appended_at", "raw_ticks": "ingested_at"}
 
 
@@ -33,7 +39,7 @@ def stream_snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     store, watchlists = scratch_folder(spark, "poller"), read_input(spark, data_dir, "watchlists")
     topic = FolderTopic(spark, f"{store}/topic")
     _replay(spark, data_dir, ["minute_bars"], poller.start_poller, watchlists=watchlists, topic=topic, store=store)
-    snapshots = poller.snapshots_table(spark, store).read()
+    snapshots = poller.PollerStore(spark, store).snapshots()
     return snapshots.select("symbol", "bar_date", "last_bar_timestamp", "price", "volume")
 
 
@@ -48,6 +54,59 @@ def stream_tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.read()
 
 
+def _consumer_run(seen: DataFrame, topic: DataFrame, store: str) -> DataFrame:
+    """Run a consumer with a new checkpoint on the messages it gets to see, and report on each partition as it ends."""
+    spark, loads = topic.sparkSession, []
+    raw, commits = raw_table(spark, f"{store}/raw"), commits_table(spark, f"{store}/commits")
+    tables = {"raw": raw, "quarantine": message_quarantine(spark, f"{store}/quarantine"), "commits": commits}
+    job = partial(topic_jobs.start_ingest, **tables, checkpoint=scratch_folder(spark, "checkpoint"), every=None)
+    replay([(seen, "msg_offset")], partial(job, on_load=loads.extend), deliveries=2)
+
+    valid, rejected = F.sum(F.col("stored") + F.col("skipped")), F.sum("rejected")
+    read = load_report(spark, loads).groupBy("msg_partition")
+    read = read.agg(valid.alias("valid_messages"), rejected.alias("rejected_messages"))
+    lag = consumers.lag(commits.read(), topic, [WRITER_GROUP])
+    report = lag.select("msg_partition", "committed_offset", "pending_messages").join(read, "msg_partition", "left")
+    return report.fillna(0, read.columns).withColumn("stored_ticks", F.lit(raw.read().count()).cast("bigint"))
+
+
+def stream_consumer_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the consumer twenty minutes before the topic's end, and let a replacement carry on from its commits.
+
+    Each run reports per partition what it read, where it left the group and how many messages were then pending.
+    """
+    topic, store = read_input(spark, data_dir, "tick_messages"), scratch_folder(spark, "handover")
+    stop = topic.agg(shifted(F.max("appended_at"), -HANDOVER_BEFORE_END)).scalar()
+    ends = topic.where(F.col("appended_at") <= stop).groupBy("msg_partition").agg(F.max("msg_offset").alias("end"))
+    early = join_per_key(topic, ends, "msg_partition").where(F.col("msg_offset") <= F.col("end")).drop("end")
+    first, second = (
+        _consumer_run(seen, topic, store).select(F.lit(number).alias("run_number"), "*")
+        for number, seen in enumerate([early, topic], start=1)
+    )
+    return first.union(second)
+
+
+STREAM_CONSUMER_HANDOVER_SQL = f"""
+WITH {sql.MESSAGES},
+assigned AS (
+    SELECT *, if(msg_offset <= max(msg_offset) FILTER (
+        appended_at <= (SELECT max(appended_at) FROM tick_messages) - INTERVAL 20 MINUTE
+    ) OVER (PARTITION BY msg_partition), 1, 2) AS read_by
+    FROM classified
+),
+runs AS (SELECT *, unnest([1, 2]) AS run_number FROM assigned),
+kept AS (
+    SELECT run_number,
+        count(DISTINCT (symbol, event_timestamp)) FILTER (read_by <= run_number AND reject_reason IS NULL) AS ticks
+    FROM runs GROUP BY run_number
+)
+SELECT run_number, msg_partition, max(msg_offset + 1) FILTER (read_by <= run_number) AS committed_offset,
+    count(*) FILTER (read_by > run_number) AS pending_messages,
+    count(*) FILTER (read_by = run_number AND reject_reason IS NULL) AS valid_messages,
+    count(reject_reason) FILTER (read_by = run_number) AS rejected_messages, ticks AS stored_ticks
+FROM runs JOIN kept USING (run_number) GROUP BY ALL"""
+
+
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's newest price, kept straight from the topic."""
     table = topic_jobs.latest_prices_table(spark, scratch_folder(spark, "prices"))
@@ -67,7 +126,7 @@ def stream_topic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's traffic, rejects and late ticks per partition over sliding ten-minute spans."""
     table = topic_jobs.topic_metrics_table(spark, scratch_folder(spark, "metrics"))
     _replay(spark, data_dir, ["tick_messages"], topic_jobs.start_topic_metrics, table=table)
-    return table.read().drop(table.split.name)
+    return traffic.sliding_spans(table.parts())
 
 
 STREAM_TOPIC_METRICS_SQL = f"""
@@ -85,7 +144,7 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     match = DeliveryMatch(spark, scratch_folder(spark, "deliveries"))
     _replay(spark, data_dir, ["tick_messages", "raw_ticks"], match.start)
     match.close()
-    return match.outcomes.read()
+    return match.outcomes.read().drop(match.outcomes.split.name)
 
 
 STREAM_DELIVERY_MATCH_SQL = f"""
@@ -120,7 +179,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches in which each symbol was being sampled."""
     table = tick_jobs.sessions_table(spark, scratch_folder(spark, "sessions"))
     _replay(spark, data_dir, ["raw_ticks"], tick_jobs.start_sessions, table=table)
-    return table.read().drop(table.split.name)
+    return table.read()
 
 
 STREAM_FEED_SESSIONS_SQL = f"""

@@ -6,11 +6,10 @@ from tickwright import schemas
 from tickwright.functions.clock import ISO_TIMESTAMPS
 from tickwright.sources.scratch import write_parquet
 
-# By default the CSV writer trims text and the reader ends a row at a quoted line break.
+# By default the CSV writer trims text.
 _LOSSLESS_CSV = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -26,7 +25,13 @@ def write_bars(bars: DataFrame, path: str, file_format: str) -> None:
         bars.write.format(file_format).options(**_OPTIONS[file_format], **ISO_TIMESTAMPS).save(path)
 
 
-def read_bars(spark: SparkSession, path: str, file_format: str = "parquet", streaming: bool = False) -> DataFrame:
-    """Read landed bars under the declared schema, at once or as a stream. A line that does not fit fails the job."""
+def read_bars(
+    spark: SparkSession, path: str, file_format: str = "parquet", streaming: bool = False, line_breaks: bool = False
+) -> DataFrame:
+    """Read landed bars under the declared schema, at once or as a stream. A line that does not fit fails the job.
+
+    With `line_breaks`, a CSV row may hold quoted ones, at the price that each file is read whole by one task.
+    """
     reader = (spark.readStream if streaming else spark.read).format(file_format).schema(schemas.MINUTE_BARS)
+    reader = reader.option("multiLine", line_breaks and file_format == "csv")
     return reader.options(**_OPTIONS[file_format], timeZone="UTC", mode="FAILFAST").load(path)

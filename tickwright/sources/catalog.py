@@ -1,5 +1,6 @@
 """Names in Spark's catalog, under which dashboards and SQL users find the staging view and the marts."""
 
+import re
 import threading
 from uuid import uuid4
 
@@ -8,11 +9,15 @@ from pyspark.sql.types import StructType
 
 from tickwright import schemas
 from tickwright.sources.files import Folder
-from tickwright.sources.raw import existing_raw_table
-from tickwright.sources.table import COMMITS, Table, partition_of
+from tickwright.sources.inputs import no_rows
+from tickwright.sources.raw import kept_raw_table
+from tickwright.sources.scratch import write_parquet
+from tickwright.sources.table import SWAPS, Table, partition_of
 
 STAGING_VIEW = "staging.staged_ticks"
 MART_NAMESPACE = "mart"
+# A file without rows whose path sorts before all data. A view over files takes its schema from the first.
+_DECLARATION = "version=declared/event_month=none"
 
 _catalog_lock = threading.Lock()
 
@@ -30,49 +35,63 @@ def _create_namespace(spark: SparkSession, name: str, home: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_text(f'{home}/{namespace}')}")
 
 
+def _live_rows(raw: Table) -> str:
+    """SQL for the rows in a raw table's live folders. A table that has none yet is declared first."""
+    if not raw.root.exists(_DECLARATION):
+        write_parquet(no_rows(raw.spark, schemas.RAW_TICKS), f"{raw.root.path}/{_DECLARATION}")
+    if not raw.exists():
+        raw.commit()
+    swaps = _files("text", f"{raw.root.path}/{SWAPS}")
+    parsed = f"SELECT inline(array(from_json(value, 'number bigint, folders array<string>'))) FROM {swaps}"
+    folder = "concat('version=', version, '/event_month=', event_month)"
+    is_live = f"array_contains((SELECT max_by(folders, number) FROM ({parsed})), {folder})"
+    return f"{_files('parquet', raw.root.path)} WHERE {is_live}"
+
+
 def expose_staging_view(spark: SparkSession, raw_path: str, home: str, name: str = STAGING_VIEW) -> None:
     """Create the view of staged ticks, with the raw table's declared types; a new namespace gets a folder in `home`.
 
-    The view looks at the raw table's files whenever it is queried, so it shows later loads without a refresh.
+    The view looks at the raw table's files whenever it is queried, so it shows later loads without a refresh, even if
+    it was made before the first.
     """
     columns = {
         column.name: f"CAST({column.name} AS {column.dataType.simpleString()})"
         for column in StructType.fromDDL(schemas.RAW_TICKS)
     }
     columns["symbol"] = "CAST(upper(collate(trim(symbol), 'UNICODE')) AS string)"
-    table = existing_raw_table(spark, raw_path)
-    source = _files("parquet", Folder(spark, raw_path).path)
-    if table and table.folders():
-        commits = _files("json", f"{table.root.path}/{COMMITS}")
-        folder = "concat('version=', version, '/event_month=', event_month)"
-        source += f" WHERE array_contains((SELECT max_by(folders, number) FROM {commits}), {folder})"
-    elif table:
-        source = f"(SELECT {', '.join(f'NULL AS {column}' for column in columns)}) WHERE false"
+    raw = kept_raw_table(spark, raw_path)
+    source = _live_rows(raw) if raw else _files("parquet", Folder(spark, raw_path).path)
     selected = ", ".join(f"{value} AS {column}" for column, value in columns.items())
     with _catalog_lock:
         _create_namespace(spark, name, home)
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {selected} FROM {source}")
 
 
+def _create_external(table: Table, name: str) -> None:
+    paths = {partition_of(folder): _text(f"{table.root.path}/{folder}") for folder in table.folders()}
+    create = f"CREATE TABLE {name} ({table.schema}) USING parquet"
+    if not table.split:
+        table.spark.sql(f"{create} LOCATION {paths['']}")
+        return
+    table.spark.sql(f"{create} PARTITIONED BY ({table.split.name}) LOCATION {_text(table.root.path)}")
+    if added := [f"PARTITION ({table.split.name} = {_text(key)}) LOCATION {path}" for key, path in paths.items()]:
+        table.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+
+
 def expose_table(table: Table, name: str, home: str) -> None:
-    """Point a catalog name at the current folders of a table that keeps one folder per partition.
+    """Point a catalog name at the live folders of a table.
 
-    The catalog's table is external, so replacing it touches no file.
+    The name is a view of an external table. A new external table is completed first and one statement then turns the
+    view to it, so a stop at any point leaves the name readable. Dropping the previous one touches no file.
     """
-    spark, draft = table.spark, f"{name}_{uuid4().hex}"
-    paths = {partition_of(folder): _text(f"{table.root.path}/{folder}") for folder in table.folders()}
-    create = f"CREATE TABLE {draft} ({table.schema}) USING parquet"
+    spark, snapshot = table.spark, f"{name}_{uuid4().hex}"
     with _catalog_lock:
         _create_namespace(spark, name, home)
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        if table.split:
-            spark.sql(f"{create} PARTITIONED BY ({table.split.name}) LOCATION {_text(table.root.path)}")
-            added = [f"PARTITION ({table.split.name} = {_text(key)}) LOCATION {path}" for key, path in paths.items()]
-            if added:
-                spark.sql(f"ALTER TABLE {draft} ADD {' '.join(added)}")
-        else:
-            (path,) = paths.values()
-            spark.sql(f"{create} LOCATION {path}")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+        definition = spark.sql(f"SHOW CREATE TABLE {name}").first()[0] if spark.catalog.tableExists(name) else None
+        previous = definition and re.search(rf"{re.escape(name)}_[0-9a-f]{{32}}", definition)
+        if definition and not previous:
+            raise ValueError(f"{name} exists and was not made by this library")
+        _create_external(table, snapshot)
+        spark.sql(f"{'ALTER' if previous else 'CREATE'} VIEW {name} AS SELECT * FROM {snapshot}")
+        if previous:
+            spark.sql(f"DROP TABLE IF EXISTS {previous[0]}")

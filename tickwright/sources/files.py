@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers do not offer, on any file system that Spark can use."""
 
+from contextlib import suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -65,21 +67,38 @@ class Folder:
             error = FileExistsError if self.exists(new_name) else OSError
             raise error(f"could not rename {name} to {new_name} in {self.path}")
 
+    def move_files(self, pattern: str, into: str) -> None:
+        """Move the files that match a glob into a subfolder. Another process may be moving the same files."""
+        for name in self.names(pattern):
+            source, target = f"{pattern.rpartition('/')[0]}/{name}", f"{into}/{name}"
+            with suppress(Py4JJavaError):
+                self._system.rename(self._at(source), self._at(target))
+            if not self.exists(target):
+                raise OSError(f"could not rename {source} to {target} in {self.path}")
+
     def make(self, name: str) -> str:
         """Make a subfolder if it is not there, and return its path."""
         self._system.mkdirs(self._at(name))
         return f"{self.path}/{name}"
 
 
-class TemporaryFolder(Folder):
-    """A folder that is made here under a fresh name, and lasts until it is discarded or the application ends."""
+class NewFolder(Folder):
+    """A folder that is made here under a fresh `name`, and so may be removed again."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self.make("")
-        self._system.deleteOnExit(self._at(""))
 
     def discard(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._at(""), True)
         self._system.cancelDeleteOnExit(self._at(""))
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        self._system.deleteOnExit(self._at(""))

@@ -1,33 +1,62 @@
-"""The raw table: every stored tick, split by UTC month."""
+"""The raw table: every stored tick, split by UTC month, and within a day in order of staged symbol and time."""
+
+from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwright import schemas
+from tickwright.functions.clock import hour_start
+from tickwright.functions.symbols import staged_symbol
+from tickwright.operators.ticks import covering_ranges, in_range, in_ranges
 from tickwright.sources.inputs import read_parquet
-from tickwright.sources.table import Split, Table
+from tickwright.sources.table import SORT_KEY, Split, Table
 
-BY_EVENT_MONTH = Split("event_month", "event_timestamp", monthly=True)
+BY_EVENT_MONTH = Split("event_month", "event_timestamp", "month")
 
 
 def raw_table(spark: SparkSession, path: str) -> Table:
     """The raw table at a path."""
-    return Table(spark, path, schemas.RAW_TICKS, BY_EVENT_MONTH)
+    return Table(spark, path, schemas.RAW_TICKS, BY_EVENT_MONTH, sort_key=staged_symbol("symbol"))
 
 
-def existing_raw_table(spark: SparkSession, path: str) -> Table | None:
-    """The table that the ingest jobs keep at a path, or None if the path holds plain Parquet."""
+def kept_raw_table(spark: SparkSession, path: str) -> Table | None:
+    """The table that the ingest jobs keep or will keep at a path, or None if the path holds plain Parquet."""
     table = raw_table(spark, path)
-    return table if not table.root.is_file() and table.exists() else None
+    is_plain = table.root.is_file() or table.root.count("[^_.]*") > table.root.count("version=*")
+    return None if is_plain else table
+
+
+def open_raw(spark: SparkSession, path: str) -> Table | DataFrame:
+    """The table that the ingest jobs keep at a path, or the ticks of plain Parquet in the same layout."""
+    table = kept_raw_table(spark, path)
+    return table if table and table.exists() else read_parquet(spark, path, schemas.RAW_TICKS)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Raw ticks from a table that the ingest jobs keep, or from plain Parquet in the same layout."""
-    table = existing_raw_table(spark, path)
-    return table.read() if table else read_parquet(spark, path, schemas.RAW_TICKS)
+    """The raw ticks at either kind of location."""
+    raw = open_raw(spark, path)
+    return raw.read() if isinstance(raw, Table) else raw
 
 
 def follow_raw(spark: SparkSession, path: str) -> DataFrame | Table:
     """Either kind of location as the source of a streaming job. A table may be followed before its first load."""
-    table = raw_table(spark, path)
-    is_plain = table.root.count("[^_.]*") > table.root.count("version=*")
-    return spark.readStream.schema(schemas.RAW_TICKS).parquet(path) if is_plain else table
+    return kept_raw_table(spark, path) or spark.readStream.schema(schemas.RAW_TICKS).parquet(path)
+
+
+def in_hours(table: Table, hours: Collection[int]) -> DataFrame:
+    """The stored rows of a split table that lie in the numbered hours, and maybe some between them."""
+    partitions = {table.split.label(hour_start(hour)) for hour in hours}
+    return in_ranges(table.read_folders(table.folders(partitions)), covering_ranges(hours), table.split.time)
+
+
+def look_up(raw: Table, symbol: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """One symbol's ticks under all its stored spellings, optionally from `start` to `end`, both included.
+
+    The filter is on the key that the files are sorted by, so Parquet's statistics skip most other symbols' data.
+    """
+    ticks = raw.stored(raw.folders()).where(F.col(SORT_KEY) == staged_symbol(F.lit(symbol)))
+    if start or end:
+        ticks = in_range(ticks, start or datetime.min, end or datetime.max)
+    return ticks.select(*schemas.RAW_COLUMNS)

@@ -1,61 +1,68 @@
-"""Parquet tables that change in one step.
+"""Parquet tables whose partitions can be swapped in one step.
 
-Every write goes to a fresh folder, and a small numbered JSON file then lists the folders that make up the table:
+Each partition has one live folder, and a small numbered pointer file names them:
 
     version=v3fa1.../event_month=2025_01/part-....parquet
-    _meta/commits/00000007.json
+    _meta/pointers/00000007.json
 
-A job that stops midway therefore leaves the table as it was, and a job can read a table while it replaces it.
-Nothing is ever deleted here; `unused_folders` says what the table's owner may clear away.
+An append adds files to the live folders, so a pointer grows with the calendar and not with the number of loads. A
+replacement is written to fresh folders and takes effect with the next pointer, so a job that stops midway leaves the
+table as it was. No data is deleted here; `unused_folders` says what the table's owner may clear away.
 """
 
 import json
 import threading
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import Any
+from typing import Any, Literal
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import as_utc, slot_number, utc_date, utc_month
+from tickwright.functions.clock import as_utc, slot_number, utc_date, utc_hour, utc_month
 from tickwright.session import setting
-from tickwright.sources.files import Folder
+from tickwright.sources.files import Folder, NewFolder
 from tickwright.sources.inputs import no_rows
 from tickwright.sources.scratch import write_parquet
 
-COMMITS = "_meta/commits"
+POINTERS = "_meta/pointers"
+# The live folders after each change of them, for readers in SQL. Appends to known partitions add nothing here.
+SWAPS = "_meta/swaps"
 FILE_STRETCH = timedelta(hours=2)
+FOLD_EVERY = 360
+# Two columns that are stored but not shown: which append brought a row, and the key that files are sorted by.
+LOAD_NUMBER, SORT_KEY = "load_number", "sort_key"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job replaced the folders that this job was about to replace."""
+    """Another job changed what this job was about to change. The table is as that job left it."""
 
 
 @dataclass(frozen=True)
 class Split:
-    """A partition column called `name` that holds the UTC day or month of the column `time`."""
+    """A partition column called `name` that holds the UTC hour, day or month of the column `time`."""
 
     name: str
     time: str
-    monthly: bool = False
+    unit: Literal["hour", "day", "month"] = "day"
 
     @property
     def field(self) -> str:
         """The column's name and type."""
-        return f"{self.name} {'string' if self.monthly else 'date'}"
+        return f"{self.name} {'date' if self.unit == 'day' else 'string'}"
 
     def column(self) -> Column:
         """The partition that each row belongs to."""
-        return utc_month(self.time) if self.monthly else utc_date(self.time)
+        return {"hour": utc_hour, "day": utc_date, "month": utc_month}[self.unit](self.time)
 
     def label(self, instant: datetime) -> str:
         """The partition that an instant belongs to."""
-        day = as_utc(instant).date()
-        return f"{day.year:04d}_{day.month:02d}" if self.monthly else day.isoformat()
+        hour = as_utc(instant).isoformat("_")[:13]
+        return {"hour": hour, "day": hour[:10], "month": hour[:7].replace("-", "_")}[self.unit]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows fall in; the calendar bounds their number."""
@@ -63,82 +70,117 @@ class Split:
 
 
 def partition_of(folder: str) -> str:
-    """The day or month that a table's folder holds."""
-    return folder.rpartition("=")[2]
+    """The hour, day or month that a table's folder holds; empty for a table that is not split."""
+    return folder.partition("/")[2].rpartition("=")[2]
 
 
-def _commit_name(number: int) -> str:
-    return f"{COMMITS}/{number:08d}.json"
+def _numbered(folder: str, number: int) -> str:
+    return f"{folder}/{number:08d}.json"
+
+
+def _new_version() -> str:
+    return f"version=v{uuid4().hex[:16]}"
 
 
 class Table:
-    """A stored table with a declared schema. One job loads it at a time; any number may read it.
+    """A stored table with a declared schema. One job changes it at a time; any number may read it.
 
-    Each commit can carry `progress`, such as the last batch applied. It becomes visible together with the rows, so a
-    job that runs again can tell exactly what it has done.
+    Each commit can carry `progress`, such as the last batch applied. It takes effect together with the rows, so a job
+    that runs again can tell exactly what it has done. With a `sort_key`, each day's rows in a file are in its order.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, split: Split | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, split: Split | None = None, sort_key: Column | None = None
+    ):
         self.spark = spark
         self.root = Folder(spark, path)
         self.schema = f"{schema}, {split.field}" if split else schema
         self.split = split
-        self._known_commit = {"number": 0, "folders": [], "progress": {}}
-        self._committing = threading.Lock()
-
-    def _last_commit(self) -> dict:
-        """Commits are numbered without gaps, so a few probes find the newest and the folder is never listed."""
-        commit = self._known_commit
-        number, stride = commit["number"], 1
-        while stride:
-            is_there = self.root.exists(_commit_name(number + stride))
-            number, stride = (number + stride, stride * 2) if is_there else (number, stride // 2)
-        if number > commit["number"]:
-            commit = self._known_commit = json.loads(self.root.read_text(_commit_name(number)))
-        return commit
+        self._sort_key = sort_key
+        self._known = {"number": 0, "loads": 0, "folders": {}, "progress": {}}
+        self._committing = threading.RLock()
+
+    def _pointer(self) -> dict:
+        """Pointers are numbered without gaps, so a few probes find the newest and their folder is never listed."""
+        with self._committing:
+            number, stride = self._known["number"], 1
+            while stride:
+                is_there = self.root.exists(_numbered(POINTERS, number + stride))
+                number, stride = (number + stride, stride * 2) if is_there else (number, stride // 2)
+            if number > self._known["number"]:
+                pointer = json.loads(self.root.read_text(_numbered(POINTERS, number)))
+                self._complete(pointer)
+                self._known = pointer
+            return self._known
+
+    def _complete(self, pointer: dict) -> None:
+        """Move a committed load into the live folders. If its job stopped first, whoever comes next does so."""
+        number, folders = pointer["number"], pointer["folders"]
+        if pointer["is_swap"] and not self.root.exists(swap := _numbered(SWAPS, number)):
+            with suppress(FileExistsError):
+                self.root.create_text(swap, json.dumps({"number": number, "folders": sorted(folders)}))
+        if pointer["arriving"]:
+            for folder in (name for name, last_load in folders.items() if last_load == pointer["loads"]):
+                self.root.move_files(f"{pointer['arriving']}/{folder.partition('/')[2]}/part-*", folder)
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self._last_commit()["number"] > 0
+        return self._pointer()["number"] > 0
+
+    def loads(self) -> int:
+        """How many appends there have been."""
+        return self._pointer()["loads"]
 
     def progress(self, name: str, default: Any = None) -> Any:
         """The latest value committed under that name."""
-        return self._last_commit()["progress"].get(name, default)
+        return self._pointer()["progress"].get(name, default)
 
-    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table now, or only some of its partitions."""
-        folders = self._last_commit()["folders"]
-        return [name for name in folders if partitions is None or partition_of(name) in partitions]
+    def folders(self, partitions: Collection[str] | None = None, loaded_after: int = -1) -> list[str]:
+        """The live folders: all, or those of some partitions, or those appended to after a load."""
+        return sorted(
+            name
+            for name, last_load in self._pointer()["folders"].items()
+            if last_load > loaded_after and (partitions is None or partition_of(name) in partitions)
+        )
 
     def partitions(self) -> list[str]:
-        """The days or months that hold rows, in order."""
-        return sorted({partition_of(name) for name in self.folders()})
+        """The hours, days or months that hold rows, in order."""
+        return sorted(map(partition_of, self.folders()))
 
     def unused_folders(self) -> list[str]:
         """Paths that the table does not use: replaced or retired data, and writes that are unfinished or failed."""
-        written = [name for version in self.root.names("version=*") for name in self._folders_in(version)]
-        return [f"{self.root.path}/{name}" for name in sorted(set(written) - set(self.folders()))]
+        live = set(self.folders())
+        written = [name for version in self.root.names("version=v*") for name in self._folders_in(version)]
+        written += [f"_arriving/{name}" for name in self.root.names("_arriving/*")]
+        return [f"{self.root.path}/{name}" for name in sorted(set(written) - live)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only some of its partitions. Later commits do not change the result."""
         return self.read_folders(self.folders(partitions))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some folders, committed or not."""
+        """The rows in some folders, live or not."""
+        return self.stored(folders).drop(LOAD_NUMBER, SORT_KEY)
+
+    def stored(self, folders: Sequence[str]) -> DataFrame:
+        """The same with `LOAD_NUMBER` and `SORT_KEY`."""
+        schema = f"{self.schema}, {LOAD_NUMBER} bigint, {SORT_KEY} string"
         if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.root.path)
         # By default Spark lists each of many folders in a task of its own.
         with setting(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
             return reader.parquet(*[f"{self.root.path}/{name}" for name in folders]).drop("version")
 
-    def appends(self) -> DataFrame:
-        """A stream with a row per commit, for `read_appended`. Rewrites and failed writes do not show in it."""
-        return self.spark.readStream.schema("appended array<string>").json(self.root.make(COMMITS))
+    def loaded(self, after: int, through: int, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows that a range of appends brought, wherever compaction has put them. Other rows count as load 0."""
+        number = F.col(LOAD_NUMBER)
+        wanted = number.between(after + 1, through) | (number.isNull() & F.lit(after < 0))
+        return self.stored(self.folders(partitions, after)).where(wanted).drop(LOAD_NUMBER, SORT_KEY)
 
-    def read_appended(self, commits: DataFrame) -> DataFrame:
-        """The rows that one micro-batch of `appends` brought into the table."""
-        return self.read_folders([folder for commit in commits.collect() for folder in commit.appended])
+    def file_order(self) -> list[Column | str]:
+        """The order of the rows in a split table's files, by which readers skip most of them."""
+        return [self.split.name, utc_date(self.split.time), SORT_KEY, self.split.time]
 
     def write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write rows to fresh folders and return those, still unseen by readers.
@@ -146,14 +188,17 @@ class Table:
         Rebalancing gathers short stretches of time and cuts up busy ones. Files come out evenly sized and close
         together in time, and many tasks share the writing of a single partition.
         """
-        partition = [self.split.name] if self.split else []
+        return self._write_into(_new_version(), rows, rebalance)
+
+    def _write_into(self, name: str, rows: DataFrame, rebalance: bool) -> list[str]:
         if rebalance:
             rows = self._rebalanced(rows)
         if self.split and self.split.name not in rows.columns:
             rows = rows.withColumn(self.split.name, self.split.column())
-        version = f"version=v{uuid4().hex}"
-        write_parquet(rows, f"{self.root.path}/{version}", *partition)
-        return self._folders_in(version)
+        if self._sort_key is not None:
+            rows = rows.withColumn(SORT_KEY, self._sort_key).sortWithinPartitions(*self.file_order())
+        write_parquet(rows, f"{self.root.path}/{name}", self.split and self.split.name)
+        return self._folders_in(name)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         if not self.split:
@@ -161,40 +206,90 @@ class Table:
         stretched = rows.withColumn("_stretch", slot_number(self.split.time, FILE_STRETCH))
         return stretched.hint("rebalance", "_stretch").drop("_stretch")
 
-    def _folders_in(self, version: str) -> list[str]:
-        partitions = [f"{version}/{name}" for name in self.root.names(f"{version}/*=*")]
-        return partitions if partitions or self.split else [version]
-
-    def commit(self, add: Sequence[str] = (), remove: Sequence[str] = (), progress: dict | None = None) -> None:
+    def _folders_in(self, parent: str) -> list[str]:
+        partitions = [f"{parent}/{name}" for name in self.root.names(f"{parent}/*=*")]
+        return partitions if partitions or self.split else [parent]
+
+    def commit(
+        self,
+        add: Sequence[str] = (),
+        remove: Sequence[str] = (),
+        progress: dict | None = None,
+        loads_seen: int | None = None,
+        arriving: str | None = None,
+    ) -> None:
         """Bring some folders into the table and take others out, all at once.
 
-        If another job takes the next commit number first, the change is made on top of that job's.
+        It fails if a folder to remove is gone or has grown since `loads_seen`. With `arriving`, the commit is the next
+        load, whose files wait there to be moved into the folders of `add`.
         """
         with self._committing:
-            while not self._try_commit(set(add), set(remove), progress or {}):
-                continue
-
-    def _try_commit(self, add: set[str], remove: set[str], progress: dict) -> bool:
-        last = self._last_commit()
-        if not remove <= set(last["folders"]):
-            raise ConcurrentChange(f"{self.root.path} changed while this job was running")
-        commit = {
-            "number": last["number"] + 1,
-            "folders": sorted(set(last["folders"]) - remove | add),
-            "appended": [] if remove else sorted(add),
-            "progress": last["progress"] | progress,
-        }
-        try:
-            self.root.create_text(_commit_name(commit["number"]), json.dumps(commit))
-        except FileExistsError:
-            return False
-        return True
-
-    def append(self, rows: DataFrame, progress: dict | None = None) -> None:
-        """Add rows, creating partitions as they are needed."""
-        self.commit(self.write(rows), progress=progress)
+            last = self._pointer()
+            before, seen = last["folders"], last["loads"] if loads_seen is None else loads_seen
+            if any(before.get(name, seen + 1) > seen for name in remove) or (arriving and seen != last["loads"]):
+                raise ConcurrentChange(f"{self.root.path} changed while this job was running")
+            inherited = {partition_of(name): before[name] for name in remove}
+            folders = {name: before[name] for name in before.keys() - set(remove)}
+            folders |= {name: seen + 1 if arriving else inherited.get(partition_of(name), 0) for name in add}
+            if len(set(map(partition_of, folders))) < len(folders):
+                raise ConcurrentChange(f"{self.root.path} would get two folders for one partition")
+            pointer = {
+                "number": last["number"] + 1,
+                "loads": last["loads"] + bool(arriving),
+                "folders": folders,
+                "is_swap": not last["number"] or folders.keys() != before.keys(),
+                "arriving": arriving,
+                "progress": last["progress"] | (progress or {}),
+            }
+            self.root.create_text(_numbered(POINTERS, pointer["number"]), json.dumps(pointer, sort_keys=True))
+            self._complete(pointer)
+            self._known = pointer
+
+    def append(self, rows: DataFrame, progress: dict | None = None, rebalance: bool = True) -> None:
+        """Add rows as the next load, creating partitions as they are needed."""
+        loads, draft = self.loads(), NewFolder(self.spark, f"{self.root.path}/_arriving", "load")
+        arriving, version = f"_arriving/{draft.name}/rows", _new_version()
+        written = self._write_into(arriving, rows.withColumn(LOAD_NUMBER, F.lit(loads + 1).cast("bigint")), rebalance)
+        with self._committing:
+            live, targets = {partition_of(name): name for name in self.folders()}, []
+            for name in written:
+                fresh = version + name.removeprefix(arriving)
+                targets.append(live.get(partition_of(fresh), fresh))
+                if targets[-1] == fresh:
+                    self.root.make(fresh.rpartition("/")[0])
+                    self.root.move(name, fresh)
+            self.commit(targets, progress=progress, loads_seen=loads, arriving=arriving)
+        draft.discard()
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, progress: dict | None = None) -> None:
         """Put rows in place of the whole table, or in place of some partitions while the others stay as they are."""
-        replaced = self.folders(partitions)
-        self.commit(self.write(rows), replaced, progress)
+        loads, replaced = self.loads(), self.folders(partitions)
+        self.commit(self.write(rows), replaced, progress, loads)
+
+
+class SummaryTable(Table):
+    """A table of partial results that `merge` combines in any grouping, so that a batch writes only its own share.
+
+    Reading merges the parts. After every `FOLD_EVERY` additions, the partitions that those touched are stored merged.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], split: Split | None
+    ):
+        super().__init__(spark, path, schema, split)
+        self._merge = merge
+
+    def parts(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are stored."""
+        return super().read(partitions)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The merged rows."""
+        return self._merge(self.parts(partitions))
+
+    def add(self, parts: DataFrame, progress: dict | None = None) -> None:
+        """Add parts, merged among themselves."""
+        self.append(self._merge(parts), progress)
+        if self.loads() % FOLD_EVERY == 0:
+            touched = set(map(partition_of, self.folders(loaded_after=self.loads() - FOLD_EVERY)))
+            self.replace(self.read(touched), touched)

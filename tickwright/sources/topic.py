@@ -43,9 +43,10 @@ class FolderTopic:
             return no_rows(self.spark, schemas.TICK_MESSAGES)
         return self.spark.read.schema(schemas.TICK_MESSAGES).parquet(self.folder.path, recursiveFileLookup=True)
 
-    def stream(self, **options: str) -> DataFrame:
-        """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
-        reader = self.spark.readStream.schema(schemas.TICK_MESSAGES).options(**options)
+    def stream(self, batch_limit: int | None = None) -> DataFrame:
+        """The messages as a stream in batches of up to so many files, from the earliest or from a checkpoint."""
+        limit = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
+        reader = self.spark.readStream.schema(schemas.TICK_MESSAGES).options(**limit)
         return reader.parquet(self.folder.make(""), recursiveFileLookup=True)
 
 
@@ -66,9 +67,10 @@ class KafkaTopic:
         """All messages that the broker still holds."""
         return from_kafka_records(self.spark.read.format("kafka").options(**self.read_options).load())
 
-    def stream(self, **options: str) -> DataFrame:
-        """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options | options).load())
+    def stream(self, batch_limit: int | None = None) -> DataFrame:
+        """The messages as a stream in batches of up to so many, from the earliest or from a checkpoint."""
+        limit = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options, **limit).load())
 
 
 Topic = FolderTopic | KafkaTopic

@@ -6,103 +6,74 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwright.functions.clock import MINUTE, micros
+from tickwright.functions.clock import HOUR, micros, micros_between, slot_number
+from tickwright.operators.joins import broadcast_if_few, without_keys
 from tickwright.operators.messages import decode
 from tickwright.schemas import MESSAGE_POSITION, TICK_KEY
-from tickwright.session import side_by_side
+from tickwright.sources.raw import BY_EVENT_MONTH, in_hours, raw_table
 from tickwright.sources.scratch import cached
 from tickwright.sources.table import Table
 from tickwright.streaming.runner import CYCLE, Batch, Source, follow, start
 
 DEADLINE = timedelta(minutes=2)
+TICK_CLOCK = "tick_clock"
 
-_SHARED = "msg_partition bigint, msg_offset bigint, symbol string, event_timestamp timestamp, tick_id bigint"
-
-
-def _events(decoded: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Valid messages and stored ticks in one layout, each with the time at which it was appended or loaded."""
-    sent = decoded.select(
-        *MESSAGE_POSITION, *TICK_KEY, F.unix_micros("appended_at").alias("seen_at"), F.lit(True).alias("is_message")
-    )
-    stored = ticks.select(
-        *TICK_KEY,
-        F.col("id").alias("tick_id"),
-        F.unix_micros("ingested_at").alias("seen_at"),
-        F.lit(False).alias("is_message"),
-    )
-    return sent.unionByName(stored, allowMissingColumns=True)
+_MESSAGE = "msg_partition bigint, msg_offset bigint, symbol string, event_timestamp timestamp"
 
 
 class DeliveryMatch:
     """Writes one outcome per valid message: the tick stored for it within `deadline`, or nulls.
 
-    Messages and ticks wait in a table until both streams have moved past them; each stream may be out of order by
-    `disorder`. Spark's own outer join of two streams never lets go of the last messages, where `close` does.
+    A message is looked up among the stored ticks of its event's hour, so its partition may lag by any amount. It is
+    settled as soon as its tick is found, or the ticks' load times have passed its deadline, and waits until then.
+    Spark's own outer join of two streams never lets go of the last messages, where `close` does.
     """
 
-    def __init__(self, spark: SparkSession, store: str, deadline: timedelta = DEADLINE, disorder: timedelta = MINUTE):
-        self.outcomes = Table(spark, f"{store}/outcomes", f"{_SHARED}, delay_micros bigint")
-        self.waiting = Table(spark, f"{store}/waiting", f"{_SHARED}, seen_at bigint, is_message boolean")
+    def __init__(self, spark: SparkSession, store: str, deadline: timedelta = DEADLINE):
+        outcome = f"{_MESSAGE}, tick_id bigint, delay_micros bigint"
+        self.outcomes = Table(spark, f"{store}/outcomes", outcome, BY_EVENT_MONTH)
+        self.waiting = Table(spark, f"{store}/waiting", f"{_MESSAGE}, appended_at timestamp")
+        self._own_ticks = raw_table(spark, f"{store}/ticks")
         self.deadline = deadline
-        self.disorder = disorder
 
     def start(
         self, messages: DataFrame, ticks: Source, checkpoint: str, every: timedelta | None = CYCLE
     ) -> StreamingQuery:
-        """Follow both streams. Which of them runs ahead does not matter."""
+        """Follow both streams, whichever runs ahead. Unless the ticks are the raw table itself, they are kept here."""
         tick_stream, ticks_of = follow(ticks)
+        history = ticks if isinstance(ticks, Table) else self._own_ticks
 
         def on_batch(batch: Batch) -> None:
-            if batch.is_new_to(self.waiting):
-                with cached(batch.rows) as both:
-                    is_sent = F.col("msg_offset").isNotNull()
-                    stored = ticks_of(both.where(~is_sent).select(*tick_stream.columns))
-                    self._advance(_events(both.where(is_sent), stored), batch)
+            if not batch.is_new_to(self.waiting):
+                return
+            with cached(batch.rows) as both:
+                is_sent = F.col("msg_offset").isNotNull()
+                stored = ticks_of(both.where(~is_sent).select(*tick_stream.columns))
+                latest = F.greatest(F.max(F.unix_micros("ingested_at")), F.lit(self.waiting.progress(TICK_CLOCK)))
+                clock = stored.agg(latest).first()[0]
+                if history is not ticks and batch.is_new_to(history):
+                    history.append(stored, batch.progress, rebalance=False)
+                is_overdue = F.unix_micros("appended_at") + micros(self.deadline) < F.lit(clock)
+                self._settle(both.where(is_sent), history, is_overdue, batch.progress | {TICK_CLOCK: clock})
 
         return start(decode(messages).unionByName(tick_stream, allowMissingColumns=True), on_batch, checkpoint, every)
 
     def close(self) -> None:
-        """Settle the messages that are still waiting, once both streams have ended."""
-        held = self.waiting.folders()
-        rows = self.waiting.read_folders(held)
-        if self.outcomes.progress("closed") != held:
-            self.outcomes.append(self._match(rows, rows), {"closed": held})
-        self.waiting.commit(remove=held)
-
-    def _match(self, due: DataFrame, known: DataFrame) -> DataFrame:
-        messages = due.where("is_message").select(*MESSAGE_POSITION, *TICK_KEY, "seen_at").distinct()
-        ticks = known.where(~F.col("is_message")).select(*TICK_KEY, "tick_id", F.col("seen_at").alias("stored_at"))
-        delay = F.col("stored_at") - F.col("seen_at")
-        in_time = delay.between(0, micros(self.deadline))
-        return messages.join(ticks, TICK_KEY, "left").select(
-            *MESSAGE_POSITION,
-            *TICK_KEY,
-            F.when(in_time, F.col("tick_id")).alias("tick_id"),
-            F.when(in_time, delay).alias("delay_micros"),
-        )
-
-    def _clocks(self, arrived: DataFrame) -> dict[str, int | None]:
-        """How far each stream has come with these events."""
-        sides = {"message_clock": F.col("is_message"), "tick_clock": ~F.col("is_message")}
-        latest = [
-            F.greatest(F.max(F.when(side, F.col("seen_at"))), F.lit(self.waiting.progress(name))).alias(name)
-            for name, side in sides.items()
-        ]
-        return arrived.agg(*latest).first().asDict()
-
-    def _is_past(self, message_clock: int | None, tick_clock: int | None) -> Column:
-        """Whether a message can get no further tick or copy, and whether a tick can get no further message."""
-        if message_clock is None or tick_clock is None:
-            return F.lit(False)
-        return F.col("seen_at") < min(message_clock, tick_clock - micros(self.deadline)) - micros(self.disorder)
-
-    def _advance(self, arrived: DataFrame, batch: Batch) -> None:
-        clocks, held = self._clocks(arrived), self.waiting.folders()
-        known, is_past = arrived.unionByName(self.waiting.read_folders(held)), self._is_past(**clocks)
-
-        def settle() -> None:
-            if batch.is_new_to(self.outcomes):
-                self.outcomes.append(self._match(known.where(is_past), known), batch.progress)
-
-        _, kept = side_by_side(self.waiting.spark, settle, lambda: self.waiting.write(known.where(~is_past)))
-        self.waiting.commit(kept, held, batch.progress | clocks)
+        """Settle the messages that are still waiting as not stored, once no more ticks are to come."""
+        self._settle(self.waiting.read_folders([]), self._own_ticks, F.lit(True), {})
+
+    def _settle(self, arrived: DataFrame, history: Table, is_overdue: Column, progress: dict) -> None:
+        """Messages that have an outcome are left out, so neither a repeated one nor a repeated batch counts twice."""
+        waiting = self.waiting.read()
+        with cached(waiting.union(arrived.select(*waiting.columns)).distinct()) as open_messages:
+            count, hours = open_messages.agg(F.count("*"), F.collect_set(slot_number("event_timestamp", HOUR))).first()
+            unsettled = without_keys(open_messages, count, in_hours(self.outcomes, hours).select(*MESSAGE_POSITION))
+            asked = broadcast_if_few(open_messages.select(*TICK_KEY), count)
+            ticks = in_hours(history, hours).select(*TICK_KEY, "id", "ingested_at").join(asked, TICK_KEY, "left_semi")
+            delay = micros_between("appended_at", "ingested_at")
+            in_time = delay.between(0, micros(self.deadline))
+            outcome = [F.when(in_time, F.col("id")).alias("tick_id"), F.when(in_time, delay).alias("delay_micros")]
+            is_settled = F.col("id").isNotNull() | is_overdue.eqNullSafe(True)
+            with cached(unsettled.join(broadcast_if_few(ticks, count), TICK_KEY, "left")) as looked_up:
+                self.outcomes.append(looked_up.where(is_settled).select(*MESSAGE_POSITION, *TICK_KEY, *outcome))
+                self.waiting.replace(looked_up.where(~is_settled).select(*waiting.columns), progress=progress)

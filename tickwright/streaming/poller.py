@@ -1,24 +1,58 @@
 """The running poller: fetched bars in, snapshot messages out."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwright import schemas
+from tickwright.functions.clock import HOUR, floor_time, hour_start, slot_number
+from tickwright.operators.bars import current_bars
 from tickwright.operators.messages import encode
-from tickwright.operators.snapshots import summarize_days, valid_snapshots
+from tickwright.operators.snapshots import SUMMARY_VALUES, days_from_hours, summarize, valid_snapshots
 from tickwright.operators.watchlists import only_watched, watched_symbols
-from tickwright.plans.maintenance import bars_table, upsert_bars
-from tickwright.sources.table import Split, Table
+from tickwright.sources.raw import in_hours
+from tickwright.sources.scratch import cached
+from tickwright.sources.table import Split, SummaryTable
 from tickwright.sources.topic import Topic
 from tickwright.streaming.runner import CYCLE, Batch, start
 
+_HOURS = (
+    "symbol string, hour_start timestamp, last_bar_timestamp timestamp, close_price double, traded_volume double, "
+    "revision bigint"
+)
 
-def snapshots_table(spark: SparkSession, store: str) -> Table:
-    """The current snapshot of each watched symbol and UTC day."""
-    schema = "symbol string, last_bar_timestamp timestamp, price double, volume bigint"
-    return Table(spark, f"{store}/snapshots", schema, Split("bar_date", "last_bar_timestamp"))
+
+def _latest_revisions(summaries: DataFrame) -> DataFrame:
+    values = [F.max_by(name, "revision").alias(name) for name in SUMMARY_VALUES]
+    return summaries.groupBy("symbol", "hour_start").agg(*values, F.max("revision").alias("revision"))
+
+
+class PollerStore:
+    """The bars fetched so far, and a summary of each symbol's hours from which its snapshots follow.
+
+    A new fetch can empty a bar and so uncover an earlier one, which is why the bars themselves are kept.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        by_day = Split("bar_date", "bar_timestamp")
+        self.bars = SummaryTable(spark, f"{path}/bars", schemas.MINUTE_BARS, current_bars, by_day)
+        self.hours = SummaryTable(spark, f"{path}/hours", _HOURS, _latest_revisions, Split("bar_date", "hour_start"))
+
+    def take_in(self, fetches: DataFrame, hours: Collection[int], progress: dict) -> None:
+        """Add fetches that lie in the numbered hours, and summarise again only the symbols' hours that they touch."""
+        self.bars.add(fetches)
+        hour = floor_time("bar_timestamp", HOUR).alias("hour_start")
+        nearby = in_hours(self.bars, hours).select("*", hour)
+        touched = current_bars(nearby.join(fetches.select("symbol", hour), ["symbol", "hour_start"], "left_semi"))
+        revision = F.lit(self.bars.loads()).cast("bigint")
+        self.hours.add(summarize(touched, hour).withColumn("revision", revision), progress)
+
+    def snapshots(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current snapshot of each watched symbol on some UTC days, or on all."""
+        return valid_snapshots(days_from_hours(self.hours.read(days)))
 
 
 def start_poller(
@@ -31,24 +65,20 @@ def start_poller(
 ) -> StreamingQuery:
     """Each cycle, publish every watched symbol's snapshot of the latest day, stamped with the latest fetch time.
 
-    A new fetch can empty a bar and so uncover an earlier one, which is why the current bars are kept under `store`.
     A cycle that runs twice publishes the same ticks twice, and ingest stores them once.
     """
-    bars, snapshots = bars_table(fetches.sparkSession, f"{store}/bars"), snapshots_table(fetches.sparkSession, store)
-    watched = watched_symbols(watchlists)
+    kept, watched = PollerStore(fetches.sparkSession, store), watched_symbols(watchlists)
 
     def cycle(batch: Batch) -> None:
-        seen = batch.rows.agg(F.collect_set(bars.split.column()), F.max(F.unix_micros("fetched_at")))
-        dates, fetched_at = seen.first()
-        if not dates:
+        seen = batch.rows.agg(F.collect_set(slot_number("bar_timestamp", HOUR)), F.max(F.unix_micros("fetched_at")))
+        hours, fetched_at = seen.first()
+        if not hours:
             return
-        days = sorted(map(str, dates))
-        newest = {"sampled_at": fetched_at, "day": days[-1]}
-        clock = {name: max(value, snapshots.progress(name, value)) for name, value in newest.items()}
-        upsert_bars(bars, only_watched(batch.rows, watched), days)
-        snapshots.replace(valid_snapshots(summarize_days(bars.read(days))), days, clock)
+        newest = {"sampled_at": fetched_at, "day": kept.hours.split.label(hour_start(max(hours)))}
+        clock = {name: max(value, kept.hours.progress(name, value)) for name, value in newest.items()}
+        with cached(only_watched(batch.rows, watched)) as fetched:
+            kept.take_in(fetched, hours, clock)
         sampled_at = F.timestamp_micros(F.lit(clock["sampled_at"]))
-        current = snapshots.read([clock["day"]]).withColumn("sampled_at", sampled_at)
-        topic.publish(encode(current, "sampled_at"))
+        topic.publish(encode(kept.snapshots([clock["day"]]).withColumn("sampled_at", sampled_at), "sampled_at"))
 
     return start(fetches, cycle, checkpoint, every)

@@ -17,12 +17,12 @@ _CUT_ACCURACY = 100
 
 
 class Feed:
-    """A table cut by arrival time into deliveries of about equal size, which reach a file stream one by one."""
+    """A table cut by arrival time or number into deliveries of about equal size, which a file stream gets in turn."""
 
     def __init__(self, rows: DataFrame, arrival: str, deliveries: int):
         spark = rows.sparkSession
         self._folder = Folder(spark, scratch_folder(spark, "feed"))
-        instant = F.unix_micros(arrival)
+        instant = F.unix_micros(arrival) if dict(rows.dtypes)[arrival] == "timestamp" else F.col(arrival)
         shares = [number / deliveries for number in range(1, deliveries + 1)]
         cuts = rows.agg(F.percentile_approx(instant, shares, _CUT_ACCURACY)).first()[0] or []
         delivery = sum(((instant > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
@@ -38,7 +38,7 @@ class Feed:
 def replay(
     tables: Sequence[tuple[DataFrame, str]], start_job: Callable[..., StreamingQuery], deliveries: int = DELIVERIES
 ) -> None:
-    """Stream tables, each given with its arrival-time column, through a job that stops when nothing is waiting.
+    """Stream tables, each given with its column of arrival, through a job that stops when nothing is waiting.
 
     `start_job` gets one stream per table. It is started anew for each delivery and so resumes from its checkpoint.
     """

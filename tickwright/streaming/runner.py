@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.session import setting
 from tickwright.sources.scratch import cached
-from tickwright.sources.table import Table
+from tickwright.sources.table import POINTERS, SummaryTable, Table
 
 CYCLE = timedelta(seconds=10)
 
@@ -39,10 +40,18 @@ class Batch:
 
 
 def follow(source: Source) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """A source's stream, and the function that turns one of its micro-batches into the source's rows."""
-    if isinstance(source, Table):
-        return source.appends(), source.read_appended
-    return source, lambda rows: rows
+    """A source's stream, and the function that turns one of its micro-batches into the source's rows.
+
+    A table's stream holds only the numbers of its loads, so neither compaction nor a failed write shows in it.
+    """
+    if not isinstance(source, Table):
+        return source, lambda rows: rows
+
+    def loaded(pointers: DataFrame) -> DataFrame:
+        first, last = pointers.where(F.col("arriving").isNotNull()).agg(F.min("loads"), F.max("loads")).first()
+        return source.loaded(first - 1, last) if last else source.read_folders([])
+
+    return source.spark.readStream.schema("loads bigint, arriving string").json(source.root.make(POINTERS)), loaded
 
 
 def start(
@@ -63,6 +72,22 @@ def start(
     return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
 
 
+def start_summary(
+    source: Source,
+    parts_of: Callable[[DataFrame], DataFrame],
+    table: SummaryTable,
+    checkpoint: str,
+    every: timedelta | None,
+) -> StreamingQuery:
+    """Add the parts of each micro-batch to a table, exactly once."""
+
+    def add(batch: Batch) -> None:
+        if batch.is_new_to(table):
+            table.add(parts_of(batch.rows), batch.progress)
+
+    return start(source, add, checkpoint, every)
+
+
 def start_upserts(
     aggregate: DataFrame, table: Table, keys: list[str], checkpoint: str, every: timedelta | None
 ) -> StreamingQuery:
@@ -74,9 +99,7 @@ def start_upserts(
 
     def upsert(batch: Batch) -> None:
         with cached(batch.rows) as updates:
-            partitions = table.split.partitions_of(updates) if table.split else None
-            kept = table.read(partitions).join(updates, keys, "left_anti")
-            table.replace(kept.select(*updates.columns).union(updates), partitions)
+            table.replace(table.read().join(updates, keys, "left_anti").unionByName(updates))
 
     spark = aggregate.sparkSession
     with (

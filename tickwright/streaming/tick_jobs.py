@@ -1,28 +1,25 @@
 """Streaming jobs that read stored ticks: marts, candles, feed sessions and spike alerts.
 
 A tick may be weeks late and must still count, so no watermark could ever let Spark's state store drop anything. These
-jobs keep their state in tables instead, and read only the days that a batch touches.
+jobs keep their state in tables instead, to which a batch writes what it changes and not what is stored already.
 """
 
 from contextlib import ExitStack
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright import schemas
-from tickwright.functions.clock import moved
 from tickwright.operators import arrival_spikes, feed
 from tickwright.operators.movers import BUILD_INTERVAL
 from tickwright.operators.ticks import stage
-from tickwright.operators.timeline import time_bounds
-from tickwright.plans.ingest import adopt_ticks
 from tickwright.plans.marts import Marts
 from tickwright.plans.refresh import apply_ticks
-from tickwright.session import side_by_side
-from tickwright.sources.raw import raw_table
-from tickwright.sources.table import Split, Table
-from tickwright.streaming.runner import CYCLE, Batch, Source, start
+from tickwright.plans.runs import run_checks
+from tickwright.sources.raw import BY_EVENT_MONTH, raw_table
+from tickwright.sources.table import Split, SummaryTable, Table
+from tickwright.streaming.runner import CYCLE, Batch, Source, start, start_summary
 
 
 def start_marts(
@@ -31,8 +28,9 @@ def start_marts(
     checkpoint: str,
     every: timedelta | None = BUILD_INTERVAL,
     namespace: str | None = None,
+    watchlists: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep the marts equal to a full build on all ticks so far.
+    """Keep the marts equal to a full build on all ticks so far. With `watchlists`, warn of failed checks each time.
 
     Revising a frame takes earlier ticks. Unless the source is the raw table itself, they are kept beside the marts.
     """
@@ -40,73 +38,57 @@ def start_marts(
 
     def refresh(batch: Batch) -> None:
         if history is not ticks and batch.is_new_to(history):
-            adopt_ticks(history, batch.rows, batch.progress)
+            history.append(batch.rows, batch.progress, rebalance=False)
         apply_ticks(history.read, batch.rows, marts, namespace=namespace)
+        if watchlists is not None:
+            run_checks({"raw_ticks": history.read()}, watchlists)
 
     return start(ticks, refresh, checkpoint, every)
 
 
-def candles_table(spark: SparkSession, path: str) -> Table:
+def candles_table(spark: SparkSession, path: str) -> SummaryTable:
     """One-minute candles split by UTC day. `feed.finish_candles` makes them readable."""
-    return Table(spark, path, feed.CANDLE_PARTS, Split("event_date", "minute_start"))
+    return SummaryTable(spark, path, feed.CANDLE_PARTS, feed.merge_candles, Split("event_date", "minute_start"))
 
 
-def start_candles(ticks: Source, table: Table, checkpoint: str, every: timedelta | None = CYCLE) -> StreamingQuery:
-    """Merge each batch into the candles of its minutes, however old those are."""
-
-    def merge(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            parts = feed.candle_parts(stage(batch.rows))
-            days = table.split.partitions_of(parts)
-            table.replace(feed.merge_candles(parts, table.read(days)), days, batch.progress)
-
-    return start(ticks, merge, checkpoint, every)
+def start_candles(
+    ticks: Source, table: SummaryTable, checkpoint: str, every: timedelta | None = CYCLE
+) -> StreamingQuery:
+    """Add each batch to the candles of its minutes, however old those are."""
+    return start_summary(ticks, lambda rows: feed.candle_parts(stage(rows)), table, checkpoint, every)
 
 
-def sessions_table(spark: SparkSession, path: str) -> Table:
-    """Feed sessions, split by the UTC day on which they end."""
-    return Table(spark, path, feed.SESSIONS, Split("end_date", "session_end"))
+def sessions_table(spark: SparkSession, path: str) -> SummaryTable:
+    """Feed sessions, whose parts are split by the UTC day on which they end."""
+    return SummaryTable(spark, path, feed.SESSIONS, feed.merge_sessions, Split("end_date", "session_end"))
 
 
-def start_sessions(ticks: Source, table: Table, checkpoint: str, every: timedelta | None = CYCLE) -> StreamingQuery:
+def start_sessions(
+    ticks: Source, table: SummaryTable, checkpoint: str, every: timedelta | None = CYCLE
+) -> StreamingQuery:
     """Keep each symbol's unbroken stretches of ticks. A late tick may extend a session or unite two."""
-
-    def merge(batch: Batch) -> None:
-        earliest, _ = time_bounds(batch.rows, "event_timestamp")
-        if earliest and batch.is_new_to(table):
-            days = [day for day in table.partitions() if day >= table.split.label(moved(earliest, -feed.MAX_PAUSE))]
-            parts = feed.session_parts(stage(batch.rows)).unionByName(table.read(days).drop(table.split.name))
-            table.replace(feed.merge_sessions(parts), days, batch.progress)
-
-    return start(ticks, merge, checkpoint, every)
+    return start_summary(ticks, lambda rows: feed.session_parts(stage(rows)), table, checkpoint, every)
 
 
 def alerts_table(spark: SparkSession, path: str) -> Table:
     """The spike alerts, split by UTC month."""
-    return Table(spark, path, arrival_spikes.ALERTS, Split("event_month", "event_timestamp", monthly=True))
+    return Table(spark, path, arrival_spikes.ALERTS, BY_EVENT_MONTH)
 
 
 def start_spike_alerts(
     ticks: Source, alerts: Table, checkpoint: str, every: timedelta | None = CYCLE
 ) -> StreamingQuery:
     """Judge each tick once, on arrival, and append its alert. The recent ticks are kept with the checkpoint."""
-    recent = Table(alerts.spark, f"{checkpoint}/recent_ticks", schemas.RAW_TICKS)
+    memory = f"{checkpoint}/recent_ticks"
+    recent = SummaryTable(alerts.spark, memory, schemas.RAW_TICKS, arrival_spikes.worth_remembering, split=None)
 
     def on_batch(batch: Batch) -> None:
-        if not batch.is_new_to(recent):
-            return
-        arrived, earlier, forgotten = stage(batch.rows), recent.read(), recent.folders()
-
-        def raise_alerts() -> None:
-            if batch.is_new_to(alerts):
-                with ExitStack() as scratch:
-                    alerts.append(arrival_spikes.spikes_on_arrival(arrived, earlier, scratch), batch.progress)
-
-        def remember() -> list[str]:
-            return recent.write(arrival_spikes.worth_remembering(arrived.unionByName(earlier)))
-
+        if batch.is_new_to(alerts):
+            with ExitStack() as scratch:
+                spikes = arrival_spikes.spikes_on_arrival(stage(batch.rows), recent.parts(), scratch)
+                alerts.append(spikes, batch.progress)
         # The memory moves on last: until then a repeated batch finds the same earlier ticks.
-        _, remembered = side_by_side(alerts.spark, raise_alerts, remember)
-        recent.commit(remembered, forgotten, batch.progress)
+        if batch.is_new_to(recent):
+            recent.add(stage(batch.rows), batch.progress)
 
     return start(ticks, on_batch, checkpoint, every)

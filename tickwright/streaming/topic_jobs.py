@@ -1,32 +1,51 @@
 """Streaming jobs that read the topic: ingest, latest prices and traffic metrics."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwright.functions.clock import micros, micros_between
-from tickwright.operators.messages import classify, decode, is_valid
-from tickwright.plans.ingest import load_messages
+from tickwright.functions.clock import HOUR, slot_number
+from tickwright.operators import traffic
+from tickwright.operators.joins import without_keys
+from tickwright.operators.messages import decode
+from tickwright.plans import ingest
 from tickwright.schemas import MESSAGE_POSITION
-from tickwright.sources.table import Split, Table
-from tickwright.streaming.runner import CYCLE, start, start_upserts
-
-LATE_AFTER = timedelta(minutes=5)
-SPAN_LENGTH, SPAN_STEP = "10 minutes", "2 minutes"
-# How far one partition's broker times may trail those of the others.
-PARTITION_SKEW = "1 hour"
+from tickwright.sources.raw import in_hours
+from tickwright.sources.scratch import cached
+from tickwright.sources.table import Split, SummaryTable, Table
+from tickwright.streaming.runner import CYCLE, Batch, start, start_upserts
 
 
 def start_ingest(
-    messages: DataFrame, raw: Table, quarantine: Table, checkpoint: str, every: timedelta | None = CYCLE
+    messages: DataFrame,
+    raw: Table,
+    quarantine: Table,
+    checkpoint: str,
+    every: timedelta | None = CYCLE,
+    commits: SummaryTable | None = None,
+    group: str = ingest.WRITER_GROUP,
+    on_load: Callable[[list[ingest.PartitionLoad]], object] | None = None,
 ) -> StreamingQuery:
-    """The running consumer: store each tick once and quarantine invalid messages.
+    """The running consumer: store each tick once, quarantine invalid messages and tell `on_load` of each batch.
 
     The table itself is the memory of what was seen. A watermark would drop late ticks and forget old ones.
+
+    With `commits`, the consumer starts from its group's positions and moves them after each batch is stored. Lag
+    reports then see its progress, and a replacement needs no checkpoint of its predecessor.
     """
-    return start(messages, lambda batch: load_messages(batch.rows, raw, quarantine), checkpoint, every)
+    starts = commits and ingest.start_offsets(commits, group)
+
+    def store(batch: Batch) -> None:
+        loads = ingest.load_messages(ingest.unread(batch.rows, starts) if commits else batch.rows, raw, quarantine)
+        if commits:
+            ingest.commit_offsets(commits, group, loads)
+        if on_load:
+            on_load(loads)
+
+    return start(messages, store, checkpoint, every)
 
 
 def latest_prices_table(spark: SparkSession, path: str) -> Table:
@@ -51,40 +70,23 @@ def start_latest_prices(
     return start_upserts(rows, table, ["symbol"], checkpoint, every)
 
 
-def topic_metrics_table(spark: SparkSession, path: str) -> Table:
-    """One row per topic partition and span, split by UTC day."""
-    schema = (
-        "msg_partition bigint, span_start timestamp, messages bigint, rejected bigint, late bigint, "
-        "value_bytes bigint, newest_event timestamp"
-    )
-    return Table(spark, path, schema, Split("span_date", "span_start"))
+def topic_metrics_table(spark: SparkSession, path: str) -> SummaryTable:
+    """The topic's traffic in short steps, split by UTC day. `traffic.sliding_spans` makes it readable."""
+    return SummaryTable(spark, path, traffic.PARTS, traffic.merge_parts, Split("step_date", "step_start"))
 
 
 def start_topic_metrics(
-    messages: DataFrame, table: Table, checkpoint: str, every: timedelta | None = CYCLE, skew: str = PARTITION_SKEW
+    messages: DataFrame, table: SummaryTable, checkpoint: str, every: timedelta | None = CYCLE
 ) -> StreamingQuery:
-    """Count each partition's messages, rejects, late ticks and bytes over sliding spans of broker time.
+    """Count each partition's messages, rejects, late ticks and bytes by broker time.
 
-    Broker time only moves forward, so a watermark on it bounds the state without losing a message. Spans are written
-    as they grow, and so the newest are always there.
+    A repeated message is recognised by its position among those counted in the same hour. There is no watermark, so a
+    partition may lag by any amount.
     """
-    facts = classify(messages).select(
-        *MESSAGE_POSITION,
-        "appended_at",
-        F.when(is_valid(), F.col("event_timestamp")).alias("event_timestamp"),
-        F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("value_bytes"),
-    )
-    spans = (
-        facts.withWatermark("appended_at", skew)
-        .dropDuplicates([*MESSAGE_POSITION, "appended_at"])
-        .groupBy("msg_partition", F.window("appended_at", SPAN_LENGTH, SPAN_STEP).alias("span_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.col("event_timestamp").isNull()).alias("rejected"),
-            F.count_if(micros_between("event_timestamp", "appended_at") > micros(LATE_AFTER)).alias("late"),
-            F.sum("value_bytes").alias("value_bytes"),
-            F.max("event_timestamp").alias("newest_event"),
-        )
-        .withColumn("span_start", F.col("span_start.start"))
-    )
-    return start_upserts(spans, table, ["msg_partition", "span_start"], checkpoint, every)
+
+    def count(batch: Batch) -> None:
+        with cached(traffic.message_parts(batch.rows)) as parts:
+            size, hours = parts.agg(F.count("*"), F.collect_set(slot_number("step_start", HOUR))).first()
+            table.add(without_keys(parts, size, traffic.counted_positions(in_hours(table, hours))))
+
+    return start(messages, count, checkpoint, every)
