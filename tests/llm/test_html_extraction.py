@@ -32,6 +32,7 @@ def own_choice(markup):
         ("<p>kept<script>never closed <p>lost", "kept"),
         ('<p>a<span hidden>x</span> b<svg><title>i</title><path d="1"/></svg> <button>Buy</button>c', "a b c"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><pre>f\n  g</pre>", "a\nb\nc\nd\ne\nf g"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("<article><p>text</p><p><a href=/x>only a link</a></p></article>", "text\nonly a link"),
         (f"<article><header><h1>Head</h1><p>By me</p></header><div><p>{STORY}</div></article>", f"Head\n{STORY}"),
         (f"<main><div class=entry-header><h1>Head</h1>Today</div><p>{STORY}</main>", f"Head\n{STORY}"),

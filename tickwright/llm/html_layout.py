@@ -139,6 +139,8 @@ class Layout:
         elif tag == "a":
             self._end("a")
         step, is_furniture = _describe(tag, attributes)
+        # In a listing, a class such as "comment" only colours the code.
+        is_furniture &= not (self._open_tags["pre"] or self._open_tags["code"])
         parent = self._open[-1]
         path = xxhash.xxh64_intdigest(step, parent.path) >> 1 if tag in BLOCK_TAGS else parent.path
         element = Element(tag, step, path, parent, is_furniture, len(self.blocks))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.batches import per_text, text_slices
-from tickwright.llm.corpus import uniform, with_fields
+from tickwright.llm.corpus import one_row_per_id, uniform, with_fields
 from tickwright.llm.frequencies import CELL_BITS, cell_of
 from tickwright.llm.words import Words, WordSplitter
 from tickwright.sources.scratch import materialize, materialized
@@ -171,7 +171,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     def least_shingle(texts: pa.Array) -> list[tuple]:
         return [(shingles.view(np.int64).min(initial=2**63 - 1),) for shingles in splitter.split(texts).shingles(5)]
 
-    texts = docs.select("doc_id", "text")
+    texts = one_row_per_id(docs.select("doc_id", "text"))
     signed = with_fields(texts.join(F.broadcast(sample), "doc_id"), per_text(least_shingle, "shingle long", "text"))
     chosen = materialize(signed.groupBy("shingle", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("shingle"))
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
@@ -245,7 +245,8 @@ def train_toxicity_model(
     """Learn up to `max_lexicon` words from the whole texts of up to `max_examples` documents with a `toxic` label.
 
     Calibration scores each example as if it had been left out of the counts. Labels other than 0 and 1 are ignored,
-    and a document with both is toxic. Without any toxic example, every text scores below one half.
+    and a document with both is toxic. Null and repeated ids are settled by `one_row_per_id`. Without any toxic
+    example, every text scores below one half.
     """
     examples = _examples(docs, labels, max_examples)
     lexicon, for_toxic, for_clean = _lexicons(examples, max_lexicon)
