@@ -49,7 +49,7 @@ TABLES = {
         ]
     ],
     "offset_commits": [("rewound", 0, 10, when("12:00")), ("rewound", 0, 3, when("12:30"))],
-    "health_probes": [(n, 1, when("10:00") + minutes(2 * n), code, None) for n, code in enumerate([503, None, 200, 502])],
+    "health_probes": [(n, 1, when(f"10:0{2 * n}"), code, None) for n, code in enumerate([503, None, 200, 502])],
     "watchlists": [(1, "a,x"), (2, "x, Y"), (3, None)],
     "panel_requests": [
         (1, when("12:00"), " a", when("10:08"), when("10:12")),
@@ -57,7 +57,7 @@ TABLES = {
         (3, when("09:00"), "A", None, None),
     ],
     "vendor_frames": [
-        (1, "A B", when("16:00"), [("B", "Close"), ("A", "Volume"), ("C", "Close")], [(when("10:00"), [1.0, 2.0, 3.0])]),
+        (1, "A B", when("16:00"), [("B", "Close"), ("A", "Volume"), ("C", "Close")], [(when("10:00"), [1, 2, 3])]),
         (2, "A", when("16:00"), [(None, "Close")], [(when("10:00"), [4.0]), (when("10:01"), [math.nan])]),
     ],
 }
