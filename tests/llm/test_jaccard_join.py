@@ -1,7 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from tests.llm.support import by_id, docs_of, made_up_words, prose, run_sql
 from tests.support import assert_same_rows, rows_of
-from tickwright.llm import queries
+from tickwright.llm import components, queries
 from tickwright.llm.jaccard_join import BLOCK_SHINGLES, drop_near_duplicates, jaccard_join
 from tickwright.llm.set_relations import Tile
+from tickwright.operators import joins
 
 
 def linked(one, other, percent):
@@ -29,6 +30,13 @@ def test_a_tile_finds_exactly_the_linked_pairs(sets, percent):
     assert sorted((partner, probe) for probe, partners in answers for partner in partners) == expected
 
 
+@given(st.permutations(range(30)), st.integers(2, 28))
+def test_shuffled_chains_merge_into_their_least_nodes(order, cut):
+    chains = order[:cut], order[cut:]
+    nodes, least = components.least_reachable(np.array([pair for chain in chains for pair in pairwise(chain)]).T)
+    assert dict(zip(nodes, least)) == {node: min(chain) for chain in chains for node in chain}
+
+
 def all_pairs(texts, width, percent):
     words = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in words]
@@ -56,7 +64,11 @@ def families():
 
 
 @pytest.mark.parametrize("width, percent, block_shingles", [(5, 80, BLOCK_SHINGLES), (5, 80, 6_000), (2, 55, 20_000)])
-def test_components_and_link_counts_equal_those_of_all_pairs(spark, width, percent, block_shingles):
+def test_components_and_link_counts_equal_those_of_all_pairs(spark, monkeypatch, width, percent, block_shingles):
+    if block_shingles < 10_000:
+        # With the smallest blocks, also take the paths that are made for tables too large to broadcast.
+        monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr(components, "EDGES_PER_TASK", 0)
     texts = families()
     found = jaccard_join(docs_of(spark, texts), width, percent, block_shingles)
     assert sorted(rows_of(found)) == all_pairs(texts, width, percent)

@@ -30,14 +30,19 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: struct[name] for name in names})
 
 
+def counted_join(rows: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join with a stored table of narrow rows. Those are counted, and if they are few, `rows` are not shuffled."""
+    return rows.join(broadcast_if_few(narrow, narrow.count()), on, how)
+
+
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is in `ids`. The ids are counted; if they are few, no text is shuffled."""
-    return docs.join(broadcast_if_few(ids.select("doc_id"), ids.count()), "doc_id", "left_semi")
+    """The documents whose `doc_id` is in `ids`."""
+    return counted_join(docs, ids.select("doc_id"), "doc_id", "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in `ids`. The ids are counted; if they are few, no text is shuffled."""
-    return docs.join(broadcast_if_few(ids.select("doc_id"), ids.count()), "doc_id", "left_anti")
+    """The documents whose `doc_id` is not in `ids`."""
+    return counted_join(docs, ids.select("doc_id"), "doc_id", "left_anti")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

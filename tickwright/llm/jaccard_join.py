@@ -6,7 +6,7 @@
    neighbourhood, so near copies meet once and not once per shingle.
 4. A large neighbourhood is cut into blocks, and each pair of blocks is a tile. `set_relations` joins a tile, and only a
    count of links and one edge per document leave it. A pair belongs to the list of its first common shingle.
-5. Those edges are merged into components.
+5. Where tiles put one document into different groups, those are merged into components.
 """
 
 import math
@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.batches import per_text, text_ranges
-from tickwright.llm.corpus import one_row_per_id, only_ids, with_fields, without_ids
+from tickwright.llm.components import merge_groups
+from tickwright.llm.corpus import counted_join, one_row_per_id, only_ids, with_fields, without_ids
 from tickwright.llm.frequencies import CELL_SHIFT, cell_of, count_cells
 from tickwright.llm.set_relations import Tile, prefix_length
 from tickwright.llm.words import SpaceSplitter
-from tickwright.operators.graph import connected_components
 from tickwright.operators.joins import join_per_key
 from tickwright.session import task_count
 from tickwright.sources.scratch import materialize, materialized
@@ -72,21 +72,17 @@ def _prefixes(docs: DataFrame, shingler: _Shingler, percent: int) -> DataFrame:
     return with_fields(docs, described).drop("text")
 
 
-def _equal_sets(prefixes: DataFrame) -> DataFrame:
-    """Each document with the least `set_id` and the number of `copies` of its set. Empty sets stand alone."""
-    classes = prefixes.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
-    empty = F.col("n_shingles") == 0
-    return join_per_key(prefixes.drop("prefix"), classes, "digest").select(
-        "doc_id",
-        "n_shingles",
-        F.when(empty, F.col("doc_id")).otherwise(F.col("set_id")).alias("set_id"),
-        F.when(empty, 1).otherwise(F.col("copies")).alias("copies"),
-    )
+def _with_equal_sets(prefixes: DataFrame) -> DataFrame:
+    """Give each document the least `set_id` and the number of `copies` of its set. Empty sets stand alone."""
+    classes = prefixes.where(F.col("n_shingles") > 0).groupBy("digest")
+    classes = classes.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
+    joined = counted_join(prefixes, materialize(classes.where(F.col("copies") > 1)), "digest", "left")
+    return joined.withColumn("set_id", F.coalesce("set_id", "doc_id")).fillna(1, "copies").drop("digest")
 
 
 def _shared_entries(prefixes: DataFrame) -> DataFrame:
     """The `position` and `token` of every prefix shingle that is in another prefix too."""
-    entries = prefixes.select("doc_id", "n_shingles", F.posexplode("prefix").alias("position", "token"))
+    entries = prefixes.select("doc_id", "n_shingles", "copies", F.posexplode("prefix").alias("position", "token"))
     shared = entries.groupBy("token").count().where(F.col("count") > 1).select("token")
     return join_per_key(entries, shared, "token", "left_semi")
 
@@ -115,7 +111,7 @@ def _neighbourhoods(entries: DataFrame, percent: int) -> DataFrame:
     return (
         join_per_key(entries, lists.where((F.col("length") > 1) & F.col("hood").isNotNull()), ["token", "band"])
         .where((size <= F.col("greatest_reach")) & (F.col("reach") >= F.col("least_size")))
-        .groupBy("hood", "doc_id", "n_shingles", "indexed")
+        .groupBy("hood", "doc_id", "n_shingles", "copies", "indexed")
         .agg(F.collect_list("position").alias("positions"))
     )
 
@@ -124,7 +120,7 @@ def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """The members of neighbourhoods of two or more, each with its `block` and the number of `blocks`."""
     weight = F.sum(F.col("n_shingles") + SET_WEIGHT)
     hoods = members.groupBy("hood").agg(F.count("*").alias("count"), F.ceil(weight / block_shingles).alias("blocks"))
-    members = join_per_key(members, hoods.where(F.col("count") > 1).drop("count"), "hood")
+    members = counted_join(members, materialize(hoods.where(F.col("count") > 1).drop("count")), "hood")
     return members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).drop("n_shingles")
 
 
@@ -167,6 +163,36 @@ def _join_tiles(members: DataFrame, shingler: _Shingler, percent: int) -> DataFr
     return tiles.groupBy("hood", "low", "high").applyInArrow(join, "set_id long, root long, links long")
 
 
+def _components(found: DataFrame) -> DataFrame:
+    """Each linked `set_id` with its `component` and its `links` over all tiles."""
+    linked = found.groupBy("set_id").agg(F.collect_set("root").alias("roots"), F.sum("links").alias("links"))
+    linked = materialize(linked).withColumn("node", F.array_min("roots"))
+    merged = merge_groups(linked.select("node", F.explode(F.array_remove("roots", F.col("node")))))
+    component = F.coalesce("component", "node").alias("component")
+    return counted_join(linked, merged, "node", "left").select("set_id", component, "links")
+
+
+def _join(docs: DataFrame, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
+    if not 0 < percent <= 100:
+        raise ValueError("min_percent must lie between 1 and 100")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    shingler = _Shingler.for_corpus(docs, shingle_words)
+    with materialized(_prefixes(docs, shingler, percent)) as prefixes:
+        described = _with_equal_sets(prefixes)
+        sets = materialize(described.drop("prefix"))
+        with materialized(_shared_entries(described.where(F.col("doc_id") == F.col("set_id")))) as entries:
+            members = materialize(_neighbourhoods(entries, percent))
+
+    members = _in_blocks(members, block_shingles)
+    linked = _components(_join_tiles(members.join(only_ids(docs, members), "doc_id"), shingler, percent))
+    return counted_join(sets, linked, "set_id", "left").select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component", "set_id").alias("component_id"),
+        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
+    )
+
+
 def jaccard_join(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -182,27 +208,7 @@ def jaccard_join(
     A text of fewer than `shingle_words` words is one shingle. A null or blank text has none and links with nothing.
     Null and repeated ids are settled by `one_row_per_id`. Columns besides `doc_id` and `text` are ignored.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError("min_percent must lie between 1 and 100")
-    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    shingler = _Shingler.for_corpus(docs, shingle_words)
-    is_first = F.col("doc_id") == F.col("set_id")
-    with materialized(_prefixes(docs, shingler, min_percent)) as prefixes:
-        sets = materialize(_equal_sets(prefixes))
-        with materialized(_shared_entries(without_ids(prefixes, sets.where(~is_first)))) as entries:
-            members = materialize(_neighbourhoods(entries, min_percent))
-
-    texts = only_ids(docs, members).join(sets.where(is_first).select("doc_id", "copies"), "doc_id")
-    found = materialize(_join_tiles(_in_blocks(members, block_shingles).join(texts, "doc_id"), shingler, min_percent))
-    components = connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id")
-    linked = found.unionByName(components, allowMissingColumns=True).groupBy("set_id")
-    linked = linked.agg(F.min("component").alias("component"), F.sum("links").alias("links"))
-    return join_per_key(sets, linked, "set_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "set_id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
+    return _join(one_row_per_id(docs.select("doc_id", "text")), shingle_words, min_percent, block_shingles)
 
 
 def drop_near_duplicates(
@@ -210,5 +216,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least id of each component of `jaccard_join`, with all its columns."""
     docs = one_row_per_id(docs)
-    components = jaccard_join(docs, shingle_words, min_percent)
+    components = _join(docs, shingle_words, min_percent, BLOCK_SHINGLES)
     return without_ids(docs, materialize(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.llm.corpus import one_row_per_id, uniform
-from tickwright.operators.joins import broadcast_if_few, join_per_key
+from tickwright.operators.joins import broadcast_if_few
 from tickwright.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,7 +38,7 @@ class Mix:
 
     `documents` has every `doc_id` with its `size`, and the `source_size` and `target` of its source. `quotas` has the
     `blocks` of `block_words` that each `source` gets in each `shard`. `placements` has the `n_words` from `first_word`
-    on that a `doc_id` gives to a `shard` in an `epoch`.
+    on that a `doc_id` gives to a `shard` in an `epoch`, and whether that `is_whole`.
     """
 
     documents: DataFrame
@@ -155,25 +155,16 @@ def _placements(documents: DataFrame, quotas: DataFrame, block_words: int, recip
     wanted = in_cells(wanted, "opens", "closes").select("source_id", "cell", "shard", "opens", "closes")
     first, end = F.greatest("starts", "opens"), F.least("ends", "closes")
     return (
-        join_per_key(in_cells(stream, "starts", "ends"), wanted, ["source_id", "cell"])
+        in_cells(stream, "starts", "ends")
+        .join(wanted, ["source_id", "cell"])
         .where((first < end) & (cell(first) == F.col("cell")))
         .withColumns({"first_word": first - F.col("starts"), "n_words": end - first})
-        .select("doc_id", "shard", "epoch", "first_word", "n_words")
+        .select("doc_id", "shard", "epoch", "first_word", "n_words", (end - first == F.col("size")).alias("is_whole"))
     )
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
-    """Decide which words of which documents go into which shard, given a `weight` for each `source`.
-
-    Words lie between ASCII white space. A target stops at `max_epochs` times its source's size, and the excess is
-    shared out again by weight. Only the sizes of documents are shuffled, and the same rows and seed give the same mix.
-
-    A null source is a source like any other. One without a positive weight gives nothing, and of repeated weights the
-    greatest holds. A null or blank text has size 0 and is never placed. Null and repeated ids are settled by
-    `one_row_per_id`. Columns besides `doc_id`, `text` and `source` are ignored.
-    """
+def _plan(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> Mix:
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    docs = one_row_per_id(docs.select("doc_id", "text", "source"))
     sizes = materialize(docs.select("doc_id", "source", size.alias("size")))
     sources = materialize(_targets(sizes, weights, recipe))
     least_target = F.zeroifnull(F.min(F.when(F.col("target") > 0, F.col("target"))))
@@ -193,6 +184,19 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     )
 
 
+def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
+    """Decide which words of which documents go into which shard, given a `weight` for each `source`.
+
+    Words lie between ASCII white space. A target stops at `max_epochs` times its source's size, and the excess is
+    shared out again by weight. Only the sizes of documents are shuffled, and the same rows and seed give the same mix.
+
+    A null source is a source like any other. One without a positive weight gives nothing, and of repeated weights the
+    greatest holds. A null or blank text has size 0 and is never placed. Null and repeated ids are settled by
+    `one_row_per_id`. Columns besides `doc_id`, `text` and `source` are ignored.
+    """
+    return _plan(one_row_per_id(docs.select("doc_id", "text", "source")), weights, recipe)
+
+
 def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: one row with the document's columns for each of the placements of `plan_mix`.
 
@@ -200,9 +204,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     are not placed are left out. Columns named like those of the placements are replaced.
     """
     docs = one_row_per_id(docs)
-    mix = plan_mix(docs, weights, recipe)
-    is_whole = (F.col("n_words") == F.col("size")).alias("is_whole")
-    placements = mix.placements.join(mix.documents, "doc_id").select(*mix.placements.columns, is_whole)
+    placements = _plan(docs, weights, recipe).placements
     words = F.regexp_extract_all("text", F.lit(WORD + SPACES), 0)
     part = F.array_join(F.slice(words, F.col("first_word").cast("int") + 1, F.col("n_words").cast("int")), "")
     placed = docs.drop(*placements.columns[1:]).join(placements, "doc_id")
