@@ -49,10 +49,10 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, benchmark, p
         (0, [word for n, word in enumerate(ITEM) if n % 6]),
         (0, [word + " really" * (n % 4 == 0) for n, word in enumerate(ITEM)]),
         (0, ITEM[20:] + ITEM[:20]),
-        (1, LONG_ITEM[100:130]),
+        (1, LONG_ITEM[100:110]),
         (2, ["Tiny,", "but", "whole", "item!"]),
     ]
-    clean = [ITEM[:8], sorted(ITEM), LONG_ITEM[:12], ["tiny", "but", "whole"], ["too", "short"], []]
+    clean = [ITEM[:8], sorted(ITEM), LONG_ITEM[:9], ["tiny", "but", "whole"], ["too", "short"], []]
     texts = [within_prose(words, seed) for seed, words in enumerate([words for _, words in copies] + clean, 1)]
     found = find_contamination(docs_of(spark, texts), benchmark, part_bytes=part_bytes).orderBy("doc_id").collect()
     assert [(row.doc_id, row.item_id) for row in found] == [(number, item) for number, (item, _) in enumerate(copies)]
@@ -60,7 +60,7 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, benchmark, p
 
 
 def test_an_item_is_found_however_widely_it_leaked_and_never_across_documents(spark, benchmark):
-    texts = [" ".join(ITEM[:14]), " ".join(ITEM[14:27]), " ".join(ITEM[27:])] + [" ".join(ITEM)] * 500
+    texts = [" ".join(ITEM[start : start + 8]) for start in (0, 8, 16)] + [" ".join(ITEM)] * 500
     assert sorted(rows_of(drop_contaminated(docs_of(spark, texts), benchmark), "doc_id")) == [(0,), (1,), (2,)]
 
 

@@ -35,13 +35,13 @@ class Criteria:
     A seed is a run of `seed_words` words of an item that is rare: the corpus's word frequencies give it a chance below
     2 ** -`seed_bits`, or it is in the rarer half of its item. Rarity comes from single words, so an item does not lose
     its seeds by having leaked widely. An alignment is a copy if it earns `min_score` of the points of the whole item,
-    or as many as `long_run` equal words, which catches a part of a long item.
+    or as many as `long_run` equal words. That catches parts of items, such as what line deduplication has left.
     """
 
     seed_words: int = 3
     seed_bits: float = 22.0
     min_score: float = 0.45
-    long_run: int = 25
+    long_run: int = 10
 
 
 class Alignment(NamedTuple):
