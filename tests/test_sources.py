@@ -40,6 +40,13 @@ def test_replacing_a_partition_leaves_the_others_and_earlier_readers_alone(spark
     assert [path.rpartition("/")[2] for path in raw.unused_folders()] == ["event_month=2025_02"]
 
 
+def test_reads_from_before_and_after_a_load_stay_apart_in_one_query(spark, raw):
+    before = raw.read().groupBy("event_month").count()
+    raw.append(ticks_of(spark, [FEBRUARY], first_id=7))
+    both = before.union(raw.read().groupBy("event_month").count())
+    assert sorted(rows_of(both, "count")) == [(1,), (1,), (1,), (2,)]
+
+
 def test_a_write_that_fails_or_is_never_committed_is_never_seen(spark, raw):
     raw.write(ticks_of(spark, [FEBRUARY], first_id=7))
     with pytest.raises(Exception, match="made-up failure"):

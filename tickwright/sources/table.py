@@ -167,7 +167,8 @@ class Table:
         schema = f"{self.schema}, {LOAD_NUMBER} bigint, {SORT_KEY} string"
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root.path)
+        # Spark takes scans of the same folders for the same rows, and reuses one for the other, unless options differ.
+        reader = self.spark.read.schema(schema).options(basePath=self.root.path, loads=self.loads())
         # By default Spark lists each of many folders in a task of its own.
         with setting(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
             return reader.parquet(*[f"{self.root.path}/{name}" for name in folders]).drop("version")
