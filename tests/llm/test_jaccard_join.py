@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.support import by_id, docs_of, made_up_words, prose, run_sql
 from tests.support import assert_same_rows, rows_of
 from tickwright.llm import components, queries
+from tickwright.llm import jaccard_join as join_module
 from tickwright.llm.jaccard_join import BLOCK_SHINGLES, drop_near_duplicates, jaccard_join
 from tickwright.llm.set_relations import Tile
 from tickwright.operators import joins
@@ -74,6 +75,27 @@ def test_components_and_link_counts_equal_those_of_all_pairs(spark, monkeypatch,
     assert sorted(rows_of(found)) == all_pairs(texts, width, percent)
 
 
+@pytest.mark.parametrize("width, percent, block_shingles", [(5, 80, 1_000), (2, 55, 3_000)])
+def test_components_without_link_counts_equal_those_of_all_pairs(spark, width, percent, block_shingles):
+    texts = families()
+    found = jaccard_join(docs_of(spark, texts), width, percent, block_shingles, count_links=False)
+    assert sorted(rows_of(found)) == [row[:3] for row in all_pairs(texts, width, percent)]
+
+
+def test_a_text_of_a_large_group_is_sent_to_few_tiles(spark, monkeypatch):
+    sent, join_tiles = [], join_module._join_tiles
+
+    def counting(members, *arguments):
+        sent.append(members.select("doc_id", "other").distinct().count())
+        return join_tiles(members, *arguments)
+
+    monkeypatch.setattr(join_module, "_join_tiles", counting)
+    texts = [f"{prose(100, 'group')} visitor{number}" for number in range(2_000)]
+    found = jaccard_join(docs_of(spark, texts), block_shingles=25_000, count_links=False)
+    assert set(rows_of(found, "component_id")) == {(0,)}
+    assert sum(sent) <= 3 * len(texts)
+
+
 def test_the_threshold_itself_links_and_a_chain_keeps_its_least_id(spark):
     words = made_up_words(129, 1)
     texts = [" ".join(words[: shingles + 4]) for shingles in (100, 125, 80, 64, 51)] + [prose(50, 2)]

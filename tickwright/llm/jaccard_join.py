@@ -7,15 +7,19 @@
 4. A large neighbourhood is cut into blocks, and each pair of blocks is a tile. `set_relations` joins a tile, and only a
    count of links and one edge per document leave it. A pair belongs to the list of its first common shingle.
 5. Where tiles put one document into different groups, those are merged into components.
+
+Counting links takes every tile. Components alone do not: sets that are already connected need never meet, so a large
+group of near copies costs a number of tiles in proportion to its size.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.batches import per_text, text_ranges
@@ -34,6 +38,9 @@ BLOCK_SHINGLES = 500_000
 # What a set weighs besides its shingles, which bounds the number of tiny sets in a block.
 SET_WEIGHT = 400
 
+# Finds the links between each member's block and the blocks from a first through a last.
+TileJoin = Callable[[DataFrame, Column, Column], DataFrame]
+
 
 @dataclass
 class _Shingler:
@@ -116,12 +123,15 @@ def _neighbourhoods(entries: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + SET_WEIGHT)
+
+
 def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """The members of neighbourhoods of two or more, each with its `block` and the number of `blocks`."""
-    weight = F.sum(F.col("n_shingles") + SET_WEIGHT)
-    hoods = members.groupBy("hood").agg(F.count("*").alias("count"), F.ceil(weight / block_shingles).alias("blocks"))
+    hoods = members.groupBy("hood").agg(F.count("*").alias("count"), F.ceil(_weight() / block_shingles).alias("blocks"))
     members = counted_join(members, materialize(hoods.where(F.col("count") > 1).drop("count")), "hood")
-    return members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).drop("n_shingles")
+    return members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
 
 
 def _join_tile(rows: pa.Table, across_blocks: bool, shingler: _Shingler, percent: int) -> pa.Table:
@@ -152,14 +162,14 @@ def _join_tile(rows: pa.Table, across_blocks: bool, shingler: _Shingler, percent
 
 
 def _join_tiles(members: DataFrame, shingler: _Shingler, percent: int) -> DataFrame:
-    """Pair every block of a neighbourhood with itself and each other one, and join those tiles."""
+    """Join the tiles that each member's `block` makes with an `other` block of its neighbourhood, or with itself."""
 
     def join(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         return _join_tile(rows, key[1] != key[2], shingler, percent)
 
-    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tiles = tiles.drop("other", "blocks").repartition(task_count(members.sparkSession), "hood", "low", "high")
+    pair = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    tiles = members.select("hood", *pair, "block", "doc_id", "copies", "indexed", "positions", "text")
+    tiles = tiles.repartition(task_count(members.sparkSession), "hood", "low", "high")
     return tiles.groupBy("hood", "low", "high").applyInArrow(join, "set_id long, root long, links long")
 
 
@@ -172,7 +182,37 @@ def _components(found: DataFrame) -> DataFrame:
     return counted_join(linked, merged, "node", "left").select("set_id", component, "links")
 
 
-def _join(docs: DataFrame, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
+def _connect(members: DataFrame, join_tiles: TileJoin, block_shingles: int) -> DataFrame:
+    """Each linked `set_id` with its `component`, from few tiles.
+
+    Each block first meets only those beside it, which chains a group of near copies together. The links that can still
+    change a component have an end outside the `main`, heaviest, component of their neighbourhood. Those strays get
+    blocks of their own, which meet all others.
+    """
+    block, last = F.col("block"), F.col("blocks") - 1
+    chained = _components(join_tiles(members, F.greatest(block - 1, F.lit(0)), F.least(block + 1, last)))
+    wide = counted_join(members.where(last > 1), chained.selectExpr("set_id AS doc_id", "component"), "doc_id", "left")
+    wide = materialize(wide.withColumn("component", F.coalesce("component", "doc_id")))
+    groups = wide.groupBy("hood", "component").agg(_weight().alias("weight"))
+    hoods = groups.groupBy("hood").agg(
+        F.max_by("component", F.struct("weight", "component")).alias("main"),
+        F.ceil(F.max("weight") / block_shingles).alias("main_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("stray_blocks"),
+    )
+    divided = materialize(hoods.where(F.col("stray_blocks") > 0))
+    if divided.isEmpty():
+        return chained
+
+    is_stray, strays, draw = F.col("component") != F.col("main"), F.col("stray_blocks"), F.xxhash64("doc_id")
+    new_block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, "main_blocks"))
+    last_met = F.when(is_stray, strays + F.col("main_blocks")).otherwise(strays) - 1
+    found = join_tiles(counted_join(wide, divided, "hood").withColumn("block", new_block), F.lit(0), last_met)
+    return _components(found.unionByName(chained.withColumnRenamed("component", "root")))
+
+
+def _join(
+    docs: DataFrame, shingle_words: int, percent: int, block_shingles: int, count_links: bool = True
+) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -183,14 +223,18 @@ def _join(docs: DataFrame, shingle_words: int, percent: int, block_shingles: int
         with materialized(_shared_entries(described.where(F.col("doc_id") == F.col("set_id")))) as entries:
             members = materialize(_neighbourhoods(entries, percent))
 
+    def join_tiles(blocks: DataFrame, first: Column, last: Column) -> DataFrame:
+        with_texts = blocks.join(only_ids(docs, blocks), "doc_id")
+        return _join_tiles(with_texts.withColumn("other", F.explode(F.sequence(first, last))), shingler, percent)
+
     members = _in_blocks(members, block_shingles)
-    linked = _components(_join_tiles(members.join(only_ids(docs, members), "doc_id"), shingler, percent))
-    return counted_join(sets, linked, "set_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "set_id").alias("component_id"),
-        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-    )
+    columns = ["doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component_id")]
+    if count_links:
+        linked = _components(join_tiles(members, F.lit(0), F.col("blocks") - 1))
+        columns.append((F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"))
+    else:
+        linked = _connect(members, join_tiles, block_shingles)
+    return counted_join(sets, linked, "set_id", "left").select(*columns)
 
 
 def jaccard_join(
@@ -198,17 +242,19 @@ def jaccard_join(
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
     block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each `doc_id` with its `n_shingles`, the least `component_id` that links lead to, and its `n_links`.
 
     Words lie between ASCII white space, with A to Z in lower case. Two documents link if their sets of shingles share
     at least `min_percent` of their union; shingles are compared by 64-bit hashes. `n_links` counts the other documents
     that one links with, copies included. A task holds about two blocks of `block_shingles`, which changes no result.
+    Without `count_links` there is no `n_links`, and the same components cost far less where groups are large.
 
     A text of fewer than `shingle_words` words is one shingle. A null or blank text has none and links with nothing.
     Null and repeated ids are settled by `one_row_per_id`. Columns besides `doc_id` and `text` are ignored.
     """
-    return _join(one_row_per_id(docs.select("doc_id", "text")), shingle_words, min_percent, block_shingles)
+    return _join(one_row_per_id(docs.select("doc_id", "text")), shingle_words, min_percent, block_shingles, count_links)
 
 
 def drop_near_duplicates(
