@@ -9,8 +9,7 @@ from tickwright.operators import audits, messages
 from tickwright.plans import ingest
 from tickwright.queries import common_sql as sql
 from tickwright.schemas import MESSAGE_POSITION, TICK_COLUMNS, TICK_KEY
-from tickwright.session import side_by_side
-from tickwright.sources.inputs import read_input, read_messages, spread
+from tickwright.sources.inputs import read_input, read_messages
 from tickwright.sources.raw import raw_table
 from tickwright.sources.scratch import scratch_folder
 from tickwright.sources.table import Table
@@ -24,7 +23,7 @@ def _raw_after(spark: SparkSession, data_dir: str, load: Callable[[Table, str],
     """Run `load` with a copy of the raw table and a path for its quarantine, and mark the rows that it added."""
     store = scratch_folder(spark, "ingest")
     raw = raw_table(spark, f"{store}/raw")
-    ingest.adopt_ticks(raw, spread(read_input(spark, data_dir, "raw_ticks")))
+    ingest.adopt_ticks(raw, read_input(spark, data_dir, "raw_ticks"))
     last_old_id = raw.progress(ingest.LAST_ID)
     load(raw, f"{store}/quarantine")
     return raw.read().withColumn("is_new", F.col("id") > last_old_id)
@@ -84,11 +83,8 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the writing consumer from its committed offsets, and report what it did on each partition."""
     store = scratch_folder(spark, "resume")
     raw, commits = raw_table(spark, f"{store}/raw"), ingest.commits_table(spark, f"{store}/commits")
-    side_by_side(
-        spark,
-        lambda: ingest.adopt_ticks(raw, spread(read_input(spark, data_dir, "raw_ticks"))),
-        lambda: commits.append(read_input(spark, data_dir, "offset_commits")),
-    )
+    ingest.adopt_ticks(raw, read_input(spark, data_dir, "raw_ticks"))
+    commits.append(read_input(spark, data_dir, "offset_commits"))
     quarantine = ingest.message_quarantine(spark, f"{store}/quarantine")
     return ingest.resume(read_messages(spark, data_dir), commits, raw, quarantine)
 
