@@ -71,9 +71,22 @@ def test_a_market_of_very_few_symbols_gets_fewer_neighbors_factors_and_classes(s
     assert sorted(rows_of(classes, "cluster")) == [(number,) for number in range(symbols)]
 
 
-def test_sketches_much_narrower_than_the_history_find_the_neighbors(spark):
+def test_sectors_spread_over_several_tiles_lose_no_neighbor(spark):
     returns, matrix = planted_market(spark, symbols=160, sectors=10, length=600)
-    assert_neighbors(similarity.similar_symbols(returns, sketch_width=64, tile_symbols=40).toPandas(), matrix, 0.9)
+    assert_neighbors(similarity.similar_symbols(returns, tile_symbols=40).toPandas(), matrix, 1)
+
+
+@pytest.mark.parametrize("loading", [1, 0], ids=["large sectors", "no structure"])
+def test_a_long_history_loses_no_neighbor(spark, tmp_path, loading):
+    chance, symbols, length = np.random.default_rng(7), 120, 20_000
+    moves = loading * chance.normal(size=(length, 2))[:, np.arange(symbols) % 2] + chance.normal(size=(length, symbols))
+    times = pd.date_range("2025-01-01", periods=length, freq="min", tz="UTC", unit="us", name="bar_timestamp")
+    matrix = pd.DataFrame(moves / 100, times, [f"S{number:03d}" for number in range(symbols)])
+    path = str(tmp_path / "returns.parquet")
+    matrix.reset_index().melt("bar_timestamp", var_name="symbol", value_name="log_return").to_parquet(path)
+    found = similarity.similar_symbols(spark.read.parquet(path), tile_symbols=50).toPandas()
+    assert len(found) == 5 * symbols
+    assert_neighbors(found, matrix, 1)
 
 
 def test_a_market_without_structure_loses_no_recall(spark):

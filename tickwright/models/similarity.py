@@ -1,93 +1,92 @@
 """The symbols whose returns are most like each symbol's own, by cosine similarity.
 
-Each symbol's whole history is folded into a sketch of fixed width, which keeps products on average (Charikar, Chen
-and Farach-Colton, 2002). Tiles of sketches yield a few candidates per symbol, and only those get their true cosine.
+Symbols are hashed into tiles, and every two tiles meet once. A meeting adds up its true cosines day by day in one
+matrix, so its memory does not grow with the history, and only each symbol's best few leave it. No pair is ruled out by
+an estimate: within a sector, or in a market without structure, cosines lie closer together than a sketch can tell.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.operators.joins import join_per_key
-from tickwright.operators.kernels import Columns, apply_by_group
 from tickwright.operators.market import MIN_RETURNS
-from tickwright.operators.timeline import running
 from tickwright.operators.vectors import daily_vectors, stacked, tile_of, vector_sizes
+from tickwright.session import task_count
 from tickwright.sources.scratch import materialize
 
 NEIGHBORS = 5
-CANDIDATES_PER_NEIGHBOR = 4
-SKETCH_WIDTH = 8192
 TILE_SYMBOLS = 512
+_MEETING = ["low_tile", "high_tile"]
 
 
-def _sketches(vectors: DataFrame, width: int) -> DataFrame:
-    """Each symbol's `returns`, summed into cells. The market's minutes take the cells in turn, with random signs."""
-    entries = vectors.select("symbol", "day", "norm", F.inline("returns"))
-    minutes = entries.select("day", "minute").distinct()
-    turns = running(minutes, [], F.col("day"), ["minute"], {"turn": (F.sum, F.lit(1))}).drop("day")
-    sign = F.pmod(F.xxhash64("minute"), 2) * 2 - 1
-    cells = (
-        join_per_key(entries, turns, "minute")
-        .groupBy("symbol", (F.col("turn") % width).alias("minute"))
-        .agg(F.sum(sign * F.col("value") / F.col("norm")).alias("value"))
-    )
-    return cells.groupBy("symbol").agg(F.collect_list(F.struct("minute", "value")).alias("returns"))
+def _groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[list, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with equal `keys`, as those keys and a stream of the rows."""
 
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = np.flatnonzero(np.diff([batch[key].to_numpy() for key in keys]).any(axis=0)) + 1
+            yield from (batch[start:stop] for start, stop in pairwise([0, *changes.tolist(), len(batch)]))
 
-def _best_of_meeting(meeting: pa.Table, count: int) -> Columns:
-    """For each asker, the `count` other members whose sketches have the greatest product with its own."""
-    meeting = meeting.sort_by("symbol")
-    sketches, asks, symbols = stacked(meeting)[0], meeting["asks"].to_numpy(), meeting["symbol"].to_numpy()
-    products = sketches[asks] @ sketches[~asks].T
-    best = np.argsort(-products, axis=1, kind="stable")[:, : count + 1]
-    askers, members = np.repeat(symbols[asks], best.shape[1]), symbols[~asks][best].ravel()
-    others, estimates = askers != members, np.take_along_axis(products, best, axis=1).ravel()
-    return {"symbol": askers[others], "neighbor": members[others], "similarity": estimates[others]}
+    return groupby(pieces(), lambda piece: [piece[key][0].as_py() for key in keys])
 
 
-def _first(pairs: DataFrame, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbor"))
-    best = pairs.withColumn("rank", rank).where(F.col("rank") <= count)
-    return best.select("symbol", F.col("rank").cast("bigint"), "neighbor", "similarity")
+def _best(cosines: np.ndarray, askers: dict[int, str], members: dict[int, str], count: int) -> pa.RecordBatch:
+    """At least the `count` nearest other members of each asker. Of equally near ones, the lower seats win."""
+    rows, columns = (np.array([seated[seat] for seat in range(len(seated))], object) for seated in (askers, members))
+    cosines = cosines[: len(rows), : len(columns)]
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, : count + 1]
+    symbols, neighbors = np.repeat(rows, best.shape[1]), columns[best].ravel()
+    others, values = symbols != neighbors, np.take_along_axis(cosines, best, axis=1).ravel()
+    names = {"symbol": pa.array(symbols[others], pa.string()), "neighbor": pa.array(neighbors[others], pa.string())}
+    return pa.record_batch(names | {"similarity": values[others]})
 
 
-def _candidates(sketches: DataFrame, tiles: int, count: int) -> DataFrame:
-    """Let every tile of askers meet every tile of members. A meeting gives out `count` rows per asker."""
-    own, facing, asks = tile_of(tiles), F.col("facing"), F.col("asks")
-    seats = (
-        sketches.withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .withColumn("asks", F.explode(F.lit([True, False])))
-        .withColumns({"askers": F.when(asks, own).otherwise(facing), "members": F.when(asks, facing).otherwise(own)})
-    )
-    pick, schema = partial(_best_of_meeting, count=count), "symbol string, neighbor string, similarity double"
-    return _first(apply_by_group(seats, ["askers", "members"], pick, schema), count)
+def _best_of_meetings(batches: Iterator[pa.RecordBatch], seats: int, count: int) -> Iterator[pa.RecordBatch]:
+    """Each symbol's nearest others in the tile that it faces. The vectors come sorted by meeting and day."""
+    for (low, high), meeting in _groups(batches, _MEETING):
+        cosines, seated = np.zeros((seats, seats)), {low: {}, high: {}}
+        for _, pieces in _groups(meeting, ["day"]):
+            day = pa.Table.from_batches(pieces)
+            matrix, seat = stacked(day)[0] / day["norm"].to_numpy()[:, None], day["seat"].to_numpy()
+            sides = {tile: day["tile"].to_numpy() == tile for tile in seated}
+            cosines[np.ix_(seat[sides[low]], seat[sides[high]])] += matrix[sides[low]] @ matrix[sides[high]].T
+            for tile, side in sides.items():
+                seated[tile].update(zip(seat[side].tolist(), day["symbol"].to_numpy()[side]))
+        yield _best(cosines, seated[low], seated[high], count)
+        if low != high:
+            yield _best(cosines.T, seated[high], seated[low], count)
 
 
-def _true_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The `similarity` of each pair, added up over the days of the asking symbol."""
-    days = vectors.select("symbol", "day", F.map_from_entries("returns").alias("own"), "norm")
-    others = days.toDF("neighbor", "day", "other", "other_norm")
-    products = F.map_values(F.map_zip_with("own", "other", lambda _, own, other: F.zeroifnull(own * other)))
-    product = F.aggregate(products, F.lit(0.0), lambda total, one: total + one) / F.col("norm") / F.col("other_norm")
-    both = pairs.join(days, "symbol").join(others, ["neighbor", "day"], "left")
-    return both.groupBy("symbol", "neighbor").agg(F.zeroifnull(F.sum(product)).alias("similarity"))
+def _first(pairs: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbor"))
+    best = pairs.withColumn("rank", rank).where(F.col("rank") <= count)
+    return best.select("symbol", F.col("rank").cast("bigint"), "neighbor", "similarity")
 
 
-def similar_symbols(
-    returns: DataFrame, count: int = NEIGHBORS, sketch_width: int = SKETCH_WIDTH, tile_symbols: int = TILE_SYMBOLS
-) -> DataFrame:
+def similar_symbols(returns: DataFrame, count: int = NEIGHBORS, tile_symbols: int = TILE_SYMBOLS) -> DataFrame:
     """Each symbol's `count` nearest others, with missing returns as zero.
 
-    Similarities are true cosines. The choice of neighbours is approximate, since a sketch misjudges a cosine by up to
-    about 1 / sqrt(`sketch_width`), and by less the shorter the history.
+    Neighbours and cosines are exact for a history of any length. Every return is shuffled once per tile, so the work
+    grows with the history and with the square of the number of symbols.
     """
-    every_vector = materialize(daily_vectors(returns))
-    eligible = vector_sizes(every_vector).where((F.col("return_count") >= MIN_RETURNS) & (F.col("energy") > 0))
+    vectors = materialize(daily_vectors(returns))
+    eligible = vector_sizes(vectors).where((F.col("return_count") >= MIN_RETURNS) & (F.col("energy") > 0))
     norms = materialize(eligible.select("symbol", F.sqrt("energy").alias("norm")))
-    vectors, tiles = every_vector.join(norms, "symbol"), norms.count() // tile_symbols + 1
-    candidates = _candidates(_sketches(vectors, sketch_width), tiles, count * CANDIDATES_PER_NEIGHBOR)
-    return _first(_true_cosines(candidates.select("symbol", "neighbor"), vectors), count)
+    tiles = norms.count() // tile_symbols + 1
+    tiled = norms.withColumn("tile", tile_of(tiles))
+    seats = tiled.groupBy("tile").count().agg(F.max("count")).first()[0] or 0
+    seated = tiled.withColumn("seat", F.row_number().over(Window.partitionBy("tile").orderBy("symbol")) - 1)
+    meetings = (
+        vectors.join(seated, "symbol")
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        .withColumns({"low_tile": F.least("tile", "facing"), "high_tile": F.greatest("tile", "facing")})
+        .repartition(task_count(returns.sparkSession), *_MEETING)
+        .sortWithinPartitions(*_MEETING, "day")
+    )
+    pick = partial(_best_of_meetings, seats=seats, count=count)
+    return _first(meetings.mapInArrow(pick, "symbol string, neighbor string, similarity double"), count)
