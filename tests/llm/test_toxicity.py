@@ -59,6 +59,15 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     assert row.score > 0.5 and row.passages[0].p_value < row.passages[1].p_value
 
 
+@pytest.mark.parametrize("length", [20_000, 200_000])
+def test_a_few_scattered_insults_count_in_a_very_long_text(spark, model, length):
+    words = made_up_words(length, "scattered")
+    calm = " ".join(words)
+    words[length // 10 :: length // 5] = [*INSULTS, INSULTS[0]]
+    clean, toxic = score_toxicity(docs_of(spark, [calm, " ".join(words)]), model).orderBy("doc_id").collect()
+    assert toxic.score > 0.5 and clean.score < 0.1
+
+
 def test_clean_texts_score_low_however_long(spark, model):
     texts = [None, "", prose(100, 0), prose(50_000, "long"), insulting("new")]
     *clean, toxic = score_toxicity(docs_of(spark, texts), model).orderBy("doc_id").collect()

@@ -71,22 +71,29 @@ def maximal_segments(scores: list[float]) -> list[Segment]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted hashes of the words that lean toxic, their log-odds, and what any other word costs."""
+    """The sorted hashes of the words that lean toxic, their log-odds, and what any other word costs.
+
+    `strong_points` are the log-odds that the prior expects of a loaded word. A segment of fewer points is weak.
+    """
 
     hashes: np.ndarray
     log_odds: np.ndarray
     penalty: float
     occupied_cells: np.ndarray
+    strong_points: float
 
     @classmethod
     def from_counts(cls, hashes: np.ndarray, toxic: np.ndarray, clean: np.ndarray, totals: Totals) -> "Lexicon":
         """From the toxic and the clean documents that hold each word, and the sums of both over all words."""
-        log_odds = _posterior_log_odds(toxic, clean, _toxic_share(totals))
+        share = _toxic_share(totals)
+        log_odds = _posterior_log_odds(toxic, clean, share)
         kept = log_odds >= MIN_LOG_ODDS
         toxic_rest, clean_rest = (1 - n[kept].sum() / (total + 1) for n, total in zip((toxic, clean), totals))
         occupied = np.zeros(1 << CELL_BITS, bool)
         occupied[cell_of(hashes[kept])] = True
-        return cls(hashes[kept], log_odds[kept], max(np.log(clean_rest / toxic_rest), MIN_WORD_PENALTY), occupied)
+        penalty = max(np.log(clean_rest / toxic_rest), MIN_WORD_PENALTY)
+        strong_points = math.log(LOADED_PRIOR[0] / LOADED_PRIOR[1] * (1 - share) / share)
+        return cls(hashes[kept], log_odds[kept], penalty, occupied, strong_points)
 
     def segments(self, words: Words) -> list[tuple[int, list]]:
         """For each text, its number of words and its maximal segments as (start, end, points).
@@ -133,14 +140,20 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ExtremeValues:
-    """Clean text has `rate` * exp(-`decay` * x) segments of x points or more per word."""
+    """Clean text has `rate` * exp(-`decay` * x) segments of x points or more per word.
+
+    Below `strong_points`, `weak_rate` takes the place of `rate`.
+    """
 
     decay: float
     rate: float
+    weak_rate: float
+    strong_points: float
 
     def surprise(self, points: Column, n_words: Column) -> Column:
         """Minus the log of the chance that clean text of this length has a segment this good."""
-        log_expected = F.log(n_words * self.rate) - points * self.decay
+        rate = F.when(points >= self.strong_points, self.rate).otherwise(self.weak_rate)
+        log_expected = F.log(n_words * rate) - points * self.decay
         return F.when(log_expected < -30, -log_expected).otherwise(-F.log(-F.expm1(-F.exp(log_expected))))
 
     def evidence(self, segments: Column, n_words: Column) -> Column:
@@ -213,16 +226,18 @@ def _lexicons(examples: DataFrame, max_lexicon: int) -> tuple[Lexicon, Lexicon,
     )
 
 
-def _fit_extreme_values(clean: DataFrame, penalty: float) -> ExtremeValues:
+def _fit_extreme_values(clean: DataFrame, lexicon: Lexicon) -> ExtremeValues:
     """Segments arise at a steady rate with exponential points. One made-up segment of one point stands in for none.
 
-    True log-odds have a decay of 1 and a rate of up to the `penalty` per word. A sample that suggests less chance than
-    that has merely not met it yet.
+    True log-odds have a decay of 1 and a rate of up to the penalty per word. Weak segments are held to that rate, as
+    they come from rare words that the clean sample may not have met yet. Strong ones are judged by the measured rate,
+    so that isolated insults still count in a long text.
     """
     points = F.aggregate("segments", F.lit(0.0), lambda total, segment: total + segment["points"])
     sums = clean.agg(F.sum("n_words"), F.sum(F.size("segments")), F.sum(points)).first()
     words, count, total = ((value or 0) + 1 for value in sums)
-    return ExtremeValues(decay=min(count / total, 1.0), rate=max(count / words, penalty))
+    rate = count / words
+    return ExtremeValues(min(count / total, 1.0), rate, max(rate, lexicon.penalty), lexicon.strong_points)
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -258,7 +273,7 @@ def train_toxicity_model(
         return [found[is_toxic] for found, is_toxic in zip(both, toxic.to_pylist())]
 
     with materialized(with_fields(examples, per_text(left_out, SEGMENTS, "text", "toxic")).drop("text")) as scanned:
-        chance = _fit_extreme_values(scanned.where(~F.col("toxic")), lexicon.penalty)
+        chance = _fit_extreme_values(scanned.where(~F.col("toxic")), lexicon)
         judged = scanned.select(chance.evidence(F.col("segments"), F.col("n_words")), "toxic").toArrow()
     return ToxicityModel(lexicon, chance, *_fit_logistic(*(column.to_numpy() for column in judged.columns)))
 
