@@ -87,6 +87,28 @@ def test_a_host_outvotes_the_pages_that_mislead(spark, monkeypatch, broadcast_li
     assert found[24:] == [("Another template.", "body/main", False), (thread, "body/div.w/div.z", False)]
 
 
+def read_by_consensus(spark, markups):
+    rows = [(number, f"http://news.test/{number}", markup) for number, markup in enumerate(markups)]
+    found = extract_main_text(frame(spark, rows, TABLES["pages"])).orderBy("page_id").collect()
+    assert all(row.by_consensus for row in found)
+    return [row.text for row in found]
+
+
+@pytest.mark.parametrize("section", ["<div class=text><p>{}</div>", "<div class=row><div class=text><p>{}</div></div>"])
+def test_an_article_in_several_sections_is_read_whole(spark, section):
+    short, (one, two, three) = [prose(30, n) for n in range(12)], (prose(n, n) for n in (40, 60, 50))
+    split = [section.format(one), "<div class=ad>Buy</div><h2>Later</h2><p>Loose</p>", section.format(two)]
+    split += ["<div class=text hidden>Draft</div><div class=z>Buy more</div>", section.format(three)]
+    posts = [f"<div class=post>{body}</div>" for body in [*map(section.format, short), "".join(split)]]
+    assert read_by_consensus(spark, posts) == [*short, f"{one}\nLater\nLoose\n{two}\n{three}"]
+
+
+def test_other_stories_are_not_joined_to_a_whole_article(spark):
+    stories = [prose(30, number) for number in range(4)]
+    pages = [f"<article><h1>Head</h1><p>{story}</article><article><p>{STORY}</article>" for story in stories]
+    assert read_by_consensus(spark, pages) == [f"Head\n{story}" for story in stories]
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     found = by_id(queries.main_texts(spark, sample_dir), "page_id")
     for page in sample_rows(sample_dir, "pages"):

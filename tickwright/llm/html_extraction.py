@@ -105,6 +105,28 @@ class Page:
         """The blocks of a container that are not furniture, one on each line."""
         return "\n".join(block.text for block in self._kept(container))
 
+    def _sections(self, container: Element) -> list[Element]:
+        """A container and the others at its path that lie beside it, or with it in the page's own choice."""
+        there = [one for one in self.scores if one.path == container.path]
+        # An article that holds the headline is whole, and those beside it are other stories.
+        if len(there) == 1 or (container.tag == "article" and container.has_landmark):
+            return [container]
+        own = self.best()
+        scope = own if own in container.parent.ancestry() else self._container[container.parent]
+        return [one for one in there if scope.first <= one.first < scope.stop]
+
+    def joined_text(self, container: Element) -> str:
+        """The text of all sections like this one in page order, with the headings and loose blocks between them."""
+        sections = self._sections(container)
+        inside = {number for section in sections for number in range(section.first, section.stop)}
+        around = {element for section in sections for element in section.ancestry()}
+        return "\n".join(
+            block.text
+            for number, block in enumerate(self._blocks[min(inside) : max(inside) + 1], min(inside))
+            if block.element not in self._furniture
+            and (number in inside or block.element in self._headings or self._container[block.element] in around)
+        )
+
 
 def _ballot(html: str) -> tuple[list[tuple[int, int, float]]]:
     """The paths of the best container and of the runner-up, each with a hash of its text and the weight of the vote."""
@@ -120,7 +142,8 @@ def _extract(html: str, paths: list[int] | None) -> tuple[str, str | None, bool]
     if not (container := agreed or page.best()):
         return "", None, False
     steps = [element.step for element in reversed(container.ancestry()) if element.tag in BLOCK_TAGS]
-    return page.text(container), "/".join(["body", *steps]), agreed is not None
+    text = page.joined_text(agreed) if agreed else page.text(container)
+    return text, "/".join(["body", *steps]), agreed is not None
 
 
 def host_of(url: Column) -> Column:
@@ -153,6 +176,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The text is the article's blocks in page order, one on each line, with character references decoded and white space
     collapsed. A line break ends a block. A page that has none of its host's winning paths, or no host, is read at its
     own best container; of equal ones the first wins. The hosts are counted, and if they are few no page is shuffled.
+    An article that is split over several sections at the winning path is joined.
 
     Every row is returned, repeated ones too. A null page, or one of furniture only, has an empty text and no path.
     Other columns pass through unread, and those named like the new ones are replaced.
