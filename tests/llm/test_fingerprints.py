@@ -50,6 +50,23 @@ def test_likeness_follows_the_share_of_common_text(text, other, low, high):
     assert low <= one.likeness(two) == two.likeness(one) <= high
 
 
+def likeness_of(text, other):
+    one, two = (Anchors.of(Syncmers().fingerprint(side.encode())) for side in (text, other))
+    return one.likeness(two)
+
+
+def test_short_texts_that_share_a_half_are_told_from_unrelated_ones():
+    foreign = prose(100, 4).upper()
+    for half in range(4, 200):
+        text = TEXT[half : 3 * half]
+        assert 0 < likeness_of(text, text[:half] + foreign[:half]) < 1
+        assert likeness_of(text, foreign[: 2 * half]) == 0
+
+
+def test_texts_with_different_sets_of_anchors_are_compared_by_a_common_one():
+    assert all(likeness_of(TEXT[:length], TEXT[: length + 1]) > 0.8 for length in range(8, 400))
+
+
 def test_scattered_common_anchors_do_not_count():
     keys = np.arange(4)
     assert Anchors("a", keys, np.array([10, 20, 30, 40])).likeness(Anchors("b", keys, np.array([15, 25, 3, 90]))) == 0.5

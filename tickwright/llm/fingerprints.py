@@ -4,7 +4,8 @@ A k-mer, here k bytes of UTF-8, is a closed syncmer if the least of its inner s-
 That depends on the k-mer alone, so a passage has the same anchors in whatever text it stands. Anchors are never more
 than k - s bytes apart, so every shared passage of 2k - s bytes holds one.
 
-A fingerprint is the hex digest of the whole text, a colon, and its anchors in Base64.
+A fingerprint is the hex digest of the whole text, a colon, and its anchors in Base64. A passage too short for those can
+be much of a short text, so such a text also has sets of shorter anchors, each after a further colon.
 """
 
 from base64 import b64decode, b64encode
@@ -25,6 +26,8 @@ from tickwright.llm.words import BASE, mix
 ANCHOR = np.dtype([("hash", "<u4"), ("gap", "u1")])
 MAX_K = 255
 BYTE_WEIGHTS = mix(np.arange(1, MAX_K + 1, dtype=np.uint64))
+# A text under so many bytes also has anchors of these lengths k and s.
+FINER_SETS = ((320, 12, 8), (48, 4, 3))
 
 
 @dataclass(frozen=True)
@@ -63,12 +66,16 @@ class Syncmers:
             covered += step
         return np.flatnonzero((least == inner[: len(least)]) | (least == inner[window - 1 :]))
 
-    def fingerprint(self, text: bytes) -> str:
-        """The fingerprint of one text."""
+    def _encoded(self, text: bytes) -> str:
         positions, hashes = self.anchors(text)
         anchors = np.empty(len(positions), ANCHOR)
         anchors["hash"], anchors["gap"] = hashes, np.diff(positions, prepend=0)
-        return f"{xxhash.xxh3_128_hexdigest(text)}:{b64encode(anchors.tobytes()).decode()}"
+        return b64encode(anchors.tobytes()).decode()
+
+    def fingerprint(self, text: bytes) -> str:
+        """The fingerprint of one text."""
+        finer = [Syncmers(k, s) for limit, k, s in FINER_SETS if len(text) < limit and k < self.k]
+        return ":".join([xxhash.xxh3_128_hexdigest(text), *(syncmers._encoded(text) for syncmers in [self, *finer])])
 
 
 class Anchors(NamedTuple):
@@ -77,25 +84,30 @@ class Anchors(NamedTuple):
     digest: str
     keys: np.ndarray
     positions: np.ndarray
+    finer: "Anchors | None" = None
 
     @classmethod
     def of(cls, fingerprint: str) -> "Anchors":
         """Read a fingerprint."""
-        digest, _, encoded = fingerprint.partition(":")
+        digest, encoded, *further = fingerprint.split(":")
+        finer = cls.of(":".join([digest, *further])) if further else None
         anchors = np.frombuffer(b64decode(encoded), ANCHOR)
         order = anchors["hash"].argsort(kind="stable")
         hashes = anchors["hash"][order].astype(np.int64)
         repeat = np.arange(len(hashes)) - hashes.searchsorted(hashes)
-        return cls(digest, hashes << 31 | repeat, anchors["gap"].cumsum(dtype=np.int64)[order])
+        return cls(digest, hashes << 31 | repeat, anchors["gap"].cumsum(dtype=np.int64)[order], finer)
 
     def likeness(self, other: "Anchors") -> float:
         """The share of both texts' anchors that match in position as well as in content.
 
         A common anchor counts if it has not moved, or if another has moved by the same distance. So an insertion or a
         swap of passages costs only the anchors at its seams, and a chance agreement of hashes counts for nothing.
+        Texts are compared by the shortest anchors that both have a set of.
         """
         if self.digest == other.digest:
             return 1.0
+        if self.finer and other.finer:
+            return self.finer.likeness(other.finer)
         if not len(self.keys) or not len(other.keys):
             return 0.0
         partner = np.minimum(other.keys.searchsorted(self.keys), len(other.keys) - 1)
@@ -115,7 +127,7 @@ def fingerprint_texts(
     For each text column NAME in `compare_with`, also add `NAME_fingerprint` and `near_NAME`, its likeness to the text
     from 0 to 1. Equal texts have equal fingerprints and a likeness of 1.
 
-    Every row is returned, repeated ones too. A null text is empty. One shorter than a k-mer has no anchors, so it is
+    Every row is returned, repeated ones too. A null text is empty. One under four bytes has no anchors, so it is
     like its exact copies only. Other columns pass through, and those named like the new ones are replaced.
     """
 
