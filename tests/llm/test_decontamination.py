@@ -1,5 +1,7 @@
 """Benchmark decontamination. The items and the leaks are made up."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -59,6 +61,21 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark, benchmark, p
     assert (found[0].score, texts[0][found[0].start : found[0].end]) == (1, " ".join(ITEM))
 
 
+def test_a_large_benchmark_gives_the_same_matches_from_two_reads_of_the_corpus(spark, benchmark):
+    leaks = [within_prose(ITEM, 1), within_prose(LONG_ITEM[50:] + ITEM[:30] + ITEM, 2), " ".join(ITEM[5:])]
+    rows = [(1, leaks[0]), (1, leaks[0]), (1, leaks[1]), (None, leaks[2]), (2, None), (3, "a"), (4, prose(50, 4))]
+    docs, rows_read = frame(spark, rows, "doc_id bigint, text string"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), benchmark, part_bytes=500).collect()
+    assert rows_read.value == 2 * len(rows)
+    assert len(found) == 5 and Counter(found) == Counter(find_contamination(docs, benchmark).collect())
+
+
 def test_an_item_is_found_however_widely_it_leaked_and_never_across_documents(spark, benchmark):
     texts = [" ".join(ITEM[start : start + 8]) for start in (0, 8, 16)] + [" ".join(ITEM)] * 500
     assert sorted(rows_of(drop_contaminated(docs_of(spark, texts), benchmark), "doc_id")) == [(0,), (1,), (2,)]

@@ -3,26 +3,25 @@
 Words are runs of letters and digits in lower case, so punctuation, case and line breaks hide nothing.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import pairwise
+from functools import cached_property
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.llm.batches import per_text
+from tickwright.llm.batches import per_text, text_slices
 from tickwright.llm.corpus import one_row_per_id, without_ids
 from tickwright.llm.frequencies import cell_of, count_cells
 from tickwright.llm.words import Words, WordSplitter, expand_ranges, run_hashes
 from tickwright.sources.scratch import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-# The benchmark text whose seeds every task is given at one time.
+# The most benchmark text whose seeds every task is given.
 PART_BYTES = 16_000_000
 FILTER_SHIFT = np.uint64(64 - 23)
 MATCHES = "matches array<struct<item_id long, score double, points long, start long, end long>>"
@@ -74,6 +73,41 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:
     return best
 
 
+def _seeds(words: Words, word_counts: np.ndarray, criteria: Criteria) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the seeds of some items, and the words at which they begin."""
+    width = criteria.seed_words
+    bits = np.cumsum(np.append(0, -np.log2((word_counts[cell_of(words.hashes)] + 1) / (word_counts.sum() + 1))))
+    rarity, is_seed = bits[width:] - bits[:-width], np.zeros(len(words.hashes), bool)
+    for start, stop in pairwise(words.bounds):
+        if stop - start >= width:
+            own = rarity[start : stop - width + 1].round(3)
+            is_seed[start : stop - width + 1] = own >= min(criteria.seed_bits, np.median(own))
+    places = np.flatnonzero(is_seed)
+    return run_hashes(words.hashes, width)[places], places
+
+
+def _best_copy(
+    wanted: np.ndarray, words: Words, text: int, stretches: Iterable[int], criteria: Criteria
+) -> tuple[float, int, int, int] | None:
+    """The score, points and span of the first best copy of an item that begins in one of a text's `stretches`.
+
+    A stretch is as long as the item. Seed hits that put the item's first word in the same one share a passage.
+    """
+    needed = MATCH * min(criteria.min_score * len(wanted), criteria.long_run)
+    # The seed alone proves nothing, so a very short item has to be there in full.
+    needed = max(needed, MATCH * min(len(wanted), 2 * criteria.seed_words))
+    (origin, stop), best = words.bounds[text : text + 2], None
+    for stretch in stretches:
+        start = max(origin, origin + (stretch - 1) * len(wanted))
+        passage = words.hashes[start : min(stop, origin + (stretch + 3) * len(wanted))]
+        if MATCH * np.isin(wanted, passage).sum() < needed:
+            continue
+        points, first, last = smith_waterman(wanted, passage)
+        if points >= needed and (not best or points > best[1]):
+            best = (points / (MATCH * len(wanted)), points, *words.span(text, start + first, start + last))
+    return best
+
+
 class SeedIndex:
     """Benchmark items as word hashes, with their seeds in a sorted table that passages are joined to."""
 
@@ -81,16 +115,7 @@ class SeedIndex:
         words = WordSplitter().split(items["text"].combine_chunks())
         self._ids, self._criteria, self._splitter = items["item_id"].to_pylist(), criteria, WordSplitter()
         self._words, self._bounds = words.hashes, words.bounds
-
-        width = criteria.seed_words
-        bits = np.cumsum(np.append(0, -np.log2((word_counts[cell_of(words.hashes)] + 1) / (word_counts.sum() + 1))))
-        rarity, is_seed = bits[width:] - bits[:-width], np.zeros(len(words.hashes), bool)
-        for start, stop in pairwise(words.bounds):
-            if stop - start >= width:
-                own = rarity[start : stop - width + 1].round(3)
-                is_seed[start : stop - width + 1] = own >= min(criteria.seed_bits, np.median(own))
-        places = np.flatnonzero(is_seed)
-        seeds = run_hashes(words.hashes, width)[places]
+        seeds, places = _seeds(words, word_counts, criteria)
         self._seeds, self._places = np.sort(seeds), places[seeds.argsort()].astype(np.int32)
 
     @cached_property
@@ -99,8 +124,8 @@ class SeedIndex:
         table[self._seeds >> FILTER_SHIFT] = True
         return table
 
-    def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """For each cluster of seed hits: the text, the item, and the range of words in which the item may lie."""
+    def _passages(self, words: Words) -> list[tuple[int, int, int]]:
+        """For each cluster of seed hits, in order: the text, the item, and the stretch in which the item may begin."""
         width = self._criteria.seed_words
         runs = run_hashes(words.hashes, width)
         likely = np.flatnonzero(self._may_be_seed[(runs >> FILTER_SHIFT).view(np.int64)])
@@ -108,28 +133,73 @@ class SeedIndex:
         seeds, hits = expand_ranges(*(self._seeds.searchsorted(runs[likely], side) for side in ("left", "right")))
         items = self._bounds.searchsorted(self._places[seeds], side="right") - 1
         lengths, texts = self._bounds[items + 1] - self._bounds[items], words.text_of(likely[hits])
-        # Hits that put the item's first word in the same stretch of its own length share a passage.
         stretches = (likely[hits] - words.bounds[texts] - (self._places[seeds] - self._bounds[items])) // lengths
-        for text, item, length, stretch in sorted(set(zip(*(x.tolist() for x in (texts, items, lengths, stretches))))):
-            first, stop = words.bounds[text : text + 2]
-            yield text, item, max(first, first + (stretch - 1) * length), min(stop, first + (stretch + 3) * length)
+        return sorted(set(zip(*(x.tolist() for x in (texts, items, stretches)))))
 
     def matches(self, texts: pa.Array) -> list[tuple[list]]:
         """For each text, its best alignment with every item that it holds a copy of."""
         words = self._splitter.split(texts)
-        found: list[dict] = [{} for _ in range(len(texts))]
-        for text, item, start, stop in self._passages(words):
-            wanted, passage = self._words[self._bounds[item] : self._bounds[item + 1]], words.hashes[start:stop]
-            needed = MATCH * min(self._criteria.min_score * len(wanted), self._criteria.long_run)
-            # The seed alone proves nothing, so a very short item has to be there in full.
-            needed = max(needed, MATCH * min(len(wanted), 2 * self._criteria.seed_words))
-            if MATCH * np.isin(wanted, passage).sum() < needed:
-                continue
-            points, first, last = smith_waterman(wanted, passage)
-            if points >= needed and (item not in found[text] or points > found[text][item][2]):
-                span = words.span(text, start + first, start + last)
-                found[text][item] = (self._ids[item], points / (MATCH * len(wanted)), points, *span)
-        return [(list(best.values()),) for best in found]
+        found: list[list] = [[] for _ in range(len(texts))]
+        for (text, item), passages in groupby(self._passages(words), lambda passage: passage[:2]):
+            wanted = self._words[self._bounds[item] : self._bounds[item + 1]]
+            if copy := _best_copy(wanted, words, text, (stretch for *_, stretch in passages), self._criteria):
+                found[text].append((self._ids[item], *copy))
+        return [(copies,) for copies in found]
+
+
+def _seed_hits(docs: DataFrame, items: DataFrame, word_counts: np.ndarray, criteria: Criteria) -> DataFrame:
+    """Each `doc` and `item` that share a seed, with the `stretches` in which the item may begin."""
+    splitter, width = WordSplitter(), criteria.seed_words
+
+    def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = splitter.split(batch["text"])
+            seeds, places = _seeds(words, word_counts, criteria)
+            texts = words.text_of(places)
+            where = {"offset": places - words.bounds[texts], "length": np.diff(words.bounds)[texts]}
+            yield pa.record_batch({"run": seeds.view(np.int64), "item": batch["item"].take(texts)} | where)
+
+    def doc_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = splitter.split(batch["text"])
+            places, texts = expand_ranges(words.bounds[:-1], words.bounds[1:] - width + 1)
+            runs = run_hashes(words.hashes, width)[places].view(np.int64)
+            yield pa.record_batch({"run": runs, "doc": batch["doc"].take(texts), "place": places - words.bounds[texts]})
+
+    seeds = items.select("item", "text").mapInArrow(item_seeds, "run long, item long, offset long, length long")
+    runs = docs.select("doc", "text").mapInArrow(doc_runs, "run long, doc long, place long")
+    stretches = F.sort_array(F.collect_set(F.floor((F.col("place") - F.col("offset")) / F.col("length"))))
+    # Spark takes either side to be as small as its compressed texts, and might broadcast it.
+    return runs.join(seeds.hint("merge"), "run").groupBy("doc", "item").agg(stretches.alias("stretches"))
+
+
+def _joined_matches(
+    docs: DataFrame, items: DataFrame, word_counts: np.ndarray, criteria: Criteria, part_bytes: int
+) -> DataFrame:
+    """The matches of each `doc_id` with a benchmark of any size, which stays on the executors."""
+    splitter = WordSplitter()
+    # Ids may be null or repeated, so rows get numbers, which are stored to keep them the same in every read.
+    docs = materialize(docs.select(F.monotonically_increasing_id().alias("doc"), "doc_id", "text"))
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+    hits = _seed_hits(docs, items, word_counts, criteria).join(items, "item")
+    # A document meets its candidates in as many rows as it takes to keep each near `part_bytes`.
+    part = F.floor(F.sum(F.octet_length("text")).over(Window.partitionBy("doc").orderBy("item")) / part_bytes)
+    listed = F.collect_list(F.struct("item_id", "text", "stretches")).alias("candidates")
+    candidates = hits.withColumn("part", part).groupBy("doc", "part").agg(listed)
+
+    def align(texts: pa.Array, lists: pa.Array) -> list[tuple[list]]:
+        words = splitter.split(texts)
+        found: list[list] = [[] for _ in range(len(texts))]
+        for text, own in enumerate(lists):
+            ids, item_texts, places = own.values.flatten()
+            item_words = splitter.split(item_texts).per_text()
+            for item_id, wanted, stretches in zip(ids.to_pylist(), item_words, places.to_pylist()):
+                if copy := _best_copy(wanted, words, text, stretches, criteria):
+                    found[text].append((item_id, *copy))
+        return [(copies,) for copies in found]
+
+    matches = per_text(align, MATCHES, "text", "candidates")["matches"]
+    return docs.join(candidates, "doc").select("doc_id", F.inline_outer(matches))
 
 
 def find_contamination(
@@ -138,8 +208,9 @@ def find_contamination(
     """One row for each `doc_id` and `item_id` of which the document holds a copy, even an edited one.
 
     `score` is the share of the item's points that the alignment earns, `points` their number, and `start` and `end`
-    the half-open range of code points of the copy. The corpus is read once to count words, and once for every
-    `part_bytes` of benchmark text, whose seeds are joined to it in place. No document is shuffled.
+    the half-open range of code points of the copy. The corpus is read once to count words and once to search it. The
+    seeds of up to `part_bytes` of benchmark text are joined to it in place, and no document is shuffled. Those of a
+    larger benchmark meet all runs of words of a stored copy of the texts in a shuffle, with the same result.
 
     Null texts, and items of fewer words than a seed, match nothing. Repeated items count once. Every document row is
     searched by itself, so a repeated row is reported again and a null id as null. Other columns are ignored.
@@ -147,15 +218,12 @@ def find_contamination(
     splitter = WordSplitter()
     word_counts = count_cells(docs, lambda texts: splitter.split(texts).hashes)
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0).distinct()
-    parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / part_bytes))
-
-    def search(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
-        matches = per_text(SeedIndex(own, word_counts, criteria).matches, MATCHES, "text")["matches"]
+    if (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > part_bytes:
+        found = _joined_matches(docs, items, word_counts, criteria, part_bytes)
+    else:
+        matches = per_text(SeedIndex(items.toArrow(), word_counts, criteria).matches, MATCHES, "text")["matches"]
         found = docs.select("doc_id", F.inline_outer(matches))
-        return materialize(found.where(F.col("score").isNotNull()))
-
-    return reduce(DataFrame.union, map(search, range(parts)))
+    return materialize(found.where(F.col("score").isNotNull()))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
