@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import MICROSECOND, at, shifted
 from tickwright.operators.joins import join_per_key
 from tickwright.operators.rolling import crossovers
+from tickwright.operators.tails import loss_tails
 from tickwright.operators.ticks import earliest_quote, quotes
 from tickwright.operators.timeline import TimeBlocks, as_of_join, running_in_time
 from tickwright.sources.scratch import materialize
@@ -77,24 +78,13 @@ def value_at_risk(members: DataFrame, returns: DataFrame, one_in: int = TAIL_ONE
     """Each watchlist as an equal-weighted portfolio: the loss of its worst minute in `one_in`, and the mean from there.
 
     A list holds those of its symbols that have any return, and a missing return is no loss. Lists with fewer than
-    `one_in` minutes are left out. Lists with the same holdings are worked out once, and what is sorted per portfolio
-    is one row per minute.
+    `one_in` minutes are left out. Lists with the same holdings are worked out once.
     """
     losses = materialize(returns.select("symbol", "bar_timestamp", (-F.expm1("log_return")).alias("loss")))
     held = join_per_key(members, losses.select("symbol").distinct(), "symbol", "left_semi")
     lists = held.groupBy("watchlist_id").agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
     lists = materialize(lists.withColumn("portfolio", F.unhex(F.md5(F.to_json("symbols")))))
-    holdings = lists.dropDuplicates(["portfolio"]).select("portfolio", F.explode("symbols").alias("symbol"))
-
-    minutes = losses.join(holdings, "symbol").groupBy("portfolio", "bar_timestamp").agg(F.sum("loss").alias("loss"))
-    own = Window.partitionBy("portfolio")
-    tails = (
-        minutes.withColumn("minute_count", F.count("*").over(own))
-        .withColumn("place", F.row_number().over(own.orderBy(F.desc("loss"))))
-        .where((F.col("minute_count") >= one_in) & (F.col("place") <= F.ceil(F.col("minute_count") / one_in)))
-        .groupBy("portfolio", "minute_count")
-        .agg(F.min("loss").alias("least"), F.avg("loss").alias("mean"))
-    )
+    tails = loss_tails(materialize(lists.select("portfolio", "symbols").distinct()), losses, one_in)
     size = F.size("symbols").cast("bigint")
     return join_per_key(lists, tails, "portfolio").select(
         "watchlist_id",
