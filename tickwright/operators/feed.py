@@ -89,21 +89,37 @@ def _opens_run(window: Window, start: str, end: str, max_pause: timedelta) -> Co
 
 
 def _runs_within_blocks(ticks: DataFrame, max_pause: timedelta) -> DataFrame:
-    """Each block's runs of one quote, numbered from 1. Of several ticks at one instant only the lowest id counts."""
-    time = "event_timestamp"
+    """Each block's runs of one quote. Of several ticks at one instant only the lowest id counts.
+
+    A live feed has nearly as many runs as ticks, so they are not grouped, which would hold them all in memory. A run is
+    read off its first and last tick as the sorted block goes by.
+    """
+    time, blocks = "event_timestamp", TimeBlocks.measure(ticks)
     in_block = Window.partitionBy("symbol", "block").orderBy(time, "id")
+
+    def at_start(column: str) -> Column:
+        return F.when(F.col("opens"), F.col(column)).otherwise(F.lag(column).over(in_block))
+
+    opens, place = _opens_run(in_block, time, time, max_pause) == 1, F.row_number().over(in_block).cast("bigint")
+    closes = F.coalesce("next_opens", F.lit(True))
     return (
-        ticks.withColumn("block", TimeBlocks.measure(ticks).number(time))
+        blocks.share_out(ticks.withColumn("block", blocks.number(time)), "symbol", "block")
         .withColumn("is_repeat", F.lag(time).over(in_block).eqNullSafe(F.col(time)))
         .where(~F.col("is_repeat"))
-        .withColumns({"opens": _opens_run(in_block, time, time, max_pause), "next": F.lead(time).over(in_block)})
-        .withColumn("run", F.sum("opens").over(in_block))
-        .groupBy("symbol", "block", "run", "price", "volume")
-        .agg(
-            F.min(time).alias("run_start"),
-            F.max(time).alias("run_end"),
-            F.count("*").alias("tick_count"),
-            F.bool_or(F.col("next").isNull()).alias("ends_block"),
+        .withColumns({"opens": opens, "place": place})
+        .withColumn("next_opens", F.lead("opens").over(in_block))
+        .where(F.col("opens") | closes)
+        .withColumns({"run_start": at_start(time), "first_place": at_start("place")})
+        .where(closes)
+        .select(
+            "symbol",
+            "price",
+            "volume",
+            "run_start",
+            F.col(time).alias("run_end"),
+            (F.col("place") - F.col("first_place") + 1).alias("tick_count"),
+            (F.col("first_place") == 1).alias("starts_block"),
+            F.col("next_opens").isNull().alias("ends_block"),
         )
     )
 
@@ -114,9 +130,9 @@ def frozen_runs(ticks: DataFrame, min_length: timedelta = MIN_FROZEN, max_pause:
     Runs are found block by block. Only the long ones and those at a block's edges go on to be joined across blocks.
     """
     long_enough = micros_between("run_start", "run_end") >= micros(min_length)
-    pieces = _runs_within_blocks(ticks, max_pause).where((F.col("run") == 1) | F.col("ends_block") | long_enough)
+    pieces = _runs_within_blocks(ticks, max_pause).where(F.col("starts_block") | F.col("ends_block") | long_enough)
     in_symbol = Window.partitionBy("symbol").orderBy("run_start")
-    opens = F.when(F.col("run") == 1, _opens_run(in_symbol, "run_start", "run_end", max_pause)).otherwise(1)
+    opens = F.when(F.col("starts_block"), _opens_run(in_symbol, "run_start", "run_end", max_pause)).otherwise(1)
     return (
         pieces.withColumn("opens", opens)
         .withColumn("run", F.sum("opens").over(in_symbol))
